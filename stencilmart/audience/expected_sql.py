@@ -13,9 +13,8 @@ def scoring_stages(
     """A ``WITH`` clause that defines every stage of one run, from ``claim`` to ``audience``."""
     day = f"DATE '{run_date}'"
     features = ",\n".join(
-        f"""count(DISTINCT rank_no) FILTER (signal = '{signal}' AND rank_no BETWEEN 1 AND {max_rank})
-              ::INT AS {signal}_ranks,
-            bool_or(signal = '{signal}' AND rank_no BETWEEN 1 AND 5)::INT AS {signal}_top5"""
+        f"""count(DISTINCT rank_no) FILTER (signal = '{signal}' AND scored)::INT AS {signal}_ranks,
+            bool_or(signal = '{signal}' AND scored AND rank_no <= 5)::INT AS {signal}_top5"""
         for signal in ("browse", "bid", "buy")
     )
     return f"""
@@ -46,7 +45,7 @@ WITH RECURSIVE claim AS (
   FROM counted JOIN links USING (signal, category_id) GROUP BY ALL
 ), features AS (
   SELECT user_id, target_id, bool_or(signal != 'buy') AS candidate, {features}
-  FROM signals GROUP BY ALL
+  FROM (SELECT *, rank_no BETWEEN 1 AND {max_rank} AS scored FROM signals) GROUP BY ALL
 ), linear AS (
   SELECT user_id, target_id, browse_ranks, bid_ranks, browse_top5, bid_top5,
          round(-4.672413907 + 5.272812141 * browse_ranks - 1.578197335 * bid_ranks
@@ -76,6 +75,7 @@ CANDIDATE_PAIRS = f"{STAGES} SELECT DISTINCT user_id, target_id FROM signals WHE
 PROPENSITY_SCORES = f"{STAGES} SELECT * FROM scores"
 SCORES_WITHOUT_BUYERS = f"{STAGES} SELECT * FROM kept"
 BATCH_AUDIENCE = f"{STAGES} SELECT * FROM audience"
+TEN_RANK_SCORES = f"{scoring_stages(max_rank=10)} SELECT * FROM scores"
 TEN_RANK_AUDIENCE = f"{scoring_stages('2025-04-28', max_rank=10)} SELECT * FROM audience"
 
 _COUNT_COLUMNS = ", ".join(
@@ -187,6 +187,13 @@ FROM (SELECT batch_id, count(*) AS targets FROM claim GROUP BY ALL) c
 LEFT JOIN audience a ON a.batch_id IS NOT DISTINCT FROM c.batch_id
 GROUP BY ALL"""
 
+AUDIENCE_REASONS = f"""{STAGES}
+SELECT batch_id, user_id, prob_score, target_id, browse_ranks, bid_ranks, browse_top5, bid_top5,
+       count(*) OVER (PARTITION BY batch_id, user_id) AS targets
+FROM scores SEMI JOIN kept USING (user_id, target_id) JOIN claim USING (target_id)
+QUALIFY row_number()
+  OVER (PARTITION BY batch_id, user_id ORDER BY prob_score DESC, target_id) = 1"""
+
 AUDIENCE_OVERLAP = f"""{STAGES},
 sized AS (SELECT batch_id, user_id, count(*) OVER (PARTITION BY batch_id) AS users FROM audience)
 SELECT a.batch_id AS batch_a, b.batch_id AS batch_b, a.users AS users_a, b.users AS users_b,

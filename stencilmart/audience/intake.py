@@ -41,7 +41,7 @@ def new_batches(
         (first_free + F.col("offset")).alias("batch_id"),
         "event_name",
         "concept_name",
-        days_before(settings.run_date, 0).alias("insert_date"),
+        F.expr(days_before(settings.run_date)).alias("insert_date"),
         "event_date",
     )
 

@@ -9,6 +9,7 @@ done only after their audience is published, so a stopped run can always be fini
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,15 @@ from stencilmart.audience.settings import Model, Settings
 from stencilmart.audience.signals import RelatedLists, related_lists
 from stencilmart.operators.joins import not_yet_in
 from stencilmart.plans.parameters import as_date, as_int_list, read_parameters
+from stencilmart.session import side_by_side
 from stencilmart.sources.dataset import Tables, database_tables, folder_tables
 from stencilmart.sources.tables import Family, Table, plain_name, plain_prefix
 
 log = logging.getLogger(__name__)
 
-READ_ONLY_INPUTS = (
+CHANGING_INPUTS = ("campaign_batches", "work_queue")
+INPUTS = (
+    *CHANGING_INPUTS,
     "campaign_requests",
     "related_categories",
     "cohort_users",
@@ -34,7 +38,6 @@ READ_ONLY_INPUTS = (
     "listings",
     "purchases",
 )
-CHANGING_INPUTS = ("campaign_batches", "work_queue")
 
 RUN_PARAMETERS = {
     "database": plain_name,
@@ -71,7 +74,7 @@ def read_job_parameters(spark: SparkSession, path: str) -> tuple[Family, Setting
 def checked_inputs(family: Family) -> Tables:
     """Open all input tables of a database, so that a wrong schema stops a run before it writes."""
     tables = database_tables(family.spark, family.database)
-    return {name: tables[name] for name in (*READ_ONLY_INPUTS, *CHANGING_INPUTS)}
+    return {name: tables[name] for name in INPUTS}
 
 
 def set_up_database(family: Family, folder: str, writable: bool = True) -> None:
@@ -80,11 +83,13 @@ def set_up_database(family: Family, folder: str, writable: bool = True) -> None:
     The tables are read where they lie. If ``writable``, those that the job changes are copied.
     """
     shared, tables = family.with_prefix(""), folder_tables(family.spark, folder)
-    for name in (*READ_ONLY_INPUTS, *CHANGING_INPUTS):
+
+    def add(name: str) -> Table:
         if writable and name in CHANGING_INPUTS:
-            shared.table(name).create(tables[name])
-        else:
-            shared.table(name).attach(f"{folder}/{name}.parquet")
+            return shared.table(name).create(tables[name])
+        return shared.table(name).attach(f"{folder}/{name}.parquet")
+
+    side_by_side(family.spark, (partial(add, name) for name in INPUTS))
 
 
 def stage_related(related: DataFrame, claim: DataFrame, staging: Table) -> DataFrame:

@@ -20,7 +20,7 @@ from stencilmart.audience.job import (
     stage_related,
 )
 from stencilmart.audience.queue import claimable_targets
-from stencilmart.audience.scoring import AUDIENCE_COLUMNS, Scoring, rank_features
+from stencilmart.audience.scoring import Scoring, apply_model, features_of_counts, rank_features
 from stencilmart.audience.settings import STANDARD_RUN
 from stencilmart.audience.templated import run_templated_job
 from stencilmart.operators.joins import not_yet_in
@@ -168,6 +168,13 @@ def propensity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _scoring(spark, sf_dir).scores()
 
 
+def rescore_signal_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the wide feature table, then score it for ten ranks without reading a log again."""
+    stored = Family.scratch(spark, "features").table("signal_matrix")
+    stored.create(signal_matrix(spark, sf_dir))
+    return apply_model(features_of_counts(stored.read(), max_rank=10), STANDARD_RUN.model)
+
+
 def three_signal_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model's features, extended by purchases in the related buy categories."""
     scoring, signals = _scoring(spark, sf_dir), ["browse", "bid", "buy"]
@@ -185,7 +192,7 @@ def suppress_buyers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def batch_audience(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish each user's best score per pending batch, recent buyers removed."""
     output = Family.scratch(spark, "audience").table("audience")
-    return output.create(_audience(spark, sf_dir)).read().select(*AUDIENCE_COLUMNS)
+    return output.create(_audience(spark, sf_dir)).read()
 
 
 def audience_refresh_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -231,6 +238,11 @@ def audience_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.summarize_batches(scoring.audience(), scoring.claim)
 
 
+def audience_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Why each member is in an audience: the target that scored best, and its features."""
+    return reports.member_reasons(_scoring(spark, sf_dir))
+
+
 def audience_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many users each pair of batches shares."""
     return reports.overlap(_audience(spark, sf_dir))

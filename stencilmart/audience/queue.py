@@ -24,14 +24,14 @@ def _claimable(statuses: Sequence[int]) -> Column:
 
 
 def leaf_targets(attributes: DataFrame, *keep: str) -> DataFrame:
-    """The distinct category ids that queue or request rows name, with the columns in ``keep``."""
-    named = attributes.where(is_leaf()).select(*keep, parse_id("attr_value").alias("target_id"))
-    return named.where("target_id IS NOT NULL").distinct()
+    """The category id that each queue or request row names, with the columns in ``keep``."""
+    target = parse_id("attr_value")
+    return attributes.where(is_leaf() & target.isNotNull()).select(*keep, target.alias("target_id"))
 
 
 def claimable_targets(queue: DataFrame, statuses: Sequence[int] = (PENDING,)) -> DataFrame:
     """The distinct ``(batch_id, target_id)`` that a claim on these statuses would take."""
-    return leaf_targets(queue.where(F.col("status").isin(*statuses)), "batch_id")
+    return leaf_targets(queue.where(F.col("status").isin(*statuses)), "batch_id").distinct()
 
 
 def unreadable_leaves(queue: DataFrame, statuses: Sequence[int] = (PENDING,)) -> DataFrame:

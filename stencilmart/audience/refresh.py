@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stencilmart.audience.scoring import Scoring
-from stencilmart.functions.dates import loaded_before
+from stencilmart.functions.dates import loaded_between
 from stencilmart.operators.mutations import delete_matching, rewrite_touched, upsert
 from stencilmart.operators.relational import union_all, union_distinct
 from stencilmart.operators.shards import ensure_sharded, with_shard
@@ -54,7 +54,8 @@ def merge_audience(table: Table, audience: DataFrame, change_log: Table) -> Data
 
 def as_seen_at(scoring: Scoring, moment: datetime) -> Scoring:
     """The run as it would have been with only the browses and bids loaded before ``moment``."""
-    logs = {name: scoring.tables[name].where(loaded_before(moment)) for name in ("browses", "bids")}
+    arrived = loaded_between(until=moment)
+    logs = {name: scoring.tables[name].where(arrived) for name in ("browses", "bids")}
     return scoring.with_tables(**logs)
 
 
@@ -81,11 +82,11 @@ def rescore_late_rows(
 
     Only the users who have such rows inside the run's windows are scored again.
     """
-    tables, settings, late = scoring.tables, scoring.settings, ~loaded_before(since)
+    tables, settings, late = scoring.tables, scoring.settings, loaded_between(since)
     late_users = union_distinct(
         [
-            tables["browses"].where(late & settings.counts_browse()).select("user_id"),
-            tables["bids"].where(late & settings.counts_bid()).select("user_id"),
+            tables["browses"].where(late).where(settings.counts_browse()).select("user_id"),
+            tables["bids"].where(late).where(settings.counts_bid()).select("user_id"),
         ]
     )
     members = tables["cohort_users"].distinct().join(late_users, "user_id", "left_semi")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stencilmart.audience import signals
-from stencilmart.audience.scoring import Scoring, flag_purchases
-from stencilmart.audience.settings import Settings
+from stencilmart.audience.scoring import AUDIENCE_COLUMNS, Scoring, flag_purchases
+from stencilmart.audience.settings import FEATURES, Settings
 from stencilmart.functions.dates import days_before
 from stencilmart.functions.sketches import distinct_sketch, merged_estimate
 from stencilmart.operators.overlap import shared_members
@@ -35,6 +35,22 @@ def summarize_batches(audience: DataFrame, claim: DataFrame) -> DataFrame:
     return summary.drop("scored_batch").fillna(0, ["users", "likely", "very_likely"])
 
 
+def member_reasons(scoring: Scoring) -> DataFrame:
+    """Each audience member with the target behind their score, and that pair's features.
+
+    Of equal scores the lowest target is named. ``targets`` counts the batch's targets for which
+    the user is eligible, which is also the most rows that the window ever holds.
+    """
+    member = Window.partitionBy("batch_id", "user_id")
+    offers = scoring.eligible_scores().join(scoring.batches(), "target_id").withColumns(
+        {
+            "place": F.row_number().over(member.orderBy(F.desc("prob_score"), "target_id")),
+            "targets": F.count("*").over(member),
+        }
+    )
+    return offers.where("place = 1").select(*AUDIENCE_COLUMNS, "target_id", *FEATURES, "targets")
+
+
 def coverage(scoring: Scoring) -> DataFrame:
     """Per claimed target: its batches, listed ranks, scored users and suppressed buyers."""
     batches = scoring.claim.groupBy("target_id").agg(F.count("batch_id").alias("batches"))
@@ -56,14 +72,10 @@ def browse_funnel(scoring: Scoring) -> DataFrame:
     settings, tables = scoring.settings, scoring.tables
     related = scoring.lists.links(["browse"]).selectExpr("category_id", "true AS related").distinct()
     members = tables["cohort_users"].selectExpr("user_id", "true AS member").distinct()
-    reached = (
-        F.when(settings.counts_browse() & F.col("related"), 4)
-        .when(settings.counts_browse(), 3)
-        .when(settings.in_browse_window(), 2)
-        .otherwise(1)
-    )
+    reached = f"""CASE WHEN {settings.counts_browse()} THEN if(related, 4, 3)
+                       WHEN {settings.in_browse_window()} THEN 2 ELSE 1 END AS reached"""
     browses = tables["browses"].join(related, "category_id", "left")
-    users = browses.select("user_id", reached.alias("reached")).groupBy("user_id")
+    users = browses.selectExpr("user_id", reached).groupBy("user_id")
     users = users.agg(*(F.expr(f"count_if(reached >= {no}) AS stage_{no}") for no in range(1, 5)))
     users = users.join(members, "user_id", "left").selectExpr("*", "if(member, stage_4, 0) stage_5")
     figures = ", ".join(
@@ -82,7 +94,7 @@ def reach_by_window(scoring: Scoring, windows: Sequence[int], ranks: Sequence[in
     """
     tables, widest = scoring.tables, replace(scoring.settings, browse_days=max(windows))
     latest = signals.counted_browses(tables, widest).groupBy("user_id", "category_id")
-    ages = latest.agg(F.datediff(days_before(widest.run_date, 0), F.max("day")).alias("age"))
+    ages = latest.agg(F.expr(f"datediff({days_before(widest.run_date)}, max(day)) AS age"))
     ages = signals.in_cohort(scoring.lists.only_related(ages, "browse"), tables["cohort_users"])
     links = scoring.lists.links(["browse"]).where(F.col("rank_no").between(1, max(ranks)))
     closest = links.groupBy("category_id", "target_id").agg(F.min("rank_no").alias("rank_no"))

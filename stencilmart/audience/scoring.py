@@ -12,7 +12,7 @@ from stencilmart.audience import signals
 from stencilmart.audience.queue import claimable_targets, leaf_targets
 from stencilmart.audience.settings import TOP_RANKS, Model, Settings
 from stencilmart.audience.signals import MODEL_SIGNALS, RelatedLists
-from stencilmart.functions.scoring import linear_score, logistic
+from stencilmart.functions.scoring import any_positive, count_positive, linear_score, logistic
 from stencilmart.operators.joins import broadcast_if_small
 from stencilmart.sources.dataset import Tables, with_tables
 
@@ -47,6 +47,20 @@ def rank_features(
     )
 
 
+def features_of_counts(counts: DataFrame, max_rank: int) -> DataFrame:
+    """The same features as :func:`rank_features`, from a stored table of counts per rank."""
+
+    def columns(signal: str, ranks: int) -> list[str]:
+        return signals.count_columns(min(ranks, max_rank), [signal])
+
+    return counts.select(
+        "user_id",
+        "target_id",
+        *(count_positive(columns(s, max_rank)).alias(f"{s}_ranks") for s in MODEL_SIGNALS),
+        *(any_positive(columns(s, TOP_RANKS)).alias(f"{s}_top{TOP_RANKS}") for s in MODEL_SIGNALS),
+    )
+
+
 def apply_model(features: DataFrame, model: Model) -> DataFrame:
     """Add the linear score ``z`` and the purchase probability ``prob_score``."""
     z = F.col("z")
@@ -62,12 +76,13 @@ def flag_purchases(
     A user's purchases are gathered into one set, no larger than the category catalogue. The join
     is then on the user alone, and pairs that are partitioned by user stay where they are.
     """
-    owner = [*within, "user_id"]
-    bought = purchases.select(*owner, F.col("category_id").alias("target_id")).distinct()
-    item = F.struct(*within, "target_id") if within else F.col("target_id")
-    baskets = signals.by_user(bought).groupBy("user_id").agg(F.collect_set(item).alias("_bought"))
-    found = F.coalesce(F.array_contains("_bought", item), F.lit(False))
-    return pairs.join(baskets, "user_id", "left").withColumn(flag, found).drop("_bought")
+    def item(category: str) -> str:
+        parts = ", ".join([*within, f"{category} AS category"])
+        return f"struct({parts})" if within else category
+
+    baskets = purchases.groupBy("user_id").agg(F.expr(f"collect_set({item('category_id')}) basket"))
+    found = f"array_contains(basket, {item('target_id')}) IS TRUE AS {flag}"
+    return pairs.join(baskets, "user_id", "left").selectExpr("* EXCEPT (basket)", found)
 
 
 def requested_only(purchases: DataFrame, requests: DataFrame) -> DataFrame:
@@ -137,10 +152,16 @@ class Scoring:
         recent = signals.counted_purchases(self.tables, self.settings)
         return requested_only(recent, self.tables["campaign_requests"])
 
-    def audience(
+    def eligible_scores(
         self, activity: DataFrame | None = None, purchases: DataFrame | None = None
     ) -> DataFrame:
-        """``(batch_id, user_id, prob_score)``: the best score per batch, recent buyers removed."""
+        """:meth:`scores` without the recent buyers, by the log or by stored ``purchases``."""
         purchases = self.suppressing_purchases() if purchases is None else purchases
-        kept = flag_purchases(self.scores(activity), purchases, "bought").where("NOT bought")
-        return best_per_batch(kept, self.batches())
+        flagged = flag_purchases(self.scores(activity), purchases, "bought")
+        return flagged.where("NOT bought").drop("bought")
+
+    def audience(
+        self, activity: DataFrame | None = None, purchases: DataFrame | None = None
+    ) -> DataFrame:
+        """``(batch_id, user_id, prob_score)``: the best of :meth:`eligible_scores` per batch."""
+        return best_per_batch(self.eligible_scores(activity, purchases), self.batches())

@@ -6,8 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from stencilmart.functions.dates import days_before, in_lookback
 from stencilmart.plans.parameters import as_number, read_parameters, write_parameters
@@ -54,7 +53,7 @@ class Model:
 class Settings:
     """The run date, sites, windows and model of a run. Windows end the day before the run date.
 
-    The methods are the row filters that follow from them.
+    The methods give the row filters that follow from them, as SQL conditions.
     """
 
     run_date: date
@@ -73,29 +72,31 @@ class Settings:
         if not 1 <= self.max_rank <= HIGHEST_MAX_RANK:
             raise ValueError(f"max_rank must lie between 1 and {HIGHEST_MAX_RANK}")
 
-    def on_site(self) -> Column:
+    def on_site(self) -> str:
         """Rows on one of the run's sites."""
-        return F.expr(f"site IN ({', '.join(f'{site:d}' for site in self.sites)})")
+        return f"site IN ({', '.join(f'{site:d}' for site in self.sites)})"
 
-    def in_browse_window(self) -> Column:
+    def in_browse_window(self) -> str:
         """Browses that are recent enough, on any site."""
         return in_lookback("browse_date", self.run_date, self.browse_days)
 
-    def counts_browse(self) -> Column:
+    def counts_browse(self) -> str:
         """Browses that count."""
-        return self.on_site() & self.in_browse_window()
+        return f"{self.on_site()} AND {self.in_browse_window()}"
 
-    def counts_listing(self) -> Column:
+    def counts_listing(self) -> str:
         """Auctions that ended at most a day before the bid window opened."""
-        return self.on_site() & (F.col("end_date") >= days_before(self.run_date, self.bid_days + 1))
+        return f"{self.on_site()} AND end_date >= {days_before(self.run_date, self.bid_days + 1)}"
 
-    def counts_bid(self) -> Column:
+    def counts_bid(self) -> str:
         """Bids that are recent enough, and whose own site and end date pass as a listing's do."""
-        return self.counts_listing() & in_lookback("bid_date", self.run_date, self.bid_days)
+        recent = in_lookback("bid_date", self.run_date, self.bid_days)
+        return f"{self.counts_listing()} AND {recent}"
 
-    def counts_purchase(self) -> Column:
+    def counts_purchase(self) -> str:
         """Purchases that make someone a recent buyer."""
-        return self.on_site() & in_lookback("purchase_date", self.run_date, self.purchase_days)
+        recent = in_lookback("purchase_date", self.run_date, self.purchase_days)
+        return f"{self.on_site()} AND {recent}"
 
 
 STANDARD_RUN = Settings(date(2025, 5, 1))

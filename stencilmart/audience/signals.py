@@ -26,24 +26,34 @@ _IDENTIFIED = "user_id IS NOT NULL AND category_id IS NOT NULL"
 
 def counted_browses(tables: Tables, settings: Settings) -> DataFrame:
     """``(user_id, category_id, day)`` of every browse that counts for a run."""
-    browses = tables["browses"].where(settings.counts_browse()).where(_IDENTIFIED)
+    browses = tables["browses"].where(f"{settings.counts_browse()} AND {_IDENTIFIED}")
     return browses.selectExpr("user_id", "category_id", "browse_date AS day")
 
 
-def counted_bids(tables: Tables, settings: Settings) -> DataFrame:
-    """``(user_id, category_id, day)`` of every bid that counts, in its listing's category.
+def recent_bids(tables: Tables, settings: Settings) -> DataFrame:
+    """``(user_id, item_id, day)`` of every bid that counts if its listing does."""
+    identified = "user_id IS NOT NULL AND item_id IS NOT NULL"
+    bids = tables["bids"].where(f"{settings.counts_bid()} AND {identified}")
+    return bids.selectExpr("user_id", "item_id", "bid_date AS day")
+
+
+def with_listed_category(bids: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    """The bids whose listing counts, with its ``category_id`` in place of their ``item_id``.
 
     Listing rows that disagree about an item fail the query.
     """
-    bids = tables["bids"].where(settings.counts_bid())
-    bids = bids.selectExpr("user_id", "item_id", "bid_date AS day").dropna()
     listed = lookup(bids, tables["listings"].where(settings.counts_listing()), ["item_id"])
-    return listed.where(_IDENTIFIED).select("user_id", "category_id", "day")
+    return listed.where(_IDENTIFIED).drop("item_id", "site", "end_date")
+
+
+def counted_bids(tables: Tables, settings: Settings) -> DataFrame:
+    """``(user_id, day, category_id)`` of every bid that counts, in its listing's category."""
+    return with_listed_category(recent_bids(tables, settings), tables, settings)
 
 
 def counted_purchases(tables: Tables, settings: Settings) -> DataFrame:
     """``(user_id, category_id, day)`` of every recent purchase."""
-    purchases = tables["purchases"].where(settings.counts_purchase()).where(_IDENTIFIED)
+    purchases = tables["purchases"].where(f"{settings.counts_purchase()} AND {_IDENTIFIED}")
     return purchases.selectExpr("user_id", "category_id", "purchase_date AS day")
 
 

@@ -10,10 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import reduce
-from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stencilmart.audience import scoring as stages
@@ -31,12 +29,12 @@ RUNS_PER_PASS = 16
 
 
 def _tagged(
-    rows: DataFrame, runs: Sequence[Settings], counts: Callable[[Settings], Column], *keep: str
+    rows: DataFrame, runs: Sequence[Settings], counts: Callable[[Settings], str], *keep: str
 ) -> DataFrame:
     """The rows that count in any run, with one bit per such run in ``runs``."""
     tests = [counts(run) for run in runs]
-    bits = reduce(add, (F.when(test, 1 << i).otherwise(0) for i, test in enumerate(tests)))
-    return rows.where(reduce(or_, tests)).select(*keep, bits.alias("runs"))
+    bits = " + ".join(f"if({test}, {1 << number}, 0)" for number, test in enumerate(tests))
+    return rows.where(" OR ".join(tests)).selectExpr(*keep, f"{bits} AS runs")
 
 
 def _reduced(events: DataFrame) -> DataFrame:

@@ -1,27 +1,23 @@
-"""Date windows."""
+"""Date windows as SQL text, which is cheap to combine and ignores the session's time zone."""
 
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def days_before(day: date, days: int = 0) -> str:
+    """The literal of the date that lies whole days before ``day``."""
+    return f"DATE '{day - timedelta(days=days)}'"
 
-def days_before(day: date, days: int) -> Column:
-    """A date literal that lies whole days before ``day``, whatever the session's time zone."""
-    return F.expr(f"DATE '{day - timedelta(days=days)}'")
 
-
-def in_lookback(column: str, run_date: date, days: int) -> Column:
-    """True in the ``days`` days before ``run_date``, that day excluded.
+def in_lookback(column: str, run_date: date, days: int) -> str:
+    """The condition that holds in the ``days`` days before ``run_date``, that day excluded.
 
     The window is half open, so it is also right for a timestamp column.
     """
-    moment = F.col(column)
-    return (moment >= days_before(run_date, days)) & (moment < days_before(run_date, 0))
+    return f"(`{column}` >= {days_before(run_date, days)} AND `{column}` < {days_before(run_date)})"
 
 
-def loaded_before(moment: datetime) -> Column:
-    """Log rows that had reached the warehouse before a moment in its local time."""
-    return F.expr(f"loaded_at < TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
+def loaded_between(since: datetime = datetime.min, until: datetime = datetime.max) -> str:
+    """The condition for log rows that reached the warehouse from ``since`` and before ``until``."""
+    return f"(loaded_at >= TIMESTAMP_NTZ '{since}' AND loaded_at < TIMESTAMP_NTZ '{until}')"

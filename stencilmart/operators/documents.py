@@ -91,7 +91,7 @@ def split_documents(
 
     def chunks_of(some_lines: DataFrame) -> DataFrame:
         spread = some_lines.repartition(task_count(lines.sparkSession), *keys, chunk_no())
-        return text_chunks(spread, keys, tie_break)
+        return text_chunks(spread, keys, tie_break).where("line_count > 0")
 
     if long_documents.isEmpty():
         return _split_short(chunks_of(lines), keys, rule)

@@ -13,9 +13,11 @@ from stencilmart.session import task_count
 BROADCAST_ROWS = 1_000_000
 """The most rows of a narrow table that are sent to every executor."""
 
+TILE_SIDE = 1024
+"""About how many rows of each side meet in one tile of a many-to-many join."""
+
 _LOOKUP_SLOTS = 4096
 _HOT_SLOT_FACTOR = 4
-_TILE_SIDE = 1024
 _TILED_KEYS = 100_000
 
 
@@ -81,31 +83,49 @@ def _hot_slots(rows: DataFrame) -> DataFrame:
 def lookup(
     facts: DataFrame, source: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Give each fact the columns of the one source row with its key; both sides may be huge.
+    """Give each fact the columns of the one narrow source row with its key. Both may be huge.
 
     Copies in the source count once, conflicting rows fail the query, and null keys never match.
-    ``how`` is ``"inner"`` or ``"left"``.
+    ``how`` is ``"inner"`` or ``"left"``. A source that a count shows to be small is broadcast.
+    """
+    source = source.dropna(subset=list(keys))
+    if fits_broadcast(source):
+        return facts.join(F.broadcast(one_per_key(source, keys)), list(keys), how)
+    return _salted_lookup(facts, source, keys, how)
+
+
+def _salted_lookup(facts: DataFrame, source: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Shuffle both sides, spreading the facts of hot keys over many tasks.
 
     Hot keys are found by counting the facts per hash slot, which shuffles next to nothing. The
-    facts of an overfull slot are spread over slices, and only that slot's source rows are copied
-    to them. The shuffle that collapses the source also serves the join.
+    facts of an overfull slot are cut into slices, and only that slot's source rows are copied to
+    them. The shuffle that collapses the source also serves the join.
     """
-    slot = hash_shard(_LOOKUP_SLOTS, *(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    same_type = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
+    slot = hash_shard(_LOOKUP_SLOTS, *same_type)
     slotted = facts.withColumn("_slot", slot)
     hot = _hot_slots(slotted)
     spread = _one_slice("_slices", F.spark_partition_id(), *facts.columns)
     salted = slotted.join(hot, "_slot", "left").select(*facts.columns, spread.alias("_slice"))
-    copies = source.dropna(subset=list(keys)).withColumn("_slot", slot).join(hot, "_slot", "left")
+    copies = source.withColumn("_slot", slot).join(hot, "_slot", "left")
     copies = copies.select(*source.columns, _every_slice("_slices").alias("_slice"))
     unique = one_per_key(copies, keys, carry=["_slice"])
     return salted.join(unique, [*keys, "_slice"], how).drop("_slice")
 
 
-def _large_keys(rows: DataFrame, slices: str) -> DataFrame:
-    """How many slices the largest keys need. Keys beyond the limit are joined in one piece."""
-    sizes = rows.groupBy("_key").agg(F.expr(f"int(ceil(count(*) / {_TILE_SIDE})) AS {slices}"))
-    largest = sizes.where(f"{slices} > 1").orderBy(F.desc(slices), "_key").limit(_TILED_KEYS)
-    return F.broadcast(largest)
+def _tile_grid(left: DataFrame, right: DataFrame, key: Column) -> DataFrame | None:
+    """How many slices ``_across`` and ``_down`` the largest keys need, or None if no key does.
+
+    Keys beyond the limit are joined in one piece, like the small ones.
+    """
+    sides = left.select(key, F.lit(True).alias("on_left")).union(right.select(key, F.lit(False)))
+    grid = sides.groupBy("_key").agg(
+        F.expr(f"int(ceil(count_if(on_left) / {TILE_SIDE})) AS _across"),
+        F.expr(f"int(ceil(count_if(NOT on_left) / {TILE_SIDE})) AS _down"),
+    )
+    tiles = F.expr("bigint(_across) * _down")
+    largest = grid.where(tiles > 1).orderBy(tiles.desc()).limit(_TILED_KEYS).toArrow()
+    return F.broadcast(left.sparkSession.createDataFrame(largest)) if largest.num_rows else None
 
 
 def tiled_join(
@@ -118,18 +138,22 @@ def tiled_join(
     """A many-to-many inner join whose *output* is spread evenly over the tasks.
 
     A key with many rows on both sides is small on disk and huge once joined, so splitting by
-    input bytes would miss it. Its rows are cut into slices by ``left_id`` and ``right_id``, and
-    each pair of slices is joined as a tile of its own. The keys must have equal types.
+    input bytes would miss it. The keys are therefore counted first. A large key's rows are cut
+    into slices by ``left_id`` and ``right_id``, and each left slice meets each right slice in a
+    tile of its own. The keys must have the same types on both sides.
     """
-    left, right = (side.withColumn("_key", F.xxhash64(*keys)) for side in (left, right))
-    across, down = _large_keys(left, "_across"), _large_keys(right, "_down")
-    tile = [*keys, "_x", "_y"]
-
-    def tiles(side: DataFrame, x: Column, y: Column) -> DataFrame:
-        sized = side.join(across, "_key", "left").join(down, "_key", "left")
-        placed = sized.select("*", x.alias("_x"), y.alias("_y")).drop("_key", "_across", "_down")
-        return placed.repartition(task_count(side.sparkSession), *tile)
-
-    left = tiles(left, _one_slice("_across", *left_id), _every_slice("_down"))
-    right = tiles(right, _every_slice("_across"), _one_slice("_down", *right_id))
+    key = F.xxhash64(*keys).alias("_key")
+    grid = _tile_grid(left, right, key)
+    tile = list(keys)
+    if grid is not None:
+
+        def placed(side: DataFrame, x: Column, y: Column) -> DataFrame:
+            sized = side.select("*", key).join(grid, "_key", "left")
+            return sized.select(*side.columns, x.alias("_x"), y.alias("_y"))
+
+        left = placed(left, _one_slice("_across", *left_id), _every_slice("_down"))
+        right = placed(right, _every_slice("_across"), _one_slice("_down", *right_id))
+        tile += ["_x", "_y"]
+    tasks = task_count(left.sparkSession)
+    left, right = left.repartition(tasks, *tile), right.repartition(tasks, *tile)
     return left.join(right.hint("merge"), tile).drop("_x", "_y")

@@ -26,11 +26,17 @@ def _row_per_column(totals: DataFrame, columns: Sequence[str], figures: str) ->
 
 
 def exact_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: rows, nulls, distinct values, and the extremes as text, from one scan."""
-    figures = """count(*) AS row_count, count(*) - count(`{0}`) AS null_count,
-        count(DISTINCT `{0}`) AS distinct_count,
+    """Per column: rows, nulls, distinct values, and the extremes as text.
+
+    One scan counts the rows per value of each column; the figures come from those counts.
+    """
+    own_set = (F.expr(f"grouping(`{name}`) = 0 AS `_of_{name}`") for name in columns)
+    values = rows.groupingSets([[name] for name in columns], *columns)
+    figures = """coalesce(sum(if(`_of_{0}`, _rows, 0)), 0) AS row_count,
+        coalesce(sum(if(`_of_{0}` AND `{0}` IS NULL, _rows, 0)), 0) AS null_count,
+        count(`{0}`) AS distinct_count,
         string(min(`{0}`)) AS min_value, string(max(`{0}`)) AS max_value"""
-    return _row_per_column(rows, columns, figures)
+    return _row_per_column(values.agg(F.expr("count(*) AS _rows"), *own_set), columns, figures)
 
 
 def estimated_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -58,10 +64,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     cutoff = 0.75 * min_share
     reported = math.ceil(1 / cutoff) + 1
     counters = _COUNTERS_PER_REPORTED_VALUE * reported
-    values = rows.select(*columns).unpivot([], list(columns), "column_name", "value")
-    lanes = values.withColumn("_lane", _lane()).groupBy("column_name", "_lane").agg(
-        F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.expr("count(*) AS rows")
-    )
+    sketches = (F.expr(f"approx_top_k_accumulate(`{c}`, {counters}) AS `{c}`") for c in columns)
+    lanes = rows.withColumn("_lane", _lane()).groupBy("_lane")
+    lanes = lanes.agg(F.expr("count(*) AS rows"), *sketches)
+    lanes = lanes.unpivot("rows", list(columns), "column_name", "sketch")
     merged = lanes.groupBy("column_name").agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(rows) AS rows")
     )

@@ -75,7 +75,7 @@ def spec_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per user, one browse count per listed window and one last browse date per listed site."""
 
     def browses_in_window(row: Row) -> Column:
-        return F.count_if(in_lookback("browse_date", STANDARD_RUN.run_date, row.days))
+        return F.count_if(F.expr(in_lookback("browse_date", STANDARD_RUN.run_date, row.days)))
 
     def last_on_site(row: Row) -> Column:
         return F.max(F.when(F.col("site") == row.site, F.col("browse_date")))

@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+T = TypeVar("T")
+
+_CALLS_AT_ONCE = 8
+
+_option_lock = threading.Lock()
+_earlier_values: dict[tuple[int, str], list[str | None]] = {}
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -41,16 +52,32 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def session_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a ``with`` block."""
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Change one session setting for the length of a ``with`` block.
+
+    Blocks in several threads may overlap; the original value is back when the last one ends.
+    """
+    with _option_lock:
+        earlier = _earlier_values.setdefault((id(spark), key), [])
+        earlier.append(spark.conf.get(key, None))
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        with _option_lock:
+            if (previous := earlier.pop()) is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, previous)
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent actions at the same time, so that none waits for another's last task.
+
+    All of them have ended by the time this returns their results or raises the first error.
+    """
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
 
 
 def ship_with_tasks(module_name: str) -> None:

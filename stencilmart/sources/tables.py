@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stencilmart.session import session_option
-from stencilmart.sources.folders import OwnFolder, glob, make_folder
+from stencilmart.sources.folders import OwnFolder, absolute, glob, make_folder
 
 Partition = tuple[str | None, ...]
 """The values of a table's partition columns, as text."""
@@ -145,7 +145,8 @@ class Table:
 
     def attach(self, path: str) -> Table:
         """Give existing Parquet files this table's name, without copying them."""
-        self.spark.sql(f"CREATE TABLE {self.sql_name} USING parquet LOCATION {_literal(path)}")
+        location = _literal(absolute(self.spark, path))
+        self.spark.sql(f"CREATE TABLE {self.sql_name} USING parquet LOCATION {location}")
         return self
 
     def append(self, rows: DataFrame) -> None:
@@ -277,12 +278,18 @@ class Family:
         plain_name(self.database)
         plain_prefix(self.prefix)
 
+    @classmethod
+    def create(cls, spark: SparkSession, database: str, location: str | None = None) -> Family:
+        """A new, empty database, by default in Spark's warehouse folder."""
+        place = "" if location is None else f"LOCATION {_literal(absolute(spark, location))}"
+        spark.sql(f"CREATE DATABASE `{plain_name(database)}` {place}")
+        return cls(spark, database)
+
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Family:
-        """A new, empty database in the shared folder."""
-        folder = OwnFolder(spark, plain_name(label))
-        spark.sql(f"CREATE DATABASE {folder.name} LOCATION {_literal(folder.path)}")
-        return cls(spark, folder.name)
+        """A new, empty database under a fresh name in the shared folder."""
+        folder = OwnFolder(spark, label)
+        return cls.create(spark, folder.name, folder.path)
 
     def with_prefix(self, prefix: str) -> Family:
         """Another family in the same database."""

@@ -12,7 +12,11 @@ from stencilmart.sources.folders import latest_edition, new_edition
 WHOLE_FILE_BYTES = 4 * 1024 * 1024
 """Files up to this size are read in one piece; larger ones are shared between tasks."""
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# Tasks move their own files into place, instead of leaving one process to move them all. The
+# edition already hides output that is not finished.
+_ONE_FILE_EACH = {"maxRecordsPerFile": "0", "mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def write_documents(lines: DataFrame, folder: str, key: str, crlf: Column | None = None) -> None:
@@ -26,7 +30,7 @@ def write_documents(lines: DataFrame, folder: str, key: str, crlf: Column | None
     if crlf is not None:
         text = F.when(crlf, F.concat(text, F.lit("\r"))).otherwise(text)
     ordered = lines.repartition(task_count(spark), key).sortWithinPartitions(key, "line_no")
-    writer = ordered.select(key, text.alias("value")).write.option("maxRecordsPerFile", 0)
+    writer = ordered.select(key, text.alias("value")).write.options(**_ONE_FILE_EACH)
     with new_edition(spark, folder) as edition:
         writer.partitionBy(key).text(edition, lineSep="\n")
 
@@ -41,9 +45,9 @@ def read_documents(spark: SparkSession, folder: str, key: str) -> DataFrame:
     listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
     with session_option(spark, listing_tasks, str(task_count(spark))):
-        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
         lines = _lines_of_whole_files(files.where(is_small))
-        if _has_large_file(files):
+        if not files.where(~is_small).isEmpty():
             by_line = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
             lines = lines.unionByName(_lines_of_split_files(by_line.where(~is_small)))
     digits = F.regexp_replace("file", rf".*/(?:{key}=(-?\d+)/[^/]+|(-?\d+)\.\w+)$", "$1$2")
@@ -52,15 +56,10 @@ def read_documents(spark: SparkSession, folder: str, key: str) -> DataFrame:
     return lines.select(document, "line_no", "line_text")
 
 
-def _has_large_file(files: DataFrame) -> bool:
-    large = files.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
-    return large.rdd.getNumPartitions() > 0
-
-
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    numbered = files.select("_metadata.file_path", F.posexplode(lines).alias("index", "line_text"))
-    return numbered.selectExpr("file_path AS file", "index + 1 AS line_no", "line_text")
+    lines = F.split(F.regexp_replace(F.expr("string(content)"), r"\r?\n\z", ""), r"\r?\n")
+    numbered = files.select("path", F.posexplode(lines).alias("index", "line_text"))
+    return numbered.selectExpr("path AS file", "index + 1 AS line_no", "line_text")
 
 
 def _lines_of_split_files(rows: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stencilmart.audience import signals
 from stencilmart.audience.intake import take_in_requests
-from stencilmart.audience.scoring import AUDIENCE_SCHEMA, Scoring
+from stencilmart.audience.scoring import AUDIENCE_SCHEMA, Scoring, requested_only
 from stencilmart.audience.settings import Settings
-from stencilmart.audience.signals import by_user
 from stencilmart.operators.mutations import delete_matching, rewrite_touched
 from stencilmart.operators.relational import union_all
 from stencilmart.operators.shards import ensure_sharded, with_shard
@@ -17,12 +17,7 @@ from stencilmart.sources.dataset import Tables
 from stencilmart.sources.tables import Table
 from stencilmart.streaming.runner import Delivery, Progress, journal_table
 
-LOGS = {
-    "browses": Settings.counts_browse,
-    "bids": Settings.counts_bid,
-    "purchases": Settings.counts_purchase,
-}
-"""The streamed logs, each with the test for the rows that count."""
+LOGS = ("browses", "bids", "purchases")
 
 _BOUGHT = "bought"
 
@@ -49,27 +44,32 @@ def follow_logs(
     """
     journal_table(facts, "signal string, user_id bigint, category_id bigint")
     ensure_sharded(audience, AUDIENCE_SCHEMA, "user_id")
-    tagged = [
-        streams[log].where(counts(scoring.settings)).withColumn("log", F.lit(log))
-        for log, counts in LOGS.items()
-    ]
+    tables, settings = scoring.tables, scoring.settings
+    events = {
+        "browse": signals.counted_browses(streams, settings),
+        "bid": signals.recent_bids(streams, settings),
+        _BOUGHT: signals.counted_purchases(streams, settings),
+    }
+    tagged = (rows.drop("day").withColumn("signal", F.lit(name)) for name, rows in events.items())
 
     def facts_of(rows: DataFrame) -> DataFrame:
-        seen = scoring.with_tables(**{log: rows.where(F.col("log") == log) for log in LOGS})
-        bought = seen.suppressing_purchases().drop("day").withColumn("signal", F.lit(_BOUGHT))
-        return union_all([seen.activity().drop("n"), bought.distinct()])
+        browses, bids, purchases = (rows.where(f"signal = '{name}'") for name in events)
+        bids = signals.with_listed_category(bids.select("user_id", "item_id"), tables, settings)
+        activity = signals.category_counts({"browse": browses, "bid": bids}, scoring.lists)
+        bought = requested_only(purchases.drop("item_id"), tables["campaign_requests"])
+        return signals.in_cohort(activity.drop("n").unionByName(bought), tables["cohort_users"])
 
     def apply(delivery: Delivery) -> None:
-        new_facts = delivery.record(facts_of(delivery.store(delivery.rows)), facts)
+        new_facts = delivery.record(facts_of(delivery.store(delivery.rows.distinct())), facts)
         users = with_shard(new_facts.select("user_id").distinct(), audience)
         known = facts.read().drop("delivery").join(users, "user_id", "left_semi").distinct()
         is_purchase = F.col("signal") == _BOUGHT
-        members = scoring.audience(by_user(known.where(~is_purchase)), known.where(is_purchase))
-        members = with_shard(members, audience)
+        activity = signals.by_user(known.where(~is_purchase))
+        members = with_shard(scoring.audience(activity, known.where(is_purchase)), audience)
         rewrite_touched(
             audience,
             users,
             lambda stored: delete_matching(stored, users, ["user_id"]).unionByName(members),
         )
 
-    return progress.start(union_all(tagged, fill_missing=True).drop("loaded_at"), apply, [audience])
+    return progress.start(union_all(tagged, fill_missing=True), apply, [audience])

@@ -65,9 +65,9 @@ def match_conversions(
         first, last = fresh.agg(F.min("day"), F.max("day")).first()
         if first is None:
             return
-        nearby = F.col("day").between(days_before(first, lookback), days_before(last, -lookback))
+        nearby = f"day BETWEEN {days_before(first, lookback)} AND {days_before(last, -lookback)}"
         history = days.read().drop("delivery").where(nearby).join(fresh, _PAIR, "left_semi")
-        led = led_purchases(history, lookback).where(F.col("purchase_date") >= days_before(first, 0))
+        led = led_purchases(history, lookback).where(f"purchase_date >= {days_before(first)}")
         changes = delivery.store(led.withColumn("week", F.trunc("purchase_date", "week")))
         upsert(matches, changes, [*_PAIR, "purchase_date"])
 

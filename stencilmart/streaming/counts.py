@@ -89,7 +89,7 @@ def list_recent_buyers(
         if newest is None:
             return
         known = date.fromisoformat(table.properties().get(_LATEST_PURCHASE, str(date.min)))
-        recent = F.col("last_purchase") > days_before(max(known, newest), settings.purchase_days)
+        recent = f"last_purchase > {days_before(max(known, newest), settings.purchase_days)}"
 
         def merged(stored: DataFrame) -> DataFrame:
             return latest_per_pair(stored.unionByName(changes).where(recent))

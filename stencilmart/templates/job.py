@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stencilmart.functions.text import PLACEHOLDER, REPEAT_OPENER
+from stencilmart.session import side_by_side
 from stencilmart.sources.dataset import SCHEMAS, Tables, small_frame
 from stencilmart.sources.folders import OwnFolder, latest_edition, new_edition, read_text
 from stencilmart.sources.text_files import read_documents, write_documents
@@ -43,9 +45,13 @@ class TemplateFolders:
 
     def export(self, tables: Tables) -> None:
         """Write the template tables as files, replacing earlier ones."""
-        write_documents(tables["template_lines"], self.templates, "template_id")
-        PARAMETER_FILES.write(tables["param_sets"], self.parameters)
-        REPEAT_FILES.write(tables["repeat_rows"], self.repeats)
+        lines = tables["template_lines"]
+        exports = [
+            partial(write_documents, lines, self.templates, "template_id"),
+            partial(PARAMETER_FILES.write, tables["param_sets"], self.parameters),
+            partial(REPEAT_FILES.write, tables["repeat_rows"], self.repeats),
+        ]
+        side_by_side(lines.sparkSession, exports)
 
 
 def run_render_job(spark: SparkSession, inputs: TemplateFolders, output: str) -> DataFrame:
@@ -54,17 +60,20 @@ def run_render_job(spark: SparkSession, inputs: TemplateFolders, output: str) ->
     The scripts and the two reports replace the earlier output together, or not at all.
     """
     with OwnFolder(spark, "render") as scratch, new_edition(spark, output) as edition:
-        lines = scratch.store(read_documents(spark, inputs.templates, "template_id"))
-        sets = scratch.store(PARAMETER_FILES.read(spark, inputs.parameters))
-        repeat_rows = scratch.store(REPEAT_FILES.read(spark, inputs.repeats))
+        loads = [
+            lambda: scratch.store(read_documents(spark, inputs.templates, "template_id")),
+            lambda: scratch.store(PARAMETER_FILES.read(spark, inputs.parameters)),
+            lambda: scratch.store(REPEAT_FILES.read(spark, inputs.repeats)),
+        ]
+        lines, sets, repeat_rows = side_by_side(spark, loads)
         rendering = Rendering(lines, sets, repeat_rows, scratch)
         outputs = {
             "scripts": rendering.scripts(),
             "malformed_repeats": malformed_repeats(rendering.marked_lines, repeat_rows),
             "sets_without_template": without_template(sets.select(*SCRIPT_KEY), lines),
         }
-        for name, rows in outputs.items():
-            rows.write.parquet(f"{edition}/{name}")
+        writes = (partial(rows.write.parquet, f"{edition}/{n}") for n, rows in outputs.items())
+        side_by_side(spark, writes)
     return read_output(spark, output)
 
 

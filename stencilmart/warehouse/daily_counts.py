@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stencilmart.functions.dates import loaded_before
+from stencilmart.functions.dates import loaded_between
 from stencilmart.operators.mutations import LAST_INCREMENT, accumulate
 from stencilmart.sources.folders import OwnFolder
 from stencilmart.sources.tables import Table
@@ -71,7 +71,7 @@ class DailyCounts:
                 state = "applied" if finished else "unfinished"
                 raise IncrementError(f"{increment} clashes with the {state} {other}")
         number = list(ledger).index(increment)
-        arrived = browses.where(~loaded_before(increment.since) & loaded_before(increment.until))
+        arrived = browses.where(loaded_between(increment.since, increment.until))
         counts = arrived.dropna(subset=_KEY).groupBy(*_KEY)
         counts = counts.agg(F.count("*").alias("n"), F.max("loaded_at").alias("last_loaded"))
         with OwnFolder(self.table.spark, "increment") as scratch:

@@ -53,6 +53,10 @@ FROM (
   SELECT user_id, category_id, count(*) AS n, count(*) OVER (PARTITION BY user_id) AS categories
   FROM browses WHERE user_id IS NOT NULL AND category_id IS NOT NULL GROUP BY 1, 2)"""
 
+CONTESTED_BIDS = """
+SELECT item_id, user_id, bid_date, count(*) OVER (PARTITION BY item_id) AS item_bids
+FROM bids WHERE item_id IS NOT NULL QUALIFY item_bids >= 4"""
+
 BID_VERDICTS = """
 SELECT bid_date,
        CASE WHEN b.item_id IS NULL THEN 'no_item' WHEN l.item_id IS NULL THEN 'no_listing'

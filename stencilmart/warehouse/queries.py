@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stencilmart.audience.settings import STANDARD_RUN
 from stencilmart.operators.keyed import join_totals, store_keyed
 from stencilmart.operators.profiling import estimated_profile, exact_profile, frequent_values
-from stencilmart.operators.relational import union_all
+from stencilmart.operators.relational import filter_group_size, union_all
 from stencilmart.session import task_count
 from stencilmart.sources.dataset import folder_tables
 from stencilmart.sources.tables import Family
@@ -37,6 +37,7 @@ LOG_ID_COLUMNS = {
     "purchases": ["user_id", "category_id"],
 }
 USER_SHARDS = 5
+CONTESTED_BIDS = 4
 
 
 def _of_table(name: str, profile: DataFrame) -> DataFrame:
@@ -141,6 +142,13 @@ def user_breadth_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiles.breadth_bands(folder_tables(spark, sf_dir)["browses"])
 
 
+def contested_auction_bids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every bid on an item that drew four bids or more, with that number as ``item_bids``."""
+    bids = folder_tables(spark, sf_dir)["bids"].select("item_id", "user_id", "bid_date")
+    contested = filter_group_size(bids, ["item_id"], at_least=CONTESTED_BIDS)
+    return contested.withColumnRenamed("group_size", "item_bids")
+
+
 def bid_listing_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day, how many bids lack a usable listing or disagree with it."""
     tables = folder_tables(spark, sf_dir)
