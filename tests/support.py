@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stencilmart.sources.dataset import SCHEMAS
 
@@ -21,6 +24,7 @@ _SPARK_TYPES = {
     "TIMESTAMP": "timestamp_ntz",
     "DECIMAL(18,5)": "decimal(18,5)",
 }
+_CLOSERS = {"'": "'", '"': '"', "--": "\n", "/*": "*/"}
 
 
 def sample_folder(scale: str) -> str:
@@ -70,3 +74,54 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
         types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types, strict=True))
         assert_rows(frame, expected.fetchall())
+
+
+def assert_queued_as_requested(appended: DataFrame, folder: str) -> None:
+    """Assert that appended queue rows are the missing requests, whatever ids new batches got."""
+    sql = """
+        SELECT DISTINCT b.batch_id, if(whole, r.event_name, NULL), if(whole, r.concept_name, NULL),
+               if(whole, r.event_date, NULL), kind, value
+        FROM (SELECT *, event_name || concept_name || event_date IS NOT NULL AS whole,
+                     trim(attr_type, ' ') AS kind, trim(attr_value, ' ') AS value
+              FROM campaign_requests) r
+        LEFT JOIN campaign_batches b USING (event_name, concept_name, event_date)
+        WHERE (whole AND b.batch_id IS NULL) OR NOT EXISTS (
+          SELECT 1 FROM work_queue q
+          WHERE (q.batch_id, q.attr_type, q.attr_value)
+                IS NOT DISTINCT FROM (b.batch_id, kind, value))"""
+    with duck(folder) as connection:
+        ids = "SELECT batch_id FROM campaign_batches UNION SELECT batch_id FROM work_queue"
+        used = [batch for (batch,) in connection.sql(ids).fetchall() if batch is not None]
+        expected = connection.sql(sql).fetchall()
+    campaign, is_old = ["event_name", "concept_name", "event_date"], appended.batch_id.isin(used)
+    old_id = F.when(is_old, appended.batch_id)
+    assert_rows(appended.select(old_id, *campaign, "attr_type", "attr_value"), expected)
+    new = set(rows_of(appended.where(~is_old).select("batch_id", *campaign)))
+    assert len(new) == len({row[0] for row in new}) == len({row[1:] for row in new}) > 0
+
+
+def plan_of(frame: DataFrame) -> str:
+    """A DataFrame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def scan_statements(script: str) -> list[str]:
+    """Cut a script into statements one character at a time."""
+    statements, start, position, has_code = [], 0, 0, False
+    while position <= len(script):
+        opener = next((o for o in _CLOSERS if script.startswith(o, position)), None)
+        if position == len(script) or script[position] == ";":
+            if has_code:
+                statements.append(script[start:position].strip(" \t\n"))
+            start = position = position + 1
+            has_code = False
+        elif opener:
+            end = script.find(_CLOSERS[opener], position + len(opener))
+            position = len(script) if end < 0 else end + len(_CLOSERS[opener])
+            has_code |= opener in "'\""
+        else:
+            has_code |= script[position] not in " \t\n"
+            position += 1
+    return statements
