@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stencilmart.audience import signals
 from stencilmart.audience.queue import claimable_targets
 from stencilmart.audience.settings import Settings
-from stencilmart.operators.joins import broadcast_if_small, fits_broadcast
+from stencilmart.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from stencilmart.session import task_count
 from stencilmart.sources.dataset import Tables
 from stencilmart.sources.folders import OwnFolder
@@ -33,7 +33,9 @@ def category_distances(
     for hop in range(1, max_hops + 1):
         onward = f"if(hops = {hop - 1} AND next IS NOT NULL, next, array())"
         moves = reached.join(neighbours, "category_id", "left").selectExpr(
-            "target_id", "hops", f"posexplode(array(category_id) || {onward}) AS (move, category_id)"
+            "target_id",
+            "hops",
+            f"posexplode(array(category_id) || {onward}) AS (move, category_id)",
         )
         nearest = F.expr(f"min(if(move = 0, hops, {hop})) AS hops")
         reached = moves.groupBy("target_id", "category_id").agg(nearest)
@@ -94,7 +96,9 @@ def propagate(graph: DataFrame, steps: int = 10, damping: float = 0.85) -> DataF
     small = fits_broadcast(offered)
 
     def receiving(category_shares: DataFrame) -> DataFrame:
-        return graph.join(category_shares.hint("broadcast" if small else "merge"), "category_id")
+        if small:
+            return graph.join(F.broadcast(category_shares), "category_id")
+        return lookup(graph, scratch.store(category_shares), ["category_id"])
 
     score = damping * F.sum("share").over(per_user) + restart
     for step in range(1, steps):

@@ -74,10 +74,10 @@ def with_campaign(rows: DataFrame, batches: DataFrame, how: str = "left") -> Dat
     return rows.join(campaigns, "batch_id", how).select("batch_id", *CAMPAIGN, *others)
 
 
-def judge_requests(requests: DataFrame, related: DataFrame) -> DataFrame:
+def assess_requests(requests: DataFrame, related: DataFrame) -> DataFrame:
     """Each distinct trimmed request with its ``copies`` and the first ``verdict`` that applies."""
-    counted = requests.selectExpr(*CAMPAIGN, *_TRIMMED).groupBy(*CAMPAIGN, "attr_type", "attr_value")
-    distinct = counted.agg(F.count("*").alias("copies"))
+    trimmed = requests.selectExpr(*CAMPAIGN, *_TRIMMED)
+    distinct = trimmed.groupBy(*trimmed.columns).agg(F.count("*").alias("copies"))
     listed = broadcast_if_small(related.select("target_id").distinct(), related)
     target = parse_id("attr_value")
     verdict = (
@@ -88,10 +88,10 @@ def judge_requests(requests: DataFrame, related: DataFrame) -> DataFrame:
         .when(F.col("target_id").isNull(), "no_related")
         .otherwise("ok")
     )
-    judged = distinct.join(listed, target == F.col("target_id"), "left")
-    return judged.withColumn("verdict", verdict).drop("target_id")
+    assessed = distinct.join(listed, target == F.col("target_id"), "left")
+    return assessed.withColumn("verdict", verdict).drop("target_id")
 
 
-def unusable_requests(judged: DataFrame) -> DataFrame:
-    """The judged requests that a person has to correct. Attributes other than leaves are fine."""
-    return judged.where("verdict NOT IN ('ok', 'not_leaf')")
+def unusable_requests(assessed: DataFrame) -> DataFrame:
+    """The assessed requests that a person has to correct. Attributes other than leaves are fine."""
+    return assessed.where("verdict NOT IN ('ok', 'not_leaf')")

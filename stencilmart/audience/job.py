@@ -12,11 +12,10 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stencilmart.audience import queue
 from stencilmart.audience.intake import QUEUE_KEY, take_in_requests
-from stencilmart.audience.scoring import AUDIENCE_COLUMNS, AUDIENCE_SCHEMA, Scoring
+from stencilmart.audience.scoring import AUDIENCE_COLUMNS, AUDIENCE_SCHEMA, Scoring, best_per_batch
 from stencilmart.audience.settings import Model, Settings
 from stencilmart.audience.signals import RelatedLists, related_lists
 from stencilmart.operators.joins import not_yet_in
@@ -126,7 +125,7 @@ class ScoringJob:
         every row left claimed. Without ``intake``, work off the queue as it is.
         """
         if not recover:
-            self._refuse_other_claim()
+            self._refuse_other_run()
         if intake:
             requests = self.tables["campaign_requests"]
             take_in_requests(requests, self.batches, self.queue, self.settings)
@@ -146,7 +145,7 @@ class ScoringJob:
         if recover:
             self.claimed.replace(queue.claimable_targets(rows, statuses))
         else:
-            self._refuse_other_claim()
+            self._refuse_other_run()
             self.claimed.create(queue.claimable_targets(rows, statuses))
         self._set_aside(queue.unreadable_leaves(rows, statuses))
         self.queue.replace(queue.mark_claimed(rows))
@@ -166,8 +165,7 @@ class ScoringJob:
         lists = RelatedLists(stage_related(self.tables["related_categories"], claim, self.related))
         audience = Scoring(self.tables, self.settings, claim, lists).audience()
         if not replace and (earlier := table.partitions() & set(batches)):
-            members = audience.unionByName(table.read_partitions(earlier))
-            audience = members.groupBy("batch_id", "user_id").agg(F.expr("max(prob_score) prob_score"))
+            audience = best_per_batch(audience.unionByName(table.read_partitions(earlier)))
         table.replace_partitions(audience, also=batches)
 
     def complete(self) -> None:
@@ -179,12 +177,12 @@ class ScoringJob:
         self.related.drop()
         self.claimed.drop()
 
-    def _refuse_other_claim(self) -> None:
-        if self.claimed.exists():
-            raise ClaimHeldError(
-                f"{self.claimed.sql_name} exists: another run is active, or stopped and needs "
-                "to be recovered"
-            )
+    def _refuse_other_run(self) -> None:
+        for table in (self.claimed, self.related):
+            if table.exists():
+                raise ClaimHeldError(
+                    f"{table.sql_name} exists: another run is active, or has to be recovered"
+                )
 
     def _set_aside(self, leaves: DataFrame) -> None:
         if self.quarantine.exists():

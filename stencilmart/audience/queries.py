@@ -84,7 +84,9 @@ def audience_by_market(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the audiences of the home, north and coast markets under their own prefixes."""
     family = Family.scratch(spark, "markets")
     tables = variants.score_markets(_scoring(spark, sf_dir), family, resource("markets.tsv"))
-    return union_all(t.read().select(F.lit(name).alias("market"), "*") for name, t in tables.items())
+    return union_all(
+        table.read().select(F.lit(market).alias("market"), "*") for market, table in tables.items()
+    )
 
 
 def audience_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,10 +119,10 @@ def enqueue_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A verdict on every distinct request; the unusable ones are also written to a quarantine."""
     tables = folder_tables(spark, sf_dir)
-    judged = intake.judge_requests(tables["campaign_requests"], tables["related_categories"])
+    assessed = intake.assess_requests(tables["campaign_requests"], tables["related_categories"])
     quarantine = Family.scratch(spark, "intake").table("request_quarantine")
-    quarantine.create(intake.unusable_requests(judged))
-    return judged
+    quarantine.create(intake.unusable_requests(assessed))
+    return assessed
 
 
 def claim_pending(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -198,7 +200,8 @@ def batch_audience(spark: SparkSession, sf_dir: str) -> DataFrame:
 def audience_refresh_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish yesterday's audience, merge today's into it and return the change log."""
     today, family = _scoring(spark, sf_dir), Family.scratch(spark, "refresh")
-    yesterday = replace(today, settings=replace(STANDARD_RUN, run_date=RUN_DATE - timedelta(days=1)))
+    day_before = replace(STANDARD_RUN, run_date=RUN_DATE - timedelta(days=1))
+    yesterday = replace(today, settings=day_before)
     published = audience_table(family)
     published.replace_partitions(yesterday.audience())
     return refresh.merge_audience(published, today.audience(), family.table("audience_changes"))

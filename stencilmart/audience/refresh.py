@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stencilmart.audience.scoring import Scoring
+from stencilmart.audience.signals import PAIR
 from stencilmart.functions.dates import loaded_between
 from stencilmart.operators.mutations import delete_matching, rewrite_touched, upsert
 from stencilmart.operators.relational import union_all, union_distinct
@@ -15,7 +16,7 @@ from stencilmart.operators.shards import ensure_sharded, with_shard
 from stencilmart.sources.folders import OwnFolder
 from stencilmart.sources.tables import Table
 
-SCORE_COLUMNS = ["user_id", "target_id", "prob_score"]
+SCORE_COLUMNS = [*PAIR, "prob_score"]
 
 
 def compare_scores(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
@@ -68,11 +69,10 @@ def store_scores(scoring: Scoring, table: Table) -> Table:
 
 def delete_recent_buyers(scoring: Scoring, table: Table) -> None:
     """Delete from stored scores the pairs whose user recently bought in the requested target."""
-    keys = ["user_id", "target_id"]
     bought = scoring.suppressing_purchases().selectExpr("user_id", "category_id AS target_id")
     with OwnFolder(table.spark, "buyers") as scratch:
         buyers = scratch.store(with_shard(bought.distinct(), table))
-        rewrite_touched(table, buyers, lambda stored: delete_matching(stored, buyers, keys))
+        rewrite_touched(table, buyers, lambda stored: delete_matching(stored, buyers, PAIR))
 
 
 def rescore_late_rows(
@@ -91,9 +91,8 @@ def rescore_late_rows(
     )
     members = tables["cohort_users"].distinct().join(late_users, "user_id", "left_semi")
     stored = table.read().join(late_users, "user_id", "left_semi")
-    keys = ["user_id", "target_id"]
-    compared = compare_scores(stored, scoring.with_tables(cohort_users=members).scores(), keys)
+    compared = compare_scores(stored, scoring.with_tables(cohort_users=members).scores(), PAIR)
     changed = corrections.replace(compared.where("change IN ('added', 'changed')").drop("change"))
-    fixes = changed.read().selectExpr(*keys, "new_score AS prob_score")
-    upsert(table, with_shard(fixes, table), keys)
+    fixes = changed.read().selectExpr(*PAIR, "new_score AS prob_score")
+    upsert(table, with_shard(fixes, table), PAIR)
     return changed.read()

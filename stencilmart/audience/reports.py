@@ -70,7 +70,8 @@ def browse_funnel(scoring: Scoring) -> DataFrame:
     stage and the later ones.
     """
     settings, tables = scoring.settings, scoring.tables
-    related = scoring.lists.links(["browse"]).selectExpr("category_id", "true AS related").distinct()
+    links = scoring.lists.links(["browse"])
+    related = links.selectExpr("category_id", "true AS related").distinct()
     members = tables["cohort_users"].selectExpr("user_id", "true AS member").distinct()
     reached = f"""CASE WHEN {settings.counts_browse()} THEN if(related, 4, 3)
                        WHEN {settings.in_browse_window()} THEN 2 ELSE 1 END AS reached"""
@@ -119,7 +120,8 @@ def estimated_reach(tables: Tables, settings: Settings) -> DataFrame:
     browsed = signals.counted_browses(tables, settings).select("user_id", "category_id").distinct()
     members = browsed.join(tables["cohort_users"].distinct(), "user_id", "left_semi")
     sketches = members.groupBy("category_id").agg(distinct_sketch("user_id").alias("users"))
-    category = f"if(rank_no BETWEEN 1 AND {settings.max_rank}, browse_category, null) AS category_id"
+    scored = f"rank_no BETWEEN 1 AND {settings.max_rank}"
+    category = f"if({scored}, browse_category, null) AS category_id"
     lists = tables["related_categories"].selectExpr("target_id", category).distinct()
     spread = lists.repartition(task_count(lists.sparkSession), "target_id")
     return spread.join(sketches, "category_id", "left").groupBy("target_id").agg(

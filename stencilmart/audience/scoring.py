@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stencilmart.audience import signals
 from stencilmart.audience.queue import claimable_targets, leaf_targets
 from stencilmart.audience.settings import TOP_RANKS, Model, Settings
-from stencilmart.audience.signals import MODEL_SIGNALS, RelatedLists
+from stencilmart.audience.signals import MODEL_SIGNALS, PAIR, RelatedLists
 from stencilmart.functions.scoring import any_positive, count_positive, linear_score, logistic
 from stencilmart.operators.joins import broadcast_if_small
 from stencilmart.sources.dataset import Tables, with_tables
@@ -20,31 +20,30 @@ AUDIENCE_SCHEMA = "batch_id bigint, user_id bigint, prob_score double"
 AUDIENCE_COLUMNS = ["batch_id", "user_id", "prob_score"]
 
 
+def features_of_masks(masks: Mapping[str, str]) -> dict[str, str]:
+    """SQL for each feature, given the column that holds each signal's mask of active ranks."""
+    top = 2**TOP_RANKS - 1
+    counts = {f"{signal}_ranks": f"bit_count({mask})" for signal, mask in masks.items()}
+    flags = {f"{signal}_top5": f"int(({mask} & {top}) != 0)" for signal, mask in masks.items()}
+    return counts | flags
+
+
 def rank_features(
     activity: DataFrame,
     lists: RelatedLists,
     max_rank: int,
     signal_names: Sequence[str] = MODEL_SIGNALS,
-    within: Sequence[str] = (),
 ) -> DataFrame:
     """Per user and target: how many ranks each signal is active at, and whether a top one is.
 
-    The ranks at which a category stands are packed into one bit mask per target. A pair's
-    distinct ranks are then a bitwise OR, with no wide pivot and no distinct count. Activity
-    beyond ``max_rank`` sets no bit but still makes the pair a candidate. ``within`` names
-    further columns of ``activity`` to keep apart.
+    A pair's distinct ranks are the bitwise OR of its categories' masks, so there is no wide pivot
+    and no distinct count.
     """
-    bit = f"if(rank_no BETWEEN 1 AND {max_rank:d}, shiftleft(1L, rank_no - 1), 0L)"
-    masks = lists.links(signal_names).groupBy("signal", "category_id", "target_id")
-    masks = masks.agg(*(F.expr(f"bit_or(if(signal = '{s}', {bit}, 0L)) AS {s}") for s in signal_names))
-    pairs = activity.join(masks, ["signal", "category_id"]).groupBy(*within, "user_id", "target_id")
-    return pairs.agg(*(F.expr(f"bit_or({s}) AS {s}") for s in signal_names)).selectExpr(
-        *within,
-        "user_id",
-        "target_id",
-        *(f"bit_count({s}) AS {s}_ranks" for s in signal_names),
-        *(f"int(({s} & {2**TOP_RANKS - 1}) != 0) AS {s}_top{TOP_RANKS}" for s in signal_names),
-    )
+    linked = activity.join(lists.rank_masks(signal_names, max_rank), ["signal", "category_id"])
+    masks = (F.expr(f"bit_or({signal}) AS {signal}") for signal in signal_names)
+    pairs = linked.groupBy(*PAIR).agg(*masks)
+    features = features_of_masks({signal: signal for signal in signal_names})
+    return pairs.selectExpr(*PAIR, *(f"{sql} AS {name}" for name, sql in features.items()))
 
 
 def features_of_counts(counts: DataFrame, max_rank: int) -> DataFrame:
@@ -54,10 +53,9 @@ def features_of_counts(counts: DataFrame, max_rank: int) -> DataFrame:
         return signals.count_columns(min(ranks, max_rank), [signal])
 
     return counts.select(
-        "user_id",
-        "target_id",
+        *PAIR,
         *(count_positive(columns(s, max_rank)).alias(f"{s}_ranks") for s in MODEL_SIGNALS),
-        *(any_positive(columns(s, TOP_RANKS)).alias(f"{s}_top{TOP_RANKS}") for s in MODEL_SIGNALS),
+        *(any_positive(columns(s, TOP_RANKS)).alias(f"{s}_top5") for s in MODEL_SIGNALS),
     )
 
 
@@ -68,20 +66,15 @@ def apply_model(features: DataFrame, model: Model) -> DataFrame:
     return scored.withColumns({"z": z.cast("decimal(18,5)"), "prob_score": logistic(z)})
 
 
-def flag_purchases(
-    pairs: DataFrame, purchases: DataFrame, flag: str, within: Sequence[str] = ()
-) -> DataFrame:
+def flag_purchases(pairs: DataFrame, purchases: DataFrame, flag: str) -> DataFrame:
     """Add a column that tells whether a pair's user has one of ``purchases`` in its target.
 
-    A user's purchases are gathered into one set, no larger than the category catalogue. The join
-    is then on the user alone, and pairs that are partitioned by user stay where they are.
+    The purchases must be limited to a known list of categories, which bounds the one set that
+    each user's are gathered into. The join is then on the user alone, and pairs that are
+    partitioned by user stay where they are.
     """
-    def item(category: str) -> str:
-        parts = ", ".join([*within, f"{category} AS category"])
-        return f"struct({parts})" if within else category
-
-    baskets = purchases.groupBy("user_id").agg(F.expr(f"collect_set({item('category_id')}) basket"))
-    found = f"array_contains(basket, {item('target_id')}) IS TRUE AS {flag}"
+    baskets = purchases.groupBy("user_id").agg(F.expr("collect_set(category_id) AS basket"))
+    found = f"array_contains(basket, target_id) IS TRUE AS {flag}"
     return pairs.join(baskets, "user_id", "left").selectExpr("* EXCEPT (basket)", found)
 
 
@@ -91,15 +84,18 @@ def requested_only(purchases: DataFrame, requests: DataFrame) -> DataFrame:
     return purchases.join(broadcast_if_small(requested, requests), "category_id", "left_semi")
 
 
-def best_per_batch(scores: DataFrame, claim: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Each user's highest score among the targets of each batch."""
-    members = scores.join(claim, "target_id").groupBy(*within, "batch_id", "user_id")
-    return members.agg(F.max("prob_score").alias("prob_score"))
+def best_per_batch(offers: DataFrame) -> DataFrame:
+    """Each user's highest ``prob_score`` in each batch."""
+    return offers.groupBy("batch_id", "user_id").agg(F.expr("max(prob_score) AS prob_score"))
 
 
 @dataclass(frozen=True)
 class Scoring:
-    """The stages of one scoring run as lazy DataFrames. Nothing here writes anything."""
+    """The stages of one scoring run as lazy DataFrames. Nothing here writes anything.
+
+    ``claim`` lists the ``(batch_id, target_id)`` to score. ``claim_bound`` is an optional table
+    that has at least as many rows and is cheaper to count.
+    """
 
     tables: Tables
     settings: Settings
@@ -135,7 +131,7 @@ class Scoring:
         """The distinct ``(user_id, target_id)`` with any activity."""
         links = self.lists.links(MODEL_SIGNALS).drop("rank_no").distinct()
         linked = self.activity().join(links, ["signal", "category_id"])
-        return linked.select("user_id", "target_id").distinct()
+        return linked.select(*PAIR).distinct()
 
     def rank_counts(self) -> DataFrame:
         """The wide table of counts per candidate pair, signal and rank."""
@@ -164,4 +160,5 @@ class Scoring:
         self, activity: DataFrame | None = None, purchases: DataFrame | None = None
     ) -> DataFrame:
         """``(batch_id, user_id, prob_score)``: the best of :meth:`eligible_scores` per batch."""
-        return best_per_batch(self.eligible_scores(activity, purchases), self.batches())
+        offers = self.eligible_scores(activity, purchases).join(self.batches(), "target_id")
+        return best_per_batch(offers)

@@ -20,6 +20,7 @@ from stencilmart.session import task_count
 from stencilmart.sources.dataset import Tables
 
 MODEL_SIGNALS = ("browse", "bid")
+PAIR = ["user_id", "target_id"]
 
 _IDENTIFIED = "user_id IS NOT NULL AND category_id IS NOT NULL"
 
@@ -93,6 +94,15 @@ class RelatedLists:
         stacked = f"stack({len(signals)}, {pairs}) AS (signal, category_id)"
         return self._rows.selectExpr(stacked, "target_id", "rank_no").dropna()
 
+    def rank_masks(self, signals: Sequence[str], max_rank: int) -> DataFrame:
+        """The distinct links without their ranks, which become bits in a column per signal.
+
+        A link beyond ``max_rank`` sets no bit but is kept, since it still makes a candidate.
+        """
+        bit = f"if(rank_no BETWEEN 1 AND {max_rank:d}, shiftleft(1L, rank_no - 1), 0L)"
+        masks = (F.expr(f"bit_or(if(signal = '{name}', {bit}, 0L)) AS {name}") for name in signals)
+        return self.links(signals).groupBy("signal", "category_id", "target_id").agg(*masks)
+
     def only_related(self, rows: DataFrame, signal: str) -> DataFrame:
         """The rows whose category some list names for the signal."""
         categories = self._rows.selectExpr(f"{signal}_category AS category_id")
@@ -142,6 +152,7 @@ def rank_counts(
     ``max_rank`` is all zeros.
     """
     offsets = " ".join(f"WHEN '{signal}' THEN {i * max_rank}" for i, signal in enumerate(signals))
-    slot = F.expr(f"if(rank_no BETWEEN 1 AND {max_rank}, rank_no + CASE signal {offsets} END, null)")
+    counted = F.col("rank_no").between(1, max_rank)
+    slot = F.when(counted, F.expr(f"rank_no + CASE signal {offsets} END"))
     slots = {name: number for number, name in enumerate(count_columns(max_rank, signals), 1)}
-    return pivot_ranked(ranked, ["user_id", "target_id"], slot, "n", slots)
+    return pivot_ranked(ranked, PAIR, slot, "n", slots)

@@ -1,8 +1,8 @@
 """Several runs in one pass over the logs: one per market, or one per past run date.
 
 Each log row gets a bit for every run that it counts in. The bits are combined while the log is
-reduced, so neither the scan nor the shuffle grows with the number of runs. The runs part only
-afterwards, inside the tasks.
+reduced, so neither the scan nor the shuffle grows with the number of runs. The runs are then
+scored side by side as columns, and become rows only at the very end.
 """
 
 from __future__ import annotations
@@ -11,13 +11,19 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stencilmart.audience import scoring as stages
-from stencilmart.audience.scoring import AUDIENCE_COLUMNS, AUDIENCE_SCHEMA, Scoring
-from stencilmart.audience.settings import Settings
-from stencilmart.audience.signals import in_cohort
+from stencilmart.audience.scoring import (
+    AUDIENCE_COLUMNS,
+    AUDIENCE_SCHEMA,
+    Scoring,
+    features_of_masks,
+    requested_only,
+)
+from stencilmart.audience.settings import Model, Settings
+from stencilmart.audience.signals import MODEL_SIGNALS, PAIR, in_cohort
+from stencilmart.functions.scoring import linear_score, logistic
 from stencilmart.operators.joins import lookup
 from stencilmart.operators.relational import union_all
 from stencilmart.plans.parameters import as_int_list
@@ -42,39 +48,61 @@ def _reduced(events: DataFrame) -> DataFrame:
     return identified.groupBy("user_id", "category_id").agg(F.bit_or("runs").alias("runs"))
 
 
-def _per_run(rows: DataFrame, count: int) -> DataFrame:
-    numbers = ", ".join(map(str, range(count)))
-    return rows.selectExpr("*", f"explode(array({numbers})) AS run").where("getbit(runs, run) = 1")
+def _activity(base: Scoring, runs: Sequence[Settings]) -> DataFrame:
+    """``(signal, user_id, category_id, runs)`` of the cohort, partitioned by user."""
+    tables = base.tables
+    browses = _tagged(tables["browses"], runs, Settings.counts_browse, "user_id", "category_id")
+    bids = _tagged(tables["bids"], runs, Settings.counts_bid, "user_id", "item_id").dropna()
+    listings = _tagged(tables["listings"], runs, Settings.counts_listing, "item_id", "category_id")
+    bids = lookup(bids, listings.withColumnRenamed("runs", "listed"), ["item_id"])
+    bids = bids.withColumn("runs", F.expr("runs & listed")).where("runs != 0")
+    activity = union_all(
+        base.lists.only_related(_reduced(events), signal).withColumn("signal", F.lit(signal))
+        for signal, events in {"browse": browses, "bid": bids}.items()
+    )
+    return in_cohort(activity, tables["cohort_users"])
+
+
+def _without_buyers(pairs: DataFrame, base: Scoring, runs: Sequence[Settings]) -> DataFrame:
+    """Clear a pair's bit for the runs in which its user is a recent buyer of the target."""
+    purchases = base.tables["purchases"]
+    recent = _tagged(purchases, runs, Settings.counts_purchase, "user_id", "category_id")
+    bought = _reduced(requested_only(recent, base.tables["campaign_requests"]))
+    basket = F.expr("map_from_entries(collect_list(struct(category_id, runs))) AS basket")
+    pairs = pairs.join(bought.groupBy("user_id").agg(basket), "user_id", "left")
+    return pairs.withColumn("runs", F.expr("runs & ~coalesce(basket[target_id], 0)"))
 
 
 def audiences_of_runs(base: Scoring, runs: Mapping[str, Settings]) -> DataFrame:
-    """``(run, batch_id, user_id, prob_score)`` for named runs that differ in dates and sites.
+    """``(batch_id, user_id, run, prob_score)`` for named runs with their own dates and sites.
 
-    The claim, the rank limit and the model are those of ``base``.
+    Each run applies its own model. The claim and the rank limit are those of ``base``.
     """
     if not 1 <= len(runs) <= RUNS_PER_PASS:
         raise ValueError(f"one pass takes 1 to {RUNS_PER_PASS} runs")
-    tables, each = base.tables, list(runs.values())
-    pair = ("user_id", "category_id")
-    browses = _tagged(tables["browses"], each, Settings.counts_browse, *pair)
-    purchases = _tagged(tables["purchases"], each, Settings.counts_purchase, *pair)
-    bids = _tagged(tables["bids"], each, Settings.counts_bid, "user_id", "item_id").dropna()
-    listings = _tagged(tables["listings"], each, Settings.counts_listing, "item_id", "category_id")
-    bids = lookup(bids, listings.withColumnRenamed("runs", "listed"), ["item_id"])
-    bids = bids.selectExpr(*pair, "runs & listed AS runs").where("runs != 0")
-
-    activity = union_all(
-        base.lists.only_related(_reduced(events), signal).withColumn("signal", F.lit(signal))
-        for signal, events in {"browse": browses, "bid": bids}.items()
+    each = list(runs.values())
+
+    def best_score(number: int, model: Model) -> Column:
+        features = features_of_masks({signal: f"{signal}_{number}" for signal in MODEL_SIGNALS})
+        weights = {features[name]: weight for name, weight in model.weights.items()}
+        eligible = F.expr(f"getbit(runs, {number}) = 1")
+        return logistic(F.max(F.when(eligible, linear_score(weights, model.intercept))))
+
+    masks = [
+        F.expr(f"bit_or({signal} * getbit(runs, {number})) AS {signal}_{number}")
+        for number in range(len(each))
+        for signal in MODEL_SIGNALS
+    ]
+    links = base.lists.rank_masks(MODEL_SIGNALS, base.settings.max_rank)
+    linked = _activity(base, each).join(links, ["signal", "category_id"])
+    pairs = linked.groupBy(*PAIR).agg(F.expr("bit_or(runs) AS runs"), *masks)
+    offers = _without_buyers(pairs, base, each).join(base.batches(), "target_id")
+    scores = (
+        F.struct(F.lit(name).alias("run"), best_score(number, run.model).alias("prob_score"))
+        for number, (name, run) in enumerate(runs.items())
     )
-    activity = _per_run(in_cohort(activity, tables["cohort_users"]), len(runs))
-    bought = stages.requested_only(_reduced(purchases), tables["campaign_requests"])
-
-    features = stages.rank_features(activity, base.lists, base.settings.max_rank, within=["run"])
-    scores = stages.apply_model(features, base.settings.model)
-    flagged = stages.flag_purchases(scores, _per_run(bought, len(runs)), "bought", within=["run"])
-    audiences = stages.best_per_batch(flagged.where("NOT bought"), base.batches(), within=["run"])
-    return audiences.withColumn("run", F.get(F.lit(list(runs)), "run"))
+    members = offers.groupBy("batch_id", "user_id").agg(F.array(*scores).alias("scores"))
+    return members.selectExpr("batch_id", "user_id", "inline(scores)").dropna(subset="prob_score")
 
 
 def _passes(runs: Mapping[str, Settings], size: int) -> Iterator[dict[str, Settings]]:
@@ -93,7 +121,7 @@ def score_markets(base: Scoring, family: Family, markets_file: str) -> dict[str,
     prefixes = {plain_name(market["market"]): market["prefix"] for market in markets}
     if len(set(prefixes.values())) < len(markets):
         raise ValueError(f"{markets_file}: every market needs its own name and prefix")
-    outputs = {name: family.with_prefix(prefix).table("audience") for name, prefix in prefixes.items()}
+    outputs = {name: family.with_prefix(prefixes[name]).table("audience") for name in prefixes}
     runs = {m["market"]: replace(base.settings, sites=as_int_list(m["sites"])) for m in markets}
     for some in _passes(runs, RUNS_PER_PASS):
         with OwnFolder(spark, "markets") as scratch:

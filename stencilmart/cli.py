@@ -71,8 +71,8 @@ def _run_script(spark: SparkSession, args: Namespace) -> None:
         values = dict(reversed(read_bindings(spark, args.parameters))) if args.parameters else {}
         engine = nullcontext(in_spark(spark, values))
     else:
-        properties = dict(read_bindings(spark, args.jdbc_properties)) if args.jdbc_properties else {}
-        engine = ExternalDatabase(spark, args.jdbc_url, properties).statements()
+        settings = read_bindings(spark, args.jdbc_properties) if args.jdbc_properties else []
+        engine = ExternalDatabase(spark, args.jdbc_url, dict(settings)).statements()
     with engine as execute:
         reply = run_script(spark, args.script, args.log, args.on_error, execute)
     if reply is not None:

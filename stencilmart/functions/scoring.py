@@ -28,12 +28,12 @@ def any_positive(columns: Sequence[str]) -> Column:
 
 
 def linear_score(weights: Mapping[str, float], intercept: float) -> Column:
-    """The weighted sum of whole-number columns, rounded half away from zero to five decimals.
+    """The weighted sum of whole numbers, rounded half away from zero to five decimals.
 
-    Weights count to nine decimals. The sum is taken in 64-bit integers, which is as exact as
-    decimal arithmetic and allocates nothing per row.
+    ``weights`` maps column names or SQL expressions to weights, which count to nine decimals. The
+    sum is taken in 64-bit integers, which is as exact as decimals and allocates nothing per row.
     """
-    terms = [f"{round(weight * _WEIGHT_SCALE)}L * `{name}`" for name, weight in weights.items()]
+    terms = [f"{round(weight * _WEIGHT_SCALE)}L * ({term})" for term, weight in weights.items()]
     total = " + ".join([f"{round(intercept * _WEIGHT_SCALE)}L", *terms])
     step = _WEIGHT_SCALE // _SCORE_SCALE
     return F.expr(f"sign({total}) * ((abs({total}) + {step // 2}) div {step}) / {_SCORE_SCALE}")

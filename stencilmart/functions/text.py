@@ -35,7 +35,18 @@ def fill(text: Column, bindings: Column) -> Column:
     def one_pass(filled: Column, entry: Column) -> Column:
         return F.coalesce(F.replace(filled, placeholder(entry["variable"]), entry["value"]), filled)
 
-    return F.coalesce(F.when(text.contains("${"), F.aggregate(bindings, text, one_pass)), text)
+    return F.coalesce(F.aggregate(bindings, text, one_pass), text)
+
+
+def fill_each(lines: Column, bindings: Column) -> Column:
+    """:func:`fill` every element of a non-empty array of lines, which hold no line feeds.
+
+    They are filled as one text, in far fewer steps, unless a binding holds a line feed itself.
+    """
+    brings_line_feed = F.concat_ws("", bindings["variable"], bindings["value"]).contains("\n")
+    one_by_one = F.transform(lines, lambda line: fill(line, bindings))
+    at_once = F.split(fill(F.array_join(lines, "\n"), bindings), "\n")
+    return F.when(brings_line_feed, one_by_one).otherwise(at_once)
 
 
 def fill_named(text: Column, values: Mapping[str, Column]) -> Column:

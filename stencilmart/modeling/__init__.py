@@ -1 +1 @@
-"""Judging and refitting the purchase model and the related-category lists."""
+"""Evaluating and refitting the purchase model and the related-category lists."""

@@ -18,8 +18,9 @@ from stencilmart.sources.tables import plain_name
 _TRANSFORMS = {"any": "double(`{}` > 0)", "log": "log1p(`{}`)"}
 """Each count enters twice: whether there is any activity, and how much on a log scale."""
 
-_PENALTY = 1e-4
-_MAX_ITERATIONS = 30
+_PRIOR_STRENGTH = 50
+_MAX_STEPS = 30
+_TOLERANCE = 1e-4
 _LARGEST_LOGIT = 30
 _MODEL_FILE = "weights.tsv"
 
@@ -41,7 +42,8 @@ class CountModel:
         """Learn ``converted`` from count columns.
 
         Equal rows are first merged into one weighted row, which shrinks these sparse counts a
-        great deal. If only one outcome occurs, the model is a smoothed constant rate.
+        great deal. The ridge penalty fades as the rows grow. If only one outcome occurs, the model
+        is a smoothed constant rate.
         """
         terms = [f"{transform}_{column}" for transform in _TRANSFORMS for column in columns]
         with OwnFolder(outcomes.sparkSession, "training") as scratch:
@@ -51,15 +53,20 @@ class CountModel:
                 return cls(math.log((totals.get(True, 0) + 0.5) / (totals.get(False, 0) + 0.5)), {})
             values = (f"{_term_sql(term)} AS {term}" for term in terms)
             examples = cases.selectExpr("double(converted) AS label", "count", *values)
-            learner = LogisticRegression(weightCol="count", regParam=_PENALTY, maxIter=_MAX_ITERATIONS)
-            fit = learner.fit(VectorAssembler(inputCols=terms, outputCol="features").transform(examples))
-        return cls(fit.intercept, dict(zip(terms, fit.coefficients.toArray().tolist(), strict=True)))
+            vectors = VectorAssembler(inputCols=terms, outputCol="features").transform(examples)
+            penalty = _PRIOR_STRENGTH / sum(totals.values())
+            fit = LogisticRegression(
+                weightCol="count", regParam=penalty, maxIter=_MAX_STEPS, tol=_TOLERANCE
+            ).fit(vectors)
+        weights = fit.coefficients.toArray().tolist()
+        return cls(fit.intercept, dict(zip(terms, weights, strict=True)))
 
     def probability(self) -> Column:
         """The predicted chance of a purchase, strictly between 0 and 1."""
         products = (f"{weight!r}D * {_term_sql(term)}" for term, weight in self.weights.items())
         logit = " + ".join([f"{self.intercept!r}D", *products])
-        return F.expr(f"1 / (1 + exp(-greatest(-{_LARGEST_LOGIT}, least({_LARGEST_LOGIT}, {logit}))))")
+        bounded = f"greatest(-{_LARGEST_LOGIT}, least({_LARGEST_LOGIT}, {logit}))"
+        return F.expr(f"1 / (1 + exp(-{bounded}))")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Publish the model in ``folder`` as a parameter file, replacing an earlier one."""

@@ -23,8 +23,11 @@ def conversion_by_band(outcomes: DataFrame) -> DataFrame:
         F.count_if("converted").alias("converted"),
         F.avg("prob_score").alias("mean_score"),
     )
-    whole = bands.selectExpr("sum(converted) / sum(pairs) AS overall", "collect_list(struct(*)) bands")
-    rates = whole.selectExpr("overall", "inline(bands)").selectExpr("*", "converted / pairs AS rate")
+    whole = bands.selectExpr(
+        "sum(converted) / sum(pairs) AS overall",
+        "collect_list(struct(*, converted / pairs AS rate)) AS bands",
+    )
+    rates = whole.selectExpr("overall", "inline(bands)")
     return rates.selectExpr("*", "try_divide(rate, overall) AS lift").drop("overall")
 
 

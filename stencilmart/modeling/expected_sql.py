@@ -60,6 +60,7 @@ WITH browsed AS (
 )
 SELECT target_id,
        row_number() OVER (PARTITION BY target_id
-                          ORDER BY support / browsers DESC, support DESC, category_id)::INT AS rank_no,
+                          ORDER BY support / browsers DESC, support DESC, category_id
+                         )::INT AS rank_no,
        category_id AS browse_category, support, browsers, support / browsers AS probability
 FROM supported QUALIFY rank_no <= 20"""

@@ -24,7 +24,9 @@ def later_purchases(tables: Tables, settings: Settings, days: int = OUTCOME_DAYS
 
 def with_outcome(pairs: DataFrame, scoring: Scoring, days: int = OUTCOME_DAYS) -> DataFrame:
     """Add ``converted``: whether the pair's user bought in its target soon after the run."""
-    return flag_purchases(pairs, later_purchases(scoring.tables, scoring.settings, days), "converted")
+    later = later_purchases(scoring.tables, scoring.settings, days)
+    targets = scoring.batches().selectExpr("target_id AS category_id")
+    return flag_purchases(pairs, later.join(targets, "category_id", "left_semi"), "converted")
 
 
 def tally(outcomes: DataFrame, *keys: Column | str) -> DataFrame:

@@ -52,7 +52,8 @@ def repeat_purchase_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rebuild_related_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """New ranked browse lists, learnt from the purchases that followed the run and stored."""
     tables = folder_tables(spark, sf_dir)
-    lists = rank_related(counted_browses(tables, STANDARD_RUN), later_purchases(tables, STANDARD_RUN))
+    browses = counted_browses(tables, STANDARD_RUN)
+    lists = rank_related(browses, later_purchases(tables, STANDARD_RUN))
     return Family.scratch(spark, "related").table("related_categories").create(lists).read()
 
 

@@ -7,21 +7,19 @@ from pyspark.sql import functions as F
 
 from stencilmart.session import task_count
 
-_PAIR = ["user_id", "category_id"]
 
+def _support(baskets: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The users per target and browsed category: the product of two sparse matrices.
 
-def _support(browsed: DataFrame, bought: DataFrame) -> DataFrame:
-    """The users per target and browsed category: a product of two sparse matrices.
-
-    A user's browsed categories travel as one set, bounded by the category catalogue. The unit of
-    work is one purchase with that set, and the units are dealt out over all tasks before they
-    are expanded and summed, so a user who is active everywhere is shared by all tasks.
+    The unit of work is one bought category with its buyer's basket. The units are dealt out over
+    all tasks before they are expanded and summed on the spot, so a user who is active everywhere
+    is shared by all tasks and only the sums are shuffled.
     """
-    baskets = browsed.groupBy("user_id").agg(F.collect_set("category_id").alias("browsed"))
-    units = bought.withColumnRenamed("category_id", "target_id").join(baskets, "user_id")
-    spread = units.repartition(task_count(units.sparkSession), "user_id", "target_id")
-    cells = spread.select("target_id", F.explode("browsed").alias("category_id"))
-    return cells.groupBy("target_id", "category_id").agg(F.count("*").alias("support"))
+    bought = purchases.selectExpr("user_id", "category_id AS target_id").distinct()
+    units = bought.join(baskets, "user_id")
+    spread = units.repartition(task_count(units.sparkSession), "target_id", "user_id")
+    cells = spread.selectExpr("target_id", "explode(browsed) AS browse_category")
+    return cells.groupBy("target_id", "browse_category").agg(F.count("*").alias("support"))
 
 
 def rank_related(
@@ -30,14 +28,21 @@ def rank_related(
     """For each bought category, rank the categories whose browsers most often bought in it.
 
     ``probability`` is ``support``, the users who did both, over the category's ``browsers``.
-    Ties go to the greater support and then to the lower category id.
+    Ties go to the greater support and then to the lower category id. A user's basket of browsed
+    categories, and a target's candidates, are no larger than the category catalogue.
     """
-    browsed, bought = browses.select(*_PAIR).distinct(), purchases.select(*_PAIR).distinct()
-    browsers = browsed.groupBy("category_id").agg(F.count("*").alias("browsers"))
-    supported = _support(browsed, bought).where(F.col("support") >= min_support)
-    rated = supported.join(browsers, "category_id").selectExpr("*", "support / browsers probability")
-    order = Window.partitionBy("target_id").orderBy(F.desc("probability"), F.desc("support"), "category_id")
-    ranked = rated.withColumn("rank_no", F.row_number().over(order)).where(F.col("rank_no") <= max_rank)
-    return ranked.selectExpr(
-        "target_id", "rank_no", "category_id AS browse_category", "support", "browsers", "probability"
+    baskets = browses.groupBy("user_id").agg(F.collect_set("category_id").alias("browsed"))
+    visits = baskets.selectExpr("explode(browsed) AS browse_category")
+    browsers = visits.groupBy("browse_category").agg(F.count("*").alias("browsers"))
+    supported = _support(baskets, purchases).where(F.col("support") >= min_support)
+    probability = F.col("support") / F.col("browsers")
+    order = [probability.desc(), F.desc("support"), "browse_category"]
+    ranked = supported.join(browsers, "browse_category").select(
+        "target_id",
+        F.row_number().over(Window.partitionBy("target_id").orderBy(*order)).alias("rank_no"),
+        "browse_category",
+        "support",
+        "browsers",
+        probability.alias("probability"),
     )
+    return ranked.where(F.col("rank_no") <= max_rank)

@@ -61,12 +61,14 @@ def _joined(text: str, order: str, where: str = "true") -> Column:
 def text_chunks(lines: DataFrame, keys: Sequence[str], tie_break: Sequence[str] = ()) -> DataFrame:
     """``(*keys, chunk_no, text, line_count)``: non-empty lines, each ended by a line feed.
 
-    ``tie_break`` orders lines that share a ``line_no``.
+    ``tie_break`` orders lines that share a ``line_no``. Rows that already join several lines say
+    how many in a column ``line_count``.
     """
+    weight = "line_count" if "line_count" in lines.columns else "1"
     order = ", ".join(["line_no", *tie_break])
     return lines.groupBy(*keys, chunk_no().alias("chunk_no")).agg(
         _joined(r"line_text || '\n'", order, where="line_text != ''").alias("text"),
-        F.expr("count_if(line_text != '') AS line_count"),
+        F.expr(f"sum(if(line_text = '', 0, {weight})) AS line_count"),
     )
 
 
@@ -155,4 +157,5 @@ def _open_spans(chunks: DataFrame, keys: list[str]) -> DataFrame:
     walked = summaries.groupBy(*keys).agg(chain)
     walked = walked.select(*keys, "chain.chunk_no", F.split(trail, "").alias("state"))
     states = walked.selectExpr(*keys, "inline(arrays_zip(chunk_no, state))")
-    return states.select(*keys, "chunk_no", F.element_at(openers, F.expr("int(state)")).alias("opener"))
+    opener = F.element_at(openers, F.col("state").cast("int"))
+    return states.select(*keys, "chunk_no", opener.alias("opener"))

@@ -51,7 +51,10 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ())
     Columns in ``carry`` group the rows as well but are left out of the error message.
     """
     values = [f"`{column}`" for column in rows.columns if column not in (*keys, *carry)]
-    agreements = [f"(count({v}) = 0 OR count({v}) = count(*) AND min({v}) = max({v}))" for v in values]
+    agreements = [
+        f"(count({value}) = 0 OR count({value}) = count(*) AND min({value}) = max({value}))"
+        for value in values
+    ]
     collapsed = rows.groupBy(*keys, *carry).agg(
         F.expr(" AND ".join(agreements) or "true").alias("_agree"),
         *(F.expr(f"min({value}) AS {value}") for value in values),
@@ -113,7 +116,7 @@ def _salted_lookup(facts: DataFrame, source: DataFrame, keys: Sequence[str], how
     return salted.join(unique, [*keys, "_slice"], how).drop("_slice")
 
 
-def _tile_grid(left: DataFrame, right: DataFrame, key: Column) -> DataFrame | None:
+def _tile_grid(left: DataFrame, right: DataFrame, key: Column, weight: int) -> DataFrame | None:
     """How many slices ``_across`` and ``_down`` the largest keys need, or None if no key does.
 
     Keys beyond the limit are joined in one piece, like the small ones.
@@ -121,7 +124,7 @@ def _tile_grid(left: DataFrame, right: DataFrame, key: Column) -> DataFrame | No
     sides = left.select(key, F.lit(True).alias("on_left")).union(right.select(key, F.lit(False)))
     grid = sides.groupBy("_key").agg(
         F.expr(f"int(ceil(count_if(on_left) / {TILE_SIDE})) AS _across"),
-        F.expr(f"int(ceil(count_if(NOT on_left) / {TILE_SIDE})) AS _down"),
+        F.expr(f"int(ceil(count_if(NOT on_left) / {max(TILE_SIDE // weight, 1)})) AS _down"),
     )
     tiles = F.expr("bigint(_across) * _down")
     largest = grid.where(tiles > 1).orderBy(tiles.desc()).limit(_TILED_KEYS).toArrow()
@@ -134,16 +137,18 @@ def tiled_join(
     keys: Sequence[str],
     left_id: Sequence[Column | str],
     right_id: Sequence[Column | str],
+    right_weight: int = 1,
 ) -> DataFrame:
     """A many-to-many inner join whose *output* is spread evenly over the tasks.
 
     A key with many rows on both sides is small on disk and huge once joined, so splitting by
     input bytes would miss it. The keys are therefore counted first. A large key's rows are cut
     into slices by ``left_id`` and ``right_id``, and each left slice meets each right slice in a
-    tile of its own. The keys must have the same types on both sides.
+    tile of its own. A right row that packs many items counts as ``right_weight`` rows. The keys
+    must have the same types on both sides.
     """
     key = F.xxhash64(*keys).alias("_key")
-    grid = _tile_grid(left, right, key)
+    grid = _tile_grid(left, right, key, right_weight)
     tile = list(keys)
     if grid is not None:
 

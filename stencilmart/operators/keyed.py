@@ -28,8 +28,8 @@ def store_keyed(contents: Mapping[Table, DataFrame], key: str, buckets: int) ->
     for table, rows in contents.items():
         scattered = F.xxhash64(F.spark_partition_id(), *rows.columns)
         route = F.when(is_hot, scattered).otherwise(F.col(key))
-        routed = rows.withColumns({"hot_key": is_hot, "_route": route}).repartition(buckets, "_route")
-        table.create_keyed(routed.drop("_route"), key, buckets, ["hot_key"])
+        routed = rows.withColumn("_route", route).repartition(buckets, "_route").drop("_route")
+        table.create_keyed(routed.withColumn("hot_key", is_hot), key, buckets, ["hot_key"])
 
 
 def join_totals(totals: Mapping[Table, Sequence[Column]], key: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,34 +13,37 @@ from stencilmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_MEMBERS_PER_BLOCK = 4096
+_GROUPS_PER_BLOCK = 1024
+
+
+def _block_products(lists: pa.ListArray) -> Iterator[pa.RecordBatch]:
+    """The non-zero upper cells of ``M.T @ M``, where ``M`` marks each member's groups.
+
+    Members that name too many groups between them are halved until their matrix is small.
+    """
+    groups, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    if len(groups) > _GROUPS_PER_BLOCK and len(lists) > 1:
+        yield from _block_products(lists[: len(lists) // 2])
+        yield from _block_products(lists[len(lists) // 2 :])
+        return
+    matrix = np.zeros((len(lists), len(groups)))
+    matrix[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), column] = 1
+    product = np.triu(matrix.T @ matrix).astype(np.int64)
+    a, b = np.nonzero(product)
+    yield pa.record_batch({"group_a": groups[a], "group_b": groups[b], "n": product[a, b]})
 
 
 def _count_intersections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum ``M.T @ M`` over blocks of the 0/1 matrix ``M`` of members by groups."""
-    totals: Counter[tuple[int, int]] = Counter()
     for batch in batches:
-        for start in range(0, batch.num_rows, _MEMBERS_PER_BLOCK):
-            lists = batch.column(0).slice(start, _MEMBERS_PER_BLOCK)
-            groups, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            matrix = np.zeros((len(lists), len(groups)), np.float32)
-            matrix[row, column] = 1
-            product = np.triu(matrix.T @ matrix).astype(np.int64)
-            a, b = np.nonzero(product)
-            cells = zip(groups[a].tolist(), groups[b].tolist(), strict=True)
-            totals.update(dict(zip(cells, product[a, b].tolist(), strict=True)))
-    if totals:
-        group_a, group_b = zip(*totals, strict=True)
-        yield pa.record_batch({"group_a": group_a, "group_b": group_b, "n": list(totals.values())})
+        yield from _block_products(batch.column(0))
 
 
 def shared_members(memberships: DataFrame, group: str, member: str) -> DataFrame:
-    """``(group_a, group_b, size_a, size_b, shared)`` for groups ``a < b`` with common members.
+    """``(group_a, group_b, shared, size_a, size_b)`` for groups ``a < b`` with common members.
 
-    Groups are whole numbers. No pairs are made per member: each task multiplies its part of the
-    membership matrix with itself and emits one count per pair of groups, so the shuffle depends
-    on the number of groups only. The diagonal gives the sizes.
+    Groups are whole numbers. No pairs are made per member: a block of thousands of members is
+    multiplied with itself as a matrix and gives one count per pair of groups, which Spark sums.
+    The diagonal holds the sizes.
     """
     known = memberships.select(F.col(group).cast("bigint"), member).dropna()
     lists = known.groupBy(member).agg(F.collect_set(group).alias("groups")).select("groups")
@@ -51,4 +53,4 @@ def shared_members(memberships: DataFrame, group: str, member: str) -> DataFrame
     sized = cells.withColumns(
         {f"size_{side}": diagonal.over(Window.partitionBy(f"group_{side}")) for side in "ab"}
     )
-    return sized.where("group_a < group_b").select("group_a", "group_b", "size_a", "size_b", "shared")
+    return sized.where("group_a < group_b")

@@ -62,7 +62,8 @@ def param_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def param_table_family(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the purchases under one prefix per region, and run the same daily report on each."""
-    purchases, database = folder_tables(spark, sf_dir)["purchases"], Family.scratch(spark, "regions")
+    purchases = folder_tables(spark, sf_dir)["purchases"]
+    database = Family.scratch(spark, "regions")
     reports = []
     for region, sites in REGIONS.items():
         family = database.with_prefix(f"{region}_")
@@ -80,9 +81,13 @@ def spec_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     def last_on_site(row: Row) -> Column:
         return F.max(F.when(F.col("site") == row.site, F.col("browse_date")))
 
-    windows = read_control_frame(spark, resource("window_columns.tsv"), "row_no int, name string, days int")
-    sites = read_control_frame(spark, resource("site_columns.tsv"), "row_no int, name string, site int")
-    specs = [ColumnSpec(windows, browses_in_window), ColumnSpec(sites, last_on_site)]
+    def spec_table(file: str, setting: str) -> DataFrame:
+        return read_control_frame(spark, resource(file), f"row_no int, name string, {setting} int")
+
+    specs = [
+        ColumnSpec(spec_table("window_columns.tsv", "days"), browses_in_window),
+        ColumnSpec(spec_table("site_columns.tsv", "site"), last_on_site),
+    ]
     browses = folder_tables(spark, sf_dir)["browses"].where("user_id IS NOT NULL")
     return columns_from_specs(browses, specs, keys=["user_id"])
 

@@ -9,6 +9,7 @@ at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from stencilmart.session import session_option
 from stencilmart.sources.folders import OwnFolder, absolute, glob, make_folder
 
+log = logging.getLogger(__name__)
+
 Partition = tuple[str | None, ...]
 """The values of a table's partition columns, as text."""
 
@@ -191,6 +194,12 @@ class Table:
             list(pool.map(self._alter, switches))
         self._supersede(folder, set(paths))
 
+    def drop_partitions(self, partitions: set[Partition]) -> None:
+        """Take partitions out of the catalog."""
+        if partitions:
+            self._alter(f"DROP IF EXISTS {', '.join(map(self._clause, partitions))}")
+            self._release(partitions)
+
     def analyze(self, columns: Sequence[str]) -> None:
         """Record column statistics in the catalog for Spark's optimizer."""
         names = ", ".join(map(plain_name, columns))
@@ -230,9 +239,12 @@ class Table:
         self._in_use[folder] = {()}
         return folder
 
-    def _supersede(self, folder: OwnFolder, partitions: set[Partition]) -> None:
+    def _release(self, partitions: set[Partition]) -> None:
         for used in self._in_use.values():
             used -= partitions
+
+    def _supersede(self, folder: OwnFolder, partitions: set[Partition]) -> None:
+        self._release(partitions)
         self._in_use[folder] = partitions
 
     def _register(self, schema: StructType, partition_by: Sequence[str], path: str) -> None:
@@ -289,6 +301,7 @@ class Family:
     def scratch(cls, spark: SparkSession, label: str) -> Family:
         """A new, empty database under a fresh name in the shared folder."""
         folder = OwnFolder(spark, label)
+        log.info("writing to the database %s in %s", folder.name, folder.path)
         return cls.create(spark, folder.name, folder.path)
 
     def with_prefix(self, prefix: str) -> Family:

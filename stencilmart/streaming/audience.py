@@ -15,7 +15,8 @@ from stencilmart.operators.relational import union_all
 from stencilmart.operators.shards import ensure_sharded, with_shard
 from stencilmart.sources.dataset import Tables
 from stencilmart.sources.tables import Table
-from stencilmart.streaming.runner import Delivery, Progress, journal_table
+from stencilmart.streaming.journal import Journal
+from stencilmart.streaming.runner import Delivery, Progress
 
 LOGS = ("browses", "bids", "purchases")
 
@@ -42,7 +43,7 @@ def follow_logs(
     delivery adds those facts to ``facts``, and the users it names are scored again from all of
     theirs. Their audience rows are replaced, which may add, change or withdraw rows.
     """
-    journal_table(facts, "signal string, user_id bigint, category_id bigint")
+    journal = Journal(facts, "signal string, user_id bigint, category_id bigint")
     ensure_sharded(audience, AUDIENCE_SCHEMA, "user_id")
     tables, settings = scoring.tables, scoring.settings
     events = {
@@ -60,9 +61,11 @@ def follow_logs(
         return signals.in_cohort(activity.drop("n").unionByName(bought), tables["cohort_users"])
 
     def apply(delivery: Delivery) -> None:
-        new_facts = delivery.record(facts_of(delivery.store(delivery.rows.distinct())), facts)
+        journal.compact()
+        arrived = delivery.store(delivery.rows.distinct())
+        new_facts = journal.record(delivery.number, facts_of(arrived))
         users = with_shard(new_facts.select("user_id").distinct(), audience)
-        known = facts.read().drop("delivery").join(users, "user_id", "left_semi").distinct()
+        known = journal.read().join(users, "user_id", "left_semi").distinct()
         is_purchase = F.col("signal") == _BOUGHT
         activity = signals.by_user(known.where(~is_purchase))
         members = with_shard(scoring.audience(activity, known.where(is_purchase)), audience)
@@ -72,4 +75,4 @@ def follow_logs(
             lambda stored: delete_matching(stored, users, ["user_id"]).unionByName(members),
         )
 
-    return progress.start(union_all(tagged, fill_missing=True), apply, [audience])
+    return progress.start(union_all(tagged, fill_missing=True), apply, [facts, audience])

@@ -11,7 +11,8 @@ from stencilmart.functions.dates import days_before
 from stencilmart.operators.mutations import upsert
 from stencilmart.operators.relational import union_all
 from stencilmart.sources.tables import Table
-from stencilmart.streaming.runner import Delivery, Progress, journal_table
+from stencilmart.streaming.journal import Journal
+from stencilmart.streaming.runner import Delivery, Progress
 
 _PAIR = ["user_id", "category_id"]
 _DAYS_SCHEMA = "user_id bigint, category_id bigint, day date, is_purchase boolean"
@@ -52,7 +53,7 @@ def match_conversions(
     Here each delivery adds its distinct active days to ``days``, and only the pairs and the date
     range that it touches are matched again.
     """
-    journal_table(days, _DAYS_SCHEMA)
+    journal = Journal(days, _DAYS_SCHEMA)
     matches.ensure(_MATCH_SCHEMA, ["week"])
     lookback = settings.browse_days
     events = union_all(
@@ -61,14 +62,15 @@ def match_conversions(
     )
 
     def apply(delivery: Delivery) -> None:
-        fresh = delivery.record(delivery.rows.distinct(), days)
+        journal.compact()
+        fresh = journal.record(delivery.number, delivery.rows.distinct())
         first, last = fresh.agg(F.min("day"), F.max("day")).first()
         if first is None:
             return
         nearby = f"day BETWEEN {days_before(first, lookback)} AND {days_before(last, -lookback)}"
-        history = days.read().drop("delivery").where(nearby).join(fresh, _PAIR, "left_semi")
+        history = journal.read().where(nearby).join(fresh, _PAIR, "left_semi")
         led = led_purchases(history, lookback).where(f"purchase_date >= {days_before(first)}")
         changes = delivery.store(led.withColumn("week", F.trunc("purchase_date", "week")))
         upsert(matches, changes, [*_PAIR, "purchase_date"])
 
-    return progress.start(events.dropna(), apply, [matches])
+    return progress.start(events.dropna(), apply, [days, matches])

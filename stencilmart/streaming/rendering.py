@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stencilmart.operators.relational import union_all
 from stencilmart.sources.dataset import Tables
 from stencilmart.sources.tables import Table
-from stencilmart.streaming.runner import Delivery, Progress, journal_table
+from stencilmart.streaming.journal import Journal
+from stencilmart.streaming.runner import Delivery, Progress
 from stencilmart.templates.rendering import SCRIPT_KEY, Rendering, without_template
 
 
@@ -16,7 +17,7 @@ def render_arriving_sets(
     sets: DataFrame, tables: Tables, scripts: Table, progress: Progress
 ) -> StreamingQuery:
     """Append ``(set_id, status, script)`` for every set, as 'rendered' or 'no_template'."""
-    journal_table(scripts, "set_id bigint, status string, script string")
+    journal = Journal(scripts, "set_id bigint, status string, script string")
     lines, repeat_rows = tables["template_lines"], tables["repeat_rows"]
 
     def apply(delivery: Delivery) -> None:
@@ -27,6 +28,6 @@ def render_arriving_sets(
             rendered.selectExpr("set_id", "'rendered' AS status", "script"),
             orphans.selectExpr("set_id", "'no_template' AS status", "string(null) AS script"),
         ]
-        delivery.record(union_all(results), scripts)
+        journal.record(delivery.number, union_all(results))
 
     return progress.start(sets, apply)

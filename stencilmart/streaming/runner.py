@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stencilmart.sources.dataset import SCHEMAS
@@ -19,7 +18,9 @@ from stencilmart.sources.folders import OwnFolder
 from stencilmart.sources.tables import Table
 
 
-def arriving(spark: SparkSession, table: str, inbox: str, max_files: int | None = None) -> DataFrame:
+def arriving(
+    spark: SparkSession, table: str, inbox: str, max_files: int | None = None
+) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with an input table's schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
     if max_files is not None:
@@ -39,16 +40,6 @@ class Delivery:
         """Compute rows once, for steps that read them more than once."""
         return self.scratch.store(rows)
 
-    def record(self, rows: DataFrame, journal: Table) -> DataFrame:
-        """Make ``rows`` this delivery's partition of a :func:`journal_table`, and return them."""
-        journal.replace_partitions(rows.withColumn("delivery", F.lit(self.number)))
-        return journal.read_partitions([(self.number,)]).drop("delivery")
-
-
-def journal_table(table: Table, schema: str) -> Table:
-    """Create, unless it exists, a table that grows by one partition per delivery."""
-    return table.ensure(f"{schema}, delivery bigint", ["delivery"])
-
 
 @dataclass(frozen=True)
 class Progress:

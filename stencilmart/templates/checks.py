@@ -54,8 +54,8 @@ def malformed_repeats(lines: DataFrame, repeat_rows: DataFrame) -> DataFrame:
     problem = """CASE WHEN unclosed THEN 'unclosed' WHEN several_blocks THEN 'several_blocks'
                       WHEN known IS NULL THEN 'unknown_spec' WHEN text_outside THEN 'text_outside'
                  END AS problem"""
-    judged = lookup(marked, specs, ["template_id", "spec_no"], "left")
-    return judged.selectExpr(*identity, problem).where("problem IS NOT NULL")
+    assessed = lookup(marked, specs, ["template_id", "spec_no"], "left")
+    return assessed.selectExpr(*identity, problem).where("problem IS NOT NULL")
 
 
 def syntax_error(statement: Column) -> Column:

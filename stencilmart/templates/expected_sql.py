@@ -9,7 +9,8 @@ def _filled(text: str, bindings: str) -> str:
     return f"""list_reduce(
       list_prepend({{'variable': '', 'value': {text}}},
                    list_filter({bindings}, lambda b: b.variable || b.value IS NOT NULL)),
-      lambda t, b: {{'variable': '', 'value': replace(t.value, '${{' || b.variable || '}}', b.value)}}
+      lambda t, b: {{'variable': '',
+                    'value': replace(t.value, '${{' || b.variable || '}}', b.value)}}
     ).value"""
 
 
@@ -47,7 +48,6 @@ _FILLED_LINES = f"""(
 SELECT set_id, template_id, line_no, {_filled("line_text", "params")} AS line_text
 FROM param_sets JOIN template_lines USING (template_id))"""
 
-TEMPLATE_LINES = "SELECT template_id, line_no, line_text FROM template_lines"
 FILLED_LINES = f"SELECT * EXCLUDE (template_id) FROM {_FILLED_LINES}"
 EXPANDED_LINES = _expanded("template_lines", "template_id")
 

@@ -25,6 +25,8 @@ OUTPUT_SCHEMAS = {
     "sets_without_template": "set_id bigint, template_id bigint",
 }
 
+_LEFTOVER = re.compile(f"{PLACEHOLDER}|{REPEAT_OPENER}")
+
 
 class TemplateError(ValueError):
     """A template cannot be rendered completely from the given files."""
@@ -79,7 +81,8 @@ def run_render_job(spark: SparkSession, inputs: TemplateFolders, output: str) ->
 
 def read_output(spark: SparkSession, output: str, name: str = "scripts") -> DataFrame:
     """One of :data:`OUTPUT_SCHEMAS` from the latest run of :func:`run_render_job`."""
-    return spark.read.schema(OUTPUT_SCHEMAS[name]).parquet(f"{latest_edition(spark, output)}/{name}")
+    edition = latest_edition(spark, output)
+    return spark.read.schema(OUTPUT_SCHEMAS[name]).parquet(f"{edition}/{name}")
 
 
 def render_one(
@@ -101,7 +104,8 @@ def render_one(
         for spec_no, path in enumerate(repeat_files, 1)
         for row_no, row in enumerate(read_control_table(spark, path), 1)
     ]
-    lines = small_frame(spark, [(0, *line) for line in enumerate(text, 1)], SCHEMAS["template_lines"])
+    numbered = [(0, line_no, line) for line_no, line in enumerate(text, 1)]
+    lines = small_frame(spark, numbered, SCHEMAS["template_lines"])
     sets = small_frame(spark, [(0, 0, list(bindings))], SCHEMAS["param_sets"])
     repeat_rows = small_frame(spark, repeats, SCHEMAS["repeat_rows"])
     with OwnFolder(spark, "render") as scratch:
@@ -110,7 +114,7 @@ def render_one(
         if strict:
             malformed = malformed_repeats(rendering.marked_lines, repeat_rows).collect()
             problems = [f"line {row.line_no}: {row.problem}" for row in sorted(malformed)]
-            leftovers = {match[0] for match in re.finditer(f"{PLACEHOLDER}|{REPEAT_OPENER}", script)}
+            leftovers = {match[0] for match in _LEFTOVER.finditer(script)}
             problems += [f"unbound {leftover}" for leftover in sorted(leftovers)]
             if problems:
                 raise TemplateError(f"{template_file}: {'; '.join(problems)}")

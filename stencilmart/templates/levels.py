@@ -96,6 +96,7 @@ def run_levels(actions: DataFrame) -> DataFrame:
         F.expr(f"{written} AS written"),
         F.expr(f"array_except(collect_set(table_name), {written}) AS read"),
     )
-    ordered = statements.repartition("template_id").sortWithinPartitions("template_id", "statement_no")
+    scripts = statements.repartition("template_id")
+    ordered = scripts.sortWithinPartitions("template_id", "statement_no")
     schema = "template_id bigint, statement_no int, depends_on int, level int"
     return ordered.mapInArrow(_sweep_sorted, schema)

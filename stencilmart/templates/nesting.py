@@ -60,4 +60,6 @@ def resolve_parameters(sets: DataFrame) -> DataFrame:
     variables = linked.withColumn("results", results).selectExpr(
         "set_id", "inline(arrays_zip(names, results))"
     )
-    return variables.selectExpr("set_id", "names AS variable", "results.*", "results IS NULL AS cyclic")
+    return variables.selectExpr(
+        "set_id", "names AS variable", "results.*", "results IS NULL AS cyclic"
+    )

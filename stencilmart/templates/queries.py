@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stencilmart.operators.documents import assemble
 from stencilmart.sources.dataset import folder_tables
 from stencilmart.sources.folders import OwnFolder
 from stencilmart.sources.tables import Family
-from stencilmart.sources.text_files import read_documents, write_documents
 from stencilmart.templates import checks, lineage, statements
 from stencilmart.templates.files import PARAMETER_FILES
 from stencilmart.templates.job import TemplateFolders, run_render_job
@@ -67,13 +65,6 @@ def split_statements_quoted(spark: SparkSession, sf_dir: str) -> DataFrame:
     return statements.runnable_statements(_lines(spark, sf_dir), ["template_id"])
 
 
-def read_template_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write each template as a text file, odd ids with Windows line ends, and read them back."""
-    folder = OwnFolder(spark, "templates").path
-    write_documents(_lines(spark, sf_dir), folder, "template_id", F.expr("(template_id & 1) = 1"))
-    return read_documents(spark, folder, "template_id")
-
-
 def read_param_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the parameter sets as tab-separated files and read their entries back unharmed."""
     folder = OwnFolder(spark, "parameters").path
@@ -84,7 +75,7 @@ def read_param_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def unbound_placeholders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The placeholders that each rendered script still holds."""
-    return checks.leftover_placeholders(_rendering(spark, sf_dir).lines())
+    return checks.leftover_placeholders(_rendering(spark, sf_dir).passages())
 
 
 def repeat_block_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,7 +86,7 @@ def repeat_block_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_rendered_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The statements of all rendered scripts that do not parse, each with its likely cause."""
-    lines = _rendering(spark, sf_dir).lines()
+    lines = OwnFolder(spark, "rendered").store(_rendering(spark, sf_dir).passages())
     return checks.invalid_statements(statements.runnable_statements(lines, SCRIPT_KEY, ["row_no"]))
 
 

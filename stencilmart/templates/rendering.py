@@ -9,20 +9,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stencilmart.functions.text import fill, has_repeat_opener, repeat_block
-from stencilmart.operators.documents import assemble, chunk_no
+from stencilmart.functions.text import fill, fill_each, has_repeat_opener, repeat_block
+from stencilmart.operators.documents import CHUNK_LINES, assemble, chunk_no
 from stencilmart.operators.joins import lookup, tiled_join
 from stencilmart.operators.relational import union_all
 from stencilmart.sources.folders import OwnFolder
 
 SCRIPT_KEY = ["set_id", "template_id"]
 
+_RUNS_BETWEEN_MARKS = """zip_with(
+    array(0) || marks, marks || array(size(line_text) + 1),
+    (after, until) -> struct(
+        get(line_no, after) AS line_no,
+        array_remove(slice(line_text, after + 1, until - after - 1), '') AS kept))"""
+
+
+def _fill_chunks(lines: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(set_id, template_id, line_no, line_text)`` with arrays that hold one chunk of lines."""
+    ordered = F.expr("sort_array(collect_list(struct(line_no, line_text))) AS lines")
+    chunks = lines.groupBy("template_id", chunk_no().alias("chunk_no")).agg(ordered)
+    chunks = chunks.select("template_id", "chunk_no", "lines.line_no", "lines.line_text")
+    paired = tiled_join(sets, chunks, ["template_id"], ["set_id"], ["chunk_no"], CHUNK_LINES)
+    filled = fill_each(F.col("line_text"), F.col("params")).alias("line_text")
+    return paired.select(*SCRIPT_KEY, "line_no", filled)
+
+
+def _single_lines(chunks: DataFrame) -> DataFrame:
+    return chunks.selectExpr(*SCRIPT_KEY, "inline(arrays_zip(line_no, line_text))")
+
 
 def fill_lines(lines: DataFrame, sets: DataFrame) -> DataFrame:
     """``(set_id, template_id, line_no, line_text)``: every line filled for each of its sets."""
-    paired = tiled_join(sets, lines, ["template_id"], ["set_id"], [chunk_no()])
-    filled = fill(F.col("line_text"), F.col("params")).alias("line_text")
-    return paired.select(*SCRIPT_KEY, "line_no", filled)
+    return _single_lines(_fill_chunks(lines, sets))
 
 
 def without_template(rows: DataFrame, templates: DataFrame) -> DataFrame:
@@ -36,7 +54,8 @@ def _expand_marked(marked: DataFrame, repeat_rows: DataFrame) -> DataFrame:
     identity = [column for column in marked.columns if column != "line_text"]
     block = repeat_block(F.col("line_text"))
     bodies = marked.select(*identity, block.spec_no.alias("spec_no"), block.body.alias("body"))
-    copies = tiled_join(bodies.dropna(), repeat_rows, ["template_id", "spec_no"], identity, ["row_no"])
+    table = ["template_id", "spec_no"]
+    copies = tiled_join(bodies.dropna(), repeat_rows, table, identity, ["row_no"])
     filled = fill(F.col("body"), F.col("cells")).alias("line_text")
     unchanged = without_template(marked, repeat_rows).withColumn("row_no", F.lit(0))
     return union_all([copies.select(*identity, "row_no", filled), unchanged])
@@ -53,12 +72,29 @@ def expand_lines(lines: DataFrame, repeat_rows: DataFrame) -> DataFrame:
     return union_all([_expand_marked(lines.where(is_marked), repeat_rows), plain])
 
 
+def _plain_passages(chunks: DataFrame) -> DataFrame:
+    """The runs of unmarked lines in each chunk, each joined into one ``line_text``.
+
+    A run takes the ``line_no`` of its first line and counts its non-empty ones in ``line_count``.
+    Every chunk gives at least one run, even if that is empty.
+    """
+    marks = F.transform("line_text", lambda text, index: F.when(has_repeat_opener(text), index + 1))
+    marked = chunks.withColumn("marks", F.array_compact(marks))
+    return marked.selectExpr(*SCRIPT_KEY, f"inline({_RUNS_BETWEEN_MARKS})").selectExpr(
+        *SCRIPT_KEY,
+        "line_no",
+        "0 AS row_no",
+        r"array_join(kept, '\n') AS line_text",
+        "size(kept) AS line_count",
+    )
+
+
 class Rendering:
     """The scripts of some parameter sets.
 
     Parameters are filled first, so they may complete a repeat marker and they shadow repeat
     columns. The few marked lines are stored in ``scratch`` and joined with the repeat tables on
-    their own, which spares all other lines that shuffle.
+    their own. All other lines are spared that shuffle, and travel on in whole passages.
     """
 
     def __init__(
@@ -69,16 +105,16 @@ class Rendering:
         scratch: OwnFolder | None = None,
     ) -> None:
         scratch = scratch or OwnFolder(lines.sparkSession, "marked_lines")
-        filled, is_marked = fill_lines(lines, sets), has_repeat_opener(F.col("line_text"))
-        self.marked_lines = scratch.store(filled.where(is_marked))
-        blanked = F.when(is_marked, "").otherwise(F.col("line_text"))
-        plain = filled.withColumns({"line_text": blanked, "row_no": F.lit(0)})
-        self._lines = union_all([plain, _expand_marked(self.marked_lines, repeat_rows)])
+        filled = _fill_chunks(lines, sets)
+        marked = _single_lines(filled).where(has_repeat_opener(F.col("line_text")))
+        self.marked_lines = scratch.store(marked)
+        copies = _expand_marked(self.marked_lines, repeat_rows).withColumn("line_count", F.lit(1))
+        self._passages = union_all([_plain_passages(filled), copies])
 
-    def lines(self) -> DataFrame:
-        """``(set_id, template_id, line_no, row_no, line_text)``, empty lines not yet dropped."""
-        return self._lines
+    def passages(self) -> DataFrame:
+        """The scripts in parts of whole lines, in ``line_no`` and ``row_no`` order, some empty."""
+        return self._passages
 
     def scripts(self) -> DataFrame:
         """``(set_id, template_id, script, line_count)`` for every set that has a template."""
-        return assemble(self._lines, SCRIPT_KEY, ["row_no"]).withColumnRenamed("text", "script")
+        return assemble(self._passages, SCRIPT_KEY, ["row_no"]).withColumnRenamed("text", "script")

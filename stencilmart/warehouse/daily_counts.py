@@ -50,8 +50,8 @@ class DailyCounts:
 
     def ledger(self) -> dict[Increment, bool]:
         """The increments in the order they were begun, and whether each was finished."""
-        notes = sorted(item for item in self.table.properties().items() if item[0].startswith(_LEDGER))
-        entries = (json.loads(note) for _, note in notes)
+        notes = sorted(self.table.properties().items())
+        entries = (json.loads(note) for key, note in notes if key.startswith(_LEDGER))
         return {
             Increment(datetime.fromisoformat(since), datetime.fromisoformat(until)): finished
             for since, until, finished in entries

@@ -50,8 +50,10 @@ def breadth_quantiles(browses: DataFrame, percents: Sequence[int]) -> DataFrame:
 
 def bid_verdicts(bids: DataFrame, listings: DataFrame) -> DataFrame:
     """Per bid date and verdict on the bid's listing: the bids and their distinct items."""
-    listed = listings.selectExpr("item_id", "category_id", "end_date AS listed_end", "true AS listed")
-    judged = lookup(bids.select("item_id", "bid_date", "end_date"), listed, ["item_id"], "left")
-    return judged.groupBy("bid_date", F.expr(_BID_VERDICT).alias("verdict")).agg(
+    listed = listings.selectExpr(
+        "item_id", "category_id", "end_date AS listed_end", "true AS listed"
+    )
+    assessed = lookup(bids.select("item_id", "bid_date", "end_date"), listed, ["item_id"], "left")
+    return assessed.groupBy("bid_date", F.expr(_BID_VERDICT).alias("verdict")).agg(
         F.count("*").alias("bid_count"), F.count_distinct("item_id").alias("item_count")
     )

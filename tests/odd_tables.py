@@ -58,7 +58,8 @@ _PHRASES = [
 ]
 _TABLE_NAMES = ["t1 ", "T1;", "t2;", "t2 ", "${a}.t3;", "t4 ", "İt;", ";", ""]
 _VARIABLES = ["a", "b", "c", "A", "n", "a.b", "", "a b", "/repeat"]
-_ATTRIBUTE_VALUES = [" 3 ", "007", "4\t", "5\n", "", "x", "1,2", "-3", "+2", "٣", "1" * 19, "9" * 18]
+NOT_IDS = [None, "4\t", "5\n", "", "x", "1,2", "-3", "+2", "٣", "1" * 19]
+_ATTRIBUTE_VALUES = [" 3 ", "007", "9" * 18, *NOT_IDS]
 _DAY_OFFSETS = [-92, -91, -90, -89, -40, -29, -28, -27, -21, -20, *range(-12, 9)]
 
 
@@ -126,7 +127,8 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         "work_queue": [
             (make.maybe(*range(12), None), *make.attribute(), "prob", None, make.maybe(0, 0, 1, 2))
             for _ in range(200)
-        ],
+        ]
+        + [(1, "leaf", value, "prob", "v2", 0) for value in _ATTRIBUTE_VALUES],
         "related_categories": [
             (make.randint(1, 12), make.choice(ranks), *(make.category() for _ in range(4)))
             for _ in range(130)
@@ -153,9 +155,9 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
             for batch, (name, concept, day) in enumerate(campaigns + campaigns[:2])
         ],
         "template_lines": [(41, 1, ""), (41, 2, "")]
-        + [(key, no, make.line()) for key, length in lengths.items() for no in range(1, length + 1)],
+        + [(key, no + 1, make.line()) for key, length in lengths.items() for no in range(length)],
         "param_sets": [
-            (key, make.maybe(3, make.randint(-8, 43), make.randint(-8, 43)), make.maybe(make.bindings()))
+            (key, make.maybe(3, *make.sample(range(-8, 44), 2)), make.maybe(make.bindings()))
             for key in range(-5, 150)
         ],
         "repeat_rows": [

@@ -20,10 +20,11 @@ KEY = ["template_id"]
 def garbled():
     """Documents of SQL punctuation in random order, made up for the test."""
     rng = random.Random(7)
-    return {
-        key: ["".join(rng.choices(SQL_TOKENS, k=rng.randint(0, 4))) for _ in range(rng.randint(1, 25))]
-        for key in range(400)
-    }
+
+    def line() -> str:
+        return "".join(rng.choices(SQL_TOKENS, k=rng.randint(0, 4)))
+
+    return {key: [line() for _ in range(rng.randint(1, 25))] for key in range(400)}
 
 
 def numbered(texts: dict[int, list[str]]) -> list[tuple]:

@@ -23,8 +23,9 @@ def either_join(request):
 
 @pytest.mark.usefixtures("either_join")
 def test_update_from_copies_matches_even_when_null(frame):
-    rows = frame("id int, value string", (1, "old"), (1, "old"), (2, "old"), (3, "old"), (None, "old"))
-    source = frame("id bigint, value string", (1, "new"), (1, "new"), (2, None), (None, "a"), (2**40, "b"))
+    rows = frame("id int, value string", *((key, "old") for key in (1, 1, 2, 3, None)))
+    updates = [(1, "new"), (1, "new"), (2, None), (None, "unused"), (2**40, "unused")]
+    source = frame("id bigint, value string", *updates)
     expected = [(1, "new"), (1, "new"), (2, None), (3, "old"), (None, "old")]
     assert_rows(update_from(rows, source, ["id"]), expected)
 
@@ -67,7 +68,8 @@ def test_pivot_keeps_a_negative_maximum_and_fills_gaps_with_zero(frame):
 
 def test_each_spec_row_makes_its_own_column(frame):
     def spec(*rows):
-        return ColumnSpec(frame("row_no int, name string, k int", *rows), lambda r: F.col("x") * r.k)
+        table = frame("row_no int, name string, factor int", *rows)
+        return ColumnSpec(table, lambda row: F.col("x") * row.factor)
 
     numbers = frame("x int", (1,), (1,))
     widened = columns_from_specs(numbers, [spec((2, "thrice", 3), (1, "twice", 2)), spec()])

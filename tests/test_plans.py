@@ -27,7 +27,8 @@ def test_parameters_are_bound_as_values(spark, tmp_path):
     # The label imitates an injection attempt and is made up for the test.
     label = "x' OR 1=1; -- ${gone} :day {t}"
     path = tmp_path / "run.tsv"
-    path.write_text(f"variable\tvalue\nday\t'2025-05-01'\nsites\t(0,100)\nlabel\t{label}\nlabel\tno\n")
+    rows = ["day\t'2025-05-01'", "sites\t(0,100)", f"label\t{label}", "label\tsecond"]
+    path.write_text("\n".join(["variable\tvalue", *rows]))
     values = read_parameters(spark, str(path), TYPES)
     reply = run_query(spark, "SELECT :day - 1, array_contains(:sites, 100), :label", values)
     assert_rows(reply, [(date(2025, 4, 30), True, label)])

@@ -57,7 +57,6 @@ EXPECTED = {
     templates.assemble_lines: templates_sql.ASSEMBLED_TEMPLATES,
     templates.split_statements: templates_sql.PLAIN_STATEMENTS,
     templates.split_statements_quoted: templates_sql.RUNNABLE_STATEMENTS,
-    templates.read_template_files: templates_sql.TEMPLATE_LINES,
     templates.read_param_files: templates_sql.PARAMETER_ENTRIES,
     templates.unbound_placeholders: templates_sql.LEFTOVER_PLACEHOLDERS,
     templates.repeat_block_errors: templates_sql.MALFORMED_REPEATS,

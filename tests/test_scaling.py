@@ -35,7 +35,8 @@ def rows_per_task(rows: DataFrame) -> list[int]:
 @pytest.mark.usefixtures("no_rescue")
 def test_scoring_never_shuffles_the_expanded_pairs(odd):
     plan = plan_of(Scoring.of_pending(odd, STANDARD_RUN).audience())
-    shuffles = [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"hashpartitioning.*", plan)]
+    exchanges = re.findall("hashpartitioning.*", plan)
+    shuffles = [set(re.findall(r"(\w+)#", exchange)) for exchange in exchanges]
     assert {"user_id"} in shuffles
     assert not any("user_id" in keys and keys & {"target_id", "batch_id"} for keys in shuffles)
     for pushed in ("browse_date,2025-04-21", "bid_date,2025-01-31", "end_date,2025-01-30"):
@@ -45,7 +46,8 @@ def test_scoring_never_shuffles_the_expanded_pairs(odd):
 
 
 def test_rendering_stays_in_the_jvm(odd):
-    plan = plan_of(Rendering(odd["template_lines"], odd["param_sets"], odd["repeat_rows"]).scripts())
+    rendering = Rendering(odd["template_lines"], odd["param_sets"], odd["repeat_rows"])
+    plan = plan_of(rendering.scripts())
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
@@ -81,6 +83,7 @@ def test_keyed_tables_shuffle_only_their_hot_keys(spark, family):
     store_keyed({left: rows, right: rows}, "key", buckets=8)
     hot = left.read().where("hot_key").select("key", "_metadata.file_path").distinct().collect()
     assert [row.key for row in hot] == [-1] * 8
-    totals = join_totals({table: [F.count("*").alias(table.name)] for table in (left, right)}, "key")
+    counts = {table: [F.count("*").alias(table.name)] for table in (left, right)}
+    totals = join_totals(counts, "key")
     assert plan_of(totals).count("Bucketed: true") == 2
     assert totals.agg(F.sum("a"), F.max("b")).first() == (30_000, 10_000)

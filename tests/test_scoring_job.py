@@ -22,9 +22,9 @@ from stencilmart.audience.templated import run_templated_job
 from stencilmart.plans.audit import AuditLog
 from stencilmart.plans.parameters import write_parameters
 from stencilmart.plans.scripts import StepFailedError
-from stencilmart.sources.dataset import SchemaError
+from stencilmart.sources.dataset import SchemaError, folder_tables
 from stencilmart.templates.job import TemplateError
-from tests.odd_tables import HOT_ITEM, RUN_DATE, odd_rows, write_tables
+from tests.odd_tables import HOT_ITEM, NOT_IDS, RUN_DATE, odd_rows, write_tables
 from tests.support import assert_matches_sql, assert_queued_as_requested, assert_rows, rows_of
 
 
@@ -41,7 +41,8 @@ def scoring(odd):
 
 
 def table_names(family):
-    return {row.tableName for row in family.spark.sql(f"SHOW TABLES IN {family.database}").collect()}
+    listed = family.spark.sql(f"SHOW TABLES IN {family.database}")
+    return {row.tableName for row in listed.collect()}
 
 
 def parameter_file(family, path, **changes):
@@ -50,8 +51,9 @@ def parameter_file(family, path, **changes):
 
 
 def test_each_new_campaign_gets_one_unused_batch_id(spark, folder):
-    old = rows_of(spark.read.parquet(f"{folder}/campaign_batches.parquet"))
-    requested = {row[:3] for row in rows_of(spark.read.parquet(f"{folder}/campaign_requests.parquet"))}
+    tables = folder_tables(spark, folder)
+    old = rows_of(tables["campaign_batches"])
+    requested = {row[:3] for row in rows_of(tables["campaign_requests"])}
     batches = queries.register_batches(spark, folder)
     assert_rows(batches.where("NOT is_new").drop("is_new"), old)
     missing = requested - {(name, concept, day) for _, name, concept, _, day in old}
@@ -73,7 +75,8 @@ def test_the_whole_job_scores_the_enlarged_queue_once(family, odd_folder, tmp_pa
     audience = job.run()
     assert table_names(family) - inputs == {"home_audience", "home_leaf_quarantine"}
 
-    added = {row[:3] for row in rows_of(job.queue.read())} - {row[:3] for row in given["work_queue"]}
+    queued = {row[:3] for row in rows_of(job.queue.read())}
+    added = queued - {row[:3] for row in given["work_queue"]}
     given["work_queue"] += [(*key, "prob", "v2", 0) for key in added]
     assert_matches_sql(audience, expected_sql.BATCH_AUDIENCE, write_tables(tmp_path, given))
 
@@ -85,7 +88,7 @@ def test_the_whole_job_scores_the_enlarged_queue_once(family, odd_folder, tmp_pa
 
 def test_a_claim_locks_out_other_runs_and_sets_bad_leaves_aside(job, odd, caplog):
     claim = job.claim()
-    assert {"x", "1" * 19, None} <= {row.attr_value for row in job.quarantine.read().collect()}
+    assert {row.attr_value for row in job.quarantine.read().collect()} == set(NOT_IDS)
     assert job.queue.read().where("status = 0 AND trim(attr_type) = 'leaf'").isEmpty()
     assert not claim.isEmpty()
     with pytest.raises(ClaimHeldError):
@@ -153,7 +156,8 @@ def test_a_backfill_resumes_and_redoes_single_dates(scoring, family, odd_folder)
 
 def test_a_merge_makes_the_stored_audience_the_new_one(family, frame):
     schema, table = "batch_id bigint, user_id bigint, prob_score double", audience_table(family)
-    table.replace_partitions(frame(schema, (None, 1, 0.5), (None, 2, 0.5), (7, 1, 0.5), (8, 1, 0.0)))
+    old = frame(schema, (None, 1, 0.5), (None, 2, 0.5), (7, 1, 0.5), (8, 1, 0.0))
+    table.replace_partitions(old)
     new = frame(schema, (None, 1, 0.25), (8, 1, 0.0), (9, 3, 1.0))
     refresh.merge_audience(table, new, family.table("changes"))
     assert_rows(table.read().select(*AUDIENCE_COLUMNS), new)
@@ -185,10 +189,11 @@ def test_the_template_needs_only_other_files_for_another_run(spark, family, odd_
     assert_rows(AuditLog(spark, f"{work}/log").read().select("status").distinct(), [("ok",)])
 
 
-@pytest.mark.parametrize(("value", "error"), [("${typo}", TemplateError), ("nope", StepFailedError)])
+@pytest.mark.parametrize(("value", "error"), [("${typo}", TemplateError), ("x", StepFailedError)])
 def test_a_bad_template_leaves_no_tables(spark, family, tmp_path, value, error):
     template = tmp_path / "job.sql"
-    template.write_text("CREATE TABLE ${database}.t_${run_id} (a INT) USING parquet; SELECT " + value)
+    staging = "CREATE TABLE ${database}.t_${run_id} (a INT) USING parquet"
+    template.write_text(f"{staging}; SELECT {value}")
     parameters = parameter_file(family, tmp_path / "run.tsv")
     with pytest.raises(error):
         run_templated_job(spark, parameters, str(tmp_path), template_file=str(template))

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from stencilmart.audience.scoring import AUDIENCE_COLUMNS, Scoring
 from stencilmart.audience.settings import STANDARD_RUN
 from stencilmart.sources.dataset import SCHEMAS
-from stencilmart.streaming import audience, conversions, counts, rendering
+from stencilmart.streaming import audience, conversions, counts, journal, rendering
 from stencilmart.streaming.runner import Progress, arriving
 from tests.support import assert_rows
 
@@ -55,7 +55,8 @@ class Feed:
 
 
 @pytest.fixture
-def feed(spark, frame, tmp_path):
+def feed(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "MAX_PARTITIONS", 2)
     return Feed(spark, frame, tmp_path)
 
 
@@ -138,7 +139,8 @@ def test_a_published_score_can_fall_and_be_withdrawn(feed, family, frame):
 
 
 def test_a_campaign_spread_over_deliveries_gets_one_batch(feed, family):
-    batches, queue = (family.table(n).ensure(SCHEMAS[n]) for n in ("campaign_batches", "work_queue"))
+    batches = family.table("batches").ensure(SCHEMAS["campaign_batches"])
+    queue = family.table("queue").ensure(SCHEMAS["work_queue"])
 
     def start(progress):
         requests = feed.stream("campaign_requests")
@@ -165,8 +167,8 @@ def test_a_browse_counts_when_it_arrives_after_its_purchase(feed, family):
     purchases = [(1, 3, april(day), 100, LOADED) for day in (11, 11, 20, 29)]
     feed.deliver(start, purchases=purchases, browses=browses(0, 1, 1, 10))
     feed.deliver(start, stop_once=True, browses=browses(19))
-    expected = [(11, 2, 10), (20, 2, 19), (29, 1, 19)]
-    assert_rows(matches.read().drop("week"), [(1, 3, april(p), n, april(b)) for p, n, b in expected])
+    expected = [(april(11), 2, april(10)), (april(20), 2, april(19)), (april(29), 1, april(19))]
+    assert_rows(matches.read().drop("week"), [(1, 3, *match) for match in expected])
 
 
 def test_each_arriving_set_is_rendered_once(feed, family, frame):

@@ -65,7 +65,8 @@ def resolve(values: dict[str, str], name: str, path: tuple[str, ...] = ()) -> tu
 def test_nested_parameters_match_plain_recursion(spark, folder):
     expected = []
     for set_id, _, entries in folder_tables(spark, folder)["param_sets"].collect():
-        values = dict(reversed([entry for entry in entries or [] if entry and None not in list(entry)]))
+        usable = [entry for entry in entries or [] if entry and None not in list(entry)]
+        values = dict(reversed(usable))
         for name in values:
             result = resolve(values, name)
             expected.append((set_id, name, *(result or (None, None)), result is None))
@@ -83,7 +84,8 @@ def test_run_levels_match_comparing_all_pairs(frame):
     for template in range(5):
         earlier = []
         for number in range(1, 150):
-            uses = {(rng.choice(["read", "read", "insert"]), rng.choice("abcdefg")) for _ in range(3)}
+            kinds = rng.choices(["read", "read", "insert"], k=3)
+            uses = {(kind, rng.choice("abcdefg")) for kind in kinds}
             levels = [
                 level
                 for other, level in earlier
@@ -134,4 +136,5 @@ def test_the_dry_run_agrees_with_sparks_own_parser(spark):
         for number, statement in enumerate(scan_statements(script), 1)
         if not parses(statement)
     ]
-    assert_rows(queries.check_rendered_sql(spark, folder).select("set_id", "statement_no"), expected)
+    found = queries.check_rendered_sql(spark, folder)
+    assert_rows(found.select("set_id", "statement_no"), expected)

@@ -60,7 +60,8 @@ def test_a_wrong_header_fails_the_load(load, tmp_path):
 def test_increments_count_once_whatever_happens(family, frame, monkeypatch):
     noon, midnight = datetime(2025, 4, 30, 12), datetime(2025, 5, 1)
     browses = frame("browses", *[(1, 1, 3, DAY, 0, moment) for moment in (noon, noon, midnight)])
-    counts, early, late = DailyCounts(family.table("t")), Increment(until=midnight), Increment(midnight)
+    counts = DailyCounts(family.table("t"))
+    early, late = Increment(until=midnight), Increment(since=midnight)
     counts.apply(browses, late)
     counts.apply(browses, late)
     with pytest.raises(IncrementError, match="applied"):
