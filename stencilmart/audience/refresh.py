@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stencilmart.audience.scoring import Scoring
 from stencilmart.audience.signals import PAIR
 from stencilmart.functions.dates import loaded_between
+from stencilmart.operators.joins import broadcast_if_small
 from stencilmart.operators.mutations import delete_matching, rewrite_touched, upsert
 from stencilmart.operators.relational import union_all, union_distinct
 from stencilmart.operators.shards import ensure_sharded, with_shard
@@ -36,20 +37,16 @@ def compare_scores(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame
 
 
 def merge_audience(table: Table, audience: DataFrame, change_log: Table) -> DataFrame:
-    """Make a stored audience equal to a new one, and return the change log.
+    """Make a stored audience, partitioned by batch, equal to a new one; return the change log.
 
     The log is stored first and the merge is made from it. Batches in which nothing changed are
     not rewritten.
     """
     changes = compare_scores(table.read(), audience, ["batch_id", "user_id"])
     changes = change_log.replace(changes).read()
-    members = changes.selectExpr("batch_id", "user_id", "new_score AS prob_score", "change")
-    upsert(
-        table,
-        members.where("change != 'same'").drop("change"),
-        ["batch_id", "user_id"],
-        delete_if=F.col("prob_score").isNull(),
-    )
+    touched = changes.where("change != 'same'").select("batch_id").distinct().collect()
+    members = changes.where(table.in_partitions(touched)).where("change != 'removed'")
+    table.replace_partitions(members.withColumnRenamed("new_score", "prob_score"), also=touched)
     return changes
 
 
@@ -89,10 +86,12 @@ def rescore_late_rows(
             tables["bids"].where(late).where(settings.counts_bid()).select("user_id"),
         ]
     )
-    members = tables["cohort_users"].distinct().join(late_users, "user_id", "left_semi")
-    stored = table.read().join(late_users, "user_id", "left_semi")
-    compared = compare_scores(stored, scoring.with_tables(cohort_users=members).scores(), PAIR)
-    changed = corrections.replace(compared.where("change IN ('added', 'changed')").drop("change"))
-    fixes = changed.read().selectExpr(*PAIR, "new_score AS prob_score")
+    members = late_users.join(tables["cohort_users"].distinct(), "user_id", "left_semi")
+    with OwnFolder(table.spark, "late_users") as scratch:
+        members = broadcast_if_small(scratch.store(members))
+        old = table.read().join(members, "user_id", "left_semi")
+        compared = compare_scores(old, scoring.with_tables(cohort_users=members).scores(), PAIR)
+        corrections.replace(compared.where("change IN ('added', 'changed')").drop("change"))
+    fixes = corrections.read().selectExpr(*PAIR, "new_score AS prob_score")
     upsert(table, with_shard(fixes, table), PAIR)
-    return changed.read()
+    return corrections.read()

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -20,11 +19,11 @@ from stencilmart.audience.scoring import Scoring
 from stencilmart.audience.templated import TEMPLATE, TEN_RANKS, run_templated_job
 from stencilmart.audience.variants import backfill, score_markets
 from stencilmart.plans.parameters import read_bindings
-from stencilmart.plans.scripts import in_spark, run_script
+from stencilmart.plans.scripts import run_script
 from stencilmart.session import build_session
 from stencilmart.sources.jdbc import ExternalDatabase
 from stencilmart.sources.tables import Family
-from stencilmart.templates.job import TemplateFolders, render_one, run_render_job
+from stencilmart.templates.job import TemplateFolders, export_scripts, render_one, run_render_job
 from stencilmart.warehouse.ingest import load_browses, load_report
 
 
@@ -58,7 +57,10 @@ def _markets(spark: SparkSession, args: Namespace) -> None:
 
 def _render(spark: SparkSession, args: Namespace) -> None:
     inputs = TemplateFolders(args.templates, args.parameters, args.repeats)
-    print(f"{run_render_job(spark, inputs, args.output).count()} scripts are rendered")
+    scripts = run_render_job(spark, inputs, args.output)
+    if args.files:
+        export_scripts(scripts, args.files)
+    print(f"{scripts.count()} scripts are rendered")
 
 
 def _render_one(spark: SparkSession, args: Namespace) -> None:
@@ -67,14 +69,12 @@ def _render_one(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_script(spark: SparkSession, args: Namespace) -> None:
-    if args.jdbc_url is None:
-        values = dict(reversed(read_bindings(spark, args.parameters))) if args.parameters else {}
-        engine = nullcontext(in_spark(spark, values))
-    else:
-        settings = read_bindings(spark, args.jdbc_properties) if args.jdbc_properties else []
-        engine = ExternalDatabase(spark, args.jdbc_url, dict(settings)).statements()
-    with engine as execute:
-        reply = run_script(spark, args.script, args.log, args.on_error, execute)
+    def bound_in(path: str | None) -> dict[str, str]:
+        return dict(reversed(read_bindings(spark, path))) if path else {}
+
+    values, properties = bound_in(args.parameters), bound_in(args.jdbc_properties)
+    database = ExternalDatabase(spark, args.jdbc_url, properties) if args.jdbc_url else None
+    reply = run_script(spark, args.script, args.log, args.on_error, values, database)
     if reply is not None:
         reply.show(truncate=False)
 
@@ -118,7 +118,8 @@ def _parser() -> ArgumentParser:
     job("markets", _markets, "score several markets in one pass", "parameters", "markets")
 
     folders = ("templates", "parameters", "repeats", "output")
-    job("render", _render, "render a script for every parameter set", *folders)
+    command = job("render", _render, "render a script for every parameter set", *folders)
+    command.add_argument("--files", help="a folder for the scripts as one .sql file each")
 
     command = job("render-one", _render_one, "print one filled template", "template", "parameters")
     command.add_argument("repeats", nargs="*", help="repeat tables 1, 2, ...")

@@ -16,8 +16,12 @@ SPAN_OPENERS = ("", "'", '"', "/*")
 BLANKS = " \t\n"
 
 _COMMENT = r"--[^\n]*+|/\*.*?(?:\*/|(?!.))"
-PIECE = rf"""(?s)(?=.)((?:[^;'"/-]++|'[^']*+'?|"[^"]*+"?|{_COMMENT}|[/-])*+);?"""
 LEADING_COMMENTS = rf"(?s)\A(?:[ \t\n]++|{_COMMENT})*+"
+PIECE = rf"""(?s)(?=.)((?:[^;'"/-]++|'[^']*+'?|"[^"]*+"?|{_COMMENT}|[/-])*+);?"""
+
+# Spark SQL also has backticks, and a backslash escapes the next character unless a string is raw.
+_SPARK_QUOTES = r"""`[^`]*+`?|\b[rR](?:'[^']*+'?|"[^"]*+"?)|'(?:\\.|[^'])*+'?|"(?:\\.|[^"])*+"?"""
+SPARK_PIECE = rf"(?s)(?=.)((?:{_SPARK_QUOTES}|{_COMMENT}|[^;])*+);?"
 
 _ALL_BUT_OPENER = r"""(?s)[^'"/-]++|'[^']*+'|"[^"]*+"|--[^\n]*+|/\*.*?\*/|('|"|/\*).*+|."""
 

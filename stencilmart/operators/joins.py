@@ -22,8 +22,8 @@ _TILED_KEYS = 100_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table has at most :data:`BROADCAST_ROWS` rows. Counting stops there."""
-    return rows.offset(BROADCAST_ROWS).isEmpty()
+    """Whether a table has at most :data:`BROADCAST_ROWS` rows. The scan stops there."""
+    return not rows.select().offset(BROADCAST_ROWS).take(1)
 
 
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -88,13 +88,23 @@ def lookup(
 ) -> DataFrame:
     """Give each fact the columns of the one narrow source row with its key. Both may be huge.
 
-    Copies in the source count once, conflicting rows fail the query, and null keys never match.
-    ``how`` is ``"inner"`` or ``"left"``. A source that a count shows to be small is broadcast.
+    Copies in the source count once, rows that conflict on a wanted key fail the query, and null
+    keys never match. ``how`` is ``"inner"`` or ``"left"``. If a count shows either side to be
+    small, the other is not shuffled. Both are read more than once, so pass plain scans.
     """
-    source = source.dropna(subset=list(keys))
-    if fits_broadcast(source):
-        return facts.join(F.broadcast(one_per_key(source, keys)), list(keys), how)
-    return _salted_lookup(facts, source, keys, how)
+    keys = list(keys)
+    source = source.dropna(subset=keys)
+    if not fits_broadcast(source):
+        if not fits_broadcast(facts):
+            return _salted_lookup(facts, source, keys, how)
+        source = source.join(F.broadcast(facts.select(*keys)), keys, "left_semi")
+    return facts.join(F.broadcast(one_per_key(source, keys)), keys, how)
+
+
+def unmatched(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is null or missing from ``source``: an anti-join by :func:`lookup`."""
+    known = source.selectExpr(*keys, "true AS _known")
+    return lookup(rows, known, keys, "left").where("_known IS NULL").select(*rows.columns)
 
 
 def _salted_lookup(facts: DataFrame, source: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -116,7 +126,7 @@ def _salted_lookup(facts: DataFrame, source: DataFrame, keys: Sequence[str], how
     return salted.join(unique, [*keys, "_slice"], how).drop("_slice")
 
 
-def _tile_grid(left: DataFrame, right: DataFrame, key: Column, weight: int) -> DataFrame | None:
+def _tile_grid(left: DataFrame, right: DataFrame, key: Column) -> DataFrame | None:
     """How many slices ``_across`` and ``_down`` the largest keys need, or None if no key does.
 
     Keys beyond the limit are joined in one piece, like the small ones.
@@ -124,7 +134,7 @@ def _tile_grid(left: DataFrame, right: DataFrame, key: Column, weight: int) -> D
     sides = left.select(key, F.lit(True).alias("on_left")).union(right.select(key, F.lit(False)))
     grid = sides.groupBy("_key").agg(
         F.expr(f"int(ceil(count_if(on_left) / {TILE_SIDE})) AS _across"),
-        F.expr(f"int(ceil(count_if(NOT on_left) / {max(TILE_SIDE // weight, 1)})) AS _down"),
+        F.expr(f"int(ceil(count_if(NOT on_left) / {TILE_SIDE})) AS _down"),
     )
     tiles = F.expr("bigint(_across) * _down")
     largest = grid.where(tiles > 1).orderBy(tiles.desc()).limit(_TILED_KEYS).toArrow()
@@ -137,18 +147,18 @@ def tiled_join(
     keys: Sequence[str],
     left_id: Sequence[Column | str],
     right_id: Sequence[Column | str],
-    right_weight: int = 1,
+    unpacked: DataFrame | None = None,
 ) -> DataFrame:
     """A many-to-many inner join whose *output* is spread evenly over the tasks.
 
     A key with many rows on both sides is small on disk and huge once joined, so splitting by
     input bytes would miss it. The keys are therefore counted first. A large key's rows are cut
     into slices by ``left_id`` and ``right_id``, and each left slice meets each right slice in a
-    tile of its own. A right row that packs many items counts as ``right_weight`` rows. The keys
-    must have the same types on both sides.
+    tile of its own. If each right row packs many rows of ``unpacked``, those are counted
+    instead. The keys must have the same types on both sides.
     """
     key = F.xxhash64(*keys).alias("_key")
-    grid = _tile_grid(left, right, key, right_weight)
+    grid = _tile_grid(left, right if unpacked is None else unpacked, key)
     tile = list(keys)
     if grid is not None:
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stencilmart.operators.joins import lookup
+from stencilmart.sources.folders import OwnFolder
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -34,7 +35,8 @@ def filter_group_size(
     rows: DataFrame, keys: Sequence[str], at_least: int, at_most: int | None = None
 ) -> DataFrame:
     """All rows of the groups in :func:`groups_of_size`. Rows with a null key drop out."""
-    return lookup(rows, groups_of_size(rows, keys, at_least, at_most), keys)
+    scratch = OwnFolder(rows.sparkSession, "group_sizes")
+    return lookup(rows, scratch.store(groups_of_size(rows, keys, at_least, at_most)), keys)
 
 
 def pivot_ranked(

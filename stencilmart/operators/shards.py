@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stencilmart.functions.keys import hash_shard
-from stencilmart.session import task_count
 from stencilmart.sources.tables import Table
 
 _SHARDING = "sharding"
 
 
-def ensure_sharded(table: Table, schema: str, key: str, shards: int | None = None) -> Table:
+def ensure_sharded(table: Table, schema: str, key: str, shards: int = 8) -> Table:
     """Create an empty table partitioned by ``shard`` unless it exists.
 
-    The key and the number of shards, by default one per task, are stored with the table, so
-    later runs on a cluster of another size put every row in the same shard.
+    The key and the number of shards are stored with the table, and later calls keep them. Shards
+    do not limit parallelism: a large one is written and read by many tasks.
     """
     table.ensure(f"{schema}, shard int", ["shard"])
     if _SHARDING not in table.properties():
-        table.set_property(_SHARDING, f"{key}/{shards or task_count(table.spark)}")
+        table.set_property(_SHARDING, f"{key}/{shards}")
     return table
 
 

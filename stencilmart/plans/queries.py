@@ -16,7 +16,7 @@ from stencilmart.plans.parameters import (
     run_on_family,
     run_query,
 )
-from stencilmart.plans.scripts import in_spark, run_script
+from stencilmart.plans.scripts import run_script
 from stencilmart.resources import resource
 from stencilmart.sources.dataset import folder_tables
 from stencilmart.sources.folders import OwnFolder
@@ -97,6 +97,6 @@ def run_script_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     family = Family.scratch(spark, "script")
     for name in ("purchases", "cohort_users"):
         family.table(name).attach(f"{sf_dir}/{name}.parquet")
-    execute = in_spark(spark, {"database": family.database, "run_date": STANDARD_RUN.run_date})
+    values = {"database": family.database, "run_date": STANDARD_RUN.run_date}
     log_folder = OwnFolder(spark, "script_log").path
-    return run_script(spark, resource("recent_cohort_purchases.sql"), log_folder, execute=execute)
+    return run_script(spark, resource("recent_cohort_purchases.sql"), log_folder, values=values)

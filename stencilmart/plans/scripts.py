@@ -12,11 +12,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from stencilmart.functions.sql_text import BLANKS, LEADING_COMMENTS, PIECE
+from stencilmart.functions.sql_text import BLANKS, LEADING_COMMENTS, PIECE, SPARK_PIECE
 from stencilmart.plans.audit import AuditLog, Outcome
 from stencilmart.plans.parameters import ParameterError, run_query
 from stencilmart.session import session_option
 from stencilmart.sources.folders import OwnFolder, read_text
+from stencilmart.sources.jdbc import ExternalDatabase
 
 Execute = Callable[[str], DataFrame | None]
 """Runs one statement and returns its reply, if it has one."""
@@ -41,10 +42,17 @@ class StepFailedError(RuntimeError):
         self.outcome = outcome
 
 
-def script_steps(script: str) -> list[Step]:
-    """Cut one script at the semicolons outside quotes and comments, skipping empty statements."""
+def script_steps(script: str, spark_sql: bool = True) -> list[Step]:
+    """Cut one script at the semicolons outside quotes and comments, skipping empty statements.
+
+    With ``spark_sql``, quotes follow Spark's rules and a script that starts with ``BEGIN`` is one
+    compound statement. Without, they follow standard SQL, where a backslash means nothing.
+    """
+    script = script.replace("\r\n", "\n")
+    if spark_sql and re.match(rf"{LEADING_COMMENTS}(?i:begin)\b", script):
+        return [Step("compound statement", script)]
     steps = []
-    for piece in re.findall(PIECE, script.replace("\r\n", "\n")):
+    for piece in re.findall(SPARK_PIECE if spark_sql else PIECE, script):
         if code := re.sub(LEADING_COMMENTS, "", piece):
             steps.append(Step(" ".join(code.split())[:_NAME_LENGTH], piece.strip(BLANKS)))
     return steps
@@ -102,12 +110,21 @@ def run_script(
     script_file: str,
     log_folder: str | None = None,
     on_error: str = "stop",
-    execute: Execute | None = None,
+    values: Mapping[str, Any] | None = None,
+    database: ExternalDatabase | None = None,
 ) -> DataFrame | None:
-    """Run a script file with :func:`run_steps`. Its log replaces the one in ``log_folder``."""
-    steps = script_steps(read_text(spark, script_file))
+    """Run a script file with :func:`run_steps`. Its log replaces the one in ``log_folder``.
+
+    It runs in Spark with ``values`` bound to its ``:name`` markers, or else in ``database``.
+    """
+    if database is not None and values:
+        raise ValueError("values are bound only in Spark; render them into the script instead")
+    steps = script_steps(read_text(spark, script_file), spark_sql=database is None)
     log = None if log_folder is None else AuditLog.replacing(spark, log_folder)
-    return run_steps(spark, steps, log, on_error, execute)
+    if database is None:
+        return run_steps(spark, steps, log, on_error, in_spark(spark, values))
+    with database.statements() as execute:
+        return run_steps(spark, steps, log, on_error, execute)
 
 
 def _run_step(

@@ -12,15 +12,14 @@ import json
 import logging
 import re
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stencilmart.session import session_option
+from stencilmart.session import session_option, side_by_side
 from stencilmart.sources.folders import OwnFolder, absolute, glob, make_folder
 
 log = logging.getLogger(__name__)
@@ -30,7 +29,6 @@ Partition = tuple[str | None, ...]
 
 _PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_CATALOG_CALLS_AT_ONCE = 8
 
 
 class TableExistsError(RuntimeError):
@@ -95,8 +93,12 @@ class Table:
 
     def read_partitions(self, partitions: Iterable[Sequence[object]]) -> DataFrame:
         """The rows of some partitions; the others are not opened."""
+        return self.read().where(self.in_partitions(partitions))
+
+    def in_partitions(self, partitions: Iterable[Sequence[object]]) -> str:
+        """The SQL condition for rows that belong in one of some partitions."""
         tests = [" AND ".join(self._terms(_as_partition(p), "<=>")) for p in partitions]
-        return self.read().where(" OR ".join(tests) or "false")
+        return " OR ".join(tests) or "false"
 
     @cached_property
     def partition_columns(self) -> list[str]:
@@ -121,8 +123,7 @@ class Table:
     ) -> Table:
         """Save a query as a new table, which appears only once its files are complete."""
         self._refuse_existing()
-        folder = self._new_folder()
-        write_parquet(rows.distinct() if distinct else rows, folder.path, partition_by)
+        folder = self._write_version(rows.distinct() if distinct else rows, partition_by)
         self._register(rows.schema, partition_by, folder.path)
         if partition_by:
             self._add_partitions(self._partitions_in(folder))
@@ -167,8 +168,7 @@ class Table:
             return self.create(rows)
         if self.partition_columns:
             raise ValueError(f"{self.sql_name} is partitioned; replace its partitions instead")
-        folder = self._new_folder()
-        write_parquet(self._conform(rows), folder.path)
+        folder = self._write_version(self._conform(rows))
         self._alter(f"SET LOCATION {_literal(folder.path)}")
         self._supersede(folder, {()})
         return self
@@ -179,19 +179,18 @@ class Table:
         All files are written first. Each partition then switches in one step of its own, so
         repeating the call repairs a stop between two switches.
         """
-        folder = self._new_folder()
-        write_parquet(self._conform(rows), folder.path, self.partition_columns)
+        folder = self._write_version(self._conform(rows), self.partition_columns)
         filled = self._partitions_in(folder)
         emptied = {p: self._path_of(folder, p) for p in map(_as_partition, also) if p not in filled}
         for path in emptied.values():
             make_folder(self.spark, path)
         paths, existing = filled | emptied, self.partitions()
         self._add_partitions({p: path for p, path in paths.items() if p not in existing})
-        switches = [
-            f"{self._clause(p)} SET LOCATION {_literal(paths[p])}" for p in existing & set(paths)
-        ]
-        with ThreadPoolExecutor(_CATALOG_CALLS_AT_ONCE) as pool:
-            list(pool.map(self._alter, switches))
+        switches = (
+            partial(self._alter, f"{self._clause(p)} SET LOCATION {_literal(paths[p])}")
+            for p in existing & set(paths)
+        )
+        side_by_side(self.spark, switches)
         self._supersede(folder, set(paths))
 
     def drop_partitions(self, partitions: set[Partition]) -> None:
@@ -206,7 +205,10 @@ class Table:
         self.spark.sql(f"ANALYZE TABLE {self.sql_name} COMPUTE STATISTICS FOR COLUMNS {names}")
 
     def drop(self) -> None:
-        """Take the table out of the catalog and remove the files that this object wrote."""
+        """Take the table out of the catalog and remove the files that this object wrote.
+
+        Other files stay, unless the name is that of a managed table, whose files Spark owns.
+        """
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
         for partitions in self._in_use.values():
             partitions.clear()
@@ -239,6 +241,15 @@ class Table:
         self._in_use[folder] = {()}
         return folder
 
+    def _write_version(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder:
+        folder = self._new_folder()
+        try:
+            write_parquet(rows, folder.path, partition_by)
+        except Exception:
+            folder.remove()
+            raise
+        return folder
+
     def _release(self, partitions: set[Partition]) -> None:
         for used in self._in_use.values():
             used -= partitions

@@ -2,58 +2,94 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stencilmart.operators.documents import total_before
-from stencilmart.session import session_option, task_count
-from stencilmart.sources.folders import latest_edition, new_edition
+from stencilmart.session import ship_with_tasks, task_count
+from stencilmart.sources.folders import absolute, latest_edition, new_edition
+
+ship_with_tasks(__name__)
 
 WHOLE_FILE_BYTES = 4 * 1024 * 1024
 """Files up to this size are read in one piece; larger ones are shared between tasks."""
 
+_WRITE_BUFFER_BYTES = 64 * 1024
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Tasks move their own files into place, instead of leaving one process to move them all. The
-# edition already hides output that is not finished.
-_ONE_FILE_EACH = {"maxRecordsPerFile": "0", "mapreduce.fileoutputcommitter.algorithm.version": "2"}
-
 
-def write_documents(lines: DataFrame, folder: str, key: str, crlf: Column | None = None) -> None:
-    """Publish ``(key, line_no, line_text)`` as ``<key>=<id>/*.txt``, replacing earlier output.
+def _write_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write sorted ``(file name, bytes)`` rows into a subfolder for this task.
 
-    Lines stream through a sort into their file and are never gathered in memory. Where ``crlf``
-    is true, they end in a carriage return and line feed.
+    A file gets its name only when it is complete, so a retried task does no harm.
+    """
+    file_system, root = FileSystem.from_uri(uri)
+    folder = f"{root}/part-{TaskContext.get().partitionId():05d}"
+    file_system.create_dir(folder)
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for name, parts in groupby(rows, key=itemgetter(0)):
+        hidden = f"{folder}/.{uuid.uuid4().hex}"
+        with file_system.open_output_stream(hidden, buffer_size=_WRITE_BUFFER_BYTES) as file:
+            file.writelines(part for _, part in parts)
+        file_system.move(hidden, f"{folder}/{name}")
+    return iter(())
+
+
+def write_documents(
+    lines: DataFrame, folder: str, key: str, line_end: Column | str = "\n", extension: str = "txt"
+) -> None:
+    """Publish ``(key, line_no, line_text)`` as ``<id>.<extension>``, replacing earlier output.
+
+    Spark's text writer cannot name a file, and would need a folder per document. So Spark sorts
+    the lines, and each task streams them into its files through PyArrow.
     """
     spark = lines.sparkSession
-    text = F.col("line_text")
-    if crlf is not None:
-        text = F.when(crlf, F.concat(text, F.lit("\r"))).otherwise(text)
     ordered = lines.repartition(task_count(spark), key).sortWithinPartitions(key, "line_no")
-    writer = ordered.select(key, text.alias("value")).write.options(**_ONE_FILE_EACH)
+    parts = ordered.select(
+        F.concat_ws(".", key, F.lit(extension)).alias("name"),
+        F.concat("line_text", F.lit(line_end)).cast("binary").alias("part"),
+    )
     with new_edition(spark, folder) as edition:
-        writer.partitionBy(key).text(edition, lineSep="\n")
+        uri = quote(re.sub("^s3a:", "s3:", absolute(spark, edition)), safe="/:@")
+        parts.mapInArrow(partial(_write_files, uri), "nothing int").collect()
+
+
+def document_files(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """``(key, length, content)`` of each file in a folder, with its bytes as they are."""
+    files = spark.read.load(latest_edition(spark, folder), "binaryFile", recursiveFileLookup=True)
+    return files.select(_id_in("path").alias(key), "length", "content").coalesce(task_count(spark))
 
 
 def read_documents(spark: SparkSession, folder: str, key: str) -> DataFrame:
     """Read a folder of text files as ``(key, line_no, line_text)``, with lines numbered from 1.
 
-    A file's id comes from its path, ``<key>=<id>/<any name>`` or ``<id>.<extension>``; any other
-    file fails the query. Both kinds of line end are accepted, and empty lines are kept.
+    Files may lie at any depth and must be named ``<id>.<extension>``; any other fails the query.
+    Both kinds of line end are accepted, and empty lines are kept.
     """
     path = latest_edition(spark, folder)
-    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    with session_option(spark, listing_tasks, str(task_count(spark))):
-        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        lines = _lines_of_whole_files(files.where(is_small))
-        if not files.where(~is_small).isEmpty():
-            by_line = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-            lines = lines.unionByName(_lines_of_split_files(by_line.where(~is_small)))
-    digits = F.regexp_replace("file", rf".*/(?:{key}=(-?\d+)/[^/]+|(-?\d+)\.\w+)$", "$1$2")
-    unnamed = F.raise_error(F.concat(F.lit(f"no {key} in the path "), "file"))
-    document = F.coalesce(digits.try_cast("bigint"), unnamed).alias(key)
-    return lines.select(document, "line_no", "line_text")
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    lines = _lines_of_whole_files(files.where(is_small)).coalesce(task_count(spark))
+    if not files.where(~is_small).isEmpty():
+        by_line = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        lines = lines.unionByName(_lines_of_split_files(by_line.where(~is_small)))
+    return lines.select(_id_in("file").alias(key), "line_no", "line_text")
+
+
+def _id_in(path: str) -> Column:
+    number = F.regexp_extract(path, r"/(-?[0-9]+)\.\w+$", 1).try_cast("bigint")
+    return F.coalesce(number, F.raise_error(F.concat(F.lit("no id in the file name "), path)))
 
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:

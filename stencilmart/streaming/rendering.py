@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stencilmart.operators.joins import broadcast_if_small, unmatched
 from stencilmart.operators.relational import union_all
+from stencilmart.session import side_by_side
 from stencilmart.sources.dataset import Tables
 from stencilmart.sources.tables import Table
 from stencilmart.streaming.journal import Journal
 from stencilmart.streaming.runner import Delivery, Progress
-from stencilmart.templates.rendering import SCRIPT_KEY, Rendering, without_template
+from stencilmart.templates.rendering import SCRIPT_KEY, Rendering
 
 
 def render_arriving_sets(
     sets: DataFrame, tables: Tables, scripts: Table, progress: Progress
 ) -> StreamingQuery:
-    """Append ``(set_id, status, script)`` for every set, as 'rendered' or 'no_template'."""
+    """Append ``(set_id, status, script)`` for every set, as 'rendered' or 'no_template'.
+
+    Only the templates that a delivery names are picked out of the static tables and worked on.
+    """
     journal = Journal(scripts, "set_id bigint, status string, script string")
-    lines, repeat_rows = tables["template_lines"], tables["repeat_rows"]
 
     def apply(delivery: Delivery) -> None:
         arrived = delivery.store(delivery.rows)
+        named = broadcast_if_small(arrived.select("template_id"))
+        picks = (
+            partial(delivery.store, tables[name].join(named, "template_id", "left_semi"))
+            for name in ("template_lines", "repeat_rows")
+        )
+        lines, repeat_rows = side_by_side(scripts.spark, picks)
         rendered = Rendering(lines, arrived, repeat_rows, delivery.scratch).scripts()
-        orphans = without_template(arrived.select(*SCRIPT_KEY), lines)
+        orphans = unmatched(arrived.select(*SCRIPT_KEY), lines, ["template_id"])
         results = [
             rendered.selectExpr("set_id", "'rendered' AS status", "script"),
             orphans.selectExpr("set_id", "'no_template' AS status", "string(null) AS script"),

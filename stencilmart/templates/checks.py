@@ -1,4 +1,4 @@
-"""Finding mistakes in templates and rendered scripts before anything is run or sent."""
+"""Finding mistakes in rendered scripts before anything is run or sent."""
 
 from __future__ import annotations
 
@@ -9,13 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stencilmart.functions.sql_text import first_word
-from stencilmart.functions.text import (
-    REPEAT_OPENER,
-    has_repeat_opener,
-    placeholder_names,
-    repeat_block,
-)
-from stencilmart.operators.joins import lookup
+from stencilmart.functions.text import has_repeat_opener, placeholder_names
 from stencilmart.templates.rendering import SCRIPT_KEY
 
 # The words that a SQL statement can start with.
@@ -25,39 +19,16 @@ STATEMENT_WORDS = (
 ).split()
 
 
-def leftover_placeholders(rendered_lines: DataFrame) -> DataFrame:
+def leftover_placeholders(passages: DataFrame) -> DataFrame:
     """``(set_id, template_id, name, occurrences)`` of the placeholders that rendering left.
 
     A placeholder cannot span lines, so the scripts are never assembled.
     """
     names = F.explode(placeholder_names(F.col("line_text"))).alias("name")
-    found = rendered_lines.select(*SCRIPT_KEY, names).groupBy(*SCRIPT_KEY, "name")
+    found = passages.select(*SCRIPT_KEY, names).groupBy(*SCRIPT_KEY, "name")
     return found.agg(F.count("*").alias("occurrences"))
 
 
-def malformed_repeats(lines: DataFrame, repeat_rows: DataFrame) -> DataFrame:
-    """The lines whose repeat block would lose text, with ``problem`` in place of ``line_text``.
-
-    The problem is the first of 'unclosed', 'several_blocks', 'unknown_spec' and 'text_outside'.
-    """
-    identity = [column for column in lines.columns if column != "line_text"]
-    text = F.col("line_text")
-    block = repeat_block(text)
-    marked = lines.where(has_repeat_opener(text)).select(
-        *identity,
-        block.spec_no.alias("spec_no"),
-        block.body.isNull().alias("unclosed"),
-        (F.regexp_count(text, F.lit(REPEAT_OPENER)) > 1).alias("several_blocks"),
-        F.concat(block.before, block.after).rlike(r"[^ \t]").alias("text_outside"),
-    )
-    specs = repeat_rows.selectExpr("template_id", "spec_no", "true AS known")
-    problem = """CASE WHEN unclosed THEN 'unclosed' WHEN several_blocks THEN 'several_blocks'
-                      WHEN known IS NULL THEN 'unknown_spec' WHEN text_outside THEN 'text_outside'
-                 END AS problem"""
-    assessed = lookup(marked, specs, ["template_id", "spec_no"], "left")
-    return assessed.selectExpr(*identity, problem).where("problem IS NOT NULL")
-
-
 def syntax_error(statement: Column) -> Column:
     """What a standard-SQL parser objects to in a statement, or null if nothing.
 

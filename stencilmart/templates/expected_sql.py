@@ -55,6 +55,10 @@ RENDERED_SCRIPTS = _assembled(
     f"({_expanded(_FILLED_LINES, 'set_id, template_id')})", "set_id, template_id", "line_no, row_no"
 )
 
+SCRIPT_FILES = f"""
+SELECT set_id, strlen(script) AS bytes, sha256(script) AS sha256
+FROM ({RENDERED_SCRIPTS}) WHERE script != ''"""
+
 ASSEMBLED_TEMPLATES = f"""
 SELECT *, length(script) AS char_count
 FROM ({_assembled("template_lines", "template_id", "line_no")})"""

@@ -10,14 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stencilmart.functions.text import PLACEHOLDER, REPEAT_OPENER
+from stencilmart.operators.joins import unmatched
 from stencilmart.session import side_by_side
 from stencilmart.sources.dataset import SCHEMAS, Tables, small_frame
 from stencilmart.sources.folders import OwnFolder, latest_edition, new_edition, read_text
 from stencilmart.sources.text_files import read_documents, write_documents
 from stencilmart.sources.tsv import read_control_table
-from stencilmart.templates.checks import malformed_repeats
 from stencilmart.templates.files import PARAMETER_FILES, REPEAT_FILES
-from stencilmart.templates.rendering import SCRIPT_KEY, Rendering, without_template
+from stencilmart.templates.rendering import SCRIPT_KEY, Rendering
 
 OUTPUT_SCHEMAS = {
     "scripts": "set_id bigint, template_id bigint, script string, line_count bigint",
@@ -71,8 +71,8 @@ def run_render_job(spark: SparkSession, inputs: TemplateFolders, output: str) ->
         rendering = Rendering(lines, sets, repeat_rows, scratch)
         outputs = {
             "scripts": rendering.scripts(),
-            "malformed_repeats": malformed_repeats(rendering.marked_lines, repeat_rows),
-            "sets_without_template": without_template(sets.select(*SCRIPT_KEY), lines),
+            "malformed_repeats": rendering.marked.problems(),
+            "sets_without_template": unmatched(sets.select(*SCRIPT_KEY), lines, ["template_id"]),
         }
         writes = (partial(rows.write.parquet, f"{edition}/{n}") for n, rows in outputs.items())
         side_by_side(spark, writes)
@@ -85,6 +85,12 @@ def read_output(spark: SparkSession, output: str, name: str = "scripts") -> Data
     return spark.read.schema(OUTPUT_SCHEMAS[name]).parquet(f"{edition}/{name}")
 
 
+def export_scripts(scripts: DataFrame, folder: str) -> None:
+    """Publish each script that is not empty as ``<set_id>.sql``, for tools that want files."""
+    texts = scripts.selectExpr("set_id", "1 AS line_no", "script AS line_text")
+    write_documents(texts.where("line_text != ''"), folder, "set_id", line_end="", extension="sql")
+
+
 def render_one(
     spark: SparkSession,
     template_file: str,
@@ -112,7 +118,7 @@ def render_one(
         rendering = Rendering(lines, sets, repeat_rows, scratch)
         script = rendering.scripts().first().script
         if strict:
-            malformed = malformed_repeats(rendering.marked_lines, repeat_rows).collect()
+            malformed = rendering.marked.problems().collect()
             problems = [f"line {row.line_no}: {row.problem}" for row in sorted(malformed)]
             leftovers = {match[0] for match in _LEFTOVER.finditer(script)}
             problems += [f"unbound {leftover}" for leftover in sorted(leftovers)]

@@ -8,12 +8,14 @@ from stencilmart.operators.documents import assemble
 from stencilmart.sources.dataset import folder_tables
 from stencilmart.sources.folders import OwnFolder
 from stencilmart.sources.tables import Family
+from stencilmart.sources.text_files import document_files
 from stencilmart.templates import checks, lineage, statements
 from stencilmart.templates.files import PARAMETER_FILES
-from stencilmart.templates.job import TemplateFolders, run_render_job
+from stencilmart.templates.job import TemplateFolders, export_scripts, run_render_job
 from stencilmart.templates.levels import run_levels
 from stencilmart.templates.nesting import resolve_parameters
-from stencilmart.templates.rendering import SCRIPT_KEY, Rendering, expand_lines, fill_lines
+from stencilmart.templates.rendering import SCRIPT_KEY, Rendering, fill_lines
+from stencilmart.templates.repeats import MarkedLines, unmarked_lines
 
 
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,6 +35,14 @@ def render_scripts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_render_job(spark, inputs, f"{root}/output")
 
 
+def export_script_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write each rendered script as its own file, and list the files with size and checksum."""
+    folder = OwnFolder(spark, "script_files").path
+    export_scripts(_rendering(spark, sf_dir).scripts(), folder)
+    files = document_files(spark, folder, "set_id")
+    return files.selectExpr("set_id", "length AS bytes", "sha2(content, 256) AS sha256")
+
+
 def fill_placeholders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every template line filled from each of its parameter sets."""
     tables = folder_tables(spark, sf_dir)
@@ -42,10 +52,9 @@ def fill_placeholders(spark: SparkSession, sf_dir: str) -> DataFrame:
 def expand_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unfilled templates with their repeat lines expanded; malformed ones are reported."""
     tables = folder_tables(spark, sf_dir)
-    lines, repeat_rows = tables["template_lines"], tables["repeat_rows"]
-    report = Family.scratch(spark, "expansion").table("malformed_repeats")
-    report.create(checks.malformed_repeats(lines, repeat_rows))
-    return expand_lines(lines, repeat_rows).select("template_id", "line_no", "row_no", "line_text")
+    marked = MarkedLines(tables["template_lines"], tables["repeat_rows"])
+    Family.scratch(spark, "expansion").table("malformed_repeats").create(marked.problems())
+    return marked.expanded().unionByName(unmarked_lines(tables["template_lines"]))
 
 
 def assemble_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,7 +90,7 @@ def unbound_placeholders(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeat_block_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The repeat lines of the unfilled templates that would lose text."""
     tables = folder_tables(spark, sf_dir)
-    return checks.malformed_repeats(tables["template_lines"], tables["repeat_rows"])
+    return MarkedLines(tables["template_lines"], tables["repeat_rows"]).problems()
 
 
 def check_rendered_sql(spark: SparkSession, sf_dir: str) -> DataFrame:

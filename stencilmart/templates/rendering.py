@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stencilmart.functions.text import fill, fill_each, has_repeat_opener, repeat_block
-from stencilmart.operators.documents import CHUNK_LINES, assemble, chunk_no
-from stencilmart.operators.joins import lookup, tiled_join
-from stencilmart.operators.relational import union_all
+from stencilmart.functions.text import fill_each, has_repeat_opener
+from stencilmart.operators.documents import assemble, chunk_no
+from stencilmart.operators.joins import tiled_join
 from stencilmart.sources.folders import OwnFolder
+from stencilmart.templates.repeats import MarkedLines
 
 SCRIPT_KEY = ["set_id", "template_id"]
 
@@ -29,7 +29,7 @@ def _fill_chunks(lines: DataFrame, sets: DataFrame) -> DataFrame:
     ordered = F.expr("sort_array(collect_list(struct(line_no, line_text))) AS lines")
     chunks = lines.groupBy("template_id", chunk_no().alias("chunk_no")).agg(ordered)
     chunks = chunks.select("template_id", "chunk_no", "lines.line_no", "lines.line_text")
-    paired = tiled_join(sets, chunks, ["template_id"], ["set_id"], ["chunk_no"], CHUNK_LINES)
+    paired = tiled_join(sets, chunks, ["template_id"], ["set_id"], ["chunk_no"], unpacked=lines)
     filled = fill_each(F.col("line_text"), F.col("params")).alias("line_text")
     return paired.select(*SCRIPT_KEY, "line_no", filled)
 
@@ -43,35 +43,6 @@ def fill_lines(lines: DataFrame, sets: DataFrame) -> DataFrame:
     return _single_lines(_fill_chunks(lines, sets))
 
 
-def without_template(rows: DataFrame, templates: DataFrame) -> DataFrame:
-    """The rows whose ``template_id`` is null or does not occur in ``templates``."""
-    known = templates.selectExpr("template_id", "true AS _known")
-    return lookup(rows, known, ["template_id"], "left").where("_known IS NULL").drop("_known")
-
-
-def _expand_marked(marked: DataFrame, repeat_rows: DataFrame) -> DataFrame:
-    """What lines with a repeat opener turn into, with the ``row_no`` of each copy."""
-    identity = [column for column in marked.columns if column != "line_text"]
-    block = repeat_block(F.col("line_text"))
-    bodies = marked.select(*identity, block.spec_no.alias("spec_no"), block.body.alias("body"))
-    table = ["template_id", "spec_no"]
-    copies = tiled_join(bodies.dropna(), repeat_rows, table, identity, ["row_no"])
-    filled = fill(F.col("body"), F.col("cells")).alias("line_text")
-    unchanged = without_template(marked, repeat_rows).withColumn("row_no", F.lit(0))
-    return union_all([copies.select(*identity, "row_no", filled), unchanged])
-
-
-def expand_lines(lines: DataFrame, repeat_rows: DataFrame) -> DataFrame:
-    """Turn each marked line into one filled body per row of the repeat table that it names.
-
-    Text outside the body is lost, and so is a line whose block is unclosed or names no table.
-    Other lines, and all lines of a template without repeat tables, stay and get ``row_no`` 0.
-    """
-    is_marked = has_repeat_opener(F.col("line_text"))
-    plain = lines.where(~is_marked).withColumn("row_no", F.lit(0))
-    return union_all([_expand_marked(lines.where(is_marked), repeat_rows), plain])
-
-
 def _plain_passages(chunks: DataFrame) -> DataFrame:
     """The runs of unmarked lines in each chunk, each joined into one ``line_text``.
 
@@ -104,12 +75,10 @@ class Rendering:
         repeat_rows: DataFrame,
         scratch: OwnFolder | None = None,
     ) -> None:
-        scratch = scratch or OwnFolder(lines.sparkSession, "marked_lines")
         filled = _fill_chunks(lines, sets)
-        marked = _single_lines(filled).where(has_repeat_opener(F.col("line_text")))
-        self.marked_lines = scratch.store(marked)
-        copies = _expand_marked(self.marked_lines, repeat_rows).withColumn("line_count", F.lit(1))
-        self._passages = union_all([_plain_passages(filled), copies])
+        self.marked = MarkedLines(_single_lines(filled), repeat_rows, scratch)
+        copies = self.marked.expanded().withColumn("line_count", F.lit(1))
+        self._passages = _plain_passages(filled).unionByName(copies)
 
     def passages(self) -> DataFrame:
         """The scripts in parts of whole lines, in ``line_no`` and ``row_no`` order, some empty."""

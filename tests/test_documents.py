@@ -50,7 +50,8 @@ def test_splitting_is_the_same_for_any_chunk_size(frame, garbled, monkeypatch, c
 
 def test_a_single_script_is_cut_by_the_same_rules(garbled):
     for script in map(script_of, garbled.values()):
-        assert [step.sql for step in script_steps(script)] == scan_statements(script)
+        steps = script_steps(script, spark_sql=False)
+        assert [step.sql for step in steps] == scan_statements(script)
 
 
 def test_only_empty_lines_are_dropped(frame):

@@ -73,7 +73,7 @@ def test_hand_written_files_are_named_by_their_id(spark, tmp_path):
     expected = [(7, 1, "a"), (7, 2, ""), (7, 3, "no final line end"), (8, 1, ""), (8, 2, "")]
     assert_rows(read_documents(spark, str(tmp_path), "template_id"), expected)
     (tmp_path / "notes.txt").write_text("x")
-    with pytest.raises(PySparkException, match="no template_id in the path"):
+    with pytest.raises(PySparkException, match="no id in the file name"):
         read_documents(spark, str(tmp_path), "template_id").collect()
 
 
@@ -81,7 +81,8 @@ def test_a_large_file_keeps_its_order_when_many_tasks_read_it(spark, frame, tmp_
     monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", 1000)
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
     lines = [(1, no, f"{mark}line {no}" if no % 5 else "") for no in range(1, 3001)] + [(2, 1, "x")]
-    write_documents(frame("template_lines", (3, 1, "stale")), str(tmp_path), "template_id")
-    write_documents(frame("template_lines", *reversed(lines)), str(tmp_path), "template_id")
+    folder = str(tmp_path / "100% é")
+    write_documents(frame("template_lines", (3, 1, "stale")), folder, "template_id")
+    write_documents(frame("template_lines", *reversed(lines)), folder, "template_id", "\r\n")
     with session_option(spark, "spark.sql.files.maxPartitionBytes", "2000"):
-        assert_rows(read_documents(spark, str(tmp_path), "template_id"), lines)
+        assert_rows(read_documents(spark, folder, "template_id"), lines)

@@ -65,6 +65,13 @@ def test_a_script_returns_its_last_reply_and_replaces_the_log(spark, tmp_path):
     assert_rows(spark.read.parquet(outcomes.where("step_no = 1").first().reply_path), [(1,)])
 
 
+def test_scripts_for_spark_follow_its_quoting_and_blocks(spark):
+    quoted = r"select 0; select 'it\'s;' AS `a;b`, r'\' AS c;"
+    assert_rows(run_steps(spark, script_steps(quoted)), [("it's;", "\\")])
+    block = "-- counts up\nBEGIN DECLARE n INT DEFAULT 1; SET n = n + 1; SELECT n; END;\n"
+    assert_rows(run_steps(spark, script_steps(block)), [(2,)])
+
+
 def test_an_empty_job_does_nothing(spark):
     assert run_steps(spark, script_steps(" ;\n-- nothing\n;")) is None
 
@@ -106,8 +113,12 @@ def test_a_reply_does_not_depend_on_the_number_of_reads(outside, frame):
     assert outside.query('SELECT "n" FROM numbers WHERE 1 = 0', "n", 7).isEmpty()
 
 
-def test_a_script_can_run_in_an_outside_database(spark, outside):
-    script = """create table notes (note varchar(9)); insert into notes values ('a;b'), ('c');
+def test_a_script_can_run_in_an_outside_database(spark, outside, tmp_path):
+    script = tmp_path / "job.sql"
+    script.write_text(
+        r"""create table notes (note varchar(9)); insert into notes values ('a;b\'), ('c');
         delete from notes where note = 'c'; select note from notes -- all that is left"""
-    with outside.statements() as execute:
-        assert_rows(run_steps(spark, script_steps(script), execute=execute), [("a;b",)])
+    )
+    assert_rows(run_script(spark, str(script), database=outside), [("a;b\\",)])
+    with pytest.raises(StepFailedError, match="already exists"):
+        run_script(spark, str(script), database=outside)

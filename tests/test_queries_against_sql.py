@@ -52,6 +52,7 @@ EXPECTED = {
     modeling.repeat_purchase_gaps: modeling_sql.PURCHASE_GAPS,
     modeling.rebuild_related_categories: modeling_sql.LEARNT_RELATED_LISTS,
     templates.render_scripts_job: templates_sql.RENDERED_SCRIPTS,
+    templates.export_script_files: templates_sql.SCRIPT_FILES,
     templates.fill_placeholders: templates_sql.FILLED_LINES,
     templates.expand_repeats: templates_sql.EXPANDED_LINES,
     templates.assemble_lines: templates_sql.ASSEMBLED_TEMPLATES,

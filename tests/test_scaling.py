@@ -14,7 +14,7 @@ from stencilmart.operators import joins
 from stencilmart.operators.keyed import join_totals, store_keyed
 from stencilmart.session import session_option
 from stencilmart.templates.rendering import Rendering
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -59,6 +59,15 @@ def test_only_a_table_that_was_counted_small_is_broadcast(spark, monkeypatch):
         assert ("Broadcast" in plan_of(joined)) == broadcast
 
 
+@pytest.mark.usefixtures("no_rescue")
+def test_a_few_facts_pick_their_rows_out_of_a_large_source(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    source = spark.range(1000).selectExpr("id", "id * 2 AS value")
+    joined = joins.lookup(spark.range(998, 1001), source, ["id"], "left")
+    assert "SortMergeJoin" not in plan_of(joined)
+    assert_rows(joined, [(998, 1996), (999, 1998), (1000, None)])
+
+
 @pytest.mark.usefixtures("no_rescue", "as_if_huge")
 @pytest.mark.parametrize("hot", ["7", "null"])
 def test_lookup_spreads_a_key_that_holds_a_third_of_the_facts(spark, hot):
