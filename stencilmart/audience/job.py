@@ -117,6 +117,7 @@ class ScoringJob:
         self.claimed = shared.table("work_queue_claim")
         self.related = family.table("stage_related")
         self.quarantine = family.table("leaf_quarantine")
+        self._holds_lock = False
 
     def run(self, recover: bool = False, intake: bool = True) -> DataFrame:
         """Do the whole job and return the audience table.
@@ -124,8 +125,7 @@ class ScoringJob:
         With ``recover``, take over the claim of a run that is known to have stopped, and with it
         every row left claimed. Without ``intake``, work off the queue as it is.
         """
-        if not recover:
-            self._refuse_other_run()
+        self._lock(recover)
         if intake:
             requests = self.tables["campaign_requests"]
             take_in_requests(requests, self.batches, self.queue, self.settings)
@@ -136,17 +136,11 @@ class ScoringJob:
         return audience_table(self.family).read().select(*AUDIENCE_COLUMNS)
 
     def claim(self, recover: bool = False) -> DataFrame:
-        """Store the claim, set unreadable leaves aside and only then mark the queue.
-
-        The claim table is also the lock: it cannot be created while another run's exists.
-        """
+        """Store the claim, set unreadable leaves aside and only then mark the queue."""
+        self._lock(recover)
         statuses = (queue.PENDING, queue.CLAIMED) if recover else (queue.PENDING,)
         rows = self.queue.read()
-        if recover:
-            self.claimed.replace(queue.claimable_targets(rows, statuses))
-        else:
-            self._refuse_other_run()
-            self.claimed.create(queue.claimable_targets(rows, statuses))
+        self.claimed.replace(queue.claimable_targets(rows, statuses))
         self._set_aside(queue.unreadable_leaves(rows, statuses))
         self.queue.replace(queue.mark_claimed(rows))
         claim = self.claimed.read()
@@ -176,13 +170,18 @@ class ScoringJob:
         """Drop the staging table and, last of all, release the claim."""
         self.related.drop()
         self.claimed.drop()
-
-    def _refuse_other_run(self) -> None:
-        for table in (self.claimed, self.related):
-            if table.exists():
-                raise ClaimHeldError(
-                    f"{table.sql_name} exists: another run is active, or has to be recovered"
-                )
+        self._holds_lock = False
+
+    def _lock(self, recover: bool) -> None:
+        """Create the claim table, still empty. While it exists, no other run can start."""
+        if not (recover or self._holds_lock):
+            for table in (self.claimed, self.related):
+                if table.exists():
+                    raise ClaimHeldError(
+                        f"{table.sql_name} exists: another run is active, or has to be recovered"
+                    )
+            self.claimed.create_empty("batch_id bigint, target_id bigint")
+        self._holds_lock = True
 
     def _set_aside(self, leaves: DataFrame) -> None:
         if self.quarantine.exists():

@@ -46,6 +46,6 @@ def run_templated_job(
     try:
         run_script(spark, script_file, f"{work_folder}/log")
     finally:
-        for staged in spark.sql(f"SHOW TABLES IN {database.database} LIKE '*_{run_id}'").collect():
-            database.table(staged.tableName).drop()
+        for staging in database.existing_tables(ending=f"_{run_id}"):
+            staging.drop()
     return database.with_prefix(values["prefix"]).table("sql_audience").read()

@@ -18,11 +18,15 @@ from stencilmart.audience.job import (
 from stencilmart.audience.scoring import Scoring
 from stencilmart.audience.templated import TEMPLATE, TEN_RANKS, run_templated_job
 from stencilmart.audience.variants import backfill, score_markets
+from stencilmart.modeling.outcomes import with_outcome
+from stencilmart.modeling.refit import as_model, fit_overall
 from stencilmart.plans.parameters import read_bindings
 from stencilmart.plans.scripts import run_script
 from stencilmart.session import build_session
+from stencilmart.sources.dataset import database_tables
 from stencilmart.sources.jdbc import ExternalDatabase
 from stencilmart.sources.tables import Family
+from stencilmart.streaming.jobs import JOBS, StreamingJobs
 from stencilmart.templates.job import TemplateFolders, export_scripts, render_one, run_render_job
 from stencilmart.warehouse.ingest import load_browses, load_report
 
@@ -55,6 +59,24 @@ def _markets(spark: SparkSession, args: Namespace) -> None:
         print(f"{market}: {table.read().count()} rows in {table.sql_name}")
 
 
+def _refit(spark: SparkSession, args: Namespace) -> None:
+    family, settings = read_job_parameters(spark, args.parameters)
+    scoring = Scoring.of_pending(checked_inputs(family), settings)
+    model = as_model(fit_overall(with_outcome(scoring.scores(), scoring)).first())
+    if model is None:
+        raise SystemExit("nothing to learn from: either no pair converted or all did")
+    model.save(spark, args.model)
+    print(model)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    family, settings = read_job_parameters(spark, args.parameters)
+    tables = database_tables(spark, family.database)
+    folders = args.inbox, args.checkpoints
+    jobs = StreamingJobs(family, settings, tables, *folders, args.every, args.max_files)
+    JOBS[args.name](jobs).awaitTermination()
+
+
 def _render(spark: SparkSession, args: Namespace) -> None:
     inputs = TemplateFolders(args.templates, args.parameters, args.repeats)
     scripts = run_render_job(spark, inputs, args.output)
@@ -86,6 +108,12 @@ def _load_extracts(spark: SparkSession, args: Namespace) -> None:
     load_report(loaded, quarantine).orderBy("browse_date", ascending=False).show()
 
 
+def _stale_folders(spark: SparkSession, args: Namespace) -> None:
+    for table in Family(spark, args.database).existing_tables():
+        for folder in table.stale_folders():
+            print(folder)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stencilmart")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -117,6 +145,13 @@ def _parser() -> ArgumentParser:
 
     job("markets", _markets, "score several markets in one pass", "parameters", "markets")
 
+    job("refit", _refit, "refit the model on the week after a run", "parameters", "model")
+
+    command = job("stream", _stream, "run a streaming job", "parameters", "inbox", "checkpoints")
+    command.add_argument("name", choices=JOBS)
+    command.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
+    command.add_argument("--max-files", type=int, help="the most files of a table per delivery")
+
     folders = ("templates", "parameters", "repeats", "output")
     command = job("render", _render, "render a script for every parameter set", *folders)
     command.add_argument("--files", help="a folder for the scripts as one .sql file each")
@@ -135,6 +170,7 @@ def _parser() -> ArgumentParser:
 
     arguments = ("extracts", "database", "table", "checkpoint")
     job("load-extracts", _load_extracts, "load new browse extracts", *arguments)
+    job("stale-folders", _stale_folders, "list table versions no longer in use", "database")
     return parser
 
 

@@ -48,15 +48,13 @@ def not_yet_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFr
 def one_per_key(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Collapse copies of a row, and fail the query if rows with the same key differ.
 
-    Columns in ``carry`` group the rows as well but are left out of the error message.
+    Rows are compared by a 64-bit fingerprint, so columns that nobody reads are checked without
+    being shuffled. Columns in ``carry`` also group the rows but are left out of the message.
     """
     values = [f"`{column}`" for column in rows.columns if column not in (*keys, *carry)]
-    agreements = [
-        f"(count({value}) = 0 OR count({value}) = count(*) AND min({value}) = max({value}))"
-        for value in values
-    ]
+    fingerprint = f"xxhash64(0{''.join(f', isnull({value}), {value}' for value in values)})"
     collapsed = rows.groupBy(*keys, *carry).agg(
-        F.expr(" AND ".join(agreements) or "true").alias("_agree"),
+        F.expr(f"min({fingerprint}) = max({fingerprint}) AS _agree"),
         *(F.expr(f"min({value}) AS {value}") for value in values),
     )
     message = F.concat(F.lit("conflicting rows for "), F.to_json(F.struct(*keys)))

@@ -139,13 +139,17 @@ class Table:
         writer.saveAsTable(self.sql_name)
         return self
 
+    def create_empty(self, schema: str, partition_by: Sequence[str] = ()) -> Table:
+        """Create the table without rows. Of two simultaneous calls the catalog admits one."""
+        self._refuse_existing()
+        folder = self._new_folder()
+        make_folder(self.spark, folder.path)
+        self._register(StructType.fromDDL(schema), partition_by, folder.path)
+        return self
+
     def ensure(self, schema: str, partition_by: Sequence[str] = ()) -> Table:
         """Create the table without rows unless it exists."""
-        if not self.exists():
-            folder = self._new_folder()
-            make_folder(self.spark, folder.path)
-            self._register(StructType.fromDDL(schema), partition_by, folder.path)
-        return self
+        return self if self.exists() else self.create_empty(schema, partition_by)
 
     def attach(self, path: str) -> Table:
         """Give existing Parquet files this table's name, without copying them."""
@@ -220,6 +224,17 @@ class Table:
             folder.remove()
             del self._in_use[folder]
 
+    def stale_folders(self) -> list[str]:
+        """The version folders, of any run, that hold no live file. Ask while nobody writes."""
+        live = [self._describe()["location"], *self.read().inputFiles()]
+        names = {part for path in live for part in path.split("/")}
+        versions = glob(self.spark, f"{self._home}/version_*")
+        return [path for path in versions if path.rsplit("/", 1)[1] not in names]
+
+    @cached_property
+    def _home(self) -> str:
+        return f"{self.spark.catalog.getDatabase(self.database).locationUri}/{self.name}"
+
     def _describe(self) -> dict:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} AS JSON").collect()
         return json.loads(described[0][0])
@@ -236,8 +251,7 @@ class Table:
         return rows.select(*schema.names).to(schema)
 
     def _new_folder(self) -> OwnFolder:
-        home = self.spark.catalog.getDatabase(self.database).locationUri
-        folder = OwnFolder(self.spark, "version", f"{home}/{self.name}")
+        folder = OwnFolder(self.spark, "version", self._home)
         self._in_use[folder] = {()}
         return folder
 
@@ -322,3 +336,9 @@ class Family:
     def table(self, name: str) -> Table:
         """The family's table of that name, whether or not it exists yet."""
         return Table(self.spark, self.database, self.prefix + name)
+
+    def existing_tables(self, ending: str = "") -> list[Table]:
+        """The family's tables in the catalog, or only those whose names have an ending."""
+        pattern = _literal(f"{self.prefix}*{plain_prefix(ending)}")
+        listed = self.spark.sql(f"SHOW TABLES IN `{self.database}` LIKE {pattern}").collect()
+        return [Table(self.spark, self.database, t.tableName) for t in listed if not t.isTemporary]

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from stencilmart.operators import documents, joins
-from stencilmart.session import build_session, session_option
-from stencilmart.sources import text_files
+from stencilmart.session import build_session
 from stencilmart.sources.dataset import SCHEMAS, folder_tables, small_frame
 from stencilmart.sources.tables import Family
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import sample_folder
+from tests.support import lowered_limits, sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -53,13 +51,8 @@ def odd(spark, odd_folder):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Lowers every size limit, so that small tables take the paths meant for very large ones."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "TILE_SIDE", 8)
-    monkeypatch.setattr(documents, "CHUNK_LINES", 3)
-    monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", 100)
-    with session_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+def as_if_huge(spark):
+    with lowered_limits(spark):
         yield
 
 

@@ -5,13 +5,17 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stencilmart.operators import documents, joins
+from stencilmart.session import session_option
+from stencilmart.sources import text_files
 from stencilmart.sources.dataset import SCHEMAS
 
 _SPARK_TYPES = {
@@ -32,6 +36,18 @@ def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def lowered_limits(spark: SparkSession) -> Iterator[None]:
+    """Lower every size limit, so that small tables take the paths meant for very large ones."""
+    no_broadcasts = session_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+    with no_broadcasts, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "BROADCAST_ROWS", 0)
+        patch.setattr(joins, "TILE_SIDE", 8)
+        patch.setattr(documents, "CHUNK_LINES", 3)
+        patch.setattr(text_files, "WHOLE_FILE_BYTES", 100)
+        yield
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in a folder."""
     connection = duckdb.connect()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 import uuid
 
+from stencilmart.audience.settings import Model
 from stencilmart.cli import main
 from stencilmart.resources import resource
+from stencilmart.streaming.audience import LOGS
 
 
 def test_render_a_template_and_run_the_script(spark, tmp_path, capsys):
@@ -18,7 +21,7 @@ def test_render_a_template_and_run_the_script(spark, tmp_path, capsys):
     assert "|42    |6    |" in capsys.readouterr().out
 
 
-def test_set_up_a_database_and_score_it(spark, odd_folder, tmp_path):
+def test_set_up_a_database_and_score_it(spark, odd_folder, tmp_path, capsys):
     database, parameters = f"cli_{uuid.uuid4().hex}", tmp_path / "run.tsv"
     parameters.write_text(
         f"variable\tvalue\ndatabase\t{database}\nprefix\tp_\nsites\t0, 100\nrun_date\t2025-05-01\n"
@@ -26,7 +29,18 @@ def test_set_up_a_database_and_score_it(spark, odd_folder, tmp_path):
     main(["set-up", database, odd_folder, "--location", str(tmp_path / "a database")])
     main(["backfill", str(parameters), "2025-05-01", "2025-05-01"])
     main(["markets", str(parameters), resource("markets.tsv")])
+    main(["refit", str(parameters), str(tmp_path / "model")])
+    assert Model.load(spark, str(tmp_path / "model")) != Model()
+
+    inbox = tmp_path / "inbox"
+    for log in LOGS:
+        (inbox / log).mkdir(parents=True)
+        shutil.copy(f"{odd_folder}/{log}.parquet", inbox / log)
+    main(["stream", str(parameters), str(inbox), str(tmp_path / "checkpoints"), "live_audience"])
+
     main(["score", str(parameters), "--no-intake"])
-    tables = ("p_audience_history", "home_audience", "p_audience")
+    tables = ("p_audience_history", "home_audience", "p_live_audience", "p_audience")
     [size] = {spark.table(f"{database}.{name}").count() for name in tables}
     assert size > 0
+    main(["stale-folders", database])
+    assert capsys.readouterr().out.count("/work_queue/version_") == 2

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from stencilmart.audience import expected_sql as audience_sql
@@ -14,7 +17,7 @@ from stencilmart.templates import expected_sql as templates_sql
 from stencilmart.templates import queries as templates
 from stencilmart.warehouse import expected_sql as warehouse_sql
 from stencilmart.warehouse import queries as warehouse
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, lowered_limits, sample_folder
 
 EXPECTED = {
     audience.templated_audience_job: audience_sql.TEN_RANK_AUDIENCE,
@@ -81,6 +84,22 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "odd_as_if_huge"])
+def comparisons(request, spark, odd_folder):
+    """Runs the selected comparisons four at a time, since each keeps only one core busy."""
+    is_sample = request.param == "sample"
+    folder = sample_folder("sf0.01") if is_sample else odd_folder
+    cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    selected = [case["query"] for case in cases if case.get("comparisons") == request.param]
+
+    def compare(query):
+        assert_matches_sql(query(spark, folder), EXPECTED[query], folder)
+
+    with nullcontext() if is_sample else lowered_limits(spark), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EXPECTED)
-def test_query_matches_its_sql(spark, folder, query):
-    assert_matches_sql(query(spark, folder), EXPECTED[query], folder)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -41,8 +41,7 @@ def scoring(odd):
 
 
 def table_names(family):
-    listed = family.spark.sql(f"SHOW TABLES IN {family.database}")
-    return {row.tableName for row in listed.collect()}
+    return {table.name for table in family.with_prefix("").existing_tables()}
 
 
 def parameter_file(family, path, **changes):

@@ -14,11 +14,6 @@ from stencilmart.sources.tables import Family, TableExistsError
 from tests.support import assert_rows
 
 
-def versions(table):
-    home = table.spark.catalog.getDatabase(table.database).locationUri
-    return glob(table.spark, f"{home}/{table.name}/*")
-
-
 def test_a_table_is_not_created_twice(family, frame):
     rows = frame("a int", (1,), (1,), (None,), (None,))
     assert_rows(family.table("all").create(rows).read(), rows)
@@ -69,10 +64,11 @@ def test_a_table_removes_only_files_that_it_wrote(family, frame, tmp_path):
     family.table("t").create(frame("n int", (1,)))
     later = family.table("t")
     later.replace(frame("n int", (2,))).replace(frame("n int", (3,))).remove_superseded()
-    assert len(versions(later)) == 2
+    [first_version] = later.stale_folders()
     assert_rows(later.read(), [(3,)])
     later.drop()
-    assert not later.exists() and len(versions(later)) == 1
+    assert not later.exists()
+    assert glob(family.spark, f"{first_version}/../*") == [first_version]
 
     frame("n int", (1,)).write.parquet(str(tmp_path / "given"))
     family.table("given").attach(str(tmp_path / "given")).drop()
