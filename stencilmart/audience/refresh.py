@@ -11,7 +11,7 @@ from stencilmart.audience.scoring import Scoring
 from stencilmart.audience.signals import PAIR
 from stencilmart.functions.dates import loaded_between
 from stencilmart.operators.joins import broadcast_if_small
-from stencilmart.operators.mutations import delete_matching, rewrite_touched, upsert
+from stencilmart.operators.mutations import delete_matching, upsert
 from stencilmart.operators.relational import union_all, union_distinct
 from stencilmart.operators.shards import ensure_sharded, with_shard
 from stencilmart.sources.folders import OwnFolder
@@ -69,7 +69,7 @@ def delete_recent_buyers(scoring: Scoring, table: Table) -> None:
     bought = scoring.suppressing_purchases().selectExpr("user_id", "category_id AS target_id")
     with OwnFolder(table.spark, "buyers") as scratch:
         buyers = scratch.store(with_shard(bought.distinct(), table))
-        rewrite_touched(table, buyers, lambda stored: delete_matching(stored, buyers, PAIR))
+        delete_matching(table, buyers, PAIR)
 
 
 def rescore_late_rows(

@@ -34,15 +34,19 @@ def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) ->
     return F.broadcast(rows) if fits_broadcast(rows if bounded_by is None else bounded_by) else rows
 
 
-def equal_or_both_null(left: str, right: str, keys: Sequence[str]) -> Column:
-    """A join condition between two aliases in which null equals null."""
-    return F.expr(" AND ".join(f"{left}.`{key}` <=> {right}.`{key}`" for key in keys))
+def _filter_by_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    condition = F.expr(" AND ".join(f"candidate.`{key}` <=> known.`{key}`" for key in keys))
+    return rows.alias("candidate").join(known.select(*keys).alias("known"), condition, how)
+
+
+def already_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key ``known`` has, null being a key value like any other."""
+    return _filter_by_keys(rows, known, keys, "left_semi")
 
 
 def not_yet_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``known`` lacks, null being a key value like any other."""
-    condition = equal_or_both_null("candidate", "known", keys)
-    return rows.alias("candidate").join(known.select(*keys).alias("known"), condition, "left_anti")
+    return _filter_by_keys(rows, known, keys, "left_anti")
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -131,8 +135,8 @@ def _tile_grid(left: DataFrame, right: DataFrame, key: Column) -> DataFrame | No
     """
     sides = left.select(key, F.lit(True).alias("on_left")).union(right.select(key, F.lit(False)))
     grid = sides.groupBy("_key").agg(
-        F.expr(f"int(ceil(count_if(on_left) / {TILE_SIDE})) AS _across"),
-        F.expr(f"int(ceil(count_if(NOT on_left) / {TILE_SIDE})) AS _down"),
+        F.expr(f"greatest(int(ceil(count_if(on_left) / {TILE_SIDE})), 1) AS _across"),
+        F.expr(f"greatest(int(ceil(count_if(NOT on_left) / {TILE_SIDE})), 1) AS _down"),
     )
     tiles = F.expr("bigint(_across) * _down")
     largest = grid.where(tiles > 1).orderBy(tiles.desc()).limit(_TILED_KEYS).toArrow()

@@ -1,8 +1,8 @@
 """``UPDATE``, ``DELETE`` and ``MERGE`` for Parquet tables.
 
-The functions on DataFrames compute a table's new contents, for ``Table.replace`` to store. The
-functions on a :class:`Table` store the change themselves and rewrite only the partitions that it
-touches. They read their ``changes`` twice, so pass rows that are already stored.
+The updates compute a table's new contents, for ``Table.replace`` to store. The functions on a
+:class:`Table` store the change themselves and rewrite only the partitions that it touches. They
+read their changes several times, so pass rows that are already stored.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stencilmart.operators.joins import lookup, not_yet_in
-from stencilmart.sources.tables import Table
+from stencilmart.operators import joins
+from stencilmart.sources.tables import Table, arrange
 
 LAST_INCREMENT = "last_increment"
 
@@ -35,41 +35,52 @@ def update_from(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> Data
     """
     assigned = [column for column in source.columns if column not in keys]
     renamed = source.withColumnsRenamed({column: f"_new_{column}" for column in assigned})
-    matched = lookup(rows, renamed.withColumn("_matched", F.lit(True)), keys, "left")
+    matched = joins.lookup(rows, renamed.withColumn("_matched", F.lit(True)), keys, "left")
     values = {column: F.col(f"_new_{column}") for column in assigned}
     return update_where(matched, F.col("_matched"), values).select(*rows.columns)
 
 
-def delete_matching(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Remove the rows whose key occurs in ``source``. A null in a key deletes nothing."""
-    doomed = source.select(*keys).distinct()
-    return rows.join(doomed, list(keys), "left_anti").select(*rows.columns)
-
-
-def rewrite_touched(
-    table: Table, changes: DataFrame, rewrite: Callable[[DataFrame], DataFrame]
+def merge(
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    replacement: Callable[[DataFrame], DataFrame],
+    spares_others: bool = False,
 ) -> None:
-    """Replace the partitions in which ``changes`` has rows by ``rewrite(their stored rows)``."""
-    if not table.partition_columns:
-        table.replace(rewrite(table.read()))
+    """Replace the stored rows whose key is in ``changes`` by ``replacement(those rows)``.
+
+    Null equals null. The changes carry the table's partition columns, which the key must decide.
+    If they are few, the other rows of their partitions are copied without a shuffle. If they are
+    many and the replacement ``spares_others``, it is given whole partitions, which saves a join.
+    """
+    columns = table.partition_columns
+    sizes = changes.groupBy(*columns).count().collect()
+    touched, total = [size[:-1] for size in sizes], sum(size["count"] for size in sizes)
+    if total == 0:
         return
-    touched = changes.select(*table.partition_columns).distinct().collect()
-    if touched:
-        table.replace_partitions(rewrite(table.read_partitions(touched)), also=touched)
+    few = total <= joins.BROADCAST_ROWS
+    stored = table.read_partitions(touched) if columns else table.read()
+    if spares_others and not few:
+        rows = replacement(stored)
+    else:
+        wanted = F.broadcast(changes) if few else changes
+        new = replacement(joins.already_in(stored, wanted, keys))
+        others = joins.not_yet_in(stored, wanted, keys)
+        rows = others.unionByName(arrange(new, columns) if few else new)
+    if columns:
+        table.replace_partitions(rows, also=touched, arranged=few)
+    else:
+        table.replace(rows)
 
 
-def upsert(
-    table: Table, changes: DataFrame, keys: Sequence[str], delete_if: Column | None = None
-) -> None:
-    """Insert rows, replacing all stored ones with the same key; null equals null.
+def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Insert rows in place of all stored ones with the same key. A repeat changes nothing."""
+    merge(table, changes, keys, lambda _matched: changes)
 
-    A change for which ``delete_if`` is true only removes its key. The key must decide a row's
-    partition. Doing it twice changes nothing.
-    """
-    inserts = changes if delete_if is None else changes.where(~delete_if.eqNullSafe(True))
-    rewrite_touched(
-        table, changes, lambda stored: not_yet_in(stored, changes, keys).unionByName(inserts)
-    )
+
+def delete_matching(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
+    """Delete the rows whose key occurs in ``source``. A null in a key deletes nothing."""
+    merge(table, source.dropna(subset=list(keys)), keys, lambda matched: matched.limit(0))
 
 
 def accumulate(
@@ -81,19 +92,22 @@ def accumulate(
 ) -> None:
     """Add one numbered increment to stored totals, exactly once even if the call is repeated.
 
-    Columns of ``changes`` other than ``sums`` and ``maxima`` are the key. The table has one more
-    column, ``last_increment``, by which a repeat after a stop recognises the rows that
-    were already changed. An increment must be finished before the next one starts.
+    Columns of ``changes`` other than ``sums`` and ``maxima`` are the key. The table is partitioned
+    and has one more column, ``last_increment``, by which a repeat after a stop recognises the rows
+    that were already changed. An increment must be finished before the next one starts.
     """
     keys = [column for column in changes.columns if column not in (*sums, *maxima)]
-    stamp = F.col(LAST_INCREMENT)
+    has_it = F.col(LAST_INCREMENT) == increment
     totals = [
-        *(F.coalesce(F.max(F.when(stamp == increment, F.col(c))), F.sum(c)).alias(c) for c in sums),
-        *(F.max(column).alias(column) for column in maxima),
-        F.when(F.bool_or(stamp.isNull()), increment).otherwise(F.max(stamp)).alias(LAST_INCREMENT),
+        *(F.coalesce(F.max(F.when(has_it, F.col(name))), F.sum(name)).alias(name) for name in sums),
+        *(F.max(name).alias(name) for name in maxima),
+        F.lit(increment).alias(LAST_INCREMENT),
     ]
 
-    def add_to(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(changes, allowMissingColumns=True).groupBy(*keys).agg(*totals)
+    def add_to(matched: DataFrame) -> DataFrame:
+        return matched.unionByName(changes, allowMissingColumns=True).groupBy(*keys).agg(*totals)
 
-    rewrite_touched(table, changes, add_to)
+    if not table.partitions():
+        table.replace_partitions(changes.withColumn(LAST_INCREMENT, F.lit(increment)))
+    else:
+        merge(table, changes, keys, add_to, spares_others=True)

@@ -47,15 +47,23 @@ def plain_prefix(prefix: str) -> str:
     return prefix and plain_name(prefix)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write to a new folder. A large partition is split over tasks, a small one gets one file."""
+def arrange(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that a small partition lies in one task and a large one in several."""
+    return rows.hint("rebalance", *partition_by)
+
+
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), arranged: bool = False
+) -> None:
+    """Write to a new folder. Rows are first arranged by partition, unless they already are."""
     if not partition_by:
         rows.write.parquet(path)
         return
+    writer = (rows if arranged else arrange(rows, partition_by)).write.partitionBy(*partition_by)
     # Opening many small files costs more than their bytes suggest, so keep every core busy.
     smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     with session_option(rows.sparkSession, smallest_task, "1k"):
-        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+        writer.parquet(path)
 
 
 def _literal(text: str | None) -> str:
@@ -177,13 +185,16 @@ class Table:
         self._supersede(folder, {()})
         return self
 
-    def replace_partitions(self, rows: DataFrame, also: Iterable[Sequence[object]] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, also: Iterable[Sequence[object]] = (), arranged: bool = False
+    ) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the others listed in ``also``.
 
         All files are written first. Each partition then switches in one step of its own, so
-        repeating the call repairs a stop between two switches.
+        repeating the call repairs a stop between two switches. Say ``arranged`` if each task
+        holds rows of only a few partitions, to save a shuffle.
         """
-        folder = self._write_version(self._conform(rows), self.partition_columns)
+        folder = self._write_version(self._conform(rows), self.partition_columns, arranged)
         filled = self._partitions_in(folder)
         emptied = {p: self._path_of(folder, p) for p in map(_as_partition, also) if p not in filled}
         for path in emptied.values():
@@ -255,10 +266,12 @@ class Table:
         self._in_use[folder] = {()}
         return folder
 
-    def _write_version(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder:
+    def _write_version(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), arranged: bool = False
+    ) -> OwnFolder:
         folder = self._new_folder()
         try:
-            write_parquet(rows, folder.path, partition_by)
+            write_parquet(rows, folder.path, partition_by, arranged)
         except Exception:
             folder.remove()
             raise

@@ -10,7 +10,8 @@ from stencilmart.audience import signals
 from stencilmart.audience.intake import take_in_requests
 from stencilmart.audience.scoring import AUDIENCE_SCHEMA, Scoring, requested_only
 from stencilmart.audience.settings import Settings
-from stencilmart.operators.mutations import delete_matching, rewrite_touched
+from stencilmart.operators.joins import broadcast_if_small
+from stencilmart.operators.mutations import merge
 from stencilmart.operators.relational import union_all
 from stencilmart.operators.shards import ensure_sharded, with_shard
 from stencilmart.sources.dataset import Tables
@@ -64,15 +65,11 @@ def follow_logs(
         journal.compact()
         arrived = delivery.store(delivery.rows.distinct())
         new_facts = journal.record(delivery.number, facts_of(arrived))
-        users = with_shard(new_facts.select("user_id").distinct(), audience)
-        known = journal.read().join(users, "user_id", "left_semi").distinct()
+        users = delivery.store(with_shard(new_facts.select("user_id").distinct(), audience))
+        known = journal.read().join(broadcast_if_small(users), "user_id", "left_semi").distinct()
         is_purchase = F.col("signal") == _BOUGHT
         activity = signals.by_user(known.where(~is_purchase))
         members = with_shard(scoring.audience(activity, known.where(is_purchase)), audience)
-        rewrite_touched(
-            audience,
-            users,
-            lambda stored: delete_matching(stored, users, ["user_id"]).unionByName(members),
-        )
+        merge(audience, users, ["user_id"], lambda _old_rows: members)
 
     return progress.start(union_all(tagged, fill_missing=True), apply, [facts, audience])

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stencilmart.audience.settings import Settings
 from stencilmart.functions.dates import days_before
+from stencilmart.operators.joins import fits_broadcast
 from stencilmart.operators.mutations import upsert
 from stencilmart.operators.relational import union_all
 from stencilmart.sources.tables import Table
@@ -22,20 +23,23 @@ _MATCH_SCHEMA = (
 )
 
 
-def led_purchases(active_days: DataFrame, lookback: int) -> DataFrame:
+def changed_matches(active_days: DataFrame, lookback: int) -> DataFrame:
     """The purchase days with browsing of that category 1 to ``lookback`` days before.
 
-    A sliding window over a pair's distinct days does the work of a range join, without pairing
-    each browse with each purchase.
+    Only those are returned where the purchase or one of its browses ``is_new``. A sliding window
+    over a pair's distinct days does the work of a range join, without pairing rows.
     """
-    timeline = Window.partitionBy(*_PAIR).orderBy(F.unix_date("day")).rangeBetween(-lookback, -1)
+    days = active_days.groupBy(*_PAIR, "day", "is_purchase").agg(F.expr("bool_or(is_new) is_new"))
+    before = Window.partitionBy(*_PAIR).orderBy(F.unix_date("day")).rangeBetween(-lookback, -1)
     browsed = F.expr("if(is_purchase, null, day)")
-    days = active_days.distinct().select(
-        "*",
-        F.count(browsed).over(timeline).cast("int").alias("browse_days"),
-        F.max(browsed).over(timeline).alias("last_browse"),
+    timeline = days.withColumns(
+        {
+            "browse_days": F.count(browsed).over(before).cast("int"),
+            "last_browse": F.max(browsed).over(before),
+            "changed": F.col("is_new") | F.bool_or("is_new").over(before),
+        }
     )
-    led = days.where("is_purchase AND browse_days > 0")
+    led = timeline.where("is_purchase AND changed AND browse_days > 0")
     return led.selectExpr(*_PAIR, "day AS purchase_date", "browse_days", "last_browse")
 
 
@@ -47,11 +51,11 @@ def match_conversions(
     matches: Table,
     progress: Progress,
 ) -> StreamingQuery:
-    """Keep :func:`led_purchases` in ``matches``, whichever of a browse and a purchase comes first.
+    """Keep the purchases that browsing led to in ``matches``, whichever of the two arrives first.
 
     A stream-to-stream join without a lateness limit would hold both logs in its state for ever.
-    Here each delivery adds its distinct active days to ``days``, and only the pairs and the date
-    range that it touches are matched again.
+    Here each delivery adds its distinct active days to ``days``, only the dates around it are
+    matched again, and only the matches that it changes are written.
     """
     journal = Journal(days, _DAYS_SCHEMA)
     matches.ensure(_MATCH_SCHEMA, ["week"])
@@ -67,9 +71,13 @@ def match_conversions(
         first, last = fresh.agg(F.min("day"), F.max("day")).first()
         if first is None:
             return
-        nearby = f"day BETWEEN {days_before(first, lookback)} AND {days_before(last, -lookback)}"
-        history = journal.read().where(nearby).join(fresh, _PAIR, "left_semi")
-        led = led_purchases(history, lookback).where(f"purchase_date >= {days_before(first)}")
+        nearby = journal.read(mark_new=delivery.number).where(
+            f"day BETWEEN {days_before(first, lookback)} AND {days_before(last, -lookback)}"
+        )
+        if fits_broadcast(fresh):
+            nearby = nearby.join(F.broadcast(fresh), _PAIR, "left_semi")
+        with_purchase = nearby.join(nearby.where("is_purchase"), _PAIR, "left_semi")
+        led = changed_matches(with_purchase, lookback)
         changes = delivery.store(led.withColumn("week", F.trunc("purchase_date", "week")))
         upsert(matches, changes, [*_PAIR, "purchase_date"])
 

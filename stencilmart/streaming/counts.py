@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stencilmart.audience.settings import Settings
 from stencilmart.audience.signals import counted_bids, in_cohort
 from stencilmart.functions.dates import days_before
-from stencilmart.operators.mutations import LAST_INCREMENT, accumulate, rewrite_touched, upsert
+from stencilmart.operators.mutations import LAST_INCREMENT, accumulate, merge, upsert
 from stencilmart.operators.shards import ensure_sharded, with_shard
 from stencilmart.sources.dataset import Tables, with_tables
 from stencilmart.sources.tables import Table
@@ -19,7 +19,8 @@ from stencilmart.streaming.runner import Delivery, Progress
 
 LATE_DAYS = 2
 
-_PAIR = "user_id bigint, category_id bigint"
+_PAIR = ["user_id", "category_id"]
+_PAIR_SCHEMA = "user_id bigint, category_id bigint"
 _LATEST_PURCHASE = "latest_purchase"
 
 
@@ -52,11 +53,12 @@ def count_cohort_bids(
 
     The keys grow with the users, so the stored table is the only state.
     """
-    ensure_sharded(table, f"{_PAIR}, n bigint, last_bid date, {LAST_INCREMENT} bigint", "user_id")
+    schema = f"{_PAIR_SCHEMA}, n bigint, last_bid date, {LAST_INCREMENT} bigint"
+    ensure_sharded(table, schema, "user_id")
 
     def apply(delivery: Delivery) -> None:
         counted = counted_bids(with_tables(tables, bids=delivery.rows), settings)
-        counts = counted.groupBy("user_id", "category_id").agg(
+        counts = counted.groupBy(*_PAIR).agg(
             F.count("*").alias("n"), F.max("day").alias("last_bid")
         )
         changes = delivery.store(with_shard(in_cohort(counts, tables["cohort_users"]), table))
@@ -73,12 +75,12 @@ def list_recent_buyers(
     ``eligible_from`` is the first run date that no longer suppresses the pair. The window's end
     is stored with the table and only moves forward, so a late purchase revives nothing.
     """
-    ensure_sharded(table, f"{_PAIR}, last_purchase date, eligible_from date", "user_id")
+    ensure_sharded(table, f"{_PAIR_SCHEMA}, last_purchase date, eligible_from date", "user_id")
     usable = purchases.where(settings.on_site())
     usable = usable.selectExpr("user_id", "category_id", "purchase_date AS last_purchase").dropna()
 
     def latest_per_pair(rows: DataFrame) -> DataFrame:
-        pairs = rows.groupBy("user_id", "category_id", "shard")
+        pairs = rows.groupBy(*_PAIR, "shard")
         latest = pairs.agg(F.max("last_purchase").alias("last_purchase"))
         eligible_from = F.date_add("last_purchase", settings.purchase_days + 1)
         return latest.withColumn("eligible_from", eligible_from)
@@ -98,6 +100,6 @@ def list_recent_buyers(
             table.replace_partitions(merged(table.read()), also=table.partitions())
             table.set_property(_LATEST_PURCHASE, str(newest))
         else:
-            rewrite_touched(table, changes.where(recent), merged)
+            merge(table, changes.where(recent), _PAIR, merged, spares_others=True)
 
     return progress.start(usable, apply, [table])

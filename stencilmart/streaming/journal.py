@@ -18,13 +18,16 @@ class Journal:
     def __init__(self, table: Table, schema: str) -> None:
         self.table = table.ensure(f"{schema}, delivery bigint", ["delivery"])
 
-    def read(self) -> DataFrame:
-        """The rows of all deliveries."""
-        return self.table.read().drop("delivery")
+    def read(self, mark_new: int | None = None) -> DataFrame:
+        """The rows of all deliveries; if one is named, with ``is_new`` true for its rows."""
+        rows = self.table.read()
+        if mark_new is not None:
+            rows = rows.withColumn("is_new", F.col("delivery") == mark_new)
+        return rows.drop("delivery")
 
     def record(self, number: int, rows: DataFrame) -> DataFrame:
         """Store one delivery's rows, and return them as stored."""
-        self.table.replace_partitions(rows.withColumn("delivery", F.lit(number)))
+        self.table.replace_partitions(rows.withColumn("delivery", F.lit(number)), arranged=True)
         return self.table.read_partitions([(number,)]).drop("delivery")
 
     def compact(self) -> None:

@@ -27,7 +27,8 @@ def _tokens(text: Column) -> Column:
         link = F.array_position("markers", part).cast("int") - 1
         return F.struct(part.alias("text"), link.alias("link"))
 
-    return F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), token)
+    parts = F.when(text.contains("${"), F.regexp_extract_all(text, F.lit(_TOKEN), 0))
+    return F.transform(parts.otherwise(F.array(text)), token)
 
 
 def _resolve_ready(results: Column, depth: Column) -> Column:
@@ -56,7 +57,8 @@ def resolve_parameters(sets: DataFrame) -> DataFrame:
     bound = _first_bindings(sets).withColumn("markers", F.transform("names", placeholder))
     linked = bound.withColumn("tokens", F.transform("texts", _tokens))
     unresolved = F.expr("transform(names, name -> null)").cast(_RESULTS)
-    results = F.aggregate(F.expr("sequence(0, size(tokens))"), unresolved, _resolve_ready)
+    deepest = F.size(F.filter("texts", lambda text: text.contains("${")))
+    results = F.aggregate(F.sequence(F.lit(0), deepest), unresolved, _resolve_ready)
     variables = linked.withColumn("results", results).selectExpr(
         "set_id", "inline(arrays_zip(names, results))"
     )

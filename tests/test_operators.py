@@ -15,12 +15,6 @@ from stencilmart.operators.spec_columns import ColumnSpec, columns_from_specs
 from tests.support import assert_rows
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_join(request):
-    if request.param == "shuffled":
-        request.getfixturevalue("as_if_huge")
-
-
 @pytest.mark.usefixtures("either_join")
 def test_update_from_copies_matches_even_when_null(frame):
     rows = frame("id int, value string", *((key, "old") for key in (1, 1, 2, 3, None)))
@@ -46,10 +40,12 @@ def test_update_where_assigns_from_the_old_row(frame):
         update_where(rows, F.lit(True), {"c": F.lit(1)})
 
 
-def test_null_keys_survive_a_delete_but_count_as_known(frame):
+def test_null_keys_survive_a_delete_but_count_as_known(frame, family):
     rows = frame("a int, b int", (1, 1), (1, None), (2, 2))
     source = frame("a int, b int", (1, 1), (1, None))
-    assert_rows(delete_matching(rows, source, ["a", "b"]), [(1, None), (2, 2)])
+    table = family.table("t").create(rows)
+    delete_matching(table, source, ["a", "b"])
+    assert_rows(table.read(), [(1, None), (2, 2)])
     assert_rows(not_yet_in(rows, source, ["a", "b"]), [(2, 2)])
 
 

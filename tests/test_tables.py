@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stencilmart.operators.mutations import accumulate, upsert
+from stencilmart.operators.mutations import accumulate, delete_matching, upsert
 from stencilmart.sources.folders import glob
 from stencilmart.sources.tables import Family, TableExistsError
 from tests.support import assert_rows
@@ -75,16 +75,18 @@ def test_a_table_removes_only_files_that_it_wrote(family, frame, tmp_path):
     assert list((tmp_path / "given").glob("*.parquet"))
 
 
-def test_upsert_inserts_updates_and_deletes(family, frame):
+@pytest.mark.usefixtures("either_join")
+def test_rows_are_inserted_updated_and_deleted(family, frame):
     schema, day = "id int, n int, day date", date(2025, 5, 1)
     stored = frame(schema, (1, 1, None), (None, 2, None), (3, 3, day))
     table = family.table("t").create(stored, ["day"])
-    changes = frame(schema, (None, 20, None), (3, None, day), (4, 4, None))
     for _ in range(2):
-        upsert(table, changes, ["id", "day"], delete_if=F.col("n").isNull())
+        upsert(table, frame(schema, (None, 20, None), (4, 4, None)), ["id", "day"])
+        delete_matching(table, frame(schema, (3, None, day)), ["id", "day"])
         assert_rows(table.read(), [(1, 1, None), (None, 20, None), (4, 4, None)])
 
 
+@pytest.mark.usefixtures("either_join")
 def test_an_increment_that_stopped_halfway_is_added_once(family, frame):
     table = family.table("t").ensure("n bigint, last_increment bigint, id int, part int", ["part"])
     changes = frame("id int, part int, n bigint", (1, 1, 5), (2, 2, 7))
