@@ -9,7 +9,7 @@ from stencilmart.audience import signals
 from stencilmart.audience.queue import claimable_targets
 from stencilmart.audience.settings import Settings
 from stencilmart.operators.joins import broadcast_if_small, fits_broadcast, lookup
-from stencilmart.session import task_count
+from stencilmart.operators.keyed import bucket_count
 from stencilmart.sources.dataset import Tables
 from stencilmart.sources.folders import OwnFolder
 from stencilmart.sources.tables import Table
@@ -68,10 +68,12 @@ def store_browse_graph(tables: Tables, settings: Settings, graph: Table) -> Data
     purchases = signals.counted_purchases(tables, settings)
     buyers = purchases.join(broadcast_if_small(pending, queue), "category_id", "left_semi")
     buyers = buyers.selectExpr("user_id", "true AS is_buyer").distinct()
-    links = signals.by_user(tables["browses"].select("user_id", "category_id").dropna().distinct())
+    buckets = bucket_count(tables["browses"])
+    links = tables["browses"].select("user_id", "category_id").dropna().distinct()
+    links = links.repartition(buckets, "user_id")
     links = links.withColumn("degree", F.count("*").over(Window.partitionBy("user_id")))
     flagged = links.join(buyers, "user_id", "left").fillna(False, ["is_buyer"])
-    return graph.create_keyed(flagged, "user_id", task_count(graph.spark)).read()
+    return graph.create_keyed(flagged, "user_id", buckets).read()
 
 
 def propagate(graph: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:

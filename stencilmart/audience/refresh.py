@@ -60,7 +60,8 @@ def as_seen_at(scoring: Scoring, moment: datetime) -> Scoring:
 def store_scores(scoring: Scoring, table: Table) -> Table:
     """Make a run's scores the whole of a table, in shards of users that are rewritten singly."""
     ensure_sharded(table, "user_id bigint, target_id bigint, prob_score double", "user_id")
-    table.replace_partitions(with_shard(scoring.scores(), table), also=table.partitions())
+    scores = with_shard(scoring.scores(), table)
+    table.replace_partitions(scores, also=table.partitions(), arranged=True)
     return table
 
 
@@ -88,8 +89,8 @@ def rescore_late_rows(
     )
     members = late_users.join(tables["cohort_users"].distinct(), "user_id", "left_semi")
     with OwnFolder(table.spark, "late_users") as scratch:
-        members = broadcast_if_small(scratch.store(members))
-        old = table.read().join(members, "user_id", "left_semi")
+        members = scratch.store(members)
+        old = table.read().join(broadcast_if_small(members), "user_id", "left_semi")
         compared = compare_scores(old, scoring.with_tables(cohort_users=members).scores(), PAIR)
         corrections.replace(compared.where("change IN ('added', 'changed')").drop("change"))
     fixes = corrections.read().selectExpr(*PAIR, "new_score AS prob_score")

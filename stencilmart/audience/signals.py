@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stencilmart.audience.settings import Settings
-from stencilmart.operators.joins import broadcast_if_small, lookup
+from stencilmart.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from stencilmart.operators.relational import pivot_ranked, union_all
 from stencilmart.session import task_count
 from stencilmart.sources.dataset import Tables
@@ -73,8 +73,15 @@ def by_user(rows: DataFrame) -> DataFrame:
 
 
 def in_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The reduced rows of cohort members, partitioned by user."""
-    return by_user(rows).join(cohort.select("user_id").distinct(), "user_id", "left_semi")
+    """The reduced rows of cohort members, partitioned by user.
+
+    A small cohort is a filter that Spark moves down to the logs. A large one is joined on the
+    partitioning that the rows get anyway.
+    """
+    members = cohort.select("user_id")
+    if fits_broadcast(members):
+        return by_user(rows.join(F.broadcast(members), "user_id", "left_semi"))
+    return by_user(rows).join(members.distinct(), "user_id")
 
 
 class RelatedLists:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 
 def days_before(day: date, days: int = 0) -> str:
-    """The literal of the date that lies whole days before ``day``."""
-    return f"DATE '{day - timedelta(days=days)}'"
+    """The constant date that lies whole days before ``day``."""
+    return f"date_sub(DATE '{day}', {days:d})"
 
 
 def in_lookback(column: str, run_date: date, days: int) -> str:

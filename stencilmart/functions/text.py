@@ -24,6 +24,10 @@ def placeholder(name: Column) -> Column:
     return F.concat(F.lit("${"), name, F.lit("}"))
 
 
+def _one_pass(text: Column, entry: Column) -> Column:
+    return F.coalesce(F.replace(text, placeholder(entry["variable"]), entry["value"]), text)
+
+
 def fill(text: Column, bindings: Column) -> Column:
     """Replace placeholders from an ``array<struct<variable, value>>``, one pass per entry.
 
@@ -31,11 +35,22 @@ def fill(text: Column, bindings: Column) -> Column:
     names wins and a value may use later variables. Entries with a null are skipped, a null list
     is empty, and unknown placeholders stay.
     """
+    return F.coalesce(F.aggregate(bindings, text, _one_pass), text)
+
+
+def entries_used(text: Column, bindings: Column) -> Column:
+    """The positions, from 1, of the entries that replace something during :func:`fill`."""
+
+    def state(text: Column, position: Column, used: Column) -> Column:
+        return F.struct(text.alias("text"), position.alias("position"), used.alias("used"))
 
-    def one_pass(filled: Column, entry: Column) -> Column:
-        return F.coalesce(F.replace(filled, placeholder(entry["variable"]), entry["value"]), filled)
+    def step(before: Column, entry: Column) -> Column:
+        text, position, used = before["text"], before["position"], before["used"]
+        replaces = text.contains(placeholder(entry["variable"])) & entry["value"].isNotNull()
+        used = F.when(replaces, F.array_append(used, position)).otherwise(used)
+        return state(_one_pass(text, entry), position + 1, used)
 
-    return F.coalesce(F.aggregate(bindings, text, one_pass), text)
+    return F.aggregate(bindings, state(text, F.lit(1), F.array().cast("array<int>")), step)["used"]
 
 
 def fill_each(lines: Column, bindings: Column) -> Column:

@@ -7,28 +7,51 @@ written and read by many tasks.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stencilmart.functions.keys import key_shard
 from stencilmart.operators.profiling import frequent_values
 from stencilmart.operators.relational import union_all
 from stencilmart.sources.tables import Table
 
+_ROWS_PER_BUCKET = 20_000_000
+_MOST_BUCKETS = 100_000
 _SMALLEST_HOT_SHARE = 1e-4
 
 
+def bucket_count(rows: DataFrame) -> int:
+    """Enough buckets for every core, and for none to grow beyond what one task handles well."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(rows.count() // _ROWS_PER_BUCKET, cores), _MOST_BUCKETS)
+
+
+def _slices_per_hot_key(rows: DataFrame, key: str, buckets: int) -> dict[int, int]:
+    """The keys that fill half a bucket or more, each with the number of buckets it would fill."""
+    frequent = frequent_values(rows, [key], max(0.5 / buckets, _SMALLEST_HOT_SHARE))
+    return {row.key_value: math.ceil(row.share * buckets) for row in frequent.collect()}
+
+
 def store_keyed(contents: Mapping[Table, DataFrame], key: str, buckets: int) -> None:
-    """Create tables with equal buckets on a ``bigint`` key, and one more column, ``hot_key``."""
-    share = max(0.5 / buckets, _SMALLEST_HOT_SHARE)
-    frequent = union_all(frequent_values(rows, [key], share) for rows in contents.values())
-    is_hot = F.col(key).isNull() | F.col(key).isin([row.key_value for row in frequent.collect()])
+    """Create tables with equal buckets on a ``bigint`` key, and one more column, ``hot_key``.
+
+    A bucket's ordinary keys are written by one task, a hot key by as many as its size calls for.
+    """
+    slices: Counter[int] = Counter()
+    for rows in contents.values():
+        slices |= Counter(_slices_per_hot_key(rows, key, buckets))
+    is_hot = F.col(key).isNull() | F.col(key).isin(list(slices))
+    entries = ", ".join(f"{value}L, {count}" for value, count in slices.most_common())
+    width = F.expr(f"coalesce(CAST(map({entries}) AS map<bigint, int>)[`{key}`], {buckets})")
     for table, rows in contents.items():
-        scattered = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        route = F.when(is_hot, scattered).otherwise(F.col(key))
-        routed = rows.withColumn("_route", route).repartition(buckets, "_route").drop("_route")
+        part = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), width)
+        task = key_shard(F.hash(key) + F.when(is_hot, part).otherwise(0), buckets)
+        routed = rows.withColumn("_task", task).repartitionById(buckets, "_task").drop("_task")
         table.create_keyed(routed.withColumn("hot_key", is_hot), key, buckets, ["hot_key"])
 
 

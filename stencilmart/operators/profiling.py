@@ -55,7 +55,7 @@ def estimated_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
-    """``(column_name, key_value, row_estimate)`` of the non-null values that dominate columns.
+    """``(column_name, key_value, row_estimate, share)`` of the dominant non-null values.
 
     The columns must share a type. Every value with at least ``min_share`` of the rows is
     reported and none with under half of that; an estimate is off by under a tenth of
@@ -73,4 +73,6 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     )
     top = merged.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {reported}))")
     frequent = top.where(f"item IS NOT NULL AND count >= {cutoff!r}D * rows")
-    return frequent.selectExpr("column_name", "item AS key_value", "count AS row_estimate")
+    return frequent.selectExpr(
+        "column_name", "item AS key_value", "count AS row_estimate", "count / rows AS share"
+    )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stencilmart.functions.keys import hash_shard
+from stencilmart.functions.keys import key_shard
 from stencilmart.sources.tables import Table
 
 _SHARDING = "sharding"
@@ -23,6 +24,9 @@ def ensure_sharded(table: Table, schema: str, key: str, shards: int = 8) -> Tabl
 
 
 def with_shard(rows: DataFrame, table: Table) -> DataFrame:
-    """Add the ``shard`` in which the table keeps each row."""
+    """Add the ``shard`` in which the table keeps each row.
+
+    It uses the hash that Spark shuffles by, so rows partitioned by the key fall in few shards.
+    """
     key, shards = table.properties()[_SHARDING].split("/")
-    return rows.withColumn("shard", hash_shard(int(shards), key))
+    return rows.withColumn("shard", key_shard(F.hash(key), int(shards)))

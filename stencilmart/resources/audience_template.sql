@@ -9,7 +9,8 @@ SELECT DISTINCT batch_id, try_cast(trim(attr_value) AS BIGINT) AS target_id
 FROM ${database}.work_queue
 WHERE status = 0 AND trim(attr_type) = 'leaf' AND attr_value RLIKE r'\A *[0-9]{1,18} *\z';
 
--- One row per user, signal and category, however busy the user was.
+-- One row per user, signal and category, however busy the user was. Both sides of the join on
+-- item_id are shuffled for it, which lets adaptive execution split an item with very many bids.
 CREATE TABLE ${database}.${prefix}stage_activity_${run_id} USING parquet AS
 WITH usable_listings AS (
   SELECT DISTINCT item_id, category_id

@@ -7,6 +7,7 @@ Nothing is overwritten in place. Output that replaces earlier output is written
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -30,9 +31,10 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """List the paths that match a glob pattern, in name order."""
-    file_system, location = _locate(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """List the paths below a folder that match a glob pattern, in name order."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
@@ -121,7 +123,7 @@ def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
     Readers switch to it only when the block ends without an error, so a failed write leaves
     the previous edition in use.
     """
-    earlier = glob(spark, f"{folder}/edition-*")
+    earlier = glob(spark, folder, "edition-*")
     number = int(earlier[-1].rsplit("/edition-", 1)[1].split("_")[0]) + 1 if earlier else 1
     edition = OwnFolder(spark, f"edition-{number:08d}", folder)
     yield edition.path
@@ -130,9 +132,9 @@ def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def latest_edition(spark: SparkSession, folder: str) -> str:
     """The path of the newest finished edition; a folder without editions stands for itself."""
-    published = glob(spark, f"{folder}/edition-*/{_PUBLISHED}")
+    published = glob(spark, folder, f"edition-*/{_PUBLISHED}")
     if published:
         return published[-1].removesuffix(f"/{_PUBLISHED}")
-    if glob(spark, f"{folder}/edition-*"):
+    if glob(spark, folder, "edition-*"):
         raise FileNotFoundError(f"no edition in {folder} was finished")
     return folder

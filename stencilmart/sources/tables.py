@@ -99,6 +99,11 @@ class Table:
         """All rows."""
         return self.spark.table(self.sql_name)
 
+    def refresh(self) -> Table:
+        """Forget what this session has cached about the table, which others may have changed."""
+        self.spark.catalog.refreshTable(self.sql_name)
+        return self
+
     def read_partitions(self, partitions: Iterable[Sequence[object]]) -> DataFrame:
         """The rows of some partitions; the others are not opened."""
         return self.read().where(self.in_partitions(partitions))
@@ -172,7 +177,7 @@ class Table:
             raise ValueError(f"{self.sql_name} has {expected} columns, the new rows have {given}")
         rows.write.insertInto(self.sql_name)
         # The rows of a stream belong to another session, whose write refreshes only that one.
-        self.spark.catalog.refreshTable(self.sql_name)
+        self.refresh()
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole of an unpartitioned table, in one step. They may read it."""
@@ -239,7 +244,7 @@ class Table:
         """The version folders, of any run, that hold no live file. Ask while nobody writes."""
         live = [self._describe()["location"], *self.read().inputFiles()]
         names = {part for path in live for part in path.split("/")}
-        versions = glob(self.spark, f"{self._home}/version_*")
+        versions = glob(self.spark, self._home, "version_*")
         return [path for path in versions if path.rsplit("/", 1)[1] not in names]
 
     @cached_property
@@ -306,9 +311,9 @@ class Table:
         return "/".join([folder.path, *(f"{column}={value}" for column, value in pairs)])
 
     def _partitions_in(self, folder: OwnFolder) -> dict[Partition, str]:
-        pattern = "/".join([folder.path, *(f"{column}=*" for column in self.partition_columns)])
-        depth = len(self.partition_columns)
-        return {_parse_partition(path, depth): path for path in glob(self.spark, pattern)}
+        levels = [f"{column}=*" for column in self.partition_columns]
+        paths = glob(self.spark, folder.path, "/".join(levels))
+        return {_parse_partition(path, len(levels)): path for path in paths}
 
     def _add_partitions(self, paths: dict[Partition, str]) -> None:
         if paths:

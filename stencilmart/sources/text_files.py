@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,80 +23,84 @@ ship_with_tasks(__name__)
 WHOLE_FILE_BYTES = 4 * 1024 * 1024
 """Files up to this size are read in one piece; larger ones are shared between tasks."""
 
-_WRITE_BUFFER_BYTES = 64 * 1024
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def _write_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write sorted ``(file name, bytes)`` rows into a subfolder for this task.
+def _write_files(
+    root: str, extension: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write sorted ``(id, text)`` rows into a subfolder for this task.
 
     A file gets its name only when it is complete, so a retried task does no harm.
     """
-    file_system, root = FileSystem.from_uri(uri)
-    folder = f"{root}/part-{TaskContext.get().partitionId():05d}"
-    file_system.create_dir(folder)
+    folder = Path(root, f"part-{TaskContext.get().partitionId():05d}")
+    folder.mkdir(parents=True, exist_ok=True)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    for name, parts in groupby(rows, key=itemgetter(0)):
-        hidden = f"{folder}/.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(hidden, buffer_size=_WRITE_BUFFER_BYTES) as file:
-            file.writelines(part for _, part in parts)
-        file_system.move(hidden, f"{folder}/{name}")
+    for document, parts in groupby(rows, key=itemgetter(0)):
+        hidden = folder / f".{uuid.uuid4().hex}"
+        with hidden.open("x", encoding="utf-8", newline="") as file:
+            file.writelines(text for _, text in parts)
+        hidden.replace(folder / f"{document}.{extension}")
     return iter(())
 
 
 def write_documents(
     lines: DataFrame, folder: str, key: str, line_end: Column | str = "\n", extension: str = "txt"
 ) -> None:
-    """Publish ``(key, line_no, line_text)`` as ``<id>.<extension>``, replacing earlier output.
+    """Publish ``(key, line_no, line_text)`` as one file per key, replacing earlier output.
 
-    Spark's text writer cannot name a file, and would need a folder per document. So Spark sorts
-    the lines, and each task streams them into its files through PyArrow.
+    Lines stream through a sort into their file and are never gathered in memory. On a mounted
+    file system the tasks write ``<id>.<extension>`` directly. On any other, Spark's text writer
+    does it, which cannot name a file and so gives ``<key>=<id>/part-*.txt``.
     """
     spark = lines.sparkSession
     ordered = lines.repartition(task_count(spark), key).sortWithinPartitions(key, "line_no")
-    parts = ordered.select(
-        F.concat_ws(".", key, F.lit(extension)).alias("name"),
-        F.concat("line_text", F.lit(line_end)).cast("binary").alias("part"),
-    )
+    text = F.concat("line_text", F.lit(line_end))
     with new_edition(spark, folder) as edition:
-        uri = quote(re.sub("^s3a:", "s3:", absolute(spark, edition)), safe="/:@")
-        parts.mapInArrow(partial(_write_files, uri), "nothing int").collect()
+        scheme, _, path = absolute(spark, edition).partition(":")
+        if scheme == "file":
+            write = partial(_write_files, path, extension)
+            ordered.select(key, text.alias("text")).mapInArrow(write, "nothing int").collect()
+        else:
+            rows = ordered.select(key, F.regexp_replace(text, r"\n\z", "").alias("text"))
+            rows.write.option("maxRecordsPerFile", 0).partitionBy(key).text(edition, lineSep="\n")
 
 
 def document_files(spark: SparkSession, folder: str, key: str) -> DataFrame:
     """``(key, length, content)`` of each file in a folder, with its bytes as they are."""
     files = spark.read.load(latest_edition(spark, folder), "binaryFile", recursiveFileLookup=True)
-    return files.select(_id_in("path").alias(key), "length", "content").coalesce(task_count(spark))
+    return files.select(_id_in("path", key), "length", "content").coalesce(task_count(spark))
 
 
 def read_documents(spark: SparkSession, folder: str, key: str) -> DataFrame:
     """Read a folder of text files as ``(key, line_no, line_text)``, with lines numbered from 1.
 
-    Files may lie at any depth and must be named ``<id>.<extension>``; any other fails the query.
-    Both kinds of line end are accepted, and empty lines are kept.
+    Files may lie at any depth. One that is not named as :func:`write_documents` would name it fails
+    the query. Both kinds of line end are accepted, and empty lines are kept.
     """
     path = latest_edition(spark, folder)
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    lines = _lines_of_whole_files(files.where(is_small)).coalesce(task_count(spark))
-    if not files.where(~is_small).isEmpty():
-        by_line = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        lines = lines.unionByName(_lines_of_split_files(by_line.where(~is_small)))
-    return lines.select(_id_in("file").alias(key), "line_no", "line_text")
+    lines = _lines_of_whole_files(files.where(is_small), key).coalesce(task_count(spark))
+    if files.where(~is_small).isEmpty():
+        return lines
+    by_line = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.unionByName(_lines_of_split_files(by_line.where(~is_small), key))
 
 
-def _id_in(path: str) -> Column:
-    number = F.regexp_extract(path, r"/(-?[0-9]+)\.\w+$", 1).try_cast("bigint")
-    return F.coalesce(number, F.raise_error(F.concat(F.lit("no id in the file name "), path)))
+def _id_in(path: str, key: str) -> Column:
+    digits = F.regexp_replace(path, rf".*/(?:(-?\d+)\.\w+|{key}=(-?\d+)/[^/]+)$", "$1$2")
+    unnamed = F.raise_error(F.concat(F.lit("no id in the file name "), path))
+    return F.coalesce(digits.try_cast("bigint"), unnamed).alias(key)
 
 
-def _lines_of_whole_files(files: DataFrame) -> DataFrame:
+def _lines_of_whole_files(files: DataFrame, key: str) -> DataFrame:
     lines = F.split(F.regexp_replace(F.expr("string(content)"), r"\r?\n\z", ""), r"\r?\n")
-    numbered = files.select("path", F.posexplode(lines).alias("index", "line_text"))
-    return numbered.selectExpr("path AS file", "index + 1 AS line_no", "line_text")
+    numbered = files.select(_id_in("path", key), "content").select(key, F.posexplode(lines))
+    return numbered.selectExpr(key, "pos + 1 AS line_no", "col AS line_text")
 
 
-def _lines_of_split_files(rows: DataFrame) -> DataFrame:
+def _lines_of_split_files(rows: DataFrame, key: str) -> DataFrame:
     """Number the lines within each split of a file, then shift by the splits before it."""
     split = ["file", "start"]
     rows = rows.selectExpr(
@@ -120,4 +122,4 @@ def _lines_of_split_files(rows: DataFrame) -> DataFrame:
     numbered = numbered.withColumn("line_no", (F.col("before") + in_split).cast("int"))
     mark = F.when(F.expr("had_mark AND line_no = 1"), _BYTE_ORDER_MARK).otherwise("")
     text = F.concat(mark, F.regexp_replace("value", r"\r\z", ""))
-    return numbered.select("file", "line_no", text.alias("line_text"))
+    return numbered.select(_id_in("file", key), "line_no", text.alias("line_text"))

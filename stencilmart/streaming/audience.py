@@ -30,7 +30,7 @@ def take_in_arriving_requests(
     """Register and queue requests as they are filed; one that is already known adds nothing."""
 
     def apply(delivery: Delivery) -> None:
-        take_in_requests(delivery.rows, batches, queue, settings)
+        take_in_requests(delivery.rows, batches.refresh(), queue.refresh(), settings)
 
     return progress.start(requests, apply)
 

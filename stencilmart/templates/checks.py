@@ -1,4 +1,4 @@
-"""Finding mistakes in rendered scripts before anything is run or sent."""
+"""Finding mistakes in parameter sets and rendered scripts before anything is run or sent."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stencilmart.functions.sql_text import first_word
-from stencilmart.functions.text import has_repeat_opener, placeholder_names
+from stencilmart.functions.text import entries_used, has_repeat_opener, placeholder_names
+from stencilmart.operators.joins import tiled_join
 from stencilmart.templates.rendering import SCRIPT_KEY
 
 # The words that a SQL statement can start with.
@@ -29,6 +30,25 @@ def leftover_placeholders(passages: DataFrame) -> DataFrame:
     return found.agg(F.count("*").alias("occurrences"))
 
 
+def idle_parameters(lines: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(set_id, entry_no, variable, reason)`` of the entries that replace nothing when rendered.
+
+    The reason is 'incomplete' for a null name or value, 'repeated' if an earlier complete entry
+    has the name, and otherwise 'unused', which often means that the name is misspelt.
+    """
+    fillable = lines.where(F.col("line_text").contains("${"))
+    paired = tiled_join(sets, fillable, ["template_id"], ["set_id"], ["line_no"])
+    entry_no = F.explode(entries_used(F.col("line_text"), F.col("params"))).alias("entry_no")
+    used = paired.select("set_id", entry_no).distinct()
+    names = "transform(params, p -> if(p.value IS NULL, null, p.variable)) AS complete_names"
+    entries = sets.selectExpr("set_id", "params", names).selectExpr("*", "posexplode(params)")
+    reason = """CASE WHEN complete_names[pos] IS NULL THEN 'incomplete'
+        WHEN array_position(complete_names, col.variable) <= pos THEN 'repeated'
+        ELSE 'unused' END AS reason"""
+    entries = entries.selectExpr("set_id", "pos + 1 AS entry_no", "col.variable", reason)
+    return entries.join(used, ["set_id", "entry_no"], "left_anti")
+
+
 def syntax_error(statement: Column) -> Column:
     """What a standard-SQL parser objects to in a statement, or null if nothing.
 

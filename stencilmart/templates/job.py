@@ -86,7 +86,7 @@ def read_output(spark: SparkSession, output: str, name: str = "scripts") -> Data
 
 
 def export_scripts(scripts: DataFrame, folder: str) -> None:
-    """Publish each script that is not empty as ``<set_id>.sql``, for tools that want files."""
+    """Publish each script that is not empty as a file of its own, for tools that want files."""
     texts = scripts.selectExpr("set_id", "1 AS line_no", "script AS line_text")
     write_documents(texts.where("line_text != ''"), folder, "set_id", line_end="", extension="sql")
 

@@ -87,6 +87,12 @@ def unbound_placeholders(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checks.leftover_placeholders(_rendering(spark, sf_dir).passages())
 
 
+def unused_parameters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The parameter entries that have no effect on their script, and why."""
+    tables = folder_tables(spark, sf_dir)
+    return checks.idle_parameters(tables["template_lines"], tables["param_sets"])
+
+
 def repeat_block_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The repeat lines of the unfilled templates that would lose text."""
     tables = folder_tables(spark, sf_dir)

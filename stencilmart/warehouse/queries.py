@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stencilmart.audience.settings import STANDARD_RUN
-from stencilmart.operators.keyed import join_totals, store_keyed
+from stencilmart.operators.keyed import bucket_count, join_totals, store_keyed
 from stencilmart.operators.profiling import estimated_profile, exact_profile, frequent_values
 from stencilmart.operators.relational import filter_group_size, union_all
-from stencilmart.session import task_count
 from stencilmart.sources.dataset import folder_tables
 from stencilmart.sources.tables import Family
 from stencilmart.warehouse import logs, profiles
@@ -57,7 +56,7 @@ def keyed_table_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, family = folder_tables(spark, sf_dir), Family.scratch(spark, "by_user")
     browses, purchases = family.table("browses"), family.table("purchases")
     contents = {browses: tables["browses"], purchases: tables["purchases"]}
-    store_keyed(contents, "user_id", task_count(spark))
+    store_keyed(contents, "user_id", bucket_count(tables["browses"]))
     totals = {
         browses: [F.expr("count(*) browse_count"), F.expr("max(browse_date) last_browse")],
         purchases: [F.expr("count(*) purchase_count"), F.expr("max(purchase_date) last_purchase")],
@@ -129,7 +128,7 @@ def approx_column_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The users, items and categories that hold a hundredth of the browse log or more."""
     browses = folder_tables(spark, sf_dir)["browses"]
-    return frequent_values(browses, LOG_ID_COLUMNS["browses"], min_share=0.01)
+    return frequent_values(browses, LOG_ID_COLUMNS["browses"], min_share=0.01).drop("share")
 
 
 def approx_activity_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

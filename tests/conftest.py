@@ -13,9 +13,12 @@ from tests.support import lowered_limits, sample_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    remote = tmp_path_factory.mktemp("remote")
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # A second file system, which only Hadoop's API can reach, stands in for cluster storage.
+        "spark.hadoop.fs.viewfs.mounttable.store.link./data": remote.as_uri(),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # The tests are many short queries, for which the optimising compiler never pays off.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -15,6 +16,7 @@ from stencilmart.sources.folders import (
     latest_edition,
     new_edition,
     read_text,
+    shared_folder,
     write_text,
 )
 from stencilmart.sources.text_files import read_documents, write_documents
@@ -32,9 +34,21 @@ def test_scratch_data_goes_to_the_configured_shared_folder(spark, frame):
         read_text(spark, first)
 
 
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    def session(master: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
+    assert shared_folder(session("local[2]")).startswith("file:")
+    with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
+        shared_folder(session("yarn"))
+
+
 def test_an_unfinished_edition_is_never_read(spark, tmp_path):
+    folder = str(tmp_path / "notes[1]{a}")
+
     def publish(text: str, fail: bool = False) -> None:
-        with new_edition(spark, str(tmp_path)) as edition:
+        with new_edition(spark, folder) as edition:
             write_text(spark, f"{edition}/note.txt", text)
             if fail:
                 raise InterruptedError
@@ -43,7 +57,7 @@ def test_an_unfinished_edition_is_never_read(spark, tmp_path):
     publish("second")
     with pytest.raises(InterruptedError):
         publish("third", fail=True)
-    assert read_text(spark, f"{latest_edition(spark, str(tmp_path))}/note.txt") == "second"
+    assert read_text(spark, f"{latest_edition(spark, folder)}/note.txt") == "second"
 
 
 def test_any_value_survives_a_tab_separated_file(spark, frame, tmp_path):
@@ -86,3 +100,10 @@ def test_a_large_file_keeps_its_order_when_many_tasks_read_it(spark, frame, tmp_
     write_documents(frame("template_lines", *reversed(lines)), folder, "template_id", "\r\n")
     with session_option(spark, "spark.sql.files.maxPartitionBytes", "2000"):
         assert_rows(read_documents(spark, folder, "template_id"), lines)
+
+
+@pytest.mark.parametrize("root", ["{local}", "viewfs://store/data"])
+def test_awkward_templates_survive_as_files_on_any_file_system(spark, odd, tmp_path, root):
+    folder = f"{root.format(local=tmp_path)}/templates"
+    write_documents(odd["template_lines"], folder, "template_id")
+    assert_rows(read_documents(spark, folder, "template_id"), odd["template_lines"])

@@ -89,9 +89,10 @@ def test_tiled_join_spreads_the_output_of_a_single_key(spark):
 def test_keyed_tables_shuffle_only_their_hot_keys(spark, family):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     left, right = family.table("a"), family.table("b")
-    store_keyed({left: rows, right: rows}, "key", buckets=8)
-    hot = left.read().where("hot_key").select("key", "_metadata.file_path").distinct().collect()
-    assert [row.key for row in hot] == [-1] * 8
+    store_keyed({left: rows, right: rows}, "key", buckets=16)
+    files = left.read().groupBy("hot_key", "_metadata.file_path").count().collect()
+    assert sum(file["count"] for file in files if file.hot_key) == 10_000
+    assert len(files) <= 16 + 6 and max(file["count"] for file in files) < 2 * 30_000 / 16
     counts = {table: [F.count("*").alias(table.name)] for table in (left, right)}
     totals = join_totals(counts, "key")
     assert plan_of(totals).count("Bucketed: true") == 2

@@ -68,7 +68,7 @@ def test_a_table_removes_only_files_that_it_wrote(family, frame, tmp_path):
     assert_rows(later.read(), [(3,)])
     later.drop()
     assert not later.exists()
-    assert glob(family.spark, f"{first_version}/../*") == [first_version]
+    assert glob(family.spark, f"{first_version}/..", "*") == [first_version]
 
     frame("n int", (1,)).write.parquet(str(tmp_path / "given"))
     family.table("given").attach(str(tmp_path / "given")).drop()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.errors import ParseException
@@ -73,6 +74,24 @@ def test_nested_parameters_match_plain_recursion(spark, folder):
     assert_rows(queries.resolve_nested_params(spark, folder), expected)
 
 
+def test_unused_parameters_match_filling_in_python(spark, folder):
+    tables, templates, expected = folder_tables(spark, folder), defaultdict(list), []
+    for template_id, _, text in tables["template_lines"].collect():
+        templates[template_id].append(text)
+    for set_id, template_id, entries in tables["param_sets"].collect():
+        lines, seen = templates[template_id], set()
+        for number, entry in enumerate(entries or [], 1):
+            name, value = entry or (None, None)
+            if name is None or value is None:
+                expected.append((set_id, number, name, "incomplete"))
+                continue
+            if not any(f"${{{name}}}" in line for line in lines):
+                expected.append((set_id, number, name, "repeated" if name in seen else "unused"))
+            lines = [line.replace(f"${{{name}}}", value) for line in lines]
+            seen.add(name)
+    assert_rows(queries.unused_parameters(spark, folder), expected)
+
+
 def test_nesting_has_no_depth_limit(frame):
     chain = [(f"v{i}", f"${{v{i + 1}}}.") for i in range(300)] + [("v300", "")]
     top = resolve_parameters(frame("param_sets", (1, 1, chain))).where("variable = 'v0'")
