@@ -8,6 +8,7 @@ import uuid
 from stencilmart.audience.settings import Model
 from stencilmart.cli import main
 from stencilmart.resources import resource
+from stencilmart.sources.tsv import write_tsv
 from stencilmart.streaming.audience import LOGS
 
 
@@ -44,3 +45,28 @@ def test_set_up_a_database_and_score_it(spark, odd_folder, tmp_path, capsys):
     assert size > 0
     main(["stale-folders", database])
     assert capsys.readouterr().out.count("/work_queue/version_") == 2
+
+
+def test_render_hand_written_folders_to_script_files(spark, tmp_path):
+    files = {
+        "templates/7.sql": "select 1\n<repeat order=1>, ${column}</repeat>\nfrom ${table};\n",
+        "parameters/a.tsv": "set_id\ttemplate_id\tentry_no\tvariable\tvalue\n1\t7\t1\ttable\tt\n",
+        "repeats/rows.tsv": (
+            "template_id\tspec_no\trow_no\tentry_no\tvariable\tvalue\n"
+            "7\t1\t2\t1\tcolumn\tb\n7\t1\t1\t1\tcolumn\ta\n"
+        ),
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(text)
+    folders = [str(tmp_path / name) for name in ("templates", "parameters", "repeats", "output")]
+    main(["render", *folders, "--files", str(tmp_path / "files")])
+    [script] = (tmp_path / "files").rglob("1.sql")
+    assert script.read_text() == "select 1\n, a\n, b\nfrom t;\n"
+
+
+def test_load_extracts_into_a_database(family, odd, tmp_path):
+    extracts = str(tmp_path / "extracts")
+    write_tsv(odd["browses"], extracts)
+    main(["load-extracts", extracts, family.database, "views", str(tmp_path / "checkpoint")])
+    assert sum(table.read().count() for table in family.existing_tables()) == odd["browses"].count()

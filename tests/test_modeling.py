@@ -12,6 +12,7 @@ from stencilmart.modeling.count_model import CountModel
 from stencilmart.modeling.expected_sql import OUTCOMES
 from stencilmart.modeling.refit import COEFFICIENTS
 from stencilmart.modeling.solvers import fit_logistic
+from tests.odd_tables import odd_rows, write_tables
 from tests.support import assert_rows, duck, rows_of, sample_folder
 
 
@@ -79,6 +80,17 @@ def test_count_model_beats_the_base_rate_on_held_out_users(spark):
     assert log_loss(rows.converted, rows.predicted) <= 0.95 * base
 
 
+def test_held_out_purchases_do_not_change_the_predictions(spark, odd_folder, tmp_path):
+    rows = odd_rows(seed=1)
+    rows["purchases"] = [row for row in rows["purchases"] if row[0] is None or row[0] % 5]
+    given, blinded = (
+        queries.rank_count_model(spark, folder).toPandas().sort_values(["user_id", "target_id"])
+        for folder in (odd_folder, write_tables(tmp_path, rows))
+    )
+    assert given.converted.any() and not blinded.converted.any()
+    assert list(blinded.predicted) == pytest.approx(list(given.predicted), rel=1e-9)
+
+
 def test_count_model_without_any_conversion_is_a_small_constant(frame):
     rows = frame("n bigint, converted boolean", *((n, False) for n in range(4)))
     predicted = rows.select(CountModel.train(rows, ["n"]).probability()).distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stencilmart.operators.joins import lookup, not_yet_in
 from stencilmart.operators.mutations import delete_matching, update_from, update_where
+from stencilmart.operators.overlap import shared_members
 from stencilmart.operators.profiling import exact_profile, frequent_values
 from stencilmart.operators.ranking import top_per_group
 from stencilmart.operators.relational import filter_group_size, pivot_ranked, union_all
@@ -94,3 +95,10 @@ def test_frequent_values_at_the_edges_of_the_promise(spark):
     [found] = frequent_values(rows, ["key"], min_share=0.01).collect()
     assert found.key_value == -1
     assert found.row_estimate == pytest.approx(10_000, abs=1000)
+
+
+def test_overlap_of_more_groups_than_fit_in_one_matrix(spark):
+    chain = spark.range(3000).selectExpr("id AS member", "explode(array(id, id + 1, null)) AS team")
+    sizes = [1, *[2] * 2999, 1]
+    expected = [(team, team + 1, 1, sizes[team], sizes[team + 1]) for team in range(3000)]
+    assert_rows(shared_members(chain.union(chain), "team", "member"), expected)

@@ -6,6 +6,7 @@ import random
 import re
 from collections import defaultdict
 
+import duckdb
 import pytest
 from pyspark.errors import ParseException
 
@@ -157,3 +158,16 @@ def test_the_dry_run_agrees_with_sparks_own_parser(spark):
     ]
     found = queries.check_rendered_sql(spark, folder)
     assert_rows(found.select("set_id", "statement_no"), expected)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_dry_run_finds_every_bad_statement_of_awkward_scripts(spark, odd_folder):
+    tables, expected = duck(odd_folder), []
+    for set_id, _, script, _ in tables.sql(RENDERED_SCRIPTS).fetchall():
+        for number, statement in enumerate(scan_statements(script), 1):
+            try:
+                tables.extract_statements(statement)
+            except duckdb.Error:
+                expected.append((set_id, number, statement))
+    found = queries.check_rendered_sql(spark, odd_folder)
+    assert_rows(found.select("set_id", "statement_no", "statement"), expected)
