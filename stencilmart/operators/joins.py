@@ -19,6 +19,8 @@ TILE_SIDE = 1024
 _LOOKUP_SLOTS = 4096
 _HOT_SLOT_FACTOR = 4
 _TILED_KEYS = 100_000
+_SLICES_PER_TASK = 4
+_SLICE_ROWS = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -73,6 +75,24 @@ def _one_slice(slices: str, *spread_by: Column | str) -> Column:
     return F.pmod(F.hash(*spread_by), F.coalesce(slices, F.lit(1)))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Give each row the summary of its group, however many of the rows one group holds.
+
+    ``groups`` has one row per key, with the number of its rows as ``size``, and is read twice.
+    The largest groups, a few per task, are cut into slices, and only their keys are broadcast.
+    Every other group is thereby known to be smaller than a task's share of the rows.
+    """
+    most = _SLICES_PER_TASK * task_count(rows.sparkSession)
+    largest = groups.orderBy(F.desc("size"), key).limit(most)
+    slices = f"int(least(ceil(size / {_SLICE_ROWS}), {most})) AS _slices"
+    cuts = F.broadcast(largest.selectExpr(key, slices))
+    spread = _one_slice("_slices", *rows.columns).alias("_slice")
+    sliced = rows.join(cuts, key, "left").select(*rows.columns, spread)
+    copies = groups.join(cuts, key, "left")
+    copies = copies.select(*groups.columns, _every_slice("_slices").alias("_slice"))
+    return sliced.join(copies, [key, "_slice"], how).drop("_slice")
+
+
 def _hot_slots(rows: DataFrame) -> DataFrame:
     """The slots that hold several times their share of rows, and how many slices each needs.
 

@@ -17,7 +17,10 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stencilmart.session import session_option
+
 _PUBLISHED = "_PUBLISHED"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -82,7 +85,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return _local_scratch()
 
@@ -99,9 +102,13 @@ class OwnFolder:
         self.path = f"{parent or shared_folder(spark)}/{self.name}"
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once into this folder, where they outlive any executor."""
+        """Compute ``rows`` once into this folder, where they outlive any executor.
+
+        Nothing needs the shuffles that led to them any more, so Spark frees those at once.
+        """
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        with session_option(rows.sparkSession, _FREE_SHUFFLES, "true"):
+            rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:
