@@ -56,6 +56,7 @@ class _Element:
 
     tag: str
     region: int = 0
+    outer_region: int = 0
     in_article: bool = False
     furniture: bool = False
     unseen: bool = False
@@ -141,6 +142,7 @@ class _LineParser(HTMLParser):
         return _Element(
             tag,
             region=next(self._regions) if opens_region else outer.region,
+            outer_region=outer.region if opens_region else outer.outer_region,
             in_article=is_article or outer.in_article,
             furniture=(outer.furniture or bool(names)) and not is_main and not is_title,
             unseen=outer.unseen or hidden or tag in _NOT_PROSE,
@@ -186,7 +188,7 @@ def dense_threshold(values: np.ndarray) -> float:
 
 
 def content_lines(lines: list[Line], sigma: float) -> list[Line]:
-    """The lines of the regions that hold a dense line.
+    """The lines of the regions that hold a dense line, and the prose between such siblings.
 
     If the page marks its articles, only those compete. Ratios are compared by their logarithm,
     so that one very long paragraph does not make all others look sparse.
@@ -198,12 +200,18 @@ def content_lines(lines: list[Line], sigma: float) -> list[Line]:
     density = smoothed(ratios, sigma)
     dense = (density >= dense_threshold(density)) & (ratios >= dense_threshold(ratios))
     dense[np.argmax(ratios)] = True
-    regions = {
-        line.element.region
-        for line, is_dense in zip(lines, dense)
-        if is_dense and (line.plain_chars or line.element.in_article)
-    }
-    return [line for line in lines if line.element.region in regions]
+    dense &= [line.plain_chars > 0 or line.element.in_article for line in lines]
+    seeds = [(number, lines[number].element) for number in np.flatnonzero(dense).tolist()]
+    regions = {element.region for _, element in seeds}
+    first = {element.outer_region: number for number, element in reversed(seeds)}
+    last = {element.outer_region: number for number, element in seeds}
+
+    def is_content(number: int, line: Line) -> bool:
+        outer = line.element.outer_region
+        between = first.get(outer, number) < number < last[outer]
+        return line.element.region in regions or (between and 2 * line.plain_chars > len(line.text))
+
+    return [line for number, line in enumerate(lines) if is_content(number, line)]
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:
