@@ -7,31 +7,45 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 """How much text a task works on at a time. Its memory is a small multiple of this."""
 
 TextFunction = Callable[[pa.Array], list[tuple]]
 """Turns a batch of texts into one tuple of values per text."""
 
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_REUSED_BYTES = 31 << 20
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have a session send Python about :data:`BATCH_BYTES` at a time, unless it has its own limit.
+
+    With Spark's default, both sides of every task hold several copies of 64 MB of text.
+    """
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, BATCH_BYTES)
+
 
 def byte_batches(texts: pa.Array) -> Iterator[slice]:
-    """Cut texts into runs of at most :data:`BATCH_BYTES`; a longer text is a run of its own."""
+    """Cut texts into runs, each of which ends with the text that fills :data:`BATCH_BYTES`."""
+    # Having freed one large block, the C allocator reuses smaller ones instead of remapping them.
+    np.empty(_REUSED_BYTES, np.uint8)
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     before, start = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), 0
     while start < len(texts):
-        fitting = int(np.searchsorted(before, before[start] + BATCH_BYTES, "right")) - 1
-        stop = max(fitting, start + 1)
+        stop = min(int(np.searchsorted(before, before[start] + BATCH_BYTES)), len(texts))
         yield slice(start, stop)
         start = stop
 
 
 def per_text(function: TextFunction, fields: str, text: Column | str) -> Column:
     """A struct of ``fields`` that ``function`` computes from each text; null is an empty text."""
+    limit_transfers(SparkSession.active())
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
