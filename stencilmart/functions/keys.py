@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +22,19 @@ def key_shard(key: Column | str, shards: int) -> Column:
 def hash_shard(shards: int, *keys: Column | str) -> Column:
     """A stable slice from 0 to ``shards - 1`` that is even whatever pattern the keys follow."""
     return key_shard(F.xxhash64(*keys), shards)
+
+
+def constant_array(values: Sequence[object], element_type: str) -> Column:
+    """Values as one constant, which is far quicker to plan than a literal for each."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
+def range_shard(key: Column, bounds: Sequence[object], key_type: str) -> Column:
+    """How many of the sorted ``bounds`` are not above a key, by binary search."""
+    table = constant_array(bounds, key_type)
+    steps = F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(table, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
