@@ -130,7 +130,7 @@ def _open_buckets(candidates: DataFrame, to_leaders: DataFrame, work: OwnFolder)
 
 
 def _within_reach(members: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """The members that share enough shingles with anyone to link with their smallest bucket mate."""
+    """The members that share enough shingles with anyone to link with their smallest mate."""
     involved = candidates.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
     holders = involved.selectExpr("doc_id", "explode(shingles) AS shingle").groupBy("shingle")
     owners = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stencilmart.llm.batches import byte_batches
+from stencilmart.llm.batches import byte_batches, limit_transfers
 from stencilmart.llm.corpus import one_row_per_id
 from stencilmart.llm.postings import PACKET_SCHEMA, PLACES_SCHEMA, Postings
 from stencilmart.llm.words import (
@@ -183,6 +183,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
     spark = docs.sparkSession
+    limit_transfers(spark)
     docs = one_row_per_id(docs).select(F.col("doc_id").cast("bigint"), "text")
     named = docs.where("doc_id IS NOT NULL")
     volume = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -2,14 +2,14 @@
 
 Texts are cut before every space that stands between two visible characters, where no token can
 span the cut. The pieces are gathered into batches of equal bytes, whatever the lengths of their
-texts, and a batch's distinct pieces are encoded together.
+texts, and those of a batch that the task has not met before are encoded together.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from stencilmart.llm.batches import BATCH_BYTES, limit_transfers
+
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _LARGEST_MODEL_BYTES = 128 << 20
 _ENCODE_BYTES = 1 << 16
-_CUT_PROBE = "It's one of the a,b  c 12 3.4 x\n y \n\nz é ñu - 'll <s> <|endoftext|> 中 文 in the end "
+_REMEMBERED_PIECES = 400_000
+_REMEMBERED_LENGTH = 32
+_CUT_PROBE = "It's one of the a,b  c 12 3.4 x\n y \n\nz é ñu - 'll <s> <|endoftext|> 中 文 in "
 
 
 class Encoder:
@@ -31,6 +35,7 @@ class Encoder:
 
     def __init__(self, model: bytes, suffix: str) -> None:
         self._json = suffix == ".json"
+        self._known: dict[bool, dict[str, int]] = {False: {}, True: {}}
         if self._json:
             self._tokenizer = Tokenizer.from_buffer(model)
             self._tokenizer.no_truncation()
@@ -38,8 +43,25 @@ class Encoder:
         else:
             self._tokenizer = SentencePieceProcessor(model_proto=model)
 
-    def lengths(self, pieces: list[str], inner: bool) -> list[int]:
+    def lengths(self, pieces: pa.Array, inner: bool) -> np.ndarray:
         """The token counts of pieces that open a text or, if ``inner``, follow a cut."""
+        numbered, known = pieces.dictionary_encode(), self._known[inner]
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        counts = np.fromiter(map(known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        calls = np.array_split(np.flatnonzero(counts < 0), 1 + pieces.nbytes // _ENCODE_BYTES)
+        for call in filter(len, calls):
+            new = distinct[call].tolist()
+            counts[call] = found = self._encode(new, inner)
+            if len(known) < _REMEMBERED_PIECES:
+                known.update(pair for pair in zip(new, found) if len(pair[0]) <= _REMEMBERED_LENGTH)
+        return counts[numbered.indices.to_numpy()]
+
+    def allows_cuts(self) -> bool:
+        """Whether a tricky text counts the same in pieces; not so if tokens can span words."""
+        [whole] = self._encode([_CUT_PROBE], inner=False)
+        return text_lengths(pa.array([_CUT_PROBE]), self, _ENCODE_BYTES, cut=True)[0] == whole
+
+    def _encode(self, pieces: list[str], inner: bool) -> list[int]:
         if self._json:
             encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         else:
@@ -47,11 +69,6 @@ class Encoder:
             encoded = self._tokenizer.encode([piece[inner:] for piece in pieces], num_threads=1)
         return list(map(len, encoded))
 
-    def allows_cuts(self) -> bool:
-        """Whether a tricky text counts the same in pieces; not so if tokens can span words."""
-        [whole] = self.lengths([_CUT_PROBE], inner=False)
-        return text_lengths(pa.array([_CUT_PROBE]), self, _ENCODE_BYTES, cut=True)[0] == whole
-
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
     """The places in UTF-8 bytes of the spaces that follow a visible character and precede another.
@@ -67,14 +84,6 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return spaces[visible & (data[spaces + 1] > 0x20)]
 
 
-def _piece_lengths(pieces: pa.Array, encoder: Encoder, inner: bool) -> np.ndarray:
-    encoded = pieces.dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    calls = np.array_split(distinct, 1 + encoded.dictionary.nbytes // _ENCODE_BYTES)
-    lengths = [n for call in calls if len(call) for n in encoder.lengths(call.tolist(), inner)]
-    return np.array(lengths, np.int64)[encoded.indices.to_numpy()]
-
-
 def _batches(data: np.ndarray, offsets: np.ndarray, size: int, cut: bool) -> Iterator[np.ndarray]:
     """The edges of the pieces, about ``size`` bytes at a time; a text may span several batches."""
     edges = offsets[:1]
@@ -100,12 +109,15 @@ def text_lengths(texts: pa.Array, encoder: Encoder, batch_bytes: int, cut: bool)
         follows_cut = offsets[owners] < edges[:-1]
         for inner in (False, True):
             chosen = follows_cut == inner
-            np.add.at(totals, owners[chosen], _piece_lengths(pieces.filter(chosen), encoder, inner))
+            np.add.at(totals, owners[chosen], encoder.lengths(pieces.filter(chosen), inner))
     return totals
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer: str | None = None, text: str = "text", batch_bytes: int = 8 << 20
+    docs: DataFrame,
+    tokenizer: str | None = None,
+    text: str = "text",
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add ``n_tokens``, the count that the tokenizer's library gives for each whole text.
 
@@ -123,6 +135,7 @@ def count_tokens(
         raise ValueError(f"{path} is not a .json or .model tokenizer of a size that can be sent")
     model, suffix = docs.sparkSession.sparkContext.broadcast(path.read_bytes()), path.suffix
     cut = Encoder(model.value, suffix).allows_cuts()
+    limit_transfers(docs.sparkSession)
 
     def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -8,12 +8,12 @@ with one slot per nesting depth. The key space is cut into ranges that are swept
 
 from __future__ import annotations
 
-import json
 import string
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stencilmart.functions.keys import range_shard
 from stencilmart.session import task_count
 
 RULE_SCHEMA = "action string, host string, path string"
@@ -69,18 +69,6 @@ def _range_bounds(probes: DataFrame) -> list[str]:
     return sorted(row.key for row in sample)[::_SAMPLES_PER_RANGE]
 
 
-def _range_of(key: str, bounds: list[str]) -> Column:
-    """How many of the bounds are not above a key, by binary search."""
-    table = F.from_json(F.lit(json.dumps(bounds)), "array<string>")
-    steps = F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)])
-
-    def advance(passed: Column, step: Column) -> Column:
-        fits = F.get(table, passed + step - 1) <= F.col(key)
-        return F.when(fits, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def _open_intervals(depths: list[int]) -> Column:
     """The stack at each row of the sweep: per depth the last interval to open, unless it ended."""
     sweep = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
@@ -109,10 +97,9 @@ def judge_urls(
     probes = pages.select(F.struct("*").alias("page"), key.alias("key"), path.alias("path"))
     intervals, bounds = _intervals(rules), _range_bounds(probes)
     depths = sorted(row.depth for row in intervals.select("depth").distinct().collect()) or [1]
-    overlapped = F.explode(F.sequence(_range_of("key", bounds), _range_of("end", bounds)))
-    events = probes.withColumn("range", _range_of("key", bounds)).unionByName(
-        intervals.withColumn("range", overlapped), allowMissingColumns=True
-    )
+    first, last = (range_shard(F.col(edge), bounds, "string") for edge in ("key", "end"))
+    openings = intervals.withColumn("range", F.explode(F.sequence(first, last)))
+    events = probes.withColumn("range", first).unionByName(openings, allowMissingColumns=True)
     swept = events.withColumn("stack", _open_intervals(depths)).where("depth IS NULL")
     fitting = F.filter(F.flatten("stack.rules"), lambda rule: F.col("path").startswith(rule.path))
     judged = swept.select("page", "path", F.array_max(fitting).alias("winner"))
