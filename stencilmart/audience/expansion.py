@@ -100,7 +100,7 @@ def propagate(graph: DataFrame, steps: int = 10, damping: float = 0.85) -> DataF
     def receiving(category_shares: DataFrame) -> DataFrame:
         if small:
             return graph.join(F.broadcast(category_shares), "category_id")
-        return lookup(graph, scratch.store(category_shares), ["category_id"])
+        return lookup(graph, scratch.store(category_shares), ["category_id"], checked=True)
 
     score = damping * F.sum("share").over(per_user) + restart
     for step in range(1, steps):

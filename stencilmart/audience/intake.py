@@ -9,7 +9,7 @@ from stencilmart.audience.queue import PENDING, is_leaf
 from stencilmart.audience.settings import Settings
 from stencilmart.functions.dates import days_before
 from stencilmart.functions.keys import hash_shard, parse_id
-from stencilmart.operators.joins import broadcast_if_small, not_yet_in
+from stencilmart.operators.joins import broadcast_if_light, broadcast_if_small, not_yet_in
 from stencilmart.operators.relational import union_all
 from stencilmart.sources.tables import Table
 
@@ -69,7 +69,7 @@ def take_in_requests(requests: DataFrame, batches: Table, queue: Table, settings
 
 def with_campaign(rows: DataFrame, batches: DataFrame, how: str = "left") -> DataFrame:
     """Put each batch's campaign next to the ``batch_id`` of ``rows``."""
-    campaigns = broadcast_if_small(batches.select("batch_id", *CAMPAIGN))
+    campaigns = broadcast_if_light(batches.select("batch_id", *CAMPAIGN))
     others = [column for column in rows.columns if column != "batch_id"]
     return rows.join(campaigns, "batch_id", how).select("batch_id", *CAMPAIGN, *others)
 

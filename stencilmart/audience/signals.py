@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stencilmart.audience.settings import Settings
-from stencilmart.operators.joins import broadcast_if_small, fits_broadcast, lookup
+from stencilmart.operators.joins import broadcast_if_small, fits_broadcast, lookup, refuse_conflicts
 from stencilmart.operators.relational import pivot_ranked, union_all
-from stencilmart.session import task_count
+from stencilmart.session import side_by_side, task_count
 from stencilmart.sources.dataset import Tables
 
 MODEL_SIGNALS = ("browse", "bid")
@@ -38,18 +38,25 @@ def recent_bids(tables: Tables, settings: Settings) -> DataFrame:
     return bids.selectExpr("user_id", "item_id", "bid_date AS day")
 
 
+def check_listings(tables: Tables) -> None:
+    """Fail if any listing rows disagree about an item, whether or not they count for a run."""
+    refuse_conflicts(tables["listings"], ["item_id"])
+
+
 def with_listed_category(bids: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """The bids whose listing counts, with its ``category_id`` in place of their ``item_id``.
 
-    Listing rows that disagree about an item fail the query.
+    The listings must pass :func:`check_listings`, which a run does once.
     """
-    listed = lookup(bids, tables["listings"].where(settings.counts_listing()), ["item_id"])
-    return listed.where(_IDENTIFIED).drop("item_id", "site", "end_date")
+    listings = tables["listings"].where(settings.counts_listing()).select("item_id", "category_id")
+    return lookup(bids, listings, ["item_id"], checked=True).where(_IDENTIFIED).drop("item_id")
 
 
 def counted_bids(tables: Tables, settings: Settings) -> DataFrame:
     """``(user_id, day, category_id)`` of every bid that counts, in its listing's category."""
-    return with_listed_category(recent_bids(tables, settings), tables, settings)
+    bids = recent_bids(tables, settings)
+    steps = [lambda: with_listed_category(bids, tables, settings), lambda: check_listings(tables)]
+    return side_by_side(bids.sparkSession, steps)[0]
 
 
 def counted_purchases(tables: Tables, settings: Settings) -> DataFrame:

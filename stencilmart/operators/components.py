@@ -18,16 +18,16 @@ def connected_components(edges: DataFrame, folder: OwnFolder) -> DataFrame:
     chain, and neither adds edges. Every step is stored in ``folder``, which the result reads.
     """
     ends = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
-    links = folder.store(edges.select(*ends).where("high > low").distinct())
+    links = folder.store_narrow(edges.select(*ends).where("high > low").distinct())
     step = _small_star
     while True:
-        hubs = folder.store(_hubs(links))
+        hubs = folder.store_narrow(_hubs(links))
         todo = hubs.selectExpr("any(lower > 0 AND lower < size)", "any(lower > 1)")
         has_chains, has_forks = todo.first()
         if not has_chains and not has_forks:
             return links.selectExpr("high AS node", "low AS component")
         step = _large_star if has_chains and (step is _small_star or not has_forks) else _small_star
-        links = folder.store(step(links, hubs).distinct())
+        links = folder.store_narrow(step(links, hubs).distinct())
 
 
 def _hubs(links: DataFrame) -> DataFrame:

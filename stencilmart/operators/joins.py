@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from stencilmart.functions.keys import hash_shard
 from stencilmart.session import task_count
+from stencilmart.sources.folders import OwnFolder
 
 BROADCAST_ROWS = 1_000_000
 """The most rows of a narrow table that are sent to every executor."""
 
+BROADCAST_BYTES = 64 << 20
+"""The most bytes of a table with free text that are sent to every executor."""
+
 TILE_SIDE = 1024
 """About how many rows of each side meet in one tile of a many-to-many join."""
 
 _LOOKUP_SLOTS = 4096
 _HOT_SLOT_FACTOR = 4
-_TILED_KEYS = 100_000
 _SLICES_PER_TASK = 4
 _SLICE_ROWS = 16
 
@@ -36,6 +39,12 @@ def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) ->
     return F.broadcast(rows) if fits_broadcast(rows if bounded_by is None else bounded_by) else rows
 
 
+def broadcast_if_light(rows: DataFrame) -> DataFrame:
+    """Mark rows of any width for broadcast after checking their bytes; else leave them alone."""
+    [weight] = rows.selectExpr("sum(octet_length(to_json(struct(*))) + 64)").first()
+    return F.broadcast(rows) if (weight or 0) <= BROADCAST_BYTES else rows
+
+
 def _filter_by_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     condition = F.expr(" AND ".join(f"candidate.`{key}` <=> known.`{key}`" for key in keys))
     return rows.alias("candidate").join(known.select(*keys).alias("known"), condition, how)
@@ -51,20 +60,18 @@ def not_yet_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFr
     return _filter_by_keys(rows, known, keys, "left_anti")
 
 
-def one_per_key(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """Collapse copies of a row, and fail the query if rows with the same key differ.
+def refuse_conflicts(rows: DataFrame, keys: Sequence[str]) -> int:
+    """Fail at once if any rows with the same key differ; otherwise return the number of keys.
 
-    Rows are compared by a 64-bit fingerprint, so columns that nobody reads are checked without
-    being shuffled. Columns in ``carry`` also group the rows but are left out of the message.
+    Rows with a null in their key are ignored. The others are compared by a 64-bit fingerprint, so
+    their values are not shuffled.
     """
-    values = [f"`{column}`" for column in rows.columns if column not in (*keys, *carry)]
+    values = [f"`{column}`" for column in rows.columns if column not in keys]
     fingerprint = f"xxhash64(0{''.join(f', isnull({value}), {value}' for value in values)})"
-    collapsed = rows.groupBy(*keys, *carry).agg(
-        F.expr(f"min({fingerprint}) = max({fingerprint}) AS _agree"),
-        *(F.expr(f"min({value}) AS {value}") for value in values),
-    )
+    by_key = rows.dropna(subset=list(keys)).groupBy(*keys)
+    compared = by_key.agg(F.expr(f"min({fingerprint}) = max({fingerprint}) AS _agree"))
     message = F.concat(F.lit("conflicting rows for "), F.to_json(F.struct(*keys)))
-    return collapsed.where(F.assert_true("_agree", message).isNull()).drop("_agree")
+    return compared.where(F.assert_true("_agree", message).isNull()).count()
 
 
 def _every_slice(slices: str) -> Column:
@@ -106,27 +113,42 @@ def _hot_slots(rows: DataFrame) -> DataFrame:
 
 
 def lookup(
-    facts: DataFrame, source: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    checked: bool = False,
 ) -> DataFrame:
     """Give each fact the columns of the one narrow source row with its key. Both may be huge.
 
-    Copies in the source count once, rows that conflict on a wanted key fail the query, and null
-    keys never match. ``how`` is ``"inner"`` or ``"left"``. If a count shows either side to be
-    small, the other is not shuffled. Both are read more than once, so pass plain scans.
+    Copies in the source count once and null keys never match. Source rows that conflict on any
+    key, wanted or not, fail the call; say ``checked`` if there can be none. ``how`` is ``"inner"``
+    or ``"left"``. If a count shows either side to be small, the other is not shuffled. Both are
+    read more than once, so pass plain scans.
     """
     keys = list(keys)
+    small = fits_broadcast(source) if checked else refuse_conflicts(source, keys) <= BROADCAST_ROWS
     source = source.dropna(subset=keys)
-    if not fits_broadcast(source):
+    if not small:
         if not fits_broadcast(facts):
-            return _salted_lookup(facts, source, keys, how)
+            return _salted_lookup(facts, source.distinct(), keys, how)
         source = source.join(F.broadcast(facts.select(*keys)), keys, "left_semi")
-    return facts.join(F.broadcast(one_per_key(source, keys)), keys, how)
+    return facts.join(F.broadcast(source.distinct()), keys, how)
+
+
+def flag_known(rows: DataFrame, source: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add a column that tells whether ``source`` has a row's key, which may be hot in both."""
+    known = source.select(*keys).distinct().withColumn(flag, F.lit(True))
+    if fits_broadcast(source):
+        flagged = rows.join(F.broadcast(known), list(keys), "left")
+    else:
+        flagged = lookup(rows, known, keys, "left", checked=True)
+    return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
 def unmatched(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is null or missing from ``source``: an anti-join by :func:`lookup`."""
-    known = source.selectExpr(*keys, "true AS _known")
-    return lookup(rows, known, keys, "left").where("_known IS NULL").select(*rows.columns)
+    """The rows whose key is null or missing from ``source``."""
+    return flag_known(rows, source, keys, "_known").where("NOT _known").select(*rows.columns)
 
 
 def _salted_lookup(facts: DataFrame, source: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -134,7 +156,7 @@ def _salted_lookup(facts: DataFrame, source: DataFrame, keys: Sequence[str], how
 
     Hot keys are found by counting the facts per hash slot, which shuffles next to nothing. The
     facts of an overfull slot are cut into slices, and only that slot's source rows are copied to
-    them. The shuffle that collapses the source also serves the join.
+    them. The source has one row per key, so the copies are bounded by its keys times the slices.
     """
     same_type = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
     slot = hash_shard(_LOOKUP_SLOTS, *same_type)
@@ -144,23 +166,20 @@ def _salted_lookup(facts: DataFrame, source: DataFrame, keys: Sequence[str], how
     salted = slotted.join(hot, "_slot", "left").select(*facts.columns, spread.alias("_slice"))
     copies = source.withColumn("_slot", slot).join(hot, "_slot", "left")
     copies = copies.select(*source.columns, _every_slice("_slices").alias("_slice"))
-    unique = one_per_key(copies, keys, carry=["_slice"])
-    return salted.join(unique, [*keys, "_slice"], how).drop("_slice")
+    return salted.join(copies, [*keys, "_slice"], how).drop("_slice")
 
 
 def _tile_grid(left: DataFrame, right: DataFrame, key: Column) -> DataFrame | None:
-    """How many slices ``_across`` and ``_down`` the largest keys need, or None if no key does.
-
-    Keys beyond the limit are joined in one piece, like the small ones.
-    """
+    """How many slices ``_across`` and ``_down`` each large key needs; None if none is large."""
     sides = left.select(key, F.lit(True).alias("on_left")).union(right.select(key, F.lit(False)))
     grid = sides.groupBy("_key").agg(
         F.expr(f"greatest(int(ceil(count_if(on_left) / {TILE_SIDE})), 1) AS _across"),
         F.expr(f"greatest(int(ceil(count_if(NOT on_left) / {TILE_SIDE})), 1) AS _down"),
     )
-    tiles = F.expr("bigint(_across) * _down")
-    largest = grid.where(tiles > 1).orderBy(tiles.desc()).limit(_TILED_KEYS).toArrow()
-    return F.broadcast(left.sparkSession.createDataFrame(largest)) if largest.num_rows else None
+    large = grid.where("_across > 1 OR _down > 1")
+    if large.isEmpty():
+        return None
+    return broadcast_if_small(OwnFolder(left.sparkSession, "tile_grid").store(large))
 
 
 def tiled_join(

@@ -31,7 +31,7 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
 def update_from(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copy the source's other columns, nulls included, to the rows that match it by key.
 
-    Unmatched rows and the row count stay. Conflicting source rows for one key fail the query.
+    Unmatched rows and the row count stay. Conflicting source rows for any key fail the call.
     """
     assigned = [column for column in source.columns if column not in keys]
     renamed = source.withColumnsRenamed({column: f"_new_{column}" for column in assigned})
@@ -94,14 +94,14 @@ def accumulate(
 
     Columns of ``changes`` other than ``sums`` and ``maxima`` are the key. The table is partitioned
     and has one more column, ``last_increment``, by which a repeat after a stop recognises the rows
-    that were already changed. An increment must be finished before the next one starts.
+    that were already changed. An increment must be finished before the next, higher one starts.
     """
     keys = [column for column in changes.columns if column not in (*sums, *maxima)]
     has_it = F.col(LAST_INCREMENT) == increment
     totals = [
         *(F.coalesce(F.max(F.when(has_it, F.col(name))), F.sum(name)).alias(name) for name in sums),
         *(F.max(name).alias(name) for name in maxima),
-        F.lit(increment).alias(LAST_INCREMENT),
+        F.max(F.coalesce(LAST_INCREMENT, F.lit(increment))).alias(LAST_INCREMENT),
     ]
 
     def add_to(matched: DataFrame) -> DataFrame:

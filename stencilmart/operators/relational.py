@@ -36,7 +36,8 @@ def filter_group_size(
 ) -> DataFrame:
     """All rows of the groups in :func:`groups_of_size`. Rows with a null key drop out."""
     scratch = OwnFolder(rows.sparkSession, "group_sizes")
-    return lookup(rows, scratch.store(groups_of_size(rows, keys, at_least, at_most)), keys)
+    groups = scratch.store(groups_of_size(rows, keys, at_least, at_most))
+    return lookup(rows, groups, keys, checked=True)
 
 
 def pivot_ranked(

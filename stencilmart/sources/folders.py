@@ -21,6 +21,7 @@ from stencilmart.session import session_option
 
 _PUBLISHED = "_PUBLISHED"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -34,6 +35,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing path really lies, behind any mount table."""
+    file_system, location = _locate(spark, path)
+    return file_system.resolvePath(location).toString()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the paths below a folder that match a glob pattern, in name order."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
@@ -104,17 +111,31 @@ class OwnFolder:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into this folder, where they outlive any executor.
 
-        Nothing needs the shuffles that led to them any more, so Spark frees those at once.
+        Nothing needs the shuffles that led to them any more, so Spark frees those at once. The
+        rows themselves go with the folder, or at the latest when the application ends.
         """
         path = f"{self.path}/{uuid.uuid4().hex}"
         with session_option(rows.sparkSession, _FREE_SHUFFLES, "true"):
             rows.write.parquet(path)
+        file_system, location = _locate(self._spark, self.path)
+        file_system.deleteOnExit(location)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def store_narrow(self, rows: DataFrame) -> DataFrame:
+        """:meth:`store` rows of a few small values in few files, in no particular order.
+
+        Adaptive execution sees to that where it may merge partitions. Where it may not, every
+        shuffle partition would become a tiny file, so the finished rows are dealt out anew.
+        """
+        if self._spark.conf.get(_MERGE_PARTITIONS) == "false":
+            rows = rows.repartition(self._spark.sparkContext.defaultParallelism)
+        return self.store(rows)
+
     def remove(self) -> None:
         """Remove the folder with everything that was written into it."""
         file_system, location = _locate(self._spark, self.path)
         file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
     def __enter__(self) -> OwnFolder:
         return self

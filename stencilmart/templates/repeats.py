@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stencilmart.functions.text import REPEAT_OPENER, fill, has_repeat_opener, repeat_block
-from stencilmart.operators.joins import lookup, tiled_join, unmatched
+from stencilmart.operators.joins import flag_known, tiled_join, unmatched
 from stencilmart.sources.folders import OwnFolder
 
 _REPEAT_TABLE = ["template_id", "spec_no"]
 
 _PROBLEM = """CASE WHEN unclosed THEN 'unclosed'
     WHEN several_blocks THEN 'several_blocks'
-    WHEN known IS NULL THEN 'unknown_spec'
+    WHEN NOT known THEN 'unknown_spec'
     WHEN text_outside THEN 'text_outside' END"""
 
 
@@ -61,8 +61,7 @@ class MarkedLines:
             (F.regexp_count("line_text", F.lit(REPEAT_OPENER)) > 1).alias("several_blocks"),
             F.concat(block.before, block.after).rlike(r"[^ \t]").alias("text_outside"),
         )
-        tables = self._repeat_rows.selectExpr(*_REPEAT_TABLE, "true AS known")
-        checked = lookup(findings, tables, _REPEAT_TABLE, "left")
+        checked = flag_known(findings, self._repeat_rows, _REPEAT_TABLE, "known")
         named = checked.selectExpr(*self._identity, f"{_PROBLEM} AS problem")
         return named.where("problem IS NOT NULL")
 

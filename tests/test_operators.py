@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stencilmart.operators import joins
+from stencilmart.operators.components import connected_components
 from stencilmart.operators.joins import lookup, not_yet_in
 from stencilmart.operators.mutations import delete_matching, update_from, update_where
 from stencilmart.operators.overlap import shared_members
@@ -13,6 +17,7 @@ from stencilmart.operators.profiling import exact_profile, frequent_values
 from stencilmart.operators.ranking import top_per_group
 from stencilmart.operators.relational import filter_group_size, pivot_ranked, union_all
 from stencilmart.operators.spec_columns import ColumnSpec, columns_from_specs
+from stencilmart.sources.folders import OwnFolder
 from tests.support import assert_rows
 
 
@@ -33,6 +38,22 @@ def test_lookup_refuses_conflicting_source_rows(frame, other):
         lookup(frame("id int", (7,)), source, ["id"]).collect()
 
 
+@pytest.mark.parametrize("limit", [0, 2, 100])
+def test_a_conflict_on_an_unwanted_key_is_refused_at_every_size(frame, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
+    source = frame("id int, value int", (1, 1), (2, 2), (7, 1), (7, 2))
+    with pytest.raises(PySparkException, match="conflicting rows"):
+        lookup(frame("id int", (1,)), source, ["id"]).collect()
+
+
+def test_components_of_a_shuffled_chain_and_a_star(spark, frame):
+    chain = random.Random(1).sample(range(40), 40)
+    edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (50, 50)]
+    found = connected_components(frame("a bigint, b bigint", *edges), OwnFolder(spark, "test"))
+    expected = [(node, 0) for node in range(1, 40)] + [(n, 100) for n in [*range(101, 400), 999]]
+    assert_rows(found, expected)
+
+
 def test_update_where_assigns_from_the_old_row(frame):
     rows = frame("a int, b int", (1, 2), (5, 6), (None, 0))
     swapped = update_where(rows, F.col("a") < 3, {"a": F.col("b"), "b": F.col("a")})

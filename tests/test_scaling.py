@@ -77,6 +77,29 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_facts(spark, hot):
     assert sum(sizes) == 90_000 and max(sizes) < 1.3 * 90_000 / 8
 
 
+@pytest.mark.usefixtures("no_rescue", "as_if_huge")
+def test_a_key_that_is_hot_on_both_sides_is_copied_once_per_slice(spark, monkeypatch):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    copied = []
+
+    def salted(facts, source, *args, join=joins._salted_lookup):
+        copied.append(source.count())
+        return join(facts, source, *args)
+
+    monkeypatch.setattr(joins, "_salted_lookup", salted)
+    assert joins.lookup(rows, rows, ["key"]).count() == 9000
+    assert joins.unmatched(rows, rows, ["key"]).isEmpty()
+    assert copied == [6001, 6001]
+
+
+@pytest.mark.usefixtures("no_rescue")
+def test_a_group_with_a_third_of_the_rows_gets_its_summary_in_all_tasks(spark):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    groups = rows.groupBy("key").agg(F.count("*").alias("size"))
+    sizes = rows_per_task(joins.join_groups(rows, groups, "key"))
+    assert sum(sizes) == 90_000 and max(sizes) < 1.5 * 90_000 / 8
+
+
 @pytest.mark.usefixtures("no_rescue", "as_if_huge")
 def test_tiled_join_spreads_the_output_of_a_single_key(spark):
     left, right = (spark.range(300).selectExpr("1 AS key", f"id AS {side}") for side in "ab")

@@ -93,4 +93,4 @@ def test_an_increment_that_stopped_halfway_is_added_once(family, frame):
     accumulate(table, changes.union(frame("id int, part int, n bigint", (3, 1, 1))), 0, ["n"])
     accumulate(table, changes.where("part = 1"), 1, ["n"])
     accumulate(table, changes, 1, ["n"])
-    assert_rows(table.read().select("id", "n"), [(1, 10), (2, 14), (3, 1)])
+    assert_rows(table.read().drop("part"), [(10, 1, 1), (14, 1, 2), (1, 0, 3)])
