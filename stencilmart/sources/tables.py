@@ -195,23 +195,32 @@ class Table:
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the others listed in ``also``.
 
-        All files are written first. Each partition then switches in one step of its own, so
-        repeating the call repairs a stop between two switches. Say ``arranged`` if each task
-        holds rows of only a few partitions, to save a shuffle.
+        All files are written first, and each partition then switches in a step of its own. If one
+        cannot, the others are switched back; if the process dies instead, repeating the call
+        repairs it. Say ``arranged`` if each task holds rows of only a few partitions, to save a
+        shuffle.
         """
         folder = self._write_version(self._conform(rows), self.partition_columns, arranged)
         filled = self._partitions_in(folder)
         emptied = {p: self._path_of(folder, p) for p in map(_as_partition, also) if p not in filled}
         for path in emptied.values():
             make_folder(self.spark, path)
-        paths, existing = filled | emptied, self.partitions()
-        self._add_partitions({p: path for p, path in paths.items() if p not in existing})
-        switches = (
-            partial(self._alter, f"{self._clause(p)} SET LOCATION {_literal(paths[p])}")
-            for p in existing & set(paths)
-        )
-        side_by_side(self.spark, switches)
-        self._supersede(folder, set(paths))
+        self._commit(folder, filled | emptied)
+
+    def replace_partition(self, partition: Sequence[object], rows: DataFrame) -> None:
+        """Make ``rows``, which lack the partition columns, one partition. They keep their order."""
+        fields = [field for field in self.read().schema if field.name not in self.partition_columns]
+        folder = self._write_version(rows.to(StructType(fields)))
+        self._commit(folder, {_as_partition(partition): folder.path})
+
+    def define_as(self, query: str) -> Table:
+        """Make this name a view of a SQL query, in place of any earlier view."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
+        return self
+
+    def companion(self, ending: str) -> Table:
+        """The table whose name is this one's with an ending."""
+        return Table(self.spark, self.database, f"{self.name}_{ending}")
 
     def drop_partitions(self, partitions: set[Partition]) -> None:
         """Take partitions out of the catalog."""
@@ -242,7 +251,7 @@ class Table:
 
     def stale_folders(self) -> list[str]:
         """The version folders, of any run, that hold no live file. Ask while nobody writes."""
-        live = [self._describe()["location"], *self.read().inputFiles()]
+        live = [self._describe().get("location", ""), *self.read().inputFiles()]
         names = {part for path in live for part in path.split("/")}
         versions = glob(self.spark, self._home, "version_*")
         return [path for path in versions if path.rsplit("/", 1)[1] not in names]
@@ -251,9 +260,28 @@ class Table:
     def _home(self) -> str:
         return f"{self.spark.catalog.getDatabase(self.database).locationUri}/{self.name}"
 
-    def _describe(self) -> dict:
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} AS JSON").collect()
-        return json.loads(described[0][0])
+    def _describe(self, part: str = "") -> dict:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} {part} AS JSON")
+        return json.loads(described.collect()[0][0])
+
+    def _commit(self, folder: OwnFolder, paths: dict[Partition, str]) -> None:
+        """Point partitions at their new paths: all of them or, after an error, none."""
+        moved = list(self.partitions() & set(paths))
+        details = (partial(self._describe, self._clause(partition)) for partition in moved)
+        earlier = {p: d["location"] for p, d in zip(moved, side_by_side(self.spark, details))}
+        added = {partition: path for partition, path in paths.items() if partition not in earlier}
+        try:
+            self._add_partitions(added)
+            self._move_partitions({partition: paths[partition] for partition in moved})
+        except Exception:
+            self._move_partitions(earlier)
+            self.drop_partitions(set(added))
+            raise
+        self._supersede(folder, set(paths))
+
+    def _move_partitions(self, paths: dict[Partition, str]) -> None:
+        changes = (f"{self._clause(p)} SET LOCATION {_literal(path)}" for p, path in paths.items())
+        side_by_side(self.spark, (partial(self._alter, change) for change in changes))
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name} {change}")

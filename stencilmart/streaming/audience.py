@@ -10,10 +10,8 @@ from stencilmart.audience import signals
 from stencilmart.audience.intake import take_in_requests
 from stencilmart.audience.scoring import AUDIENCE_SCHEMA, Scoring, requested_only
 from stencilmart.audience.settings import Settings
-from stencilmart.operators.joins import broadcast_if_small
-from stencilmart.operators.mutations import merge
+from stencilmart.operators.joins import lookup
 from stencilmart.operators.relational import union_all
-from stencilmart.operators.shards import ensure_sharded, with_shard
 from stencilmart.sources.dataset import Tables
 from stencilmart.sources.tables import Table
 from stencilmart.streaming.journal import Journal
@@ -22,6 +20,9 @@ from stencilmart.streaming.runner import Delivery, Progress
 LOGS = ("browses", "bids", "purchases")
 
 _BOUGHT = "bought"
+_LATEST_SCORES = """SELECT DISTINCT * EXCEPT (latest)
+    FROM (SELECT *, max(scored_in) OVER (PARTITION BY user_id) AS latest FROM {rows})
+    WHERE scored_in = latest"""
 
 
 def take_in_arriving_requests(
@@ -42,11 +43,17 @@ def follow_logs(
 
     A score depends only on which categories a user has browsed, bid in or bought in. Each
     delivery adds those facts to ``facts``, and the users it names are scored again from all of
-    theirs. Their audience rows are replaced, which may add, change or withdraw rows.
+    theirs. ``audience`` is the view of each user's latest rows, so a delivery may add, change or
+    withdraw rows without rewriting those of anyone else.
     """
-    journal = Journal(facts, "signal string, user_id bigint, category_id bigint")
-    ensure_sharded(audience, AUDIENCE_SCHEMA, "user_id")
     tables, settings = scoring.tables, scoring.settings
+    signals.check_listings(tables)
+    known = Journal(facts, "signal string, user_id bigint, category_id bigint", "user_id")
+    schema = f"{AUDIENCE_SCHEMA}, scored_in bigint"
+    scores = Journal(audience.companion("journal"), schema, "user_id", _LATEST_SCORES)
+    audience.define_as(
+        f"SELECT * EXCEPT (scored_in) FROM ({scores.merged_sql()}) WHERE prob_score IS NOT NULL"
+    )
     events = {
         "browse": signals.counted_browses(streams, settings),
         "bid": signals.recent_bids(streams, settings),
@@ -59,17 +66,17 @@ def follow_logs(
         bids = signals.with_listed_category(bids.select("user_id", "item_id"), tables, settings)
         activity = signals.category_counts({"browse": browses, "bid": bids}, scoring.lists)
         bought = requested_only(purchases.drop("item_id"), tables["campaign_requests"])
-        return signals.in_cohort(activity.drop("n").unionByName(bought), tables["cohort_users"])
+        return activity.drop("n").unionByName(bought)
 
     def apply(delivery: Delivery) -> None:
-        journal.compact()
-        arrived = delivery.store(delivery.rows.distinct())
-        new_facts = journal.record(delivery.number, facts_of(arrived))
-        users = delivery.store(with_shard(new_facts.select("user_id").distinct(), audience))
-        known = journal.read().join(broadcast_if_small(users), "user_id", "left_semi").distinct()
+        members = lookup(delivery.rows, tables["cohort_users"], ["user_id"], checked=True)
+        new_facts = known.record(delivery.number, facts_of(delivery.store(members.distinct())))
+        theirs = known.history_of(new_facts, delivery.number).unionByName(new_facts)
         is_purchase = F.col("signal") == _BOUGHT
-        activity = signals.by_user(known.where(~is_purchase))
-        members = with_shard(scoring.audience(activity, known.where(is_purchase)), audience)
-        merge(audience, users, ["user_id"], lambda _old_rows: members)
+        activity = signals.by_user(theirs.where(~is_purchase).distinct())
+        rows = scoring.audience(activity, theirs.where(is_purchase))
+        # A row without a score withdraws a user's earlier rows even if no new ones follow.
+        rows = rows.unionByName(new_facts.select("user_id").distinct(), allowMissingColumns=True)
+        scores.record(delivery.number, rows.withColumn("scored_in", F.lit(delivery.number)))
 
-    return progress.start(union_all(tagged, fill_missing=True), apply, [facts, audience])
+    return progress.start(union_all(tagged, fill_missing=True), apply, [facts, scores.table])

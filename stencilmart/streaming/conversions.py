@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from stencilmart.audience.settings import Settings
 from stencilmart.functions.dates import days_before
 from stencilmart.operators.joins import fits_broadcast
-from stencilmart.operators.mutations import upsert
 from stencilmart.operators.relational import union_all
 from stencilmart.sources.tables import Table
 from stencilmart.streaming.journal import Journal
@@ -18,9 +17,11 @@ from stencilmart.streaming.runner import Delivery, Progress
 _PAIR = ["user_id", "category_id"]
 _DAYS_SCHEMA = "user_id bigint, category_id bigint, day date, is_purchase boolean"
 _MATCH_SCHEMA = (
-    "user_id bigint, category_id bigint, purchase_date date, browse_days int, last_browse date, "
-    "week date"
+    "user_id bigint, category_id bigint, purchase_date date, browse_days int, last_browse date"
 )
+_FULLEST_MATCHES = """SELECT user_id, category_id, purchase_date,
+    max(browse_days) AS browse_days, max(last_browse) AS last_browse
+    FROM {rows} GROUP BY user_id, category_id, purchase_date"""
 
 
 def changed_matches(active_days: DataFrame, lookback: int) -> DataFrame:
@@ -55,10 +56,12 @@ def match_conversions(
 
     A stream-to-stream join without a lateness limit would hold both logs in its state for ever.
     Here each delivery adds its distinct active days to ``days``, only the dates around it are
-    matched again, and only the matches that it changes are written.
+    read and matched again, and only the matches that it changes are written. A match only ever
+    gains browses, so ``matches`` is the view of the fullest form of each.
     """
-    journal = Journal(days, _DAYS_SCHEMA)
-    matches.ensure(_MATCH_SCHEMA, ["week"])
+    journal = Journal(days, _DAYS_SCHEMA, "day")
+    found = Journal(matches.companion("journal"), _MATCH_SCHEMA, "purchase_date", _FULLEST_MATCHES)
+    matches.define_as(found.merged_sql())
     lookback = settings.browse_days
     events = union_all(
         log.where(settings.on_site()).selectExpr(*_PAIR, f"{day} AS day", f"{kind} AS is_purchase")
@@ -66,19 +69,18 @@ def match_conversions(
     )
 
     def apply(delivery: Delivery) -> None:
-        journal.compact()
         fresh = journal.record(delivery.number, delivery.rows.distinct())
         first, last = fresh.agg(F.min("day"), F.max("day")).first()
         if first is None:
             return
-        nearby = journal.read(mark_new=delivery.number).where(
+        nearby = journal.before(delivery.number).where(
             f"day BETWEEN {days_before(first, lookback)} AND {days_before(last, -lookback)}"
         )
         if fits_broadcast(fresh):
             nearby = nearby.join(F.broadcast(fresh), _PAIR, "left_semi")
+        nearby = nearby.withColumn("is_new", F.lit(False))
+        nearby = nearby.unionByName(fresh.withColumn("is_new", F.lit(True)))
         with_purchase = nearby.join(nearby.where("is_purchase"), _PAIR, "left_semi")
-        led = changed_matches(with_purchase, lookback)
-        changes = delivery.store(led.withColumn("week", F.trunc("purchase_date", "week")))
-        upsert(matches, changes, [*_PAIR, "purchase_date"])
+        found.record(delivery.number, changed_matches(with_purchase, lookback))
 
-    return progress.start(events.dropna(), apply, [days, matches])
+    return progress.start(events.dropna(), apply, [days, found.table])

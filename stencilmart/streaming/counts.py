@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stencilmart.audience.settings import Settings
-from stencilmart.audience.signals import counted_bids, in_cohort
+from stencilmart.audience.signals import check_listings, recent_bids, with_listed_category
 from stencilmart.functions.dates import days_before
-from stencilmart.operators.mutations import LAST_INCREMENT, accumulate, merge, upsert
-from stencilmart.operators.shards import ensure_sharded, with_shard
-from stencilmart.sources.dataset import Tables, with_tables
-from stencilmart.sources.tables import Table
+from stencilmart.operators.joins import lookup
+from stencilmart.operators.mutations import upsert
+from stencilmart.sources.dataset import Tables
+from stencilmart.sources.tables import Table, arrange
+from stencilmart.streaming.journal import Journal
 from stencilmart.streaming.runner import Delivery, Progress
 
 LATE_DAYS = 2
 
 _PAIR = ["user_id", "category_id"]
 _PAIR_SCHEMA = "user_id bigint, category_id bigint"
-_LATEST_PURCHASE = "latest_purchase"
+_LATEST_TOTALS = """SELECT user_id, category_id, max(n) AS n, max(last_bid) AS last_bid
+    FROM {rows} GROUP BY user_id, category_id"""
 
 
 def count_daily_browses(browses: DataFrame, table: Table, progress: Progress) -> StreamingQuery:
@@ -51,20 +53,27 @@ def count_cohort_bids(
 ) -> StreamingQuery:
     """Keep ``n`` and ``last_bid`` per cohort user and category, for the bids that count.
 
-    The keys grow with the users, so the stored table is the only state.
+    The keys grow with the users, so the stored journal is the only state. A delivery adds the new
+    totals of its own pairs to it, and ``table`` is the view of every pair's latest.
     """
-    schema = f"{_PAIR_SCHEMA}, n bigint, last_bid date, {LAST_INCREMENT} bigint"
-    ensure_sharded(table, schema, "user_id")
+    check_listings(tables)
+    schema = f"{_PAIR_SCHEMA}, n bigint, last_bid date"
+    journal = Journal(table.companion("journal"), schema, "user_id", _LATEST_TOTALS)
+    table.define_as(journal.merged_sql())
 
     def apply(delivery: Delivery) -> None:
-        counted = counted_bids(with_tables(tables, bids=delivery.rows), settings)
-        counts = counted.groupBy(*_PAIR).agg(
-            F.count("*").alias("n"), F.max("day").alias("last_bid")
+        counted = with_listed_category(delivery.rows, tables, settings)
+        members = lookup(counted, tables["cohort_users"], ["user_id"], checked=True)
+        tallies = F.expr("count(*) AS n"), F.expr("max(day) AS last_bid")
+        counts = delivery.store(members.groupBy(*_PAIR).agg(*tallies))
+        earlier = journal.history_of(counts, delivery.number).groupBy(*_PAIR)
+        earlier = earlier.agg(F.expr("max(n) AS old_n"), F.expr("max(last_bid) AS old_bid"))
+        totals = counts.join(earlier, _PAIR, "left").selectExpr(
+            *_PAIR, "n + coalesce(old_n, 0) AS n", "greatest(last_bid, old_bid) AS last_bid"
         )
-        changes = delivery.store(with_shard(in_cohort(counts, tables["cohort_users"]), table))
-        accumulate(table, changes, delivery.number, sums=["n"], maxima=["last_bid"])
+        journal.record(delivery.number, totals)
 
-    return progress.start(bids, apply, [table])
+    return progress.start(recent_bids({"bids": bids}, settings), apply, [journal.table])
 
 
 def list_recent_buyers(
@@ -72,34 +81,28 @@ def list_recent_buyers(
 ) -> StreamingQuery:
     """Keep the users and categories with a purchase in the window that ends with the latest one.
 
-    ``eligible_from`` is the first run date that no longer suppresses the pair. The window's end
-    is stored with the table and only moves forward, so a late purchase revives nothing.
+    ``eligible_from`` is the first run date that no longer suppresses the pair. A delivery adds its
+    pairs to one partition per date, dates that leave the window are dropped whole, and ``table``
+    is the view of each pair's last date. The window only moves forward, so a late purchase revives
+    nothing.
     """
-    ensure_sharded(table, f"{_PAIR_SCHEMA}, last_purchase date, eligible_from date", "user_id")
-    usable = purchases.where(settings.on_site())
-    usable = usable.selectExpr("user_id", "category_id", "purchase_date AS last_purchase").dropna()
-
-    def latest_per_pair(rows: DataFrame) -> DataFrame:
-        pairs = rows.groupBy(*_PAIR, "shard")
-        latest = pairs.agg(F.max("last_purchase").alias("last_purchase"))
-        eligible_from = F.date_add("last_purchase", settings.purchase_days + 1)
-        return latest.withColumn("eligible_from", eligible_from)
+    days, window = table.companion("days"), settings.purchase_days
+    days.ensure(f"{_PAIR_SCHEMA}, purchase_date date", ["purchase_date"])
+    table.define_as(
+        f"""SELECT user_id, category_id, max(purchase_date) AS last_purchase,
+                   date_add(max(purchase_date), {window + 1}) AS eligible_from
+            FROM {days.sql_name} GROUP BY user_id, category_id"""
+    )
+    usable = purchases.where(settings.on_site()).select(*_PAIR, "purchase_date").dropna()
 
     def apply(delivery: Delivery) -> None:
-        changes = delivery.store(latest_per_pair(with_shard(delivery.rows, table)))
-        newest = changes.agg(F.max("last_purchase")).first()[0]
+        [newest] = delivery.rows.agg(F.max("purchase_date")).first()
         if newest is None:
             return
-        known = date.fromisoformat(table.properties().get(_LATEST_PURCHASE, str(date.min)))
-        recent = f"last_purchase > {days_before(max(known, newest), settings.purchase_days)}"
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return latest_per_pair(stored.unionByName(changes).where(recent))
-
-        if newest > known:
-            table.replace_partitions(merged(table.read()), also=table.partitions())
-            table.set_property(_LATEST_PURCHASE, str(newest))
-        else:
-            merge(table, changes.where(recent), _PAIR, merged, spares_others=True)
+        stored = [date.fromisoformat(day) for (day,) in days.partitions()]
+        latest = max([newest, *stored])
+        recent = delivery.rows.where(f"purchase_date > {days_before(latest, window)}").distinct()
+        days.append(arrange(recent, ["purchase_date"]))
+        days.drop_partitions({(str(day),) for day in stored if (latest - day).days >= window})
 
-    return progress.start(usable, apply, [table])
+    return progress.start(usable, apply, [days])

@@ -1,41 +1,72 @@
-"""Tables that grow by one partition per delivery, so that adding rows rewrites nothing."""
+"""Tables that a delivery only adds to, so that its cost follows its size and not the history's.
+
+Each delivery becomes one sorted *segment*. Readers see the segments through a query that merges
+them. Every few segments of one tier are merged into one of the next, so a row is rewritten once
+per tier, and there are only logarithmically many tiers.
+"""
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stencilmart.operators.joins import broadcast_if_small
 from stencilmart.sources.tables import Table
 
-MAX_PARTITIONS = 32
+SEGMENTS_PER_TIER = 8
 
-_MERGED = -1
+_LISTED_KEYS = 10_000
 
 
 class Journal:
-    """A table partitioned by ``delivery``. Recording a delivery again replaces its rows."""
+    """A table of segments that are sorted by ``key``, so that a filter on it skips most of each.
 
-    def __init__(self, table: Table, schema: str) -> None:
-        self.table = table.ensure(f"{schema}, delivery bigint", ["delivery"])
+    ``merged`` is a query over ``{rows}`` that keeps their columns and gives what they amount to.
+    It must not mind seeing a row twice, since a stop while segments are merged leaves both forms.
+    """
 
-    def read(self, mark_new: int | None = None) -> DataFrame:
-        """The rows of all deliveries; if one is named, with ``is_new`` true for its rows."""
-        rows = self.table.read()
-        if mark_new is not None:
-            rows = rows.withColumn("is_new", F.col("delivery") == mark_new)
-        return rows.drop("delivery")
+    def __init__(
+        self, table: Table, schema: str, key: str, merged: str = "SELECT DISTINCT * FROM {rows}"
+    ) -> None:
+        self.table = table.ensure(f"{schema}, tier int, delivery bigint", ["tier", "delivery"])
+        self._key, self._merged = key, merged
 
-    def record(self, number: int, rows: DataFrame) -> DataFrame:
-        """Store one delivery's rows, and return them as stored."""
-        self.table.replace_partitions(rows.withColumn("delivery", F.lit(number)), arranged=True)
-        return self.table.read_partitions([(number,)]).drop("delivery")
+    def merged_sql(self, segments: str = "true") -> str:
+        """The query for what all segments, or those that meet a condition, amount to."""
+        rows = f"(SELECT * EXCEPT (tier, delivery) FROM {self.table.sql_name} WHERE {segments})"
+        return self._merged.format(rows=rows)
+
+    def before(self, number: int) -> DataFrame:
+        """The unmerged rows of the deliveries before one."""
+        return self.table.read().where(f"delivery < {number}").drop("tier", "delivery")
 
-    def compact(self) -> None:
-        """Once there are many partitions, merge them into one without duplicates.
+    def history_of(self, wanted: DataFrame, number: int) -> DataFrame:
+        """The rows of :meth:`before` whose whole-number key occurs in ``wanted``.
 
-        This is for journals that are read as a set: a stop halfway leaves some rows twice.
+        A few keys are handed to the scan, which then reads only the pages that can hold them.
         """
-        deliveries = self.table.partitions() - {(str(_MERGED),)}
-        if len(deliveries) >= MAX_PARTITIONS:
-            self.record(_MERGED, self.read().distinct())
-            self.table.drop_partitions(deliveries)
+        keys = wanted.select(self._key).distinct()
+        listed = [str(key) for (key,) in keys.take(_LISTED_KEYS + 1)]
+        if len(listed) > _LISTED_KEYS:
+            return self.before(number).join(broadcast_if_small(keys), self._key, "left_semi")
+        return self.before(number).where(f"{self._key} IN ({', '.join(listed) or 'null'})")
+
+    def record(self, number: int, rows: DataFrame) -> DataFrame:
+        """Store a delivery's rows, in place of any from an earlier attempt, and return them."""
+        self._compact(number)
+        segment = rows.hint("rebalance").sortWithinPartitions(self._key)
+        self.table.replace_partition((0, number), segment)
+        return self.table.read_partitions([(0, number)]).drop("tier", "delivery")
+
+    def _compact(self, number: int) -> None:
+        """Merge each full tier of the deliveries before one, which can no longer be repeated."""
+        for tier in count():
+            segments = [(int(level), int(last)) for level, last in self.table.partitions()]
+            if all(level < tier for level, _ in segments):
+                return
+            full = [(level, last) for level, last in segments if level == tier and last < number]
+            if len(full) >= SEGMENTS_PER_TIER:
+                merged = self.table.spark.sql(self.merged_sql(self.table.in_partitions(full)))
+                self.table.replace_partition((tier + 1, max(full)[1]), merged.orderBy(self._key))
+                self.table.drop_partitions({(str(level), str(last)) for level, last in full})

@@ -12,7 +12,6 @@ from stencilmart.operators.relational import union_all
 from stencilmart.session import side_by_side
 from stencilmart.sources.dataset import Tables
 from stencilmart.sources.tables import Table
-from stencilmart.streaming.journal import Journal
 from stencilmart.streaming.runner import Delivery, Progress
 from stencilmart.templates.rendering import SCRIPT_KEY, Rendering
 
@@ -24,7 +23,7 @@ def render_arriving_sets(
 
     Only the templates that a delivery names are picked out of the static tables and worked on.
     """
-    journal = Journal(scripts, "set_id bigint, status string, script string")
+    scripts.ensure("set_id bigint, status string, script string, delivery bigint", ["delivery"])
 
     def apply(delivery: Delivery) -> None:
         arrived = delivery.store(delivery.rows)
@@ -40,6 +39,6 @@ def render_arriving_sets(
             rendered.selectExpr("set_id", "'rendered' AS status", "script"),
             orphans.selectExpr("set_id", "'no_template' AS status", "string(null) AS script"),
         ]
-        journal.record(delivery.number, union_all(results))
+        scripts.replace_partition([delivery.number], union_all(results))
 
-    return progress.start(sets, apply)
+    return progress.start(sets, apply, [scripts])

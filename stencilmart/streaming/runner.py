@@ -7,6 +7,7 @@ and doubles nothing. No job sets a watermark: a row counts however late it is.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,9 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stencilmart.sources.dataset import SCHEMAS
-from stencilmart.sources.folders import OwnFolder
+from stencilmart.sources.folders import OwnFolder, read_text
 from stencilmart.sources.tables import Table
 
+_OWNER = "stream_id"
+
+
+class ForeignCheckpointError(RuntimeError):
+    """A table was filled through another checkpoint, whose deliveries have the same numbers."""
+
 
 def arriving(
     spark: SparkSession, table: str, inbox: str, max_files: int | None = None
@@ -30,8 +37,9 @@ def arriving(
 
 @dataclass(frozen=True)
 class Delivery:
-    """One micro-batch, with a scratch folder that lasts as long as it does."""
+    """One micro-batch of one checkpoint, with a scratch folder that lasts as long as it does."""
 
+    stream_id: str
     number: int
     rows: DataFrame
     scratch: OwnFolder
@@ -46,7 +54,6 @@ class Progress:
     """Where a job remembers what it has read, and how often it looks for more.
 
     Without an ``interval`` such as ``"5 minutes"``, the job works off what has arrived and ends.
-    A checkpoint belongs to the tables that it was first used with.
     """
 
     checkpoint: str
@@ -56,22 +63,33 @@ class Progress:
         self,
         stream: DataFrame,
         apply: Callable[[Delivery], None],
-        rewritten: Sequence[Table] = (),
+        owned: Sequence[Table] = (),
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Call ``apply`` for each delivery.
 
-        Files of the ``rewritten`` tables that one delivery supersedes are removed at the start of
-        the next, which leaves readers an interval to finish.
+        The ``owned`` tables belong to the checkpoint that first wrote to them, and refuse any
+        other. Their files that one delivery supersedes are removed at the start of the next,
+        which leaves readers an interval to finish.
         """
         spark = stream.sparkSession
 
         def on_delivery(rows: DataFrame, number: int) -> None:
-            for table in rewritten:
+            stream_id = json.loads(read_text(spark, f"{self.checkpoint}/metadata"))["id"]
+            for table in owned:
+                _take_over(table, stream_id)
                 table.remove_superseded()
             with OwnFolder(spark, "delivery") as scratch:
-                apply(Delivery(number, rows, scratch))
+                apply(Delivery(stream_id, number, rows, scratch))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_delivery).outputMode(output_mode)
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+
+def _take_over(table: Table, stream_id: str) -> None:
+    owner = table.properties().get(_OWNER)
+    if owner is None:
+        table.set_property(_OWNER, stream_id)
+    elif owner != stream_id:
+        raise ForeignCheckpointError(f"{table.sql_name} belongs to another checkpoint, {owner}")

@@ -14,10 +14,11 @@ from stencilmart.operators.mutations import LAST_INCREMENT, accumulate
 from stencilmart.sources.folders import OwnFolder
 from stencilmart.sources.tables import Table
 
-_KEY = ["user_id", "category_id", "browse_date"]
+_REQUIRED = ["user_id", "category_id", "browse_date"]
+_KEY = [*_REQUIRED, "site"]
 _SCHEMA = (
-    "user_id bigint, category_id bigint, browse_date date, n bigint, last_loaded timestamp_ntz, "
-    f"{LAST_INCREMENT} bigint"
+    "user_id bigint, category_id bigint, browse_date date, site int, n bigint, "
+    f"last_loaded timestamp_ntz, {LAST_INCREMENT} bigint"
 )
 _LEDGER = "increment."
 
@@ -39,13 +40,13 @@ class Increment:
 
 
 class DailyCounts:
-    """Browses per user, category and day, with a ledger of increments in the table's properties."""
+    """Browses per user, category, day and site (null being one), with a ledger of increments."""
 
     def __init__(self, table: Table) -> None:
         self.table = table.ensure(_SCHEMA, ["browse_date"])
 
     def read(self) -> DataFrame:
-        """``(user_id, category_id, browse_date, n, last_loaded)``."""
+        """``(user_id, category_id, browse_date, site, n, last_loaded)``."""
         return self.table.read().select(*_KEY, "n", "last_loaded")
 
     def ledger(self) -> dict[Increment, bool]:
@@ -72,7 +73,7 @@ class DailyCounts:
                 raise IncrementError(f"{increment} clashes with the {state} {other}")
         number = list(ledger).index(increment)
         arrived = browses.where(loaded_between(increment.since, increment.until))
-        counts = arrived.dropna(subset=_KEY).groupBy(*_KEY)
+        counts = arrived.dropna(subset=_REQUIRED).groupBy(*_KEY)
         counts = counts.agg(F.count("*").alias("n"), F.max("loaded_at").alias("last_loaded"))
         with OwnFolder(self.table.spark, "increment") as scratch:
             counts = scratch.store(counts)

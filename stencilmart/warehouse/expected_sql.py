@@ -27,7 +27,7 @@ SELECT ((user_id % 5 + 5) % 5)::INT AS shard, count(*) AS row_count,
 FROM browses WHERE user_id IS NOT NULL GROUP BY 1"""
 
 DAILY_BROWSE_COUNTS = """
-SELECT user_id, category_id, browse_date, count(*) AS n, max(loaded_at) AS last_loaded
+SELECT user_id, category_id, browse_date, site, count(*) AS n, max(loaded_at) AS last_loaded
 FROM browses
 WHERE user_id IS NOT NULL AND category_id IS NOT NULL AND browse_date IS NOT NULL
 GROUP BY ALL"""

@@ -18,13 +18,13 @@ def load_browses(extracts: str, loaded: Table, quarantine: Table, checkpoint: st
 
     A row that cannot be parsed, or lacks one of :data:`REQUIRED`, goes to the quarantine with
     its file and a ``reason``. A file with a wrong header fails the load. Each load writes
-    partitions of its own, so one that is repeated after a stop replaces itself, and old dates
-    are never rewritten.
+    partitions of its own, named by checkpoint and number. So one that is repeated after a stop
+    replaces itself, loads through other checkpoints add to it, and old dates are never rewritten.
     """
     schema = SCHEMAS["browses"]
-    loaded.ensure(f"{schema}, load_no bigint", ["browse_date", "load_no"])
+    loaded.ensure(f"{schema}, load_id string", ["browse_date", "load_id"])
     quarantine.ensure(
-        f"{schema}, raw_line string, file string, reason string, load_no bigint", ["load_no"]
+        f"{schema}, raw_line string, file string, reason string, load_id string", ["load_id"]
     )
     missing = ", ".join(f"if({column} IS NULL, 'no {column}', null)" for column in REQUIRED)
     reason = f"if(raw_line IS NULL, nullif(concat_ws(', ', {missing}), ''), 'unparsable') AS reason"
@@ -33,7 +33,8 @@ def load_browses(extracts: str, loaded: Table, quarantine: Table, checkpoint: st
     rows = reader.csv(extracts).selectExpr("*", "_metadata.file_path AS file", reason)
 
     def sort_out(delivery: Delivery) -> None:
-        parsed = delivery.store(delivery.rows).withColumn("load_no", F.lit(delivery.number))
+        load_id = F.lit(f"{delivery.stream_id}_{delivery.number}")
+        parsed = delivery.store(delivery.rows).withColumn("load_id", load_id)
         loaded.replace_partitions(parsed.where("reason IS NULL"))
         quarantine.replace_partitions(parsed.where("reason IS NOT NULL"))
 

@@ -32,6 +32,13 @@ def family(spark):
     return Family.scratch(spark, "test")
 
 
+@pytest.fixture
+def query_database(family, monkeypatch):
+    """The database that ready-made queries write to during this test."""
+    monkeypatch.setattr(Family, "scratch", lambda _spark, _label: family)
+    return family
+
+
 @pytest.fixture
 def frame(spark):
     """Builds a DataFrame from a schema, or the name of an input table, and rows."""

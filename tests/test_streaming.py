@@ -12,8 +12,9 @@ from stencilmart.audience.scoring import AUDIENCE_COLUMNS, Scoring
 from stencilmart.audience.settings import STANDARD_RUN
 from stencilmart.sources.dataset import SCHEMAS
 from stencilmart.streaming import audience, conversions, counts, journal, rendering
+from stencilmart.streaming.journal import Journal
 from stencilmart.streaming.runner import Progress, arriving
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 LOADED = datetime(2025, 5, 1)
 
@@ -56,7 +57,7 @@ class Feed:
 
 @pytest.fixture
 def feed(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(journal, "MAX_PARTITIONS", 2)
+    monkeypatch.setattr(journal, "SEGMENTS_PER_TIER", 2)
     return Feed(spark, frame, tmp_path)
 
 
@@ -71,7 +72,7 @@ def test_daily_counts_keep_late_rows_and_null_keys(feed, family):
     assert_rows(family.table("t").read().drop("month"), expected)
 
 
-def test_bid_counts_add_up_once(feed, family, frame):
+def test_bid_counts_add_up_once(feed, family, frame, tmp_path):
     tables = {
         "listings": frame("listings", (5, 3, 0, april(30)), (5, 3, 0, april(30))),
         "cohort_users": frame("cohort_users", (1,), (1,)),
@@ -88,6 +89,45 @@ def test_bid_counts_add_up_once(feed, family, frame):
     feed.deliver(start, stop_once=True, bids=[bid(1, 5, 1)])
     totals = family.table("t").read().select("user_id", "category_id", "n", "last_bid")
     assert_rows(totals, [(1, 3, 3, april(20))])
+    feed.deliver(start, stop_once=True, bids=[bid(1, 5, 25)])
+    with pytest.raises(StreamingQueryException, match="belongs to another checkpoint"):
+        start(Progress(str(tmp_path / "another"))).awaitTermination()
+    assert_rows(family.table("t").read(), [(1, 3, 4, april(25))])
+
+
+def test_a_small_delivery_writes_and_reads_little_of_a_large_table(feed, family, spark, frame):
+    users, stored = 100_000, family.table("t_journal")
+    tables = {
+        "listings": frame("listings", (5, 3, 0, april(30))),
+        "cohort_users": spark.range(users).toDF("user_id"),
+    }
+
+    def start(progress):
+        bids = feed.stream("bids")
+        return counts.count_cohort_bids(bids, tables, STANDARD_RUN, family.table("t"), progress)
+
+    def deliver(step):
+        bids = [(user, 5, april(20), 0, april(30), LOADED) for user in range(0, users, step)]
+        feed.deliver(start, bids=bids)
+        files = stored.read().select("_metadata.file_path", "_metadata.file_size")
+        return set(files.distinct().collect())
+
+    before, after = deliver(step=1), deliver(step=users // 100)
+    assert before < after
+    assert sum(size for _, size in after - before) < 0.02 * sum(size for _, size in before)
+    assert_rows(family.table("t").read().groupBy("n").count(), [(1, users - 100), (2, 100)])
+
+
+def test_a_journal_merges_tier_by_tier_and_hands_keys_to_the_scan(family, frame, monkeypatch):
+    monkeypatch.setattr(journal, "SEGMENTS_PER_TIER", 2)
+    facts, wanted = Journal(family.table("t"), "id bigint", "id"), frame("id bigint", (1,), (4,))
+    for number in range(5):
+        facts.record(number, frame("id bigint", (number,), (0,)))
+    assert facts.table.partitions() == {("2", "3"), ("0", "4")}
+    assert "In(id, [1,4])" in plan_of(facts.history_of(wanted, 5))
+    for listed_keys in (1, 2):
+        monkeypatch.setattr(journal, "_LISTED_KEYS", listed_keys)
+        assert_rows(facts.history_of(wanted, 4), [(1,)])
 
 
 def test_recent_buyers_expire_and_are_not_revived(feed, family):
@@ -103,7 +143,7 @@ def test_recent_buyers_expire_and_are_not_revived(feed, family):
     feed.deliver(start, stop_once=True, purchases=[purchase(3, 29)])
     feed.deliver(start, purchases=[purchase(1, 1), purchase(3, 10)])
     expected = [(2, 3, april(2), april(31)), (3, 3, april(29), april(58))]
-    assert_rows(table.read().drop("shard"), expected)
+    assert_rows(table.read(), expected)
 
 
 def test_a_published_score_can_fall_and_be_withdrawn(feed, family, frame):
@@ -168,7 +208,7 @@ def test_a_browse_counts_when_it_arrives_after_its_purchase(feed, family):
     feed.deliver(start, purchases=purchases, browses=browses(0, 1, 1, 10))
     feed.deliver(start, stop_once=True, browses=browses(19))
     expected = [(april(11), 2, april(10)), (april(20), 2, april(19)), (april(29), 1, april(19))]
-    assert_rows(matches.read().drop("week"), [(1, 3, *match) for match in expected])
+    assert_rows(matches.read(), [(1, 3, *match) for match in expected])
 
 
 def test_each_arriving_set_is_rendered_once(feed, family, frame):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stencilmart.sources.tsv import write_tsv
-from stencilmart.warehouse import daily_counts
+from stencilmart.warehouse import daily_counts, queries
 from stencilmart.warehouse.daily_counts import DailyCounts, Increment, IncrementError
 from stencilmart.warehouse.ingest import REQUIRED, load_browses, load_report
 from tests.support import assert_rows
@@ -49,6 +49,20 @@ def test_bad_rows_are_set_aside_with_a_reason(load, tmp_path):
     assert_rows(load_report(loaded, quarantine), [(DAY, 2, 2, 1), (None, 0, 1, 0)])
 
 
+def test_loads_through_two_checkpoints_add_up(family, frame, tmp_path):
+    tables, browse = (family.table("browses"), family.table("quarantine")), (1, 1, 3, DAY, 0, None)
+    for name, rows in {"first": 3, "second": 1}.items():
+        write_tsv(frame("browses", *[browse] * rows), f"{tmp_path}/{name}")
+        load_browses(f"{tmp_path}/{name}", *tables, f"{tmp_path}/{name}_checkpoint")
+    assert tables[0].read().count() == 4
+
+
+def test_profiled_tables_are_analysed(spark, odd_folder, query_database):
+    queries.column_stats(spark, odd_folder)
+    described = spark.sql(f"DESCRIBE EXTENDED {query_database.table('browses').sql_name} site")
+    assert dict(described.collect())["min"] == "0"
+
+
 def test_a_wrong_header_fails_the_load(load, tmp_path):
     (tmp_path / "in").mkdir()
     swapped = HEADER.replace("user_id\titem_id", "item_id\tuser_id")
@@ -77,4 +91,4 @@ def test_increments_count_once_whatever_happens(family, frame, monkeypatch):
     assert counts.ledger() == {late: True, early: False}
     DailyCounts(family.table("t")).apply(browses, early)
     assert counts.ledger() == {late: True, early: True}
-    assert_rows(counts.read(), [(1, 3, DAY, 3, midnight)])
+    assert_rows(counts.read(), [(1, 3, DAY, 0, 3, midnight)])
