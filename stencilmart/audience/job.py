@@ -1,7 +1,7 @@
 """The daily scoring job: take in requests, claim pending targets, publish audiences.
 
 The input tables, the queue and the claim belong to the database. The audience, the quarantine
-and the staging table carry the run's prefix. Every step can be repeated, and batches are marked
+and the staging tables carry the run's prefix. Every step can be repeated, and batches are marked
 done only after their audience is published, so a stopped run can always be finished by
 ``run(recover=True)``.
 """
@@ -9,6 +9,7 @@ done only after their audience is published, so a stopped run can always be fini
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,11 @@ from stencilmart.audience.intake import QUEUE_KEY, take_in_requests
 from stencilmart.audience.scoring import AUDIENCE_COLUMNS, AUDIENCE_SCHEMA, Scoring, best_per_batch
 from stencilmart.audience.settings import Model, Settings
 from stencilmart.audience.signals import RelatedLists, related_lists
-from stencilmart.operators.joins import not_yet_in
-from stencilmart.plans.parameters import as_date, as_int_list, read_parameters
+from stencilmart.operators.joins import already_in, not_yet_in
+from stencilmart.plans.parameters import as_date, as_int_list, read_bindings, typed_values
 from stencilmart.session import side_by_side
-from stencilmart.sources.dataset import Tables, database_tables, folder_tables
-from stencilmart.sources.tables import Family, Table, plain_name, plain_prefix
+from stencilmart.sources.dataset import Tables, database_tables, folder_tables, small_frame
+from stencilmart.sources.tables import Family, Partition, Table, plain_name, plain_prefix
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ RUN_PARAMETERS = {
     "sites": as_int_list,
     "run_date": as_date,
 }
-_OPTIONAL = {
+OPTIONAL_PARAMETERS = {
     "browse_days": int,
     "bid_days": int,
     "purchase_days": int,
@@ -63,7 +64,14 @@ def read_job_parameters(spark: SparkSession, path: str) -> tuple[Family, Setting
     It binds ``database``, ``prefix``, ``sites`` and ``run_date``. It may bind ``browse_days``,
     ``bid_days``, ``purchase_days``, ``max_rank`` and ``model``, the folder of a saved model.
     """
-    values = read_parameters(spark, path, RUN_PARAMETERS | _OPTIONAL, optional=_OPTIONAL)
+    return job_parameters(spark, read_bindings(spark, path))
+
+
+def job_parameters(
+    spark: SparkSession, bindings: Sequence[tuple[str, str]]
+) -> tuple[Family, Settings]:
+    """The family and settings that the rows of a parameter file describe."""
+    values = typed_values(bindings, RUN_PARAMETERS | OPTIONAL_PARAMETERS, OPTIONAL_PARAMETERS)
     family = Family(spark, values.pop("database"), values.pop("prefix"))
     if "model" in values:
         values["model"] = Model.load(spark, values["model"])
@@ -104,6 +112,27 @@ def audience_table(family: Family) -> Table:
     return family.table("audience").ensure(AUDIENCE_SCHEMA, ["batch_id"])
 
 
+def claimed_batches(claim: DataFrame) -> set[Partition]:
+    """The partitions of :func:`audience_table` that a claim covers."""
+    return set(map(tuple, claim.selectExpr("string(batch_id)").distinct().collect()))
+
+
+def unclaimed_scoring(family: Family, settings: Settings, batch_ids: Sequence[int] = ()) -> Scoring:
+    """A scoring that leaves the queue alone, for backfills, other markets and model fits.
+
+    It covers all targets of the named batches, whatever their status. Without names it covers the
+    pending targets and the batches that the family has published.
+    """
+    tables, audience = checked_inputs(family), family.table("audience")
+    rows, named = tables["work_queue"], [(str(batch_id),) for batch_id in batch_ids]
+    chosen = named or (audience.partitions() if audience.exists() else [])
+    batches = small_frame(family.spark, chosen, "id string").selectExpr("bigint(id) AS batch_id")
+    claim = queue.leaf_targets(already_in(rows, batches, ["batch_id"]), "batch_id")
+    if not named:
+        claim = claim.union(queue.claimable_targets(rows))
+    return Scoring.of_claim(tables, settings, claim.distinct())
+
+
 class ScoringJob:
     """One run against the stored queue of a database. :meth:`run` calls the steps in order."""
 
@@ -116,6 +145,7 @@ class ScoringJob:
         self.queue = shared.table("work_queue")
         self.claimed = shared.table("work_queue_claim")
         self.related = family.table("stage_related")
+        self.earlier = family.table("stage_earlier_members")
         self.quarantine = family.table("leaf_quarantine")
         self._holds_lock = False
 
@@ -136,15 +166,19 @@ class ScoringJob:
         return audience_table(self.family).read().select(*AUDIENCE_COLUMNS)
 
     def claim(self, recover: bool = False) -> DataFrame:
-        """Store the claim, set unreadable leaves aside and only then mark the queue."""
+        """Store the claim and what its batches have published, and only then mark the queue.
+
+        Unreadable leaves are set aside.
+        """
         self._lock(recover)
         statuses = (queue.PENDING, queue.CLAIMED) if recover else (queue.PENDING,)
         rows = self.queue.read()
         self.claimed.replace(queue.claimable_targets(rows, statuses))
-        self._set_aside(queue.unreadable_leaves(rows, statuses))
+        claim, unreadable = self.claimed.read(), queue.unreadable_leaves(rows, statuses)
+        steps = [partial(self._set_aside, unreadable), partial(self._note_members, claim)]
+        is_empty, *_ = side_by_side(self.family.spark, [claim.isEmpty, *steps])
         self.queue.replace(queue.mark_claimed(rows))
-        claim = self.claimed.read()
-        if claim.isEmpty():
+        if is_empty:
             log.warning("nothing to claim in %s", self.queue.sql_name)
         return claim
 
@@ -152,22 +186,28 @@ class ScoringJob:
         """Score the batches of ``claim`` and write their audiences.
 
         A batch that was published before, and has since been given more targets, keeps its
-        members with the better of their two scores. With ``replace`` it starts afresh.
+        members with the better of their two scores. With ``replace`` it starts again from the
+        members that it had when it was claimed, without what a stopped run has published since.
         """
         table = audience_table(self.family)
-        batches = claim.selectExpr("string(batch_id)").distinct().collect()
+        batches = claimed_batches(claim)
         lists = RelatedLists(stage_related(self.tables["related_categories"], claim, self.related))
         audience = Scoring(self.tables, self.settings, claim, lists).audience()
-        if not replace and (earlier := table.partitions() & set(batches)):
+        if replace:
+            members = already_in(self.earlier.read().dropna(subset="user_id"), claim, ["batch_id"])
+            audience = best_per_batch(audience.unionByName(members))
+        elif earlier := table.partitions() & batches:
             audience = best_per_batch(audience.unionByName(table.read_partitions(earlier)))
         table.replace_partitions(audience, also=batches)
 
     def complete(self) -> None:
-        """Mark the batches of the stored claim as done."""
+        """Make what was published final, and mark the batches of the stored claim as done."""
+        self.earlier.drop()
         self.queue.replace(queue.mark_done(self.queue.read(), self.claimed.read()))
 
     def clean_up(self) -> None:
-        """Drop the staging table and, last of all, release the claim."""
+        """Drop the staging tables and, last of all, release the claim."""
+        self.earlier.drop()
         self.related.drop()
         self.claimed.drop()
         self._holds_lock = False
@@ -183,6 +223,20 @@ class ScoringJob:
             self.claimed.create_empty("batch_id bigint, target_id bigint")
         self._holds_lock = True
 
+    def _note_members(self, claim: DataFrame) -> None:
+        """Copy the members that the claimed batches have now, unless a stopped run did so.
+
+        A row without a user marks each batch as noted, even if it has no members.
+        """
+        rows = claim.selectExpr("batch_id", "bigint(null) AS user_id", "double(null) AS prob_score")
+        published = self.family.table("audience")
+        if published.exists():
+            rows = rows.unionByName(published.read_partitions(claimed_batches(claim)))
+        if self.earlier.exists():
+            noted = self.earlier.read()
+            rows = noted.union(not_yet_in(rows, noted.where("user_id IS NULL"), ["batch_id"]))
+        self.earlier.replace(rows)
+
     def _set_aside(self, leaves: DataFrame) -> None:
         if self.quarantine.exists():
             self.quarantine.append(not_yet_in(leaves, self.quarantine.read(), QUEUE_KEY))

@@ -20,7 +20,13 @@ from stencilmart.audience.job import (
     stage_related,
 )
 from stencilmart.audience.queue import claimable_targets
-from stencilmart.audience.scoring import Scoring, apply_model, features_of_counts, rank_features
+from stencilmart.audience.scoring import (
+    AUDIENCE_COLUMNS,
+    Scoring,
+    apply_model,
+    features_of_counts,
+    rank_features,
+)
 from stencilmart.audience.settings import STANDARD_RUN
 from stencilmart.audience.templated import run_templated_job
 from stencilmart.operators.joins import not_yet_in
@@ -85,7 +91,8 @@ def audience_by_market(spark: SparkSession, sf_dir: str) -> DataFrame:
     family = Family.scratch(spark, "markets")
     tables = variants.score_markets(_scoring(spark, sf_dir), family, resource("markets.tsv"))
     return union_all(
-        table.read().select(F.lit(market).alias("market"), "*") for market, table in tables.items()
+        table.read().select(F.lit(market).alias("market"), *AUDIENCE_COLUMNS)
+        for market, table in tables.items()
     )
 
 

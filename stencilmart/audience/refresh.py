@@ -19,6 +19,8 @@ from stencilmart.sources.tables import Table
 
 SCORE_COLUMNS = [*PAIR, "prob_score"]
 
+_MERGE_STATE = "merge"
+
 
 def compare_scores(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """``old_score``, ``new_score`` and the kind of ``change`` per key; null keys match."""
@@ -40,14 +42,22 @@ def merge_audience(table: Table, audience: DataFrame, change_log: Table) -> Data
     """Make a stored audience, partitioned by batch, equal to a new one; return the change log.
 
     The log is stored first and the merge is made from it. Batches in which nothing changed are
-    not rewritten.
+    not rewritten. A merge that was cut short is first undone from its log, so that the new log
+    again holds every change.
     """
-    changes = compare_scores(table.read(), audience, ["batch_id", "user_id"])
-    changes = change_log.replace(changes).read()
-    touched = changes.where("change != 'same'").select("batch_id").distinct().collect()
-    members = changes.where(table.in_partitions(touched)).where("change != 'removed'")
-    table.replace_partitions(members.withColumnRenamed("new_score", "prob_score"), also=touched)
-    return changes
+
+    def write(changes: DataFrame, score: str) -> None:
+        touched = changes.where("change != 'same'").select("batch_id").distinct().collect()
+        members = changes.where(table.in_partitions(touched)).where(f"{score} IS NOT NULL")
+        table.replace_partitions(members.withColumnRenamed(score, "prob_score"), also=touched)
+        table.set_property(_MERGE_STATE, "finished")
+
+    if table.properties().get(_MERGE_STATE) == "begun":
+        write(change_log.read(), "old_score")
+    change_log.replace(compare_scores(table.read(), audience, ["batch_id", "user_id"]))
+    table.set_property(_MERGE_STATE, "begun")
+    write(change_log.read(), "new_score")
+    return change_log.read()
 
 
 def as_seen_at(scoring: Scoring, moment: datetime) -> Scoring:

@@ -106,10 +106,13 @@ class Scoring:
     @classmethod
     def of_pending(cls, tables: Tables, settings: Settings) -> Scoring:
         """Score the targets that are pending in ``tables["work_queue"]``, without claiming them."""
-        queue = tables["work_queue"]
-        claim = claimable_targets(queue)
+        return cls.of_claim(tables, settings, claimable_targets(tables["work_queue"]))
+
+    @classmethod
+    def of_claim(cls, tables: Tables, settings: Settings, claim: DataFrame) -> Scoring:
+        """Score some distinct ``(batch_id, target_id)`` of the queue."""
         lists = RelatedLists.of_claim(tables["related_categories"], claim)
-        return cls(tables, settings, claim, lists, claim_bound=queue)
+        return cls(tables, settings, claim, lists, claim_bound=tables["work_queue"])
 
     def with_tables(self, **replacements: DataFrame) -> Scoring:
         """The same run with some logs, or the cohort, swapped for other DataFrames."""

@@ -7,19 +7,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stencilmart.audience.job import RUN_PARAMETERS
-from stencilmart.plans.parameters import as_text, read_bindings, typed_values
+from stencilmart.audience.job import OPTIONAL_PARAMETERS, RUN_PARAMETERS, job_parameters
+from stencilmart.plans.parameters import ParameterError, as_text, read_bindings
 from stencilmart.plans.scripts import run_script
 from stencilmart.resources import resource
 from stencilmart.session import task_count
 from stencilmart.sources.folders import write_text
-from stencilmart.sources.tables import Family
+from stencilmart.sources.tsv import read_control_table
 from stencilmart.templates.job import render_one
 
 TEMPLATE = resource("audience_template.sql")
 TEN_RANKS = (resource("browse_ranks.tsv"), resource("bid_ranks.tsv"))
 
 
+def _rank_limit(spark: SparkSession, repeat_files: Sequence[str], wanted: int | None) -> int:
+    """The highest rank that counts: the ``wanted`` one, or else the highest that is listed."""
+    rows = (row for path in repeat_files for row in read_control_table(spark, path))
+    listed = max((int(row["rank"]) for row in rows if "rank" in row), default=wanted or 0)
+    if wanted and wanted > listed:
+        raise ParameterError(f"max_rank is {wanted}, but the repeat tables end at rank {listed}")
+    return wanted or listed
+
+
 def run_templated_job(
     spark: SparkSession,
     parameter_file: str,
@@ -29,23 +38,31 @@ def run_templated_job(
 ) -> DataFrame:
     """Score the pending queue, leaving it as it is, and return ``<prefix>sql_audience``.
 
-    ``database``, ``prefix``, ``sites`` and ``run_date`` are type-checked before they become SQL
-    text; further variables of a custom template are passed as they are. A script with an unbound
-    placeholder is not run. The rendered script and the log are left in ``work_folder``. Tables
-    whose names end in this run's id are dropped afterwards, also after a failure.
+    The parameters of the scoring job are type-checked before they become SQL text, and the model
+    gives ``intercept`` and ``w_<feature>``. Further variables of a custom template are passed as
+    they are. A script with an unbound placeholder is not run. The rendered script and the log are
+    left in ``work_folder``. Tables whose names end in this run's id are dropped afterwards, also
+    after a failure.
     """
     bindings = read_bindings(spark, parameter_file)
-    values = typed_values([b for b in bindings if b[0] in RUN_PARAMETERS], RUN_PARAMETERS)
-    run_id = uuid.uuid4().hex
-    checked = {**values, "run_id": run_id, "tasks": task_count(spark)}
+    known = [binding for binding in bindings if binding[0] in RUN_PARAMETERS | OPTIONAL_PARAMETERS]
+    family, settings = job_parameters(spark, known)
+    run_id, wanted_rank = uuid.uuid4().hex, settings.max_rank if "max_rank" in dict(known) else None
+    checked = {
+        **{name: value for name, value in vars(settings).items() if name != "model"},
+        **{f"w_{feature}": weight for feature, weight in settings.model.weights.items()},
+        "intercept": settings.model.intercept,
+        "max_rank": _rank_limit(spark, repeat_files, wanted_rank),
+        "run_id": run_id,
+        "tasks": task_count(spark),
+    }
     bindings = [*((name, as_text(value)) for name, value in checked.items()), *bindings]
 
     script_file = f"{work_folder}/scripts/{run_id}.sql"
     write_text(spark, script_file, render_one(spark, template_file, bindings, repeat_files))
-    database = Family(spark, values["database"])
     try:
         run_script(spark, script_file, f"{work_folder}/log")
     finally:
-        for staging in database.existing_tables(ending=f"_{run_id}"):
+        for staging in family.with_prefix("").existing_tables(ending=f"_{run_id}"):
             staging.drop()
-    return database.with_prefix(values["prefix"]).table("sql_audience").read()
+    return family.table("sql_audience").read()

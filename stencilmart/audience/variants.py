@@ -7,6 +7,7 @@ scored side by side as columns, and become rows only at the very end.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
@@ -14,6 +15,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stencilmart.audience.job import audience_table, claimed_batches
 from stencilmart.audience.scoring import (
     AUDIENCE_COLUMNS,
     AUDIENCE_SCHEMA,
@@ -22,7 +24,7 @@ from stencilmart.audience.scoring import (
     requested_only,
 )
 from stencilmart.audience.settings import Model, Settings
-from stencilmart.audience.signals import MODEL_SIGNALS, PAIR, in_cohort
+from stencilmart.audience.signals import MODEL_SIGNALS, PAIR, check_listings, in_cohort
 from stencilmart.functions.scoring import linear_score, logistic
 from stencilmart.operators.joins import lookup
 from stencilmart.operators.relational import union_all
@@ -31,6 +33,8 @@ from stencilmart.sources.folders import OwnFolder
 from stencilmart.sources.tables import Family, Table, plain_name, write_parquet
 from stencilmart.sources.tsv import read_control_table
 
+log = logging.getLogger(__name__)
+
 RUNS_PER_PASS = 16
 
 
@@ -51,10 +55,11 @@ def _reduced(events: DataFrame) -> DataFrame:
 def _activity(base: Scoring, runs: Sequence[Settings]) -> DataFrame:
     """``(signal, user_id, category_id, runs)`` of the cohort, partitioned by user."""
     tables = base.tables
+    check_listings(tables)
     browses = _tagged(tables["browses"], runs, Settings.counts_browse, "user_id", "category_id")
     bids = _tagged(tables["bids"], runs, Settings.counts_bid, "user_id", "item_id").dropna()
     listings = _tagged(tables["listings"], runs, Settings.counts_listing, "item_id", "category_id")
-    bids = lookup(bids, listings.withColumnRenamed("runs", "listed"), ["item_id"])
+    bids = lookup(bids, listings.withColumnRenamed("runs", "listed"), ["item_id"], checked=True)
     bids = bids.withColumn("runs", F.expr("runs & listed")).where("runs != 0")
     activity = union_all(
         base.lists.only_related(_reduced(events), signal).withColumn("signal", F.lit(signal))
@@ -114,21 +119,22 @@ def score_markets(base: Scoring, family: Family, markets_file: str) -> dict[str,
     """Publish ``<prefix>audience`` for each market, and return those tables by market.
 
     The tab-separated file has the columns ``market``, ``prefix`` and ``sites``. A bid counts
-    only in a market that holds both it and its listing.
+    only in a market that holds both it and its listing. Only the claim's batches are replaced.
     """
     spark = family.spark
     markets = read_control_table(spark, markets_file)
     prefixes = {plain_name(market["market"]): market["prefix"] for market in markets}
     if len(set(prefixes.values())) < len(markets):
         raise ValueError(f"{markets_file}: every market needs its own name and prefix")
-    outputs = {name: family.with_prefix(prefixes[name]).table("audience") for name in prefixes}
+    outputs = {name: audience_table(family.with_prefix(prefixes[name])) for name in prefixes}
+    batches = claimed_batches(base.claim)
     runs = {m["market"]: replace(base.settings, sites=as_int_list(m["sites"])) for m in markets}
     for some in _passes(runs, RUNS_PER_PASS):
         with OwnFolder(spark, "markets") as scratch:
             write_parquet(audiences_of_runs(base, some), scratch.path, ["run"])
             scored = spark.read.schema(f"{AUDIENCE_SCHEMA}, run string").parquet(scratch.path)
             for name in some:
-                outputs[name].replace(scored.where(F.col("run") == name).select(*AUDIENCE_COLUMNS))
+                outputs[name].replace_partitions(scored.where(F.col("run") == name), also=batches)
     return outputs
 
 
@@ -143,7 +149,8 @@ def backfill(
     """Write the audiences of the run dates ``first`` to ``last`` and return the history.
 
     Each date is a partition that enters the catalog only when it is complete, so a second call
-    resumes with the dates still missing. ``redo`` replaces finished dates as well.
+    resumes with the dates still missing. ``redo`` replaces finished dates as well. With nothing
+    to score, no date counts as finished.
     """
     if last < first:
         raise ValueError("the last run date lies before the first")
@@ -151,6 +158,9 @@ def backfill(
     finished = set() if redo else history.partitions()
     days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
     runs = {str(d): replace(base.settings, run_date=d) for d in days if (str(d),) not in finished}
+    if base.claim.isEmpty():
+        log.warning("no targets to backfill; %s stays as it is", history.sql_name)
+        runs.clear()
     for some in _passes(runs, dates_per_pass):
         dated = audiences_of_runs(base, some).withColumn("run_date", F.to_date("run"))
         history.replace_partitions(dated, also=[(day,) for day in some])

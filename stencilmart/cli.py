@@ -7,27 +7,33 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stencilmart.audience.job import (
-    checked_inputs,
     read_job_parameters,
     run_scoring_job,
     set_up_database,
+    unclaimed_scoring,
 )
 from stencilmart.audience.scoring import Scoring
 from stencilmart.audience.templated import TEMPLATE, TEN_RANKS, run_templated_job
 from stencilmart.audience.variants import backfill, score_markets
 from stencilmart.modeling.outcomes import with_outcome
-from stencilmart.modeling.refit import as_model, fit_overall
-from stencilmart.plans.parameters import read_bindings
+from stencilmart.modeling.refit import as_model, calibrated_audience, calibration, fit_overall
+from stencilmart.plans.parameters import annotated_values, read_bindings
 from stencilmart.plans.scripts import run_script
 from stencilmart.session import build_session
 from stencilmart.sources.dataset import database_tables
 from stencilmart.sources.jdbc import ExternalDatabase
 from stencilmart.sources.tables import Family
 from stencilmart.streaming.jobs import JOBS, StreamingJobs
-from stencilmart.templates.job import TemplateFolders, export_scripts, render_one, run_render_job
+from stencilmart.templates.job import (
+    TemplateFolders,
+    export_scripts,
+    render_one,
+    run_named_render_job,
+    run_render_job,
+)
 from stencilmart.warehouse.ingest import load_browses, load_report
 
 
@@ -45,23 +51,28 @@ def _score_template(spark: SparkSession, args: Namespace) -> None:
     print(f"{audience.count()} audience rows are published")
 
 
-def _backfill(spark: SparkSession, args: Namespace) -> None:
+def _chosen_scoring(spark: SparkSession, args: Namespace) -> tuple[Family, Scoring]:
     family, settings = read_job_parameters(spark, args.parameters)
-    scoring = Scoring.of_pending(checked_inputs(family), settings)
+    scoring = unclaimed_scoring(family, settings, args.batches)
+    if scoring.claim.isEmpty():
+        raise SystemExit("no targets to score: none is pending, published or in a named batch")
+    return family, scoring
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    family, scoring = _chosen_scoring(spark, args)
     history = backfill(scoring, family.table("audience_history"), args.first, args.last, args.redo)
     print(f"the history has {history.count()} rows")
 
 
 def _markets(spark: SparkSession, args: Namespace) -> None:
-    family, settings = read_job_parameters(spark, args.parameters)
-    scoring = Scoring.of_pending(checked_inputs(family), settings)
+    family, scoring = _chosen_scoring(spark, args)
     for market, table in score_markets(scoring, family, args.markets).items():
         print(f"{market}: {table.read().count()} rows in {table.sql_name}")
 
 
 def _refit(spark: SparkSession, args: Namespace) -> None:
-    family, settings = read_job_parameters(spark, args.parameters)
-    scoring = Scoring.of_pending(checked_inputs(family), settings)
+    _, scoring = _chosen_scoring(spark, args)
     model = as_model(fit_overall(with_outcome(scoring.scores(), scoring)).first())
     if model is None:
         raise SystemExit("nothing to learn from: either no pair converted or all did")
@@ -69,6 +80,19 @@ def _refit(spark: SparkSession, args: Namespace) -> None:
     print(model)
 
 
+def _calibrate(spark: SparkSession, args: Namespace) -> None:
+    family, scoring = _chosen_scoring(spark, args)
+    learnt = calibration(with_outcome(scoring.scores(), scoring))
+    print(f"the map has {family.table('calibration').replace(learnt).read().count()} scores")
+
+
+def _apply_calibration(spark: SparkSession, args: Namespace) -> None:
+    family, scoring = _chosen_scoring(spark, args)
+    audience = calibrated_audience(scoring, family.table("calibration").read())
+    published = family.table("calibrated_audience").replace(audience)
+    print(f"{published.read().count()} rows in {published.sql_name}")
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     family, settings = read_job_parameters(spark, args.parameters)
     tables = database_tables(spark, family.database)
@@ -79,7 +103,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _render(spark: SparkSession, args: Namespace) -> None:
     inputs = TemplateFolders(args.templates, args.parameters, args.repeats)
-    scripts = run_render_job(spark, inputs, args.output)
+    scripts = (run_named_render_job if args.named else run_render_job)(spark, inputs, args.output)
     if args.files:
         export_scripts(scripts, args.files)
     print(f"{scripts.count()} scripts are rendered")
@@ -90,22 +114,37 @@ def _render_one(spark: SparkSession, args: Namespace) -> None:
     print(render_one(spark, args.template, bindings, args.repeats, not args.lenient), end="")
 
 
+def _binding(argument: str) -> tuple[str, str]:
+    variable, value = argument.split("=", 1)
+    return variable, value
+
+
+def _print_rows(rows: DataFrame) -> None:
+    """Print a header and every row between tabs, fetching one partition at a time."""
+    print(*rows.columns, sep="\t")
+    numbered = rows.toDF(*(f"c{number}" for number in range(len(rows.columns))))
+    texts = numbered.selectExpr(*(f"coalesce(string({c}), 'NA')" for c in numbered.columns))
+    for row in texts.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _run_script(spark: SparkSession, args: Namespace) -> None:
-    def bound_in(path: str | None) -> dict[str, str]:
-        return dict(reversed(read_bindings(spark, path))) if path else {}
+    def bound_in(path: str | None) -> list[tuple[str, str]]:
+        return read_bindings(spark, path) if path else []
 
-    values, properties = bound_in(args.parameters), bound_in(args.jdbc_properties)
+    values = annotated_values([*args.set, *bound_in(args.parameters)])
+    properties = dict(reversed(bound_in(args.jdbc_properties)))
     database = ExternalDatabase(spark, args.jdbc_url, properties) if args.jdbc_url else None
-    reply = run_script(spark, args.script, args.log, args.on_error, values, database)
-    if reply is not None:
-        reply.show(truncate=False)
+    reply = run_script(spark, args.script, args.log, args.on_error, values, database, args.output)
+    if reply is not None and args.output is None:
+        _print_rows(reply)
 
 
 def _load_extracts(spark: SparkSession, args: Namespace) -> None:
     family = Family(spark, args.database)
     loaded, quarantine = family.table(args.table), family.table(f"{args.table}_quarantine")
     load_browses(args.extracts, loaded, quarantine, args.checkpoint)
-    load_report(loaded, quarantine).orderBy("browse_date", ascending=False).show()
+    _print_rows(load_report(loaded, quarantine).orderBy("browse_date", ascending=False))
 
 
 def _stale_folders(spark: SparkSession, args: Namespace) -> None:
@@ -127,6 +166,12 @@ def _parser() -> ArgumentParser:
             command.add_argument(argument)
         return command
 
+    def rescoring(name: str, run: Callable, purpose: str, *positional: str) -> ArgumentParser:
+        command = job(name, run, purpose, "parameters", *positional)
+        which = "score these batches instead of the pending and published ones"
+        command.add_argument("--batches", nargs="+", type=int, default=(), metavar="ID", help=which)
+        return command
+
     command = job("set-up", _set_up, "make a database of Parquet tables", "database", "tables")
     command.add_argument("--location", help="the folder for the tables that jobs write")
 
@@ -138,14 +183,15 @@ def _parser() -> ArgumentParser:
     command.add_argument("--template", default=TEMPLATE)
     command.add_argument("--repeats", nargs="*", default=TEN_RANKS, metavar="FILE")
 
-    command = job("backfill", _backfill, "rebuild past audiences", "parameters")
+    command = rescoring("backfill", _backfill, "rebuild past audiences")
     command.add_argument("first", type=date.fromisoformat)
     command.add_argument("last", type=date.fromisoformat)
     command.add_argument("--redo", action="store_true", help="replace finished dates too")
 
-    job("markets", _markets, "score several markets in one pass", "parameters", "markets")
-
-    job("refit", _refit, "refit the model on the week after a run", "parameters", "model")
+    rescoring("markets", _markets, "score several markets in one pass", "markets")
+    rescoring("refit", _refit, "refit the model on the week after a run", "model")
+    rescoring("calibrate", _calibrate, "store the purchase rates of the week after a run")
+    rescoring("apply-calibration", _apply_calibration, "publish an audience with the stored rates")
 
     command = job("stream", _stream, "run a streaming job", "parameters", "inbox", "checkpoints")
     command.add_argument("name", choices=JOBS)
@@ -154,6 +200,7 @@ def _parser() -> ArgumentParser:
 
     folders = ("templates", "parameters", "repeats", "output")
     command = job("render", _render, "render a script for every parameter set", *folders)
+    command.add_argument("--named", action="store_true", help="templates go by file name, not id")
     command.add_argument("--files", help="a folder for the scripts as one .sql file each")
 
     command = job("render-one", _render_one, "print one filled template", "template", "parameters")
@@ -164,6 +211,10 @@ def _parser() -> ArgumentParser:
     command.add_argument("--log", help="the folder for the log, which replaces the last one")
     command.add_argument("--on-error", choices=["stop", "continue"], default="stop")
     command.add_argument("--jdbc-properties", help="a parameter file of connection properties")
+    command.add_argument("--output", help="a folder for the last reply, instead of printing it")
+    command.add_argument(
+        "--set", action="append", type=_binding, default=[], metavar="NAME[:TYPE]=VALUE"
+    )
     engine = command.add_mutually_exclusive_group()
     engine.add_argument("--parameters", help="a parameter file for the script's :name markers")
     engine.add_argument("--jdbc-url", help="run the script in this database instead of Spark")

@@ -21,9 +21,11 @@ PIECE = rf"""(?s)(?=.)((?:[^;'"/-]++|'[^']*+'?|"[^"]*+"?|{_COMMENT}|[/-])*+);?""
 
 # Spark SQL also has backticks, and a backslash escapes the next character unless a string is raw.
 _SPARK_QUOTES = r"""`[^`]*+`?|\b[rR](?:'[^']*+'?|"[^"]*+"?)|'(?:\\.|[^'])*+'?|"(?:\\.|[^"])*+"?"""
-SPARK_PIECE = rf"(?s)(?=.)((?:{_SPARK_QUOTES}|{_COMMENT}|[^;])*+);?"
+SPARK_PROTECTED = f"{_SPARK_QUOTES}|{_COMMENT}"
+SPARK_PIECE = rf"(?s)(?=.)((?:{SPARK_PROTECTED}|[^;])*+);?"
 
 _ALL_BUT_OPENER = r"""(?s)[^'"/-]++|'[^']*+'|"[^"]*+"|--[^\n]*+|/\*.*?\*/|('|"|/\*).*+|."""
+_ALL_BUT_PARENTHESES = rf"""(?s)[^()'"/-]++|'[^']*+'?|"[^"]*+"?|{_COMMENT}|[/-]"""
 
 
 def sql_pieces(text: Column) -> Column:
@@ -41,6 +43,11 @@ def has_code(piece: Column) -> Column:
     return piece.rlike(LEADING_COMMENTS + ".")
 
 
-def first_word(piece: Column) -> Column:
-    """The lower-cased word that a piece starts with, comments and parentheses aside."""
-    return F.lower(F.regexp_extract(piece, LEADING_COMMENTS + r"[( \t\n]*+([A-Za-z]*)", 1))
+def is_balanced(piece: Column) -> Column:
+    """Whether the parentheses outside quotes and comments all close, and none too early."""
+
+    def step(depth: Column, mark: Column) -> Column:
+        return F.when(depth < 0, depth).when(mark == "(", depth + 1).otherwise(depth - 1)
+
+    marks = F.regexp_extract_all(F.regexp_replace(piece, _ALL_BUT_PARENTHESES, ""), F.lit("."), 0)
+    return F.aggregate(marks, F.lit(0), step) == 0

@@ -82,6 +82,11 @@ def has_repeat_opener(text: Column) -> Column:
     return text.contains("repeat order=") & text.rlike(REPEAT_OPENER)
 
 
+def has_any_marker(text: Column) -> Column:
+    """Whether a text holds a placeholder, or the start or end of a repeat block."""
+    return text.rlike(rf"{PLACEHOLDER}|(?:\$\{{|<)repeat order=|\$\{{/repeat\}}|{ANGLE_CLOSER}")
+
+
 @dataclass(frozen=True)
 class RepeatBlock:
     """The parts of a line around its first repeat opener.

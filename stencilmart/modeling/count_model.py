@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -15,11 +16,12 @@ from stencilmart.plans.parameters import as_number, read_bindings, write_paramet
 from stencilmart.sources.folders import OwnFolder, latest_edition, new_edition
 from stencilmart.sources.tables import plain_name
 
+log = logging.getLogger(__name__)
+
 _TRANSFORMS = {"any": "double(`{}` > 0)", "log": "log1p(`{}`)"}
 """Each count enters twice: whether there is any activity, and how much on a log scale."""
 
 _PRIOR_STRENGTH = 50
-_MAX_STEPS = 30
 _TOLERANCE = 1e-4
 _LARGEST_LOGIT = 30
 _MODEL_FILE = "weights.tsv"
@@ -38,12 +40,13 @@ class CountModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def train(cls, outcomes: DataFrame, columns: Sequence[str]) -> CountModel:
+    def train(cls, outcomes: DataFrame, columns: Sequence[str], max_steps: int = 500) -> CountModel:
         """Learn ``converted`` from count columns.
 
         Equal rows are first merged into one weighted row, which shrinks these sparse counts a
         great deal. The ridge penalty fades as the rows grow. If only one outcome occurs, the model
-        is a smoothed constant rate.
+        is a smoothed constant rate. Training runs until the loss settles, and warns if
+        ``max_steps`` ends it sooner.
         """
         terms = [f"{transform}_{column}" for transform in _TRANSFORMS for column in columns]
         with OwnFolder(outcomes.sparkSession, "training") as scratch:
@@ -56,8 +59,10 @@ class CountModel:
             vectors = VectorAssembler(inputCols=terms, outputCol="features").transform(examples)
             penalty = _PRIOR_STRENGTH / sum(totals.values())
             fit = LogisticRegression(
-                weightCol="count", regParam=penalty, maxIter=_MAX_STEPS, tol=_TOLERANCE
+                weightCol="count", regParam=penalty, maxIter=max_steps, tol=_TOLERANCE
             ).fit(vectors)
+            if fit.summary.totalIterations >= max_steps:
+                log.warning("the count model has not converged after %d steps", max_steps)
         weights = fit.coefficients.toArray().tolist()
         return cls(fit.intercept, dict(zip(terms, weights, strict=True)))
 

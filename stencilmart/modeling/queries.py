@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stencilmart.audience.scoring import Scoring
@@ -10,7 +13,7 @@ from stencilmart.audience.signals import count_columns, counted_browses
 from stencilmart.functions.keys import key_shard
 from stencilmart.modeling import evaluation, refit
 from stencilmart.modeling.count_model import CountModel
-from stencilmart.modeling.outcomes import later_purchases, with_outcome
+from stencilmart.modeling.outcomes import OUTCOME_DAYS, later_purchases, with_outcome
 from stencilmart.modeling.related import rank_related
 from stencilmart.sources.dataset import folder_tables
 from stencilmart.sources.folders import OwnFolder
@@ -77,12 +80,23 @@ def calibrate_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.create(refit.calibration(_outcomes(spark, sf_dir))).read()
 
 
+def apply_calibration_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the calibration of the run a week earlier, and publish today's audience under it."""
+    today, family = _scoring(spark, sf_dir), Family.scratch(spark, "calibration")
+    week_before = STANDARD_RUN.run_date - timedelta(days=OUTCOME_DAYS)
+    earlier = replace(today, settings=replace(STANDARD_RUN, run_date=week_before))
+    stored_map = family.table("calibration")
+    stored_map.create(refit.calibration(with_outcome(earlier.scores(), earlier)))
+    audience = refit.calibrated_audience(today, stored_map.read())
+    return family.table("calibrated_audience").create(audience).read()
+
+
 def rank_count_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train on the forty counts of four fifths of the users; predict for the held-out fifth."""
     scoring, folder = _scoring(spark, sf_dir), OwnFolder(spark, "count_model")
-    pairs = folder.store(with_outcome(scoring.rank_counts(), scoring))
+    pairs = OwnFolder(spark, "labelled_pairs").store(with_outcome(scoring.rank_counts(), scoring))
     held_out = key_shard("user_id", FOLDS) == 0
     trained = CountModel.train(pairs.where(~held_out), count_columns(STANDARD_RUN.max_rank))
-    trained.save(spark, f"{folder.path}/model")
-    predicted = CountModel.load(spark, f"{folder.path}/model").probability().alias("predicted")
+    trained.save(spark, folder.path)
+    predicted = CountModel.load(spark, folder.path).probability().alias("predicted")
     return pairs.where(held_out).select("user_id", "target_id", "converted", predicted)

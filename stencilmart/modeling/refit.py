@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from stencilmart.audience.scoring import Scoring
 from stencilmart.audience.settings import FEATURES, Model
+from stencilmart.functions.keys import constant_array, range_shard
 from stencilmart.modeling.outcomes import tally
 from stencilmart.modeling.solvers import fit_logistic, rising_rates
 from stencilmart.session import ship_with_tasks
@@ -71,3 +73,17 @@ def calibration(outcomes: DataFrame) -> DataFrame:
     rates = rising_rates((score.pairs, score.converted) for score in scores)
     rows = [(*score, rate) for score, rate in zip(scores, rates, strict=True)]
     return small_frame(outcomes.sparkSession, rows, _CALIBRATION_SCHEMA)
+
+
+def calibrated_audience(scoring: Scoring, stored_map: DataFrame) -> DataFrame:
+    """A run's audience with each member's best ``z`` and its rate in a :func:`calibration`.
+
+    A score takes the rate of the nearest mapped one below it, or else of the lowest. With an empty
+    map, ``calibrated`` is null.
+    """
+    steps = sorted(stored_map.select("z", "calibrated").collect())
+    step = range_shard(F.col("z"), [z for z, _ in steps], "decimal(18,5)") - 1
+    rate = F.get(constant_array([rate for _, rate in steps], "double"), F.greatest(step, F.lit(0)))
+    offers = scoring.eligible_scores().join(scoring.batches(), "target_id")
+    best = (F.max(score).alias(score) for score in ("prob_score", "z"))
+    return offers.groupBy("batch_id", "user_id").agg(*best).withColumn("calibrated", rate)

@@ -1,4 +1,4 @@
-"""A stored log with one outcome per step of a job."""
+"""A stored log with one outcome per step of a job, and the replies of its queries."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stencilmart.operators.relational import union_all
+from stencilmart.plans.replies import StoredReply
 from stencilmart.sources.folders import latest_edition, new_edition, write_text
 
 _SCHEMA = (
-    "run_id string, on_error string, step_no int, step_name string, status string, "
-    "row_count bigint, error string, reply_path string, seconds double"
+    "run_id string, on_error string, step_no int, step_name string, statement string, "
+    "status string, row_count bigint, error string, reply_name string, seconds double"
 )
 
 
@@ -20,22 +22,26 @@ class Outcome:
     """How one step ended: ``status`` is 'ok', 'failed' or 'skipped'.
 
     ``row_count`` is the number of rows it wrote or replied with, where known, and
-    ``reply_path`` is where a query's reply is stored as Parquet.
+    ``reply_name`` is the folder within the log that holds a query's reply.
     """
 
     run_id: str
     on_error: str
     step_no: int
     step_name: str
+    statement: str
     status: str = "skipped"
     row_count: int | None = None
     error: str | None = None
-    reply_path: str | None = None
+    reply_name: str | None = None
     seconds: float | None = None
 
 
 class AuditLog:
-    """A folder of JSON lines. Writing needs no Spark job, so it works when jobs are failing."""
+    """A folder of JSON lines and replies, which can be read without the job's session or tables.
+
+    Writing an outcome needs no Spark job, so it works when jobs are failing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -55,3 +61,20 @@ class AuditLog:
     def read(self) -> DataFrame:
         """All outcomes of all runs in the log."""
         return self._spark.read.schema(_SCHEMA).json(self._path)
+
+    def reply_path(self, reply_name: str) -> str:
+        """Where a reply lies. Spark's readers pass over the folder, given its first character."""
+        return f"{self._path}/_replies/{reply_name}"
+
+    def transcript(self) -> DataFrame:
+        """The whole log of one run: ``(statement_no, row_no, statement, row_count, reply)``.
+
+        Row 0 describes the statement, and each row of its reply follows as tab-separated text.
+        """
+        outcomes = self.read().withColumnRenamed("step_no", "statement_no")
+        head = "statement_no", "0L AS row_no", "statement", "row_count", "string(null) AS reply"
+        parts = [outcomes.selectExpr(*head)]
+        for number, name in outcomes.select("statement_no", "reply_name").dropna().collect():
+            lines = StoredReply(self._spark, self.reply_path(name)).lines()
+            parts.append(lines.selectExpr(f"{number} AS statement_no", "*"))
+        return union_all(parts, fill_missing=True)

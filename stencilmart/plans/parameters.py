@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Mapping, Sequence
+import re
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from stencilmart.functions.sql_text import SPARK_PROTECTED
 from stencilmart.sources.tables import Family
 from stencilmart.sources.tsv import read_control_table, write_control_table
 
@@ -17,6 +19,8 @@ ParameterTypes = Mapping[str, Callable[[str], Any]]
 """For each variable, the function that reads its value and raises ``ValueError`` if it cannot."""
 
 _HEADER = ("variable", "value")
+_MARKER = re.compile(rf"(?s){SPARK_PROTECTED}|(?<![\w:`)\]]):([A-Za-z_]\w*)")
+_LIST_MARKER = re.compile(rf"(?s){SPARK_PROTECTED}|\b(?i:in)\s*\(\s*:(\w+)\s*\)")
 
 
 class ParameterError(ValueError):
@@ -29,8 +33,13 @@ def as_date(text: str) -> date:
 
 
 def as_int_list(text: str) -> tuple[int, ...]:
-    """Read ``0, 100``, with or without parentheses around it."""
-    return tuple(int(item) for item in text.strip().removeprefix("(").removesuffix(")").split(","))
+    """Read ``0, 100``, with or without parentheses around it. An empty text is an empty list."""
+    return tuple(map(int, as_text_list(text.strip().removeprefix("(").removesuffix(")"))))
+
+
+def as_text_list(text: str) -> tuple[str, ...]:
+    """Read ``leaf, brand``. An empty text is an empty list."""
+    return tuple(item.strip() for item in text.split(",")) if text.strip() else ()
 
 
 def as_number(text: str) -> float:
@@ -41,6 +50,31 @@ def as_number(text: str) -> float:
     return number
 
 
+NAMED_TYPES = {
+    "text": str,
+    "int": int,
+    "number": as_number,
+    "date": as_date,
+    "int_list": as_int_list,
+    "text_list": as_text_list,
+}
+
+
+def annotated_values(bindings: Iterable[tuple[str, str]]) -> dict[str, Any]:
+    """Convert bindings whose variables name their own type, as ``sites:int_list`` does.
+
+    A variable without one of :data:`NAMED_TYPES` is text. The first of two equal variables wins.
+    """
+    types, plain = {}, []
+    for variable, text in bindings:
+        name, _, kind = variable.partition(":")
+        if kind and kind not in NAMED_TYPES:
+            raise ParameterError(f"the type of {name} must be one of {', '.join(NAMED_TYPES)}")
+        types.setdefault(name, NAMED_TYPES[kind or "text"])
+        plain.append((name, text))
+    return typed_values(plain, types)
+
+
 def read_bindings(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """The rows of a tab-separated ``variable``/``value`` file, in order and as text."""
     rows = read_control_table(spark, path)
@@ -85,17 +119,32 @@ def write_parameters(spark: SparkSession, path: str, values: Mapping[str, object
     return path
 
 
+def refuse_unbound(sql: str, values: Collection[str]) -> None:
+    """Raise if a ``:name`` marker outside quotes and comments has no value."""
+    if unbound := set(_MARKER.findall(sql)) - {"", *values}:
+        raise ParameterError(f"no value for :{', :'.join(sorted(unbound))}")
+
+
 def run_query(
     spark: SparkSession, sql: str, values: Mapping[str, Any], **tables: DataFrame
 ) -> DataFrame:
     """Run SQL whose ``:name`` markers take ``values`` and whose ``{name}`` fields take ``tables``.
 
-    Values are bound after parsing, so they cannot change the query's structure. A list or tuple
-    becomes an array, to be tested with ``array_contains(:name, column)``.
+    Values are bound after parsing, so they cannot change the query's structure. In
+    ``column IN (:name)`` a list or tuple becomes one marker per item, so that the filter reaches
+    the scan; anywhere else it is an array.
     """
+    arguments = {k: list(v) if isinstance(v, tuple) else v for k, v in values.items()}
+
+    def spelled_out(found: re.Match) -> str:
+        if not isinstance(items := arguments.get(found[1]), list):
+            return found[0]
+        markers = {f"{found[1]}__{number}": item for number, item in enumerate(items)}
+        arguments.update(markers)
+        return f"IN ({', '.join(f':{name}' for name in markers) or 'SELECT null WHERE false'})"
+
     try:
-        arguments = {k: list(v) if isinstance(v, tuple) else v for k, v in values.items()}
-        return spark.sql(sql, args=arguments, **tables)
+        return spark.sql(_LIST_MARKER.sub(spelled_out, sql), args=arguments, **tables)
     except AnalysisException as error:
         if error.getCondition() != "UNBOUND_SQL_PARAMETER":
             raise

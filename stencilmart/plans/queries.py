@@ -9,13 +9,16 @@ from stencilmart.audience.settings import STANDARD_RUN
 from stencilmart.functions.dates import in_lookback
 from stencilmart.operators.relational import union_all
 from stencilmart.operators.spec_columns import ColumnSpec, columns_from_specs
+from stencilmart.plans.audit import AuditLog
 from stencilmart.plans.parameters import (
+    annotated_values,
     as_date,
     as_int_list,
     read_parameters,
     run_on_family,
     run_query,
 )
+from stencilmart.plans.replies import StoredReply
 from stencilmart.plans.scripts import run_script
 from stencilmart.resources import resource
 from stencilmart.sources.dataset import folder_tables
@@ -27,7 +30,7 @@ BUSY_CATEGORIES = """
 SELECT category_id, :label AS label, count(*) AS browse_count,
        count(DISTINCT user_id) AS users, max(browse_date) AS last_date
 FROM {browses}
-WHERE category_id IS NOT NULL AND array_contains(:sites, site)
+WHERE category_id IS NOT NULL AND site IN (:sites)
   AND browse_date >= date_sub(:run_date, :days) AND browse_date < :run_date
 GROUP BY category_id
 HAVING count(*) >= :minimum
@@ -52,6 +55,13 @@ REGIONS = {
     "rest": "site IS NULL OR site NOT IN (0, 100, 7, 21)",
 }
 
+BID_REPORT_VARIABLES = ("prefix", "run_date:date", "days:int", "sites:int_list", "label")
+BID_REPORTS = [
+    ("home", "2025-05-01", "90", "0, 100", "it's 0,100; ok"),
+    ("north", "2025-04-15", "28", "7", "007"),
+    ("idle", "2025-05-01", "90", "", "none"),
+]
+
 
 def param_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The categories browsed often lately, with every value taken from a typed parameter file."""
@@ -92,11 +102,36 @@ def spec_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     return columns_from_specs(browses, specs, keys=["user_id"])
 
 
-def run_script_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run a logged five-statement script that reports the cohort's recent purchases."""
+def _database_of(spark: SparkSession, sf_dir: str, *tables: str) -> str:
     family = Family.scratch(spark, "script")
-    for name in ("purchases", "cohort_users"):
+    for name in tables:
         family.table(name).attach(f"{sf_dir}/{name}.parquet")
-    values = {"database": family.database, "run_date": STANDARD_RUN.run_date}
+    return family.database
+
+
+def run_script_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run a logged five-statement script that reports the cohort's recent purchases."""
+    database = _database_of(spark, sf_dir, "purchases", "cohort_users")
+    values = {"database": database, "run_date": STANDARD_RUN.run_date}
     log_folder = OwnFolder(spark, "script_log").path
     return run_script(spark, resource("recent_cohort_purchases.sql"), log_folder, values=values)
+
+
+def typed_script_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run one bid report for three sets of command-line parameters; return what each wrote."""
+    database, root = _database_of(spark, sf_dir, "bids", "cohort_users"), OwnFolder(spark, "bids")
+    results = []
+    for texts in BID_REPORTS:
+        values = annotated_values([("database", database), *zip(BID_REPORT_VARIABLES, texts)])
+        output, log = (f"{root.path}/{values['prefix']}/{name}" for name in ("output", "log"))
+        run_script(spark, resource("cohort_bids.sql"), log, values=values, output=output)
+        results.append(StoredReply(spark, output).read())
+    return union_all(results)
+
+
+def script_reply_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run a script of two sorted purchase reports; return its log with every replied row."""
+    values = {"database": _database_of(spark, sf_dir, "purchases")}
+    log_folder = OwnFolder(spark, "script_log").path
+    run_script(spark, resource("purchase_reports.sql"), log_folder, values=values)
+    return AuditLog(spark, log_folder).transcript()

@@ -5,33 +5,47 @@ from __future__ import annotations
 import re
 import time
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from stencilmart.functions.sql_text import BLANKS, LEADING_COMMENTS, PIECE, SPARK_PIECE
+from stencilmart.functions.sql_text import (
+    BLANKS,
+    LEADING_COMMENTS,
+    PIECE,
+    SPARK_PIECE,
+    SPARK_PROTECTED,
+)
 from stencilmart.plans.audit import AuditLog, Outcome
-from stencilmart.plans.parameters import ParameterError, run_query
+from stencilmart.plans.parameters import ParameterError, refuse_unbound, run_query
+from stencilmart.plans.replies import StoredReply, write_reply
 from stencilmart.session import session_option
-from stencilmart.sources.folders import OwnFolder, read_text
+from stencilmart.sources.folders import OwnFolder, new_edition, read_text
 from stencilmart.sources.jdbc import ExternalDatabase
 
-Execute = Callable[[str], DataFrame | None]
-"""Runs one statement and returns its reply, if it has one."""
+Execute = Callable[[str], DataFrame | int | None]
+"""Runs one statement and returns its reply or, if it is known, the number of rows it wrote."""
 
-_NAME_LENGTH = 80
+_WRITE = re.compile(
+    rf"(?is){SPARK_PROTECTED}"
+    r"|\b(?:(?P<adds>insert\s+into(?:\s+table\b)?|create\s+table\s+if\s+not\s+exists)"
+    r"|insert\s+overwrite(?:\s+table\b)?+(?!\s+(?:local\s+)?directory\b)"
+    r"|(?<!show\s)create(?:\s+or\s+replace)?\s+table)"
+    r"\s+(?P<table>identifier\s*\((?:'[^']*'|\([^()]*\)|[^()'])*\)|(?:`[^`]*`|[\w.])+)"
+    r"(?P<in_part>\s+partition\s*\()?"
+)
 
 
 @dataclass(frozen=True)
 class Step:
-    """One statement. ``writes`` names the table it creates or extends, to count the new rows."""
+    """One statement, with a name for people who read the log."""
 
     name: str
     sql: str
-    writes: str | None = None
 
 
 class StepFailedError(RuntimeError):
@@ -46,7 +60,8 @@ def script_steps(script: str, spark_sql: bool = True) -> list[Step]:
     """Cut one script at the semicolons outside quotes and comments, skipping empty statements.
 
     With ``spark_sql``, quotes follow Spark's rules and a script that starts with ``BEGIN`` is one
-    compound statement. Without, they follow standard SQL, where a backslash means nothing.
+    compound statement. Without, they follow standard SQL, where a backslash means nothing. A
+    step is named by its first word.
     """
     script = script.replace("\r\n", "\n")
     if spark_sql and re.match(rf"{LEADING_COMMENTS}(?i:begin)\b", script):
@@ -54,18 +69,36 @@ def script_steps(script: str, spark_sql: bool = True) -> list[Step]:
     steps = []
     for piece in re.findall(SPARK_PIECE if spark_sql else PIECE, script):
         if code := re.sub(LEADING_COMMENTS, "", piece):
-            steps.append(Step(" ".join(code.split())[:_NAME_LENGTH], piece.strip(BLANKS)))
+            steps.append(Step(re.match(r"\w*", code)[0].lower(), piece.strip(BLANKS)))
     return steps
 
 
 def in_spark(spark: SparkSession, values: Mapping[str, Any] | None = None) -> Execute:
-    """Execute statements in Spark SQL, with ``values`` bound to their ``:name`` markers."""
+    """Execute statements in Spark SQL, with ``values`` bound to their ``:name`` markers.
 
-    def execute(sql: str) -> DataFrame | None:
+    Spark does not reply to a write, so its table is counted before and after. That tells nothing
+    about a statement that overwrites only some partitions.
+    """
+
+    def run(sql: str) -> DataFrame:
         # Left on, variable substitution would silently erase any ${...} from the statement.
         with session_option(spark, "spark.sql.variable.substitute", "false"):
-            reply = run_query(spark, sql, values or {})
-        return reply if reply.columns else None
+            return run_query(spark, sql, values or {})
+
+    def rows_in(table: str) -> int:
+        try:
+            return run(f"SELECT * FROM {table}").count()
+        except AnalysisException:
+            return 0
+
+    def execute(sql: str) -> DataFrame | int | None:
+        write = next((found for found in _WRITE.finditer(sql) if found["table"]), None)
+        before = rows_in(write["table"]) if write and write["adds"] else 0
+        reply = run(sql)
+        if reply.columns:
+            return reply
+        countable = write and (write["adds"] or not write["in_part"])
+        return rows_in(write["table"]) - before if countable else None
 
     return execute
 
@@ -77,9 +110,9 @@ def run_steps(
     on_error: str = "stop",
     execute: Execute | None = None,
 ) -> DataFrame | None:
-    """Run steps in order and return the last one's reply, if it has one.
+    """Run steps in order and return the last reply, in its order, unless a later step failed.
 
-    A reply is stored when its step runs, so it is logged truthfully and survives later steps
+    A reply is stored in the log when its step runs, so it is truthful and survives later steps
     that drop its tables. With ``on_error="stop"`` the steps after a failure are logged as
     skipped and :class:`StepFailedError` is raised; with ``"continue"`` they still run.
     """
@@ -87,22 +120,22 @@ def run_steps(
         raise ValueError("on_error must be 'stop' or 'continue'")
     execute = execute or in_spark(spark)
     run = OwnFolder(spark, "run")
-    reply, stop = None, None
+    log, reply, stop = log or AuditLog(spark, run.path), None, None
     for number, step in enumerate(steps, 1):
-        outcome = Outcome(run.name, on_error, number, step.name)
+        outcome = Outcome(run.name, on_error, number, step.name, step.sql)
         if stop is None:
             started = time.monotonic()
             try:
-                reply, outcome = _run_step(spark, step, execute, outcome, f"{run.path}/{number}")
+                stored, outcome = _run_step(spark, execute, outcome, log)
+                reply = stored or reply
             except (PySparkException, Py4JJavaError, ParameterError) as error:
                 reply, outcome = None, replace(outcome, status="failed", error=_describe(error))
                 stop = StepFailedError(outcome) if on_error == "stop" else None
             outcome = replace(outcome, seconds=time.monotonic() - started)
-        if log is not None:
-            log.append(outcome)
+        log.append(outcome)
     if stop is not None:
         raise stop
-    return reply
+    return reply and reply.read()
 
 
 def run_script(
@@ -112,42 +145,42 @@ def run_script(
     on_error: str = "stop",
     values: Mapping[str, Any] | None = None,
     database: ExternalDatabase | None = None,
+    output: str | None = None,
 ) -> DataFrame | None:
     """Run a script file with :func:`run_steps`. Its log replaces the one in ``log_folder``.
 
-    It runs in Spark with ``values`` bound to its ``:name`` markers, or else in ``database``.
+    It runs in Spark with ``values`` bound to its ``:name`` markers, or else in ``database``. A
+    marker without a value is refused before anything runs. The last reply is returned and, if
+    ``output`` is given, published there for :class:`StoredReply` in place of an earlier one.
     """
     if database is not None and values:
         raise ValueError("values are bound only in Spark; render them into the script instead")
-    steps = script_steps(read_text(spark, script_file), spark_sql=database is None)
-    log = None if log_folder is None else AuditLog.replacing(spark, log_folder)
+    script = read_text(spark, script_file)
     if database is None:
-        return run_steps(spark, steps, log, on_error, in_spark(spark, values))
-    with database.statements() as execute:
-        return run_steps(spark, steps, log, on_error, execute)
+        refuse_unbound(script, values or {})
+    steps = script_steps(script, spark_sql=database is None)
+    log = None if log_folder is None else AuditLog.replacing(spark, log_folder)
+    with database.statements() if database else nullcontext(in_spark(spark, values)) as execute:
+        reply = run_steps(spark, steps, log, on_error, execute)
+    if output is not None:
+        if reply is None:
+            raise ValueError(f"{script_file} left no reply to write to {output}")
+        with new_edition(spark, output) as edition:
+            write_reply(reply, edition)
+    return reply
 
 
 def _run_step(
-    spark: SparkSession, step: Step, execute: Execute, outcome: Outcome, reply_path: str
-) -> tuple[DataFrame | None, Outcome]:
-    def stored_rows() -> int:
-        known = step.writes is not None and spark.catalog.tableExists(step.writes)
-        return spark.table(step.writes).count() if known else 0
-
-    before = stored_rows()
-    reply = execute(step.sql)
-    if reply is None:
-        written = None if step.writes is None else stored_rows() - before
-        return None, replace(outcome, status="ok", row_count=written)
-    # A reply may name two columns alike, which a Parquet file may not.
-    names = reply.columns
-    unique = len({name.lower() for name in names}) == len(names)
-    storable = reply if unique else reply.toDF(*(f"{name}_{i}" for i, name in enumerate(names)))
-    storable.write.parquet(reply_path)
-    stored = spark.read.schema(storable.schema).parquet(reply_path).toDF(*names)
-    return stored, replace(outcome, status="ok", row_count=stored.count(), reply_path=reply_path)
+    spark: SparkSession, execute: Execute, outcome: Outcome, log: AuditLog
+) -> tuple[StoredReply | None, Outcome]:
+    result = execute(outcome.statement)
+    if not isinstance(result, DataFrame):
+        return None, replace(outcome, status="ok", row_count=result)
+    name = f"{outcome.run_id}-{outcome.step_no:06d}"
+    write_reply(result, log.reply_path(name))
+    stored = StoredReply(spark, log.reply_path(name))
+    return stored, replace(outcome, status="ok", row_count=stored.count(), reply_name=name)
 
 
 def _describe(error: Exception) -> str:
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return text.strip().partition("\n")[0] or type(error).__name__
+    return str(error).strip() or type(error).__name__

@@ -1,9 +1,15 @@
 -- The scoring job as a Spark SQL template, for teams that prefer to maintain it as SQL.
--- Parameters: database, prefix, sites and run_date. The job adds run_id and tasks, and drops
--- the staging tables, whose names end in the run id.
+-- Parameters: database, prefix, sites and run_date. The job adds the windows, max_rank and the
+-- model's coefficients, as given or by default, as well as run_id and tasks. It drops the
+-- staging tables, whose names end in the run id.
 -- Repeat table 1 lists the browse ranks that count and table 2 the bid ranks.
 -- Both have the columns rank and column.
 
+-- Stop if listing rows disagree about an item.
+SELECT raise_error('conflicting rows for item ' || item_id) AS conflict
+FROM (SELECT DISTINCT * FROM ${database}.listings WHERE item_id IS NOT NULL)
+GROUP BY item_id HAVING count(*) > 1;
+
 CREATE TABLE ${database}.${prefix}stage_claim_${run_id} USING parquet AS
 SELECT DISTINCT batch_id, try_cast(trim(attr_value) AS BIGINT) AS target_id
 FROM ${database}.work_queue
@@ -15,17 +21,17 @@ CREATE TABLE ${database}.${prefix}stage_activity_${run_id} USING parquet AS
 WITH usable_listings AS (
   SELECT DISTINCT item_id, category_id
   FROM ${database}.listings
-  WHERE site IN (${sites}) AND end_date >= DATE '${run_date}' - 91
+  WHERE site IN (${sites}) AND end_date >= DATE '${run_date}' - ${bid_days} - 1
 ), activity AS (
   SELECT DISTINCT 'browse' AS signal, user_id, category_id
   FROM ${database}.browses
   WHERE site IN (${sites})
-    AND browse_date >= DATE '${run_date}' - 10 AND browse_date < DATE '${run_date}'
+    AND browse_date >= DATE '${run_date}' - ${browse_days} AND browse_date < DATE '${run_date}'
   UNION ALL
   SELECT DISTINCT 'bid', user_id, category_id
   FROM ${database}.bids JOIN usable_listings USING (item_id)
-  WHERE site IN (${sites}) AND end_date >= DATE '${run_date}' - 91
-    AND bid_date >= DATE '${run_date}' - 90 AND bid_date < DATE '${run_date}'
+  WHERE site IN (${sites}) AND end_date >= DATE '${run_date}' - ${bid_days} - 1
+    AND bid_date >= DATE '${run_date}' - ${bid_days} AND bid_date < DATE '${run_date}'
 )
 SELECT *
 FROM activity SEMI JOIN (SELECT DISTINCT user_id FROM ${database}.cohort_users) USING (user_id)
@@ -37,7 +43,7 @@ CREATE TABLE ${database}.${prefix}stage_audience_${run_id}
 USING parquet LOCATION '${prefix}sql_audience/version_${run_id}';
 
 WITH links AS (
-  SELECT target_id, rank_no,
+  SELECT target_id, if(rank_no <= ${max_rank}, rank_no, -1) AS rank_no,
          stack(2, 'browse', browse_category, 'bid', bid_category) AS (signal, category_id)
   FROM ${database}.related_categories
   SEMI JOIN ${database}.${prefix}stage_claim_${run_id} USING (target_id)
@@ -67,10 +73,9 @@ ${repeat order=2}      | if(${rank} <= 5, ${column}, 0)${/repeat}
     AS bid_top5
   FROM active_ranks
 ), scores AS (
-  -- The coefficients of the standing purchase model.
   SELECT user_id, target_id,
-         -4.672413907D + 5.272812141D * browse_ranks - 1.578197335D * bid_ranks
-           + 4.756467787D * browse_top5 + 5.007209337D * bid_top5 AS z
+         ${intercept}D + ${w_browse_ranks}D * browse_ranks + ${w_bid_ranks}D * bid_ranks
+           + ${w_browse_top5}D * browse_top5 + ${w_bid_top5}D * bid_top5 AS z
   FROM features
 ), requested AS (
   SELECT try_cast(trim(attr_value) AS BIGINT) AS category_id
@@ -80,7 +85,8 @@ ${repeat order=2}      | if(${rank} <= 5, ${column}, 0)${/repeat}
   SELECT user_id AS buyer_id, collect_set(category_id) AS bought
   FROM ${database}.purchases SEMI JOIN requested USING (category_id)
   WHERE site IN (${sites})
-    AND purchase_date >= DATE '${run_date}' - 28 AND purchase_date < DATE '${run_date}'
+    AND purchase_date >= DATE '${run_date}' - ${purchase_days}
+    AND purchase_date < DATE '${run_date}'
   GROUP BY user_id
 )
 INSERT INTO ${database}.${prefix}stage_audience_${run_id}

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from pathlib import Path
+from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stencilmart.operators.documents import total_before
 from stencilmart.session import ship_with_tasks, task_count
-from stencilmart.sources.folders import absolute, latest_edition, new_edition
+from stencilmart.sources.folders import OwnFolder, latest_edition, new_edition, resolved, write_text
 
 ship_with_tasks(__name__)
 
@@ -24,83 +27,110 @@ WHOLE_FILE_BYTES = 4 * 1024 * 1024
 """Files up to this size are read in one piece; larger ones are shared between tasks."""
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_BEGUN = "_BEGUN"
 
 
-def _write_files(
-    root: str, extension: str, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Write sorted ``(id, text)`` rows into a subfolder for this task.
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each file name in a sorted batch with the bytes of all its rows, which lie in one piece."""
+    names, texts = pc.run_end_encode(batch["name"]), batch["text"].cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64)[texts.offset + np.append(0, names.run_ends)].tolist()
+    pieces = ((data or b"")[start:end] for start, end in zip(edges, edges[1:]))
+    return zip(names.values.to_pylist(), pieces)
+
+
+def _write_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write sorted ``(name, text)`` rows into a subfolder for this task, and list the files.
 
     A file gets its name only when it is complete, so a retried task does no harm.
     """
-    folder = Path(root, f"part-{TaskContext.get().partitionId():05d}")
-    folder.mkdir(parents=True, exist_ok=True)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    for document, parts in groupby(rows, key=itemgetter(0)):
-        hidden = folder / f".{uuid.uuid4().hex}"
-        with hidden.open("x", encoding="utf-8", newline="") as file:
-            file.writelines(text for _, text in parts)
-        hidden.replace(folder / f"{document}.{extension}")
-    return iter(())
+    store, root = FileSystem.from_uri(uri)
+    if not store.get_file_info(f"{root}/{_BEGUN}").is_file:
+        raise OSError(f"{uri} is not shared with the executors")
+    folder, written = f"{root}/part-{TaskContext.get().partitionId():05d}", []
+    store.create_dir(folder)
+    for name, parts in groupby((run for batch in batches for run in _runs(batch)), itemgetter(0)):
+        hidden = f"{folder}/.{uuid.uuid4().hex}"
+        with store.open_output_stream(hidden) as file:
+            file.writelines(data for _, data in parts)
+        store.move(hidden, f"{folder}/{name}")
+        written.append(name)
+    yield pa.record_batch({"name": pa.array(written, pa.string())})
+
+
+def write_files(parts: DataFrame, folder: str) -> DataFrame:
+    """Publish ``(name, line_no, text)`` as one file per name, and return the ``name`` of each.
+
+    Earlier output is replaced. The parts stream through a sort into their file, and an empty text
+    gives an empty file. Spark's own writers cannot name a file, so the tasks write through Arrow's
+    file systems: a mounted folder, HDFS, S3, GCS or Azure. A task that does not see the folder
+    fails the job.
+    """
+    spark, name = parts.sparkSession, F.col("name")
+    unfit = F.raise_error(F.concat(F.lit("not a plain file name: "), name))
+    checked = F.when(name.rlike(r"\A[^._/][^/]*\z"), name).otherwise(unfit).alias("name")
+    ordered = parts.repartition(task_count(spark), name).sortWithinPartitions(name, "line_no")
+    with new_edition(spark, folder) as edition:
+        write_text(spark, f"{edition}/{_BEGUN}", "")
+        uri = quote(resolved(spark, edition).replace("s3a://", "s3://", 1), safe=":/@")
+        write = partial(_write_files, uri)
+        names = ordered.select(checked, "text").mapInArrow(write, "name string")
+        return OwnFolder(spark, "file_names").store(names)
 
 
 def write_documents(
     lines: DataFrame, folder: str, key: str, line_end: Column | str = "\n", extension: str = "txt"
-) -> None:
-    """Publish ``(key, line_no, line_text)`` as one file per key, replacing earlier output.
+) -> DataFrame:
+    """:func:`write_files` for ``(key, line_no, line_text)``, as files ``<id>.<extension>``."""
+    name = F.concat(F.col(key).cast("string"), F.lit(f".{extension}")).alias("name")
+    text = F.concat("line_text", F.lit(line_end)).alias("text")
+    return write_files(lines.select(name, "line_no", text), folder)
 
-    Lines stream through a sort into their file and are never gathered in memory. On a mounted
-    file system the tasks write ``<id>.<extension>`` directly. On any other, Spark's text writer
-    does it, which cannot name a file and so gives ``<key>=<id>/part-*.txt``.
-    """
-    spark = lines.sparkSession
-    ordered = lines.repartition(task_count(spark), key).sortWithinPartitions(key, "line_no")
-    text = F.concat("line_text", F.lit(line_end))
-    with new_edition(spark, folder) as edition:
-        scheme, _, path = absolute(spark, edition).partition(":")
-        if scheme == "file":
-            write = partial(_write_files, path, extension)
-            ordered.select(key, text.alias("text")).mapInArrow(write, "nothing int").collect()
-        else:
-            rows = ordered.select(key, F.regexp_replace(text, r"\n\z", "").alias("text"))
-            rows.write.option("maxRecordsPerFile", 0).partitionBy(key).text(edition, lineSep="\n")
+
+def id_in(name: Column) -> Column:
+    """The id in a file name such as ``7.sql``; any other name fails the query."""
+    unnamed = F.raise_error(F.concat(F.lit("no id in the file name "), name))
+    return F.coalesce(F.regexp_extract(name, r"\A(-?\d+)\.\w+\z", 1).try_cast("bigint"), unnamed)
 
 
-def document_files(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    """``(key, length, content)`` of each file in a folder, with its bytes as they are."""
+def whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(name, path, content)`` of each file at any depth of a folder, except the empty ones."""
     files = spark.read.load(latest_edition(spark, folder), "binaryFile", recursiveFileLookup=True)
-    return files.select(_id_in("path", key), "length", "content").coalesce(task_count(spark))
+    name = _name_in("_metadata.file_path").alias("name")
+    return files.select(name, "path", "content").coalesce(task_count(spark))
 
 
-def read_documents(spark: SparkSession, folder: str, key: str) -> DataFrame:
+def read_documents(
+    spark: SparkSession, folder: str, key: str, key_of: Callable[[Column], Column] = id_in
+) -> DataFrame:
     """Read a folder of text files as ``(key, line_no, line_text)``, with lines numbered from 1.
 
-    Files may lie at any depth. One that is not named as :func:`write_documents` would name it fails
-    the query. Both kinds of line end are accepted, and empty lines are kept.
+    Files may lie at any depth, and ``key_of`` makes the key from a file's name. Empty lines are
+    kept. A carriage return before a line feed or at the end of a file belongs to the line end.
     """
     path = latest_edition(spark, folder)
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    document = key_of(_name_in("file")).alias(key)
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    lines = _lines_of_whole_files(files.where(is_small), key).coalesce(task_count(spark))
+    lines = _lines_of_whole_files(files.where(is_small), document).coalesce(task_count(spark))
     if files.where(~is_small).isEmpty():
         return lines
     by_line = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return lines.unionByName(_lines_of_split_files(by_line.where(~is_small), key))
+    return lines.unionByName(_lines_of_split_files(by_line.where(~is_small), document))
 
 
-def _id_in(path: str, key: str) -> Column:
-    digits = F.regexp_replace(path, rf".*/(?:(-?\d+)\.\w+|{key}=(-?\d+)/[^/]+)$", "$1$2")
-    unnamed = F.raise_error(F.concat(F.lit("no id in the file name "), path))
-    return F.coalesce(digits.try_cast("bigint"), unnamed).alias(key)
+def _name_in(uri: str) -> Column:
+    return F.expr(f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))")
 
 
-def _lines_of_whole_files(files: DataFrame, key: str) -> DataFrame:
-    lines = F.split(F.regexp_replace(F.expr("string(content)"), r"\r?\n\z", ""), r"\r?\n")
-    numbered = files.select(_id_in("path", key), "content").select(key, F.posexplode(lines))
-    return numbered.selectExpr(key, "pos + 1 AS line_no", "col AS line_text")
+def _lines_of_whole_files(files: DataFrame, document: Column) -> DataFrame:
+    texts = files.selectExpr("_metadata.file_path AS file", "string(content) AS text")
+    lines = F.split(F.regexp_replace("text", r"(\r?\n|\r)\z", ""), r"\r?\n")
+    numbered = texts.select(document, "text").select("*", F.posexplode(lines)).drop("text")
+    return numbered.selectExpr("* EXCEPT (pos, col)", "pos + 1 AS line_no", "col AS line_text")
 
 
-def _lines_of_split_files(rows: DataFrame, key: str) -> DataFrame:
+def _lines_of_split_files(rows: DataFrame, document: Column) -> DataFrame:
     """Number the lines within each split of a file, then shift by the splits before it."""
     split = ["file", "start"]
     rows = rows.selectExpr(
@@ -122,4 +152,4 @@ def _lines_of_split_files(rows: DataFrame, key: str) -> DataFrame:
     numbered = numbered.withColumn("line_no", (F.col("before") + in_split).cast("int"))
     mark = F.when(F.expr("had_mark AND line_no = 1"), _BYTE_ORDER_MARK).otherwise("")
     text = F.concat(mark, F.regexp_replace("value", r"\r\z", ""))
-    return numbered.select(_id_in("file", key), "line_no", text.alias("line_text"))
+    return numbered.select(document, "line_no", text.alias("line_text"))

@@ -12,11 +12,13 @@ import io
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stencilmart.sources.dataset import small_frame
 from stencilmart.sources.folders import latest_edition, new_edition, read_text, write_text
+from stencilmart.sources.text_files import whole_files
 
 _DIALECT = {
     "sep": "\t",
@@ -32,6 +34,9 @@ _WRITING = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+_FIELD = r'(?>"(?:[^"]++|"")*+"|[^\t\r\n]*+)'
+_RECORD = rf"(?s)(?=.)({_FIELD}(?:\t{_FIELD})*+[^\r\n]*+)\r?\n?"
+
 
 def read_options(multiline: bool) -> dict[str, str]:
     """Options for Spark's CSV reader that check each file's header against the schema."""
@@ -57,16 +62,43 @@ def publish_tsv(rows: DataFrame, folder: str) -> None:
         write_tsv(rows, edition)
 
 
-def read_tsv(
-    spark: SparkSession, path: str, schema: str | None = None, multiline: bool = True
-) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a file or folder, failing on a wrong header or a row that does not fit the schema.
 
-    Without a schema the types are inferred, at the cost of another pass. If no value holds a
-    line break, ``multiline=False`` lets several tasks share one large file.
+    Without a schema the types are inferred, at the cost of another pass. Several tasks share one
+    large file, unless a line with an open quote shows that some value holds a line break.
     """
+    path = latest_edition(spark, path)
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    multiline = not spark.read.text(path).where(leaves_quote_open).isEmpty()
     reader = spark.read.options(**read_options(multiline), mode="FAILFAST")
-    return reader.csv(latest_edition(spark, path), schema=schema, inferSchema=schema is None)
+    return reader.csv(path, schema=schema, inferSchema=schema is None)
+
+
+def _fields(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(r'(?s)\A".*"\z'), inner).when(field != "", field)
+
+    ended = F.concat(record, F.lit("\t"))
+    return F.transform(F.regexp_extract_all(ended, F.lit(rf"\G({_FIELD})\t"), 1), unquoted)
+
+
+def read_headed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """``(name, row_no, cells)`` for a folder of small files that each have a header of their own.
+
+    ``cells`` pairs each ``variable`` of the header with the record's ``value``. An empty line is a
+    record only in a table of one column. A record with another number of fields fails the query.
+    """
+    text = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "")
+    records = F.regexp_extract_all(text, F.lit(_RECORD), 1).alias("records")
+    files = whole_files(spark, folder).select("name", records)
+    headed = files.withColumn("variable", _fields(F.get("records", 0)))
+    rows = headed.select("name", "variable", F.posexplode("records").alias("row_no", "record"))
+    rows = rows.where("row_no > 0 AND (record != '' OR size(variable) = 1)")
+    misfit = "raise_error(name || ': record ' || row_no || ' does not fit the header')"
+    cells = f"if(size(value) = size(variable), arrays_zip(variable, value), {misfit}) AS cells"
+    return rows.withColumn("value", _fields(F.col("record"))).selectExpr("name", "row_no", cells)
 
 
 def read_control_table(spark: SparkSession, path: str) -> list[dict[str, str]]:

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stencilmart.functions.sql_text import first_word
-from stencilmart.functions.text import entries_used, has_repeat_opener, placeholder_names
+from stencilmart.functions.sql_text import has_code, is_balanced, open_span, sql_pieces
+from stencilmart.functions.text import entries_used, has_any_marker, placeholder_names
+from stencilmart.operators.documents import SplitRule, split_documents
 from stencilmart.operators.joins import tiled_join
 from stencilmart.templates.rendering import SCRIPT_KEY
 
-# The words that a SQL statement can start with.
-STATEMENT_WORDS = (
-    "alter analyze begin call comment commit create delete describe drop explain from grant "
-    "insert merge revoke rollback select set show start table truncate update use values with"
-).split()
+_STATEMENTS_AND_OPEN_COMMENTS = SplitRule(
+    sql_pieces, lambda piece: has_code(piece) | (open_span(piece) == "/*"), respects_quotes=True
+)
 
 
 def leftover_placeholders(passages: DataFrame) -> DataFrame:
@@ -49,44 +45,21 @@ def idle_parameters(lines: DataFrame, sets: DataFrame) -> DataFrame:
     return entries.join(used, ["set_id", "entry_no"], "left_anti")
 
 
-def syntax_error(statement: Column) -> Column:
-    """What a standard-SQL parser objects to in a statement, or null if nothing.
-
-    Spark's own parser cannot be called inside tasks, so they use the PostgreSQL-style parser of
-    the ``duckdb`` package, which must be installed on the executors. Nothing is executed.
-    """
-
-    @F.arrow_udf("string")
-    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import duckdb
-
-        def objection(text: str) -> str | None:
-            try:
-                parser.extract_statements(text)
-            except duckdb.Error as error:
-                return str(error).partition("\n")[0]
-            return None
-
-        with duckdb.connect(config={"threads": 1, "enable_external_access": False}) as parser:
-            for batch in batches:
-                yield pa.array(map(objection, batch.to_pylist()), pa.string())
-
-    # Marked nondeterministic so that a filter on the result does not parse everything twice.
-    return parse.asNondeterministic()(statement)
-
-
-def invalid_statements(statements: DataFrame) -> DataFrame:
-    """The rows whose ``statement`` does not parse, with the parser's ``error`` and a ``problem``.
+def structural_problems(passages: DataFrame) -> DataFrame:
+    """``(set_id, template_id, statement_no, problem)`` for faults that no SQL dialect accepts.
 
-    The problem names the likely cause: 'not_sql' for prose such as a mail, 'unexpanded_repeat',
-    'unbound_placeholder', or else 'syntax'.
+    They are 'unclosed_quote', 'unclosed_comment', 'unbalanced_parentheses' and 'leftover_marker',
+    and a statement may have several. Grammar is not judged. Pass passages that are stored.
     """
-    text = F.col("statement")
-    problem = (
-        F.when(~first_word(text).isin(STATEMENT_WORDS), "not_sql")
-        .when(has_repeat_opener(text), "unexpanded_repeat")
-        .when(F.size(placeholder_names(text)) > 0, "unbound_placeholder")
-        .otherwise("syntax")
+    pieces = split_documents(passages, SCRIPT_KEY, _STATEMENTS_AND_OPEN_COMMENTS, ["row_no"])
+    statement, left_open = F.col("piece"), F.col("left_open")
+    faults = {
+        "unclosed_quote": left_open.isin("'", '"'),
+        "unclosed_comment": left_open == "/*",
+        "unbalanced_parentheses": ~is_balanced(statement),
+        "leftover_marker": has_any_marker(statement),
+    }
+    found = F.array_compact(F.array(*(F.when(test, name) for name, test in faults.items())))
+    return pieces.withColumn("left_open", open_span(statement)).select(
+        *SCRIPT_KEY, F.col("piece_no").alias("statement_no"), F.explode(found).alias("problem")
     )
-    invalid = statements.withColumn("error", syntax_error(text)).where("error IS NOT NULL")
-    return invalid.withColumn("problem", problem)

@@ -57,7 +57,7 @@ RENDERED_SCRIPTS = _assembled(
 
 SCRIPT_FILES = f"""
 SELECT set_id, strlen(script) AS bytes, sha256(script) AS sha256
-FROM ({RENDERED_SCRIPTS}) WHERE script != ''"""
+FROM ({RENDERED_SCRIPTS})"""
 
 ASSEMBLED_TEMPLATES = f"""
 SELECT *, length(script) AS char_count

@@ -1,4 +1,4 @@
-"""Parameter sets and repeat tables as tab-separated files, one record per list entry."""
+"""Parameter sets and repeat tables as tab-separated files."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stencilmart.sources.tsv import publish_tsv, read_tsv
+from stencilmart.sources.tsv import publish_tsv, read_headed_tables, read_tsv
 
 _ENTRY_SCHEMA = "entry_no int, variable string, value string"
 
@@ -16,7 +16,7 @@ _ENTRY_SCHEMA = "entry_no int, variable string, value string"
 class BindingFiles:
     """The file form of a table whose rows each hold a list of ``(variable, value)`` entries.
 
-    A row with a null or empty list is kept as one record without an ``entry_no``.
+    Each entry is one record. A row with a null or empty list is one without an ``entry_no``.
     """
 
     owner_schema: str
@@ -44,3 +44,23 @@ class BindingFiles:
 
 PARAMETER_FILES = BindingFiles("set_id bigint, template_id bigint", "params")
 REPEAT_FILES = BindingFiles("template_id bigint, spec_no int, row_no int", "cells")
+NAMED_PARAMETER_FILES = BindingFiles("set_id bigint, template_name string", "params")
+
+_REPEAT_FILE = r"(?s)\A(.+)\.([0-9]{1,9})\.\w+\z"
+
+
+def read_named_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """``(template_name, spec_no, row_no, cells)`` from files such as ``report.sql.1.tsv``.
+
+    That is repeat table 1 of the template ``report.sql``. Its header names the placeholders, and
+    each record is one row. A file with another kind of name fails the query.
+    """
+    name = F.col("name")
+    unnamed = F.raise_error(F.concat(name, F.lit(" is not named <template>.<number>.tsv")))
+    checked = F.when(name.rlike(_REPEAT_FILE), name).otherwise(unnamed)
+    return read_headed_tables(spark, folder).select(
+        F.regexp_extract(checked, _REPEAT_FILE, 1).alias("template_name"),
+        F.regexp_extract(checked, _REPEAT_FILE, 2).cast("int").alias("spec_no"),
+        "row_no",
+        "cells",
+    )

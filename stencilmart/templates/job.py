@@ -3,28 +3,28 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stencilmart.functions.text import PLACEHOLDER, REPEAT_OPENER
-from stencilmart.operators.joins import unmatched
+from stencilmart.operators.joins import refuse_conflicts, unmatched
 from stencilmart.session import side_by_side
 from stencilmart.sources.dataset import SCHEMAS, Tables, small_frame
 from stencilmart.sources.folders import OwnFolder, latest_edition, new_edition, read_text
-from stencilmart.sources.text_files import read_documents, write_documents
+from stencilmart.sources.text_files import id_in, read_documents, whole_files, write_documents
 from stencilmart.sources.tsv import read_control_table
-from stencilmart.templates.files import PARAMETER_FILES, REPEAT_FILES
+from stencilmart.templates.files import (
+    NAMED_PARAMETER_FILES,
+    PARAMETER_FILES,
+    REPEAT_FILES,
+    read_named_repeats,
+)
 from stencilmart.templates.rendering import SCRIPT_KEY, Rendering
 
-OUTPUT_SCHEMAS = {
-    "scripts": "set_id bigint, template_id bigint, script string, line_count bigint",
-    "malformed_repeats": "set_id bigint, template_id bigint, line_no int, problem string",
-    "sets_without_template": "set_id bigint, template_id bigint",
-}
-
 _LEFTOVER = re.compile(f"{PLACEHOLDER}|{REPEAT_OPENER}")
 
 
@@ -57,38 +57,76 @@ class TemplateFolders:
 
 
 def run_render_job(spark: SparkSession, inputs: TemplateFolders, output: str) -> DataFrame:
-    """Render every parameter set, publish :data:`OUTPUT_SCHEMAS` and return the scripts.
+    """Render every parameter set from files that name templates by id, and return the scripts.
 
-    The scripts and the two reports replace the earlier output together, or not at all.
+    ``scripts`` and the reports ``malformed_repeats`` and ``sets_without_template`` replace the
+    earlier output together, or not at all.
     """
+    readers = [
+        partial(read_documents, spark, inputs.templates, "template_id"),
+        partial(PARAMETER_FILES.read, spark, inputs.parameters),
+        partial(REPEAT_FILES.read, spark, inputs.repeats),
+    ]
+    return _render_files(spark, readers, "template_id", output)
+
+
+def run_named_render_job(spark: SparkSession, inputs: TemplateFolders, output: str) -> DataFrame:
+    """:func:`run_render_job` for files as people keep them.
+
+    Templates have any distinct file names, by which the parameter sets refer to them. Repeat
+    tables are one file each, as :func:`read_named_repeats` describes.
+    """
+
+    def templates() -> DataFrame:
+        refuse_conflicts(whole_files(spark, inputs.templates).select("name", "path"), ["name"])
+        return read_documents(spark, inputs.templates, "template_name", key_of=lambda name: name)
+
+    readers = [
+        templates,
+        partial(NAMED_PARAMETER_FILES.read, spark, inputs.parameters),
+        partial(read_named_repeats, spark, inputs.repeats),
+    ]
+    return _render_files(spark, readers, "template_name", output)
+
+
+def _render_files(
+    spark: SparkSession, readers: Sequence[Callable[[], DataFrame]], key: str, output: str
+) -> DataFrame:
+    """Render the lines, sets and repeat rows that ``readers`` give, with templates as ``key``."""
     with OwnFolder(spark, "render") as scratch, new_edition(spark, output) as edition:
-        loads = [
-            lambda: scratch.store(read_documents(spark, inputs.templates, "template_id")),
-            lambda: scratch.store(PARAMETER_FILES.read(spark, inputs.parameters)),
-            lambda: scratch.store(REPEAT_FILES.read(spark, inputs.repeats)),
-        ]
-        lines, sets, repeat_rows = side_by_side(spark, loads)
-        rendering = Rendering(lines, sets, repeat_rows, scratch)
+
+        def load(reader: Callable[[], DataFrame]) -> DataFrame:
+            return scratch.store(reader().withColumnRenamed(key, "template_id"))
+
+        def publish(name: str, rows: Callable[[], DataFrame]) -> None:
+            rows().withColumnRenamed("template_id", key).write.parquet(f"{edition}/{name}")
+
+        lines, sets, repeat_rows = side_by_side(spark, (partial(load, each) for each in readers))
+        rendering, wanted = Rendering(lines, sets, repeat_rows, scratch), sets.select(*SCRIPT_KEY)
         outputs = {
-            "scripts": rendering.scripts(),
-            "malformed_repeats": rendering.marked.problems(),
-            "sets_without_template": unmatched(sets.select(*SCRIPT_KEY), lines, ["template_id"]),
+            "scripts": rendering.scripts,
+            "malformed_repeats": rendering.marked.problems,
+            "sets_without_template": partial(unmatched, wanted, lines, ["template_id"]),
         }
-        writes = (partial(rows.write.parquet, f"{edition}/{n}") for n, rows in outputs.items())
-        side_by_side(spark, writes)
+        side_by_side(spark, (partial(publish, *each) for each in outputs.items()))
     return read_output(spark, output)
 
 
 def read_output(spark: SparkSession, output: str, name: str = "scripts") -> DataFrame:
-    """One of :data:`OUTPUT_SCHEMAS` from the latest run of :func:`run_render_job`."""
-    edition = latest_edition(spark, output)
-    return spark.read.schema(OUTPUT_SCHEMAS[name]).parquet(f"{edition}/{name}")
+    """The scripts, or one of the reports, from the latest rendering into ``output``."""
+    return spark.read.parquet(f"{latest_edition(spark, output)}/{name}")
 
 
-def export_scripts(scripts: DataFrame, folder: str) -> None:
-    """Publish each script that is not empty as a file of its own, for tools that want files."""
+def export_scripts(scripts: DataFrame, folder: str) -> DataFrame:
+    """Publish each script, even an empty one, as ``<set_id>.sql`` for tools that want files.
+
+    Returns the ``set_id`` of every file, with its ``content`` as read back.
+    """
     texts = scripts.selectExpr("set_id", "1 AS line_no", "script AS line_text")
-    write_documents(texts.where("line_text != ''"), folder, "set_id", line_end="", extension="sql")
+    names = write_documents(texts, folder, "set_id", line_end="", extension="sql")
+    files = names.join(whole_files(scripts.sparkSession, folder), "name", "left")
+    content = F.coalesce("content", F.lit(b"")).alias("content")
+    return files.select(id_in(F.col("name")).alias("set_id"), content)
 
 
 def render_one(

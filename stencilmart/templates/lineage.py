@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ _PHRASES = (
 _MENTION = f"(?i) (?=((?:{'|'.join(_PHRASES)}) [^ ]++))"
 
 
-def table_actions(lines: DataFrame) -> DataFrame:
-    """The distinct ``(template_id, statement_no, action, table_name)`` of unfilled templates.
+def table_actions(
+    lines: DataFrame, keys: Sequence[str] = ("template_id",), tie_break: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct ``(*keys, statement_no, action, table_name)`` of templates or scripts.
 
     Templates are not yet valid SQL, so this goes by keywords: line comments are cut off, every
     semicolon ends a statement, and the word after a known phrase is a table. The action is
@@ -40,12 +43,12 @@ def table_actions(lines: DataFrame) -> DataFrame:
             F.substring_index(mention, " ", -1).alias("table_name"),
         )
 
-    code = lines.withColumn("line_text", F.substring_index("line_text", "--", 1))
-    pieces = split_documents(code, ["template_id"], at_separator(";"))
+    code = lines.withColumn("line_text", F.regexp_replace("line_text", r"--[^\n]*", ""))
+    pieces = split_documents(code, keys, at_separator(";"), tie_break)
     words = F.regexp_replace(F.expr("' ' || piece || ' '"), r"[ \t\n,()]+", " ")
     mentions = F.transform(F.regexp_extract_all(words, F.lit(_MENTION), 1), ascii_lower)
     actions = F.inline(F.array_distinct(F.transform(mentions, action_and_table)))
-    return pieces.select("template_id", F.col("piece_no").alias("statement_no"), actions)
+    return pieces.select(*keys, F.col("piece_no").alias("statement_no"), actions)
 
 
 def cleanup_problems(actions: DataFrame) -> DataFrame:

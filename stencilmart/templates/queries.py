@@ -8,8 +8,8 @@ from stencilmart.operators.documents import assemble
 from stencilmart.sources.dataset import folder_tables
 from stencilmart.sources.folders import OwnFolder
 from stencilmart.sources.tables import Family
-from stencilmart.sources.text_files import document_files
 from stencilmart.templates import checks, lineage, statements
+from stencilmart.templates.conflicts import conflict_groups
 from stencilmart.templates.files import PARAMETER_FILES
 from stencilmart.templates.job import TemplateFolders, export_scripts, run_render_job
 from stencilmart.templates.levels import run_levels
@@ -38,9 +38,9 @@ def render_scripts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export_script_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each rendered script as its own file, and list the files with size and checksum."""
     folder = OwnFolder(spark, "script_files").path
-    export_scripts(_rendering(spark, sf_dir).scripts(), folder)
-    files = document_files(spark, folder, "set_id")
-    return files.selectExpr("set_id", "length AS bytes", "sha2(content, 256) AS sha256")
+    return export_scripts(_rendering(spark, sf_dir).scripts(), folder).selectExpr(
+        "set_id", "bigint(length(content)) AS bytes", "sha2(content, 256) AS sha256"
+    )
 
 
 def fill_placeholders(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,10 +99,16 @@ def repeat_block_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return MarkedLines(tables["template_lines"], tables["repeat_rows"]).problems()
 
 
-def check_rendered_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The statements of all rendered scripts that do not parse, each with its likely cause."""
-    lines = OwnFolder(spark, "rendered").store(_rendering(spark, sf_dir).passages())
-    return checks.invalid_statements(statements.runnable_statements(lines, SCRIPT_KEY, ["row_no"]))
+def check_script_structure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The unclosed quotes and comments, stray parentheses and leftover markers of each script."""
+    passages = OwnFolder(spark, "rendered").store(_rendering(spark, sf_dir).passages())
+    return checks.structural_problems(passages)
+
+
+def script_conflict_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The groups of rendered scripts that share a written table, and so must take turns."""
+    scratch = OwnFolder(spark, "conflicts")
+    return conflict_groups(scratch.store(_rendering(spark, sf_dir).passages()), scratch)
 
 
 def resolve_nested_params(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,8 +5,12 @@ from __future__ import annotations
 import shutil
 import uuid
 
+import pytest
+
 from stencilmart.audience.settings import Model
 from stencilmart.cli import main
+from stencilmart.plans.parameters import ParameterError, write_parameters
+from stencilmart.plans.replies import StoredReply
 from stencilmart.resources import resource
 from stencilmart.sources.tsv import write_tsv
 from stencilmart.streaming.audience import LOGS
@@ -19,7 +23,43 @@ def test_render_a_template_and_run_the_script(spark, tmp_path, capsys):
     main(["render-one", str(template), str(values)])
     script.write_text(capsys.readouterr().out)
     main(["run-script", str(script), "--parameters", str(values), "--log", str(tmp_path / "log")])
-    assert "|42    |6    |" in capsys.readouterr().out
+    assert capsys.readouterr().out == "answer\tbound\n42\t6\n"
+
+
+def test_a_script_takes_typed_parameters_and_gives_its_whole_result(spark, tmp_path, capsys):
+    script, output = tmp_path / "days.sql", str(tmp_path / "output")
+    script.write_text("select :day + int(id) day from range(50) where id not in (:skip) order by 1")
+    command = ["run-script", str(script), "--set", "day:date=2025-05-01", "--set"]
+    main([*command, "skip:int_list=0, 1"])
+    printed = capsys.readouterr().out.split()
+    assert printed[:2] == ["day", "2025-05-03"] and len(printed) == 49
+    main([*command, "skip:int_list=", "--output", output])
+    assert StoredReply(spark, output).count() == 50
+    for wrong, complaint in [("skip:int_list=x", "bad value"), ("other=1", "no value for :skip")]:
+        with pytest.raises(ParameterError, match=complaint):
+            main([*command, wrong])
+
+
+def test_finished_batches_are_rescored_after_the_daily_run(spark, odd_folder, tmp_path):
+    database, parameters = f"cli_{uuid.uuid4().hex}", str(tmp_path / "run.tsv")
+    values = {"database": database, "prefix": "home_", "sites": (0, 100), "run_date": "2025-05-01"}
+    write_parameters(spark, parameters, values)
+    main(["set-up", database, odd_folder])
+    main(["score", parameters])
+    published = set(spark.table(f"{database}.home_audience").drop("prob_score").collect())
+    main(["backfill", parameters, "2025-05-01", "2025-05-01"])
+    main(["markets", parameters, resource("markets.tsv")])
+    main(["refit", parameters, str(tmp_path / "model")])
+    main(["calibrate", parameters])
+    batch = max(row.batch_id for row in published if row.batch_id is not None)
+    main(["apply-calibration", parameters, "--batches", str(batch)])
+    assert Model.load(spark, str(tmp_path / "model")) != Model()
+    assert not spark.table(f"{database}.north_audience").isEmpty()
+    for name in ("home_audience", "home_audience_history"):
+        members = spark.table(f"{database}.{name}").select("user_id", "batch_id")
+        assert published <= set(members.collect())
+    calibrated = spark.table(f"{database}.home_calibrated_audience").dropna(subset="calibrated")
+    assert {row.batch_id for row in calibrated.collect()} == {batch}
 
 
 def test_set_up_a_database_and_score_it(spark, odd_folder, tmp_path, capsys):
@@ -65,6 +105,23 @@ def test_render_hand_written_folders_to_script_files(spark, tmp_path):
     assert script.read_text() == "select 1\n, a\n, b\nfrom t;\n"
 
 
+def test_render_named_templates_with_wide_repeat_tables(spark, tmp_path):
+    files = {
+        "templates/my report.sql": "select 1\n<repeat order=1>, ${a}|${b}</repeat>\nfrom ${t};\n",
+        "parameters/a.tsv": (
+            "set_id\ttemplate_name\tentry_no\tvariable\tvalue\n1\tmy report.sql\t1\tt\tsales\n"
+        ),
+        "repeats/my report.sql.1.tsv": 'a\tb\r\nNA\t""\r\n\t\r\n"x\t""y""\nz"\t5" nail\r\n\r\n',
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(text, newline="")
+    folders = [str(tmp_path / name) for name in ("templates", "parameters", "repeats", "output")]
+    main(["render", *folders, "--named", "--files", str(tmp_path / "files")])
+    [script] = (tmp_path / "files").rglob("1.sql")
+    assert script.read_text() == 'select 1\n, NA|\n, ${a}|${b}\n, x\t"y"\nz|5" nail\nfrom sales;\n'
+
+
 def test_load_extracts_into_a_database(family, odd, tmp_path):
     extracts = str(tmp_path / "extracts")
     write_tsv(odd["browses"], extracts)

@@ -13,6 +13,7 @@ from stencilmart.session import session_option
 from stencilmart.sources import text_files
 from stencilmart.sources.folders import (
     OwnFolder,
+    glob,
     latest_edition,
     new_edition,
     read_text,
@@ -21,6 +22,7 @@ from stencilmart.sources.folders import (
 )
 from stencilmart.sources.text_files import read_documents, write_documents
 from stencilmart.sources.tsv import publish_tsv, read_control_table, read_tsv
+from stencilmart.templates.job import export_scripts
 from tests.odd_tables import ODD_CHARACTERS
 from tests.support import assert_rows
 
@@ -107,3 +109,32 @@ def test_awkward_templates_survive_as_files_on_any_file_system(spark, odd, tmp_p
     folder = f"{root.format(local=tmp_path)}/templates"
     write_documents(odd["template_lines"], folder, "template_id")
     assert_rows(read_documents(spark, folder, "template_id"), odd["template_lines"])
+
+
+@pytest.mark.parametrize("root", ["{local}", "viewfs://store/data"])
+def test_scripts_get_the_same_file_names_on_any_file_system(spark, frame, tmp_path, root):
+    folder = f"{root.format(local=tmp_path)}/scripts"
+    scripts = frame("set_id bigint, script string", (5, "é;\n"), (6, ""))
+    assert_rows(export_scripts(scripts, folder), [(5, "é;\n".encode()), (6, b"")])
+    paths = glob(spark, latest_edition(spark, folder), "part-*/*")
+    assert sorted(path.rsplit("/", 1)[1] for path in paths) == ["5.sql", "6.sql"]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
+def test_line_ends_mean_the_same_in_small_and_large_files(
+    spark, tmp_path, monkeypatch, whole_file_bytes
+):
+    monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", whole_file_bytes)
+    for number, content in enumerate([b"a\r", b"a\rb\r\r\n", b"a\r\n\r"]):
+        (tmp_path / f"{number}.txt").write_bytes(content)
+    expected = [(0, 1, "a"), (1, 1, "a\rb\r"), (2, 1, "a"), (2, 2, "")]
+    assert_rows(read_documents(spark, str(tmp_path), "template_id"), expected)
+
+
+def test_several_tasks_share_one_large_tab_separated_file(spark, tmp_path):
+    path = tmp_path / "values.tsv"
+    path.write_text("n\tvalue\n" + "".join(f'{n}\t"a ""b"""\n' for n in range(2000)))
+    with session_option(spark, "spark.sql.files.maxPartitionBytes", "8000"):
+        rows = read_tsv(spark, str(path), "n int, value string")
+        assert rows.select("_metadata.file_block_start").distinct().count() > 1
+        assert_rows(rows, [(n, 'a "b"') for n in range(2000)])

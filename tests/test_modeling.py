@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import numpy as np
 import pytest
 
-from stencilmart.audience.expected_sql import PENDING_CLAIM
+from stencilmart.audience.expected_sql import PENDING_CLAIM, STAGES, scoring_stages
 from stencilmart.audience.settings import FEATURES
 from stencilmart.modeling import queries
 from stencilmart.modeling.count_model import CountModel
 from stencilmart.modeling.expected_sql import OUTCOMES
 from stencilmart.modeling.refit import COEFFICIENTS
-from stencilmart.modeling.solvers import fit_logistic
+from stencilmart.modeling.solvers import fit_logistic, rising_rates
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import assert_rows, duck, rows_of, sample_folder
 
@@ -64,6 +66,32 @@ def test_calibration_equals_the_min_max_formula(spark, folder):
     assert_rows(queries.calibrate_scores(spark, folder), expected)
 
 
+def test_last_weeks_calibration_is_applied_to_todays_audience(spark, folder):
+    learnt = f"""{scoring_stages("2025-04-24")}
+        SELECT z, count(*), count(*) FILTER (EXISTS (
+          SELECT 1 FROM purchases p WHERE p.user_id = s.user_id AND category_id = s.target_id
+            AND site IN (0, 100) AND purchase_date BETWEEN '2025-04-24' AND '2025-04-30'))
+        FROM scores s GROUP BY 1 ORDER BY 1"""
+    members = f"""{STAGES} SELECT batch_id, user_id, max(kept.prob_score), max(z)
+        FROM kept JOIN scores USING (user_id, target_id) JOIN claim USING (target_id)
+        GROUP BY ALL"""
+    steps = duck(folder).sql(learnt).fetchall()
+    scores, rates = [step[0] for step in steps], rising_rates(step[1:] for step in steps)
+    expected = [
+        (*member, rates[max(bisect_right(scores, member[-1]) - 1, 0)])
+        for member in duck(folder).sql(members).fetchall()
+    ]
+    assert_rows(queries.apply_calibration_job(spark, folder), expected)
+
+
+def test_training_that_is_cut_short_says_so(frame, caplog):
+    rows = frame("n bigint, converted boolean", *((n % 9, n % 9 > n % 7) for n in range(900)))
+    CountModel.train(rows, ["n"])
+    assert "not converged" not in caplog.text
+    CountModel.train(rows, ["n"], max_steps=1)
+    assert "not converged" in caplog.text
+
+
 def test_count_model_beats_the_base_rate_on_held_out_users(spark):
     def log_loss(converted, chance):
         return -np.mean(np.where(converted, np.log(chance), np.log(1 - chance)))

@@ -16,7 +16,9 @@ from stencilmart.plans.parameters import (
     run_query,
     typed_values,
 )
+from stencilmart.plans.queries import param_query
 from stencilmart.plans.scripts import Step, StepFailedError, run_script, run_steps, script_steps
+from stencilmart.session import session_option
 from stencilmart.sources.jdbc import ExternalDatabase
 from tests.support import assert_rows, plan_of
 
@@ -62,7 +64,40 @@ def test_a_script_returns_its_last_reply_and_replaces_the_log(spark, tmp_path):
     assert_rows(run_script(spark, str(script), log), [("a;${b}", 2)])
     outcomes = AuditLog(spark, log).read()
     assert_rows(outcomes.select("step_no", "status", "row_count"), [(1, "ok", 1), (2, "ok", 1)])
-    assert_rows(spark.read.parquet(outcomes.where("step_no = 1").first().reply_path), [(1,)])
+    replied = AuditLog(spark, log).transcript().where("row_no > 0").select("statement_no", "reply")
+    assert_rows(replied, [(1, "1"), (2, "a;${b}\t2")])
+    assert all(log in path for path in replied.inputFiles())
+
+
+def test_a_reply_keeps_its_order_and_types(spark):
+    steps = script_steps("select id, repeat('x', int(id % 99)) from range(3000) order by id desc")
+    with session_option(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        reply = run_steps(spark, steps)
+    assert len(reply.inputFiles()) > 1
+    assert [row.id for row in reply.collect()] == list(range(2999, -1, -1))
+    odd = run_steps(spark, script_steps("select make_interval(0, 1, 0, 2) gap, null, array(null)"))
+    assert [kind for _, kind in odd.dtypes] == ["interval", "void", "array<void>"]
+    assert_rows(odd.selectExpr("date '2025-05-01' + gap"), [(date(2025, 6, 3),)])
+
+
+def test_the_log_holds_whole_statements_errors_and_written_rows(spark, family, tmp_path):
+    table, script, log = family.table("t").sql_name, tmp_path / "job.sql", str(tmp_path / "log")
+    statements = [
+        f"create table {table} using parquet as select * from range(3) /* {'long ' * 40}*/",
+        f"with more as (select id from range(4)) -- insert into x\ninsert into {table} table more",
+        f"insert overwrite {table} values (1), (2)",
+        r"select raise_error('first line\nsecond line')",
+    ]
+    script.write_text(";".join(statements))
+    with pytest.raises(StepFailedError):
+        run_script(spark, str(script), log)
+    outcomes = AuditLog(spark, log).read()
+    assert_rows(outcomes.select("statement", "row_count"), zip(statements, [3, 4, 2, None]))
+    assert "first line\nsecond line" in outcomes.where("status = 'failed'").first().error
+
+
+def test_a_list_parameter_reaches_the_scan(spark, odd_folder):
+    assert "In(site, [0,100])" in plan_of(param_query(spark, odd_folder))
 
 
 def test_scripts_for_spark_follow_its_quoting_and_blocks(spark):
@@ -80,7 +115,7 @@ def test_an_empty_job_does_nothing(spark):
 def test_stop_skips_the_later_steps_and_continue_runs_them(spark, family, tmp_path, broken):
     table, log = family.table("t"), AuditLog(spark, str(tmp_path))
     store = f"CREATE TABLE {table.sql_name} USING parquet AS SELECT * FROM range(3)"
-    steps = [Step("broken", broken), Step("store", store, writes=table.sql_name)]
+    steps = [Step("broken", broken), Step("store", store)]
     with pytest.raises(StepFailedError, match="step 1"):
         run_steps(spark, steps, log, "stop")
     assert not table.exists()

@@ -19,6 +19,11 @@ from stencilmart.warehouse import expected_sql as warehouse_sql
 from stencilmart.warehouse import queries as warehouse
 from tests.support import assert_matches_sql, lowered_limits, sample_folder
 
+
+def log_without_statements(spark, folder):
+    return plans.script_reply_log(spark, folder).drop("statement")
+
+
 EXPECTED = {
     audience.templated_audience_job: audience_sql.TEN_RANK_AUDIENCE,
     audience.audience_by_market: audience_sql.AUDIENCE_BY_MARKET,
@@ -71,6 +76,8 @@ EXPECTED = {
     plans.param_table_family: plans_sql.DAILY_PURCHASES_BY_REGION,
     plans.spec_columns: plans_sql.USER_RECENCY,
     plans.run_script_job: plans_sql.RECENT_COHORT_PURCHASES,
+    plans.typed_script_job: plans_sql.COHORT_BID_REPORTS,
+    log_without_statements: plans_sql.PURCHASE_REPORT_LOG,
     warehouse.create_distinct_table: warehouse_sql.DISTINCT_VIEWS,
     warehouse.keyed_table_join: warehouse_sql.USER_TOTALS,
     warehouse.append_activity_log: warehouse_sql.ACTIVITY_LOG,

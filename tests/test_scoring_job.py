@@ -20,9 +20,10 @@ from stencilmart.audience.scoring import AUDIENCE_COLUMNS, Scoring
 from stencilmart.audience.settings import FEATURES, STANDARD_RUN, Model
 from stencilmart.audience.templated import run_templated_job
 from stencilmart.plans.audit import AuditLog
-from stencilmart.plans.parameters import write_parameters
+from stencilmart.plans.parameters import ParameterError, write_parameters
 from stencilmart.plans.scripts import StepFailedError
 from stencilmart.sources.dataset import SchemaError, folder_tables
+from stencilmart.sources.tables import Table
 from stencilmart.templates.job import TemplateError
 from tests.odd_tables import HOT_ITEM, NOT_IDS, RUN_DATE, odd_rows, write_tables
 from tests.support import assert_matches_sql, assert_queued_as_requested, assert_rows, rows_of
@@ -115,6 +116,22 @@ def test_a_batch_that_gains_targets_keeps_its_members(job, odd_folder):
     assert_matches_sql(audience, expected_sql.BATCH_AUDIENCE, odd_folder)
 
 
+def test_a_finished_batch_that_gains_a_target_survives_a_stop(family, odd, frame):
+    def pending(*targets):
+        return frame("work_queue", *((1, "leaf", str(t), "prob", "v2", 0) for t in targets))
+
+    first, second, *_ = sorted({row.target_id for row in odd["related_categories"].collect()})
+    job = ScoringJob(family, STANDARD_RUN, odd)
+    job.queue.create(pending(first))
+    assert not job.run(intake=False).isEmpty()
+    job.queue.append(pending(second))
+    stopped = ScoringJob(family, replace(STANDARD_RUN, sites=(7,)), odd)
+    stopped.publish(stopped.claim())
+    recovered = ScoringJob(family, STANDARD_RUN, odd).run(recover=True, intake=False)
+    both = Scoring.of_pending({**odd, "work_queue": pending(first, second)}, STANDARD_RUN)
+    assert_rows(recovered, both.audience())
+
+
 def test_a_wrong_input_schema_stops_the_job(family, odd_folder):
     set_up_database(family, odd_folder, writable=False)
     family.table("cohort_users").drop()
@@ -123,8 +140,9 @@ def test_a_wrong_input_schema_stops_the_job(family, odd_folder):
         ScoringJob(family, STANDARD_RUN)
 
 
-def test_conflicting_listings_are_refused(scoring, frame):
-    listings = frame("listings", (HOT_ITEM, 3, 0, RUN_DATE), (HOT_ITEM, 4, 0, RUN_DATE))
+@pytest.mark.parametrize("site", [0, 7])
+def test_conflicting_listings_are_refused(scoring, frame, site):
+    listings = frame("listings", (HOT_ITEM, 3, 0, RUN_DATE), (HOT_ITEM, 4, site, RUN_DATE))
     with pytest.raises(PySparkException, match="conflicting rows"):
         scoring.with_tables(listings=listings).ranked_activity(["bid"]).collect()
 
@@ -144,6 +162,8 @@ def test_a_backfill_resumes_and_redoes_single_dates(scoring, family, odd_folder)
     def files_of_first_date():
         return rows_of(history.read_partitions([(first,)]).select("_metadata.file_path").distinct())
 
+    variants.backfill(replace(scoring, claim=scoring.claim.limit(0)), history, first, first)
+    assert not history.partitions()
     variants.backfill(scoring, history, first, first)
     finished = files_of_first_date()
     variants.backfill(scoring, history, first, RUN_DATE, dates_per_pass=4)
@@ -164,6 +184,39 @@ def test_a_merge_makes_the_stored_audience_the_new_one(family, frame):
     assert_rows(again.select("change").distinct(), [("same",)])
 
 
+@pytest.mark.parametrize("catalog_stays_down", [False, True])
+def test_a_merge_that_fails_between_two_switches(family, frame, monkeypatch, catalog_stays_down):
+    schema, table = "batch_id bigint, user_id bigint, prob_score double", audience_table(family)
+    old = frame(schema, (None, 1, 0.5), (7, 1, 0.5))
+    new = frame(schema, (None, 1, 0.25), (7, 1, 0.75), (9, 1, 1.0))
+    table.replace_partitions(old)
+    attempts = []
+
+    def move_only_one(self, paths, move=Table._move_partitions):
+        attempts.append(paths)
+        if len(attempts) > 1 and not catalog_stays_down:
+            return move(self, paths)
+        move(self, dict([*paths.items()][: len(attempts) == 1]))
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "_move_partitions", move_only_one)
+        refresh.merge_audience(table, new, family.table("changes"))
+    if not catalog_stays_down:
+        assert_rows(table.read().select(*AUDIENCE_COLUMNS), old)
+    changes = refresh.merge_audience(table, new, family.table("changes"))
+    expected = [(None, 0.5, "changed"), (7, 0.5, "changed"), (9, None, "added")]
+    assert_rows(changes.select("batch_id", "old_score", "change"), expected)
+    assert_rows(table.read().select(*AUDIENCE_COLUMNS), new)
+
+
+def test_unusable_requests_are_quarantined(spark, odd_folder, query_database):
+    verdicts = queries.validate_requests(spark, odd_folder)
+    set_aside = query_database.table("request_quarantine").read()
+    assert not set_aside.isEmpty()
+    assert_rows(set_aside, verdicts.where("verdict NOT IN ('ok', 'not_leaf')"))
+
+
 def test_late_rows_bring_stored_scores_up_to_date(scoring, family):
     midnight, corrections = datetime(2025, 5, 1), family.table("corrections")
     table = refresh.store_scores(refresh.as_seen_at(scoring, midnight), family.table("scores"))
@@ -188,6 +241,18 @@ def test_the_template_needs_only_other_files_for_another_run(spark, family, odd_
     assert_rows(AuditLog(spark, f"{work}/log").read().select("status").distinct(), [("ok",)])
 
 
+def test_the_template_honours_or_refuses_every_parameter(spark, family, odd, odd_folder, tmp_path):
+    set_up_database(family, odd_folder, writable=False)
+    Model(-1.5, dict(zip(FEATURES, (0.5, -0.25, 1e-5, 2.0)))).save(spark, f"{tmp_path}/model")
+    changes = {"browse_days": 3, "bid_days": 20, "purchase_days": 2, "max_rank": 4}
+    path = parameter_file(family, tmp_path / "run.tsv", model=f"{tmp_path}/model", **changes)
+    expected = Scoring.of_pending(odd, read_job_parameters(spark, path)[1]).audience()
+    assert_rows(run_templated_job(spark, path, str(tmp_path)), expected)
+    too_deep = parameter_file(family, tmp_path / "deep.tsv", max_rank=11)
+    with pytest.raises(ParameterError, match="end at rank 10"):
+        run_templated_job(spark, too_deep, str(tmp_path))
+
+
 @pytest.mark.parametrize(("value", "error"), [("${typo}", TemplateError), ("x", StepFailedError)])
 def test_a_bad_template_leaves_no_tables(spark, family, tmp_path, value, error):
     template = tmp_path / "job.sql"

@@ -1,19 +1,20 @@
-"""Rendering, nested parameters, run levels and the dry run of rendered SQL."""
+"""Rendering, nested parameters, run levels and the checks of rendered scripts."""
 
 from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import accumulate
 
-import duckdb
 import pytest
-from pyspark.errors import ParseException
 
+from stencilmart.audience.templated import TEMPLATE
 from stencilmart.sources.dataset import folder_tables
+from stencilmart.sources.folders import read_text
 from stencilmart.templates import queries
-from stencilmart.templates.checks import invalid_statements
-from stencilmart.templates.expected_sql import RENDERED_SCRIPTS
+from stencilmart.templates.checks import structural_problems
+from stencilmart.templates.expected_sql import RENDERED_SCRIPTS, TABLE_ACTIONS
 from stencilmart.templates.job import (
     TemplateError,
     TemplateFolders,
@@ -23,7 +24,7 @@ from stencilmart.templates.job import (
 )
 from stencilmart.templates.levels import run_levels
 from stencilmart.templates.nesting import resolve_parameters
-from tests.support import assert_rows, duck, sample_folder, scan_statements
+from tests.support import assert_rows, duck
 
 ACTIONS = "template_id bigint, statement_no int, action string, table_name string"
 
@@ -124,50 +125,66 @@ def test_run_levels_of_one_very_long_chain(spark):
     assert right.count() == 100_000
 
 
-def test_invalid_statements_are_named_by_cause(frame):
-    cases = {
-        "select '${fine in quotes}' from no_such_table": None,
-        "drop table kept": None,
-        "-- note\nselect from where": "syntax",
-        "select 'it's' from t": "syntax",
-        "select * from ${area}.t": "unbound_placeholder",
-        "select a <repeat order=1>, b</repeat>": "unexpanded_repeat",
-        "Dear reader, welcome": "not_sql",
-    }
-    found = invalid_statements(frame("statement string", *((text,) for text in cases)))
-    expected = [(text, problem, True) for text, problem in cases.items() if problem]
-    assert_rows(found.selectExpr("statement", "problem", "error > ''"), expected)
-
-
-def test_the_dry_run_agrees_with_sparks_own_parser(spark):
-    folder, parser = sample_folder("sf0.01"), spark._jsparkSession.sessionState().sqlParser()
-
-    def parses(statement: str) -> bool:
-        try:
-            parser.parsePlan(statement.replace("${", "$ {"))
-        except ParseException:
-            # Spark has no transactions, but ending one is standard SQL.
-            return statement.lower().endswith("commit")
-        return True
-
-    expected = [
-        (set_id, number)
-        for set_id, _, script, _ in duck(folder).sql(RENDERED_SCRIPTS).fetchall()
-        for number, statement in enumerate(scan_statements(script), 1)
-        if not parses(statement)
-    ]
-    found = queries.check_rendered_sql(spark, folder)
-    assert_rows(found.select("set_id", "statement_no"), expected)
-
-
-@pytest.mark.usefixtures("as_if_huge")
-def test_the_dry_run_finds_every_bad_statement_of_awkward_scripts(spark, odd_folder):
-    tables, expected = duck(odd_folder), []
-    for set_id, _, script, _ in tables.sql(RENDERED_SCRIPTS).fetchall():
-        for number, statement in enumerate(scan_statements(script), 1):
-            try:
-                tables.extract_statements(statement)
-            except duckdb.Error:
-                expected.append((set_id, number, statement))
-    found = queries.check_rendered_sql(spark, odd_folder)
-    assert_rows(found.select("set_id", "statement_no", "statement"), expected)
+def test_malformed_repeats_are_reported_by_the_expansion(spark, odd_folder, query_database):
+    queries.expand_repeats(spark, odd_folder)
+    reported = query_database.table("malformed_repeats").read()
+    assert not reported.isEmpty()
+    assert_rows(reported, queries.repeat_block_errors(spark, odd_folder))
+
+
+def faults_of(script: str) -> list[tuple[int, str]]:
+    """Each statement's structural faults, found token by token."""
+    pieces, faults = [[]], []
+    for token in re.findall(r"""(?s)'[^']*'?|"[^"]*"?|--[^\n]*|/\*.*?\*/|/\*.*|.""", script):
+        if token == ";":
+            pieces.append([])
+        else:
+            pieces[-1].append(token)
+    for tokens in filter(None, pieces):
+        last, depths = tokens[-1], list(accumulate((t == "(") - (t == ")") for t in tokens))
+        marker = r"(?a)\$\{\w+\}|\$\{repeat order=|<repeat order=|\$\{/repeat\}|</repeat>"
+        tests = {
+            "unclosed_quote": last[0] in "'\"" and last.count(last[0]) == 1,
+            "unclosed_comment": last.startswith("/*") and not last[2:].endswith("*/"),
+            "unbalanced_parentheses": min(depths) < 0 or depths[-1] != 0,
+            "leftover_marker": re.search(marker, "".join(tokens)),
+        }
+        has_code = any(t.strip(" \t\n") and not t.startswith(("--", "/*")) for t in tokens)
+        if has_code or tests["unclosed_comment"]:
+            faults.append([name for name, found in tests.items() if found])
+    return [(number, name) for number, names in enumerate(faults, 1) for name in names]
+
+
+def test_structural_faults_match_a_scan_of_each_script(spark, folder):
+    scripts = duck(folder).sql(RENDERED_SCRIPTS).fetchall()
+    expected = [(*row[:2], *fault) for row in scripts for fault in faults_of(row[2])]
+    assert_rows(queries.check_script_structure(spark, folder), expected)
+
+
+def test_the_shipped_template_is_sound_once_its_markers_are_filled(spark, frame):
+    filled = re.sub(r"\$\{[^}]*\}", "x", read_text(spark, TEMPLATE))
+    schema = "set_id int, template_id int, line_no int, row_no int, line_text string"
+    passages = frame(schema, (1, 1, 1, 0, filled), (2, 1, 1, 0, "commit; a)(')'; /* open"))
+    expected = [(2, 1, 2, "unbalanced_parentheses"), (2, 1, 3, "unclosed_comment")]
+    assert_rows(structural_problems(passages), expected)
+
+
+def test_conflict_groups_match_merging_the_users_of_each_written_table(spark, folder):
+    tables = duck(folder)
+    tables.sql(RENDERED_SCRIPTS).create("rendered")
+    lines = """(SELECT set_id AS template_id, generate_subscripts(parts, 1) AS line_no,
+        unnest(parts) AS line_text
+        FROM (SELECT *, split(script, chr(10)) AS parts FROM rendered))"""
+    actions = tables.sql(TABLE_ACTIONS.replace("template_lines", lines)).fetchall()
+    group = {set_id: set_id for (set_id,) in tables.sql("SELECT set_id FROM rendered").fetchall()}
+    users, shared = defaultdict(set), Counter()
+    for set_id, _, _, name in actions:
+        users[name].add(set_id)
+    for name in {name for _, _, action, name in actions if action != "read"}:
+        if len(users[name]) > 1:
+            shared.update(users[name])
+            merged = {group[set_id] for set_id in users[name]}
+            group = {set_id: min(merged) if old in merged else old for set_id, old in group.items()}
+    sizes = Counter(group.values())
+    expected = [(set_id, first, sizes[first], shared[set_id]) for set_id, first in group.items()]
+    assert_rows(queries.script_conflict_groups(spark, folder), expected)
