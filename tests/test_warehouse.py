@@ -57,10 +57,11 @@ def test_loads_through_two_checkpoints_add_up(family, frame, tmp_path):
     assert tables[0].read().count() == 4
 
 
-def test_profiled_tables_are_analysed(spark, odd_folder, query_database):
+def test_profiled_tables_are_analysed(spark, odd, odd_folder, query_database):
     queries.column_stats(spark, odd_folder)
     described = spark.sql(f"DESCRIBE EXTENDED {query_database.table('browses').sql_name} site")
-    assert dict(described.collect())["min"] == "0"
+    [lowest] = odd["browses"].selectExpr("string(min(site))").first()
+    assert dict(described.collect())["min"] == lowest
 
 
 def test_a_wrong_header_fails_the_load(load, tmp_path):
