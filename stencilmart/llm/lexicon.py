@@ -46,7 +46,9 @@ _STEM_LENGTHS = range(3, 9)
 _NOMINEES = 2_000
 _LEAST_PRECISION = 0.5
 _LEAST_GAIN = 7.0
-_ENTRIES_PER_TEXT = 3
+
+# How much a toxic text still counts once it holds none, one, two or more of the chosen insults.
+_STILL_UNEXPLAINED = np.array([1.0, 0.5, 0.25, 0.0])
 
 
 def clause_words(texts: pa.Array) -> Words:
@@ -130,8 +132,8 @@ def _gain(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
 def learn_insults(examples: DataFrame, known: Lexicon) -> Lexicon:
     """Extend a lexicon from a bounded sample of rows with ``text`` and ``toxic`` (0 or 1).
 
-    Entries are chosen greedily by the toxic texts that they explain, and a text stops counting
-    once it holds a few insults. So the harmless words of a much-copied toxic text stay out. An
+    Entries are chosen greedily by the toxic texts that they explain, and a text counts less with
+    every insult that it holds. So the harmless words of a much-copied toxic text stay out. An
     entry's confidence grows with the share of toxic texts among those that hold it.
     """
     total, toxic_total = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
@@ -150,11 +152,13 @@ def learn_insults(examples: DataFrame, known: Lexicon) -> Lexicon:
 
     for entry in insults:
         accept(entry)
-    learnt = {}
+    mysteries = np.count_nonzero(found == 0)
+    learnt, base_rate = {}, (mysteries + 1) / (mysteries + total - toxic_total + 2)
     while eligible.any():
-        unexplained = np.bincount(present[found[texts] < _ENTRIES_PER_TEXT], minlength=len(entries))
-        gains = _gain(unexplained, clean, toxic_total / total)
-        best = np.argmax(gains := gains * eligible * (unexplained >= clean))
+        weights = _STILL_UNEXPLAINED.take(found[texts], mode="clip")
+        unexplained = np.bincount(present, weights, len(entries))
+        gains = _gain(unexplained, clean, base_rate) * eligible * (unexplained >= clean)
+        best = np.argmax(gains)
         if gains[best] < _LEAST_GAIN:
             break
         precision = toxic[best] / (toxic[best] + clean[best] + 1)
