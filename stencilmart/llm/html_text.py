@@ -3,7 +3,8 @@
 A streaming parser cuts a page into *lines*, one per block of text, and counts the tags that each
 line costs. The lines' text-to-tag ratios are smoothed with a Gaussian kernel and split into a
 dense and a sparse cluster. A region of the page is content if it holds a dense line, and is then
-taken whole, so that headings and short paragraphs stay with their article.
+taken whole, so that headings and short paragraphs stay with their article. Ratios cannot tell an
+article from an advert or a comment of plain prose, so what a page declares comes first.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import count
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ _NOT_PROSE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-_CONTAINERS = frozenset("body div section td".split())
+_CONTAINERS = frozenset("div section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
@@ -48,6 +49,17 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _FEED_CHARS = 1 << 20
+_MENU_LINES = 3
+_HEADLINED_SHARE = 0.25
+
+
+@dataclass(slots=True, eq=False)
+class _Region:
+    """A container in the page, which holds the lines from ``first`` up to ``end``."""
+
+    outer: _Region | None = None
+    first: int = 0
+    end: int | None = None
 
 
 @dataclass(slots=True)
@@ -55,9 +67,9 @@ class _Element:
     """An open element, with what it and the elements around it say about the text inside."""
 
     tag: str
-    region: int = 0
-    outer_region: int = 0
+    region: _Region
     in_article: bool = False
+    in_headline: bool = False
     furniture: bool = False
     unseen: bool = False
     title_block: bool = False
@@ -79,8 +91,7 @@ class _LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[Line] = []
-        self._open, self._open_tags = [_Element("")], Counter()
-        self._regions = count(1)
+        self._open, self._open_tags = [_Element("", _Region())], Counter()
         self._pieces: list[str] = []
         self._tags = self._plain_chars = 0
         self._owner: _Element | None = None
@@ -127,8 +138,10 @@ class _LineParser(HTMLParser):
     def _close(self, tag: str) -> None:
         closed = None if self._open_tags[tag] else tag
         while closed != tag:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+            element = self._open.pop()
+            self._open_tags[closed := element.tag] -= 1
+            if element.region is not self._open[-1].region:
+                element.region.end = len(self.lines)
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         outer = self._open[-1]
@@ -141,9 +154,9 @@ class _LineParser(HTMLParser):
         opens_region = is_article or (tag in _CONTAINERS and not outer.in_article)
         return _Element(
             tag,
-            region=next(self._regions) if opens_region else outer.region,
-            outer_region=outer.region if opens_region else outer.outer_region,
+            region=_Region(outer.region, len(self.lines)) if opens_region else outer.region,
             in_article=is_article or outer.in_article,
+            in_headline=tag == "h1" or (outer.in_headline and tag not in _BLOCKS),
             furniture=(outer.furniture or bool(names)) and not is_main and not is_title,
             unseen=outer.unseen or hidden or tag in _NOT_PROSE,
             title_block=title_block or (outer.title_block and not names),
@@ -187,31 +200,52 @@ def dense_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(lower_sums**2 / lower_sizes + upper_sums**2 / upper_sizes)]
 
 
+def _without_menus(lines: list[Line]) -> list[Line]:
+    """Drop the runs of lines that are nothing but links."""
+    runs = (list(run) for _, run in groupby(lines, lambda line: line.plain_chars > 0))
+    return [line for run in runs if run[0].plain_chars or len(run) < _MENU_LINES for line in run]
+
+
+def _headlined(lines: list[Line]) -> list[Line]:
+    """The smallest region around the headline that holds a fair share of the text, if any."""
+    region = next((line.element.region for line in lines if line.element.in_headline), _Region())
+    before = np.cumsum([0, *(line.plain_chars * (not line.element.in_headline) for line in lines)])
+    while region.outer:
+        end = len(lines) if region.end is None else region.end
+        if before[end] - before[region.first] > _HEADLINED_SHARE * before[-1]:
+            return lines[region.first : end]
+        region = region.outer
+    return []
+
+
 def content_lines(lines: list[Line], sigma: float) -> list[Line]:
-    """The lines of the regions that hold a dense line, and the prose between such siblings.
+    """The lines of the regions that hold a dense line, and the prose in or between them.
 
-    If the page marks its articles, only those compete. Ratios are compared by their logarithm,
-    so that one very long paragraph does not make all others look sparse.
+    If the page marks its articles, or has a region under a headline, only those lines compete.
+    Ratios are compared by their logarithm, so that one very long paragraph does not make all
+    others look sparse.
     """
-    lines = [line for line in lines if line.element.in_article] or lines
-    if not lines:
+    declared = [line for line in lines if line.element.in_article] or _headlined(lines)
+    if not (lines := declared or lines):
         return []
     ratios = np.log1p([line.plain_chars / max(line.tags, 1) for line in lines])
     density = smoothed(ratios, sigma)
     dense = (density >= dense_threshold(density)) & (ratios >= dense_threshold(ratios))
     dense[np.argmax(ratios)] = True
-    dense &= [line.plain_chars > 0 or line.element.in_article for line in lines]
-    seeds = [(number, lines[number].element) for number in np.flatnonzero(dense).tolist()]
-    regions = {element.region for _, element in seeds}
-    first = {element.outer_region: number for number, element in reversed(seeds)}
-    last = {element.outer_region: number for number, element in seeds}
+    dense &= ratios > 0
+    dense |= [bool(declared) and line.element.in_headline for line in lines]
+    seeds = [(number, lines[number].element.region) for number in np.flatnonzero(dense).tolist()]
+    regions = {region for _, region in seeds}
+    first = {region.outer: number for number, region in reversed(seeds)}
+    last = {region.outer: number for number, region in seeds}
 
     def is_content(number: int, line: Line) -> bool:
-        outer = line.element.outer_region
-        between = first.get(outer, number) < number < last[outer]
-        return line.element.region in regions or (between and 2 * line.plain_chars > len(line.text))
+        region = line.element.region
+        between = first.get(region.outer, number) < number < last[region.outer]
+        inside = region.outer in regions and region.outer.outer is not None
+        return region in regions or ((between or inside) and 2 * line.plain_chars > len(line.text))
 
-    return [line for number, line in enumerate(lines) if is_content(number, line)]
+    return _without_menus([line for number, line in enumerate(lines) if is_content(number, line)])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:

@@ -52,6 +52,14 @@ def test_paragraphs_written_as_divisions_stay_together():
     assert main_text(page) == f"{FIRST} No. {SECOND}"
 
 
+def test_the_region_under_the_headline_wins_over_unnamed_comments_and_notices():
+    page = f"""<div><div><p>{NOISE}</p></div>
+        <div><div><h1><a href=/>Title</a></h1></div><div><p>{FIRST}</p><div>The end.</div></div>
+          <ul>{LINKS}</ul></div>
+        <div><div><p>{SECOND}</p></div></div></div>"""
+    assert main_text(page) == f"Title {FIRST} The end."
+
+
 @pytest.mark.parametrize(
     "furniture",
     [
@@ -64,6 +72,7 @@ def test_paragraphs_written_as_divisions_stay_together():
         '<p style="display: none">{}</p>',
         '<script>let text = "<p>{}</p>"</script>',
         "<!-- {} -->",
+        f"<ul>{LINKS}</ul>",
     ],
 )
 def test_dense_furniture_is_left_out_wherever_it_stands(furniture):
@@ -74,7 +83,7 @@ def test_dense_furniture_is_left_out_wherever_it_stands(furniture):
 
 
 def test_an_article_keeps_its_title_lists_links_and_inline_markup():
-    page = f"""<title>Site</title><article><header><h1>A <em>big</em> day</h1><p>By Kim</p></header>
+    page = f"""<title>Site</title><article><header><h1>A <em>big</em> day</h1><p>Kim</p></header>
         <p>Un<b>break</b>able &amp;&#x20;caf&eacute;,\n\t<a href=x>see</a><br>next
         <ul><li>one<li>two</ul><p>{FIRST}</article><article><a href="/teaser">Read on</a></article>"""
     assert main_text(page) == f"A big day Unbreakable & café, see next one two {FIRST}"
