@@ -26,6 +26,7 @@ LONGEST_PERIOD = 100_000
 """The most that the weights may add up to once their common factor is removed."""
 
 _MOST_SOURCES = 10_000
+_SLOTS_PER_SOURCE = 500
 _RANGES_PER_TASK = 8
 _ADDED = ("target_weight", "block", "release", "deadline", "slot", "position", "in_mix")
 
@@ -48,6 +49,7 @@ def levelled_weights(docs: DataFrame) -> dict[str, int]:
     """Weights under which no source supplies more text than the median source does.
 
     Smaller sources are used up and larger ones are cut to that level, so that none dominates.
+    Weights are rounded down to about a five-hundredth of their mean.
     """
     volume = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
     sources = docs.where("source IS NOT NULL").groupBy("source").agg(F.count("*"), volume)
@@ -56,8 +58,9 @@ def levelled_weights(docs: DataFrame) -> dict[str, int]:
         raise ValueError(f"a mix takes at most {_MOST_SOURCES} sources")
     level = median([size for _, _, size in sizes] or [0])
     quotas = {source: math.ceil(rows * min(level / size, 1)) for source, rows, size in sizes}
-    unit = math.ceil(sum(quotas.values()) / LONGEST_PERIOD)
-    return {source: quota // unit for source, quota in quotas.items()}
+    total = sum(quotas.values())
+    period = min(total, _SLOTS_PER_SOURCE * len(quotas), LONGEST_PERIOD)
+    return {source: quota * period // total for source, quota in quotas.items()}
 
 
 def _lowest_terms(weights: Mapping[str, int]) -> dict[str, int]:
@@ -114,9 +117,10 @@ def schedule_mix(
 def mix_sources(
     docs: DataFrame, weights: Mapping[str, int], block_rows: int = 1, seed: int = 0
 ) -> DataFrame:
-    """The documents that :func:`schedule_mix` puts in the mix, in order, with their own columns."""
+    """The documents that :func:`schedule_mix` puts in the mix, in order, with a ``position``."""
     mixed = _scheduled(docs, weights, block_rows, seed).where("in_mix")
-    return mixed.orderBy("position").select("row.*")
+    row = F.col("row").withField("position", F.col("position")).alias("row")
+    return mixed.select(row).select("row.*").orderBy("position")
 
 
 def _scheduled(

@@ -33,15 +33,17 @@ def test_each_stage_drops_what_was_planted_for_it(spark, frame, tmp_path):
     docs, dropped = write_tables(frame, tmp_path, rows), {}
     for name, stage in corpus_pipeline.STAGES:
         before, docs = docs, OwnFolder(spark, "test").store(stage(spark, docs, str(tmp_path)))
-        given, kept = set(before.collect()), docs.collect()
-        assert docs.dtypes == before.dtypes and set(kept) <= given
+        plain = docs.drop("position") if name == "mixing" else docs
+        given, kept = set(before.collect()), plain.collect()
+        assert plain.dtypes == before.dtypes and set(kept) <= given
         dropped[name] = {row.doc_id for row in given - set(kept)}
     assert len(dropped.pop("mixing")) > 30 and len(kept) == len(set(kept))
     assert {row.source for row in kept} == {"books", "news", "web"}
+    assert sorted(row.position for row in docs.collect()) == list(range(len(kept)))
     assert list(dropped.values()) == [{10}, {1}, {12}, {13}]
 
 
 def test_an_empty_corpus_stays_empty(spark, frame, tmp_path):
     docs = write_tables(frame, tmp_path, [])
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.dtypes == docs.dtypes and result.collect() == []
+    assert result.dtypes == [*docs.dtypes, ("position", "bigint")] and result.collect() == []

@@ -49,7 +49,8 @@ def test_blocks_follow_the_weights_until_a_source_runs_out(frame, as_if_huge):
     mixed = mix_sources(docs, weights, block_rows=4).collect()
     blocks = [{row.source for row in mixed[at : at + 4]} for at in range(0, len(mixed), 4)]
     assert_fair([source for [source] in blocks], weights)
-    assert len(set(mixed)) == len(mixed) and sum(row.source == "mid" for row in mixed) == 120
+    assert len({row.doc_id for row in mixed}) == len(mixed)
+    assert sum(row.source == "mid" for row in mixed) == 120
     assert mix_sources(docs.repartition(5), weights, block_rows=4).collect() == mixed
     assert mix_sources(docs, weights, block_rows=4, seed=1).collect() != mixed
 
