@@ -1,7 +1,8 @@
 """From raw documents to a training corpus: clean, deduplicated, decontaminated and mixed.
 
 Every stage takes the documents that the one before kept and returns some of them, with the same
-columns. The folder holds the ``documents``, their ``labels`` and the ``benchmark``.
+columns; the last adds their ``position`` in the training order. The folder holds the
+``documents``, their ``labels`` and the ``benchmark``.
 """
 
 from __future__ import annotations
