@@ -36,5 +36,5 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 def keep_accepted(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents, with their own columns, except those whose verdict is not ``kept``."""
     rejected = verdicts.where("NOT kept").select("doc_id")
-    rejected = broadcast_if_small(OwnFolder(docs.sparkSession, "rejected").store(rejected))
+    rejected = broadcast_if_small(OwnFolder(docs.sparkSession, "rejected").store_narrow(rejected))
     return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")

@@ -66,9 +66,9 @@ class DigestIndex:
         rows = folder.store(one_row_per_id(docs).select(F.col("doc_id").cast("bigint"), digest))
         named = rows.where("doc_id IS NOT NULL")
         totals = F.max("doc_id").alias("last_id"), F.count("*").alias("size")
-        texts = folder.store(named.groupBy("digest").agg(*totals))
+        texts = folder.store_narrow(named.groupBy("digest").agg(*totals))
         self.table.append(self.unseen(texts.select("digest", "last_id")))
-        groups = folder.store(self._merge(texts.select("digest", "size"), "inner"))
+        groups = folder.store_narrow(self._merge(texts.select("digest", "size"), "inner"))
         verdicts = join_groups(named, groups, "digest").selectExpr(
             "doc_id", "keep_id", "size AS group_size", "doc_id = keep_id AS kept", "digest"
         )
