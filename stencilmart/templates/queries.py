@@ -14,7 +14,7 @@ from stencilmart.templates.files import PARAMETER_FILES
 from stencilmart.templates.job import TemplateFolders, export_scripts, run_render_job
 from stencilmart.templates.levels import run_levels
 from stencilmart.templates.nesting import resolve_parameters
-from stencilmart.templates.rendering import SCRIPT_KEY, Rendering, fill_lines
+from stencilmart.templates.rendering import Rendering, fill_lines
 from stencilmart.templates.repeats import MarkedLines, unmarked_lines
 
 
