@@ -15,13 +15,21 @@ SELECT DISTINCT batch_id, try_cast(trim(attr_value) AS BIGINT) AS target_id
 FROM ${database}.work_queue
 WHERE status = 0 AND trim(attr_type) = 'leaf' AND attr_value RLIKE r'\A *[0-9]{1,18} *\z';
 
--- One row per user, signal and category, however busy the user was. Both sides of the join on
--- item_id are shuffled for it, which lets adaptive execution split an item with very many bids.
+-- One row per user, signal and category, however busy the user was. An item's bids are cut into
+-- slices by user, and each slice looks up the listing, so no task gets all bids of a busy item.
 CREATE TABLE ${database}.${prefix}stage_activity_${run_id} USING parquet AS
 WITH usable_listings AS (
   SELECT DISTINCT item_id, category_id
   FROM ${database}.listings
   WHERE site IN (${sites}) AND end_date >= DATE '${run_date}' - ${bid_days} - 1
+), recent_bids AS (
+  SELECT DISTINCT user_id, item_id, pmod(xxhash64(user_id), ${tasks}) AS slice_no
+  FROM ${database}.bids
+  WHERE site IN (${sites}) AND end_date >= DATE '${run_date}' - ${bid_days} - 1
+    AND bid_date >= DATE '${run_date}' - ${bid_days} AND bid_date < DATE '${run_date}'
+), listed_slices AS (
+  SELECT *
+  FROM (SELECT DISTINCT item_id, slice_no FROM recent_bids) JOIN usable_listings USING (item_id)
 ), activity AS (
   SELECT DISTINCT 'browse' AS signal, user_id, category_id
   FROM ${database}.browses
@@ -29,9 +37,7 @@ WITH usable_listings AS (
     AND browse_date >= DATE '${run_date}' - ${browse_days} AND browse_date < DATE '${run_date}'
   UNION ALL
   SELECT DISTINCT 'bid', user_id, category_id
-  FROM ${database}.bids JOIN usable_listings USING (item_id)
-  WHERE site IN (${sites}) AND end_date >= DATE '${run_date}' - ${bid_days} - 1
-    AND bid_date >= DATE '${run_date}' - ${bid_days} AND bid_date < DATE '${run_date}'
+  FROM recent_bids JOIN listed_slices USING (item_id, slice_no)
 )
 SELECT *
 FROM activity SEMI JOIN (SELECT DISTINCT user_id FROM ${database}.cohort_users) USING (user_id)
