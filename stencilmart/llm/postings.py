@@ -67,8 +67,8 @@ class Postings(NamedTuple):
         return cls(joined("keys", key_type), doc_ids, joined("places", np.int32))
 
     def by_document(self) -> pa.Table:
-        """Rows of :data:`PLACES_SCHEMA`, one for each run of postings from one document."""
-        runs = np.flatnonzero(_changes(self.doc_ids))
-        offsets = np.append(runs, len(self.places)).astype(np.int32)
-        places = pa.ListArray.from_arrays(offsets, self.places)
-        return pa.table({"doc_id": self.doc_ids[runs], "places": places})
+        """One row of :data:`PLACES_SCHEMA` per document."""
+        _, doc_ids, places = self.where(np.lexsort((self.places, self.doc_ids)))
+        runs = np.flatnonzero(_changes(doc_ids))
+        lists = pa.ListArray.from_arrays(np.append(runs, len(places)).astype(np.int32), places)
+        return pa.table({"doc_id": doc_ids[runs], "places": lists})

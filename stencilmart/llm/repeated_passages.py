@@ -69,7 +69,7 @@ def _kinds(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Anchoring:
-    """The work of the tasks. Shards from ``shards`` on carry what a batch has settled itself."""
+    """The steps for one window. Shards from ``shards`` on carry what a batch settled itself."""
 
     window: int
     shards: int
@@ -142,30 +142,38 @@ class _Anchoring:
     ) -> Iterator[pa.RecordBatch]:
         yield postings.where(sent).pack((hashes[sent] >> 32).astype(np.uint32) % self.shards)
         own = postings.where(settled)
-        yield own.pack(self.shards + combine(own.doc_ids.view(np.uint64), 0) % self.shards)
+        yield own.pack(self.shards + self._home_shards(own))
 
+    def _home_shards(self, postings: Postings) -> np.ndarray:
+        return combine(postings.doc_ids.view(np.uint64), 0) % self.shards
 
-def _in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[run] for batch in batches for run in byte_batches(batch["text"]))
+    def exchange(
+        self,
+        docs: DataFrame,
+        send: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+        judge: Callable[[pa.Table], Postings],
+    ) -> DataFrame:
+        """Shuffle the documents' packets by shard, and bring the places picked there back home."""
+
+        def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (packet for batch in _in_batches(batches) for packet in send(batch))
 
+        def answers(shard: pa.Table) -> pa.Table:
+            picked = judge(shard)
+            keyless = picked._replace(keys=np.zeros(len(picked.keys), np.uint8))
+            return pa.table(keyless.pack(self._home_shards(picked)))
 
-def _exchange(
-    docs: DataFrame,
-    send: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
-    judge: Callable[[pa.Table], Postings],
-) -> DataFrame:
-    """Shuffle the documents' packets by shard, and gather the places picked there by document."""
+        def places(home: pa.Table) -> pa.Table:
+            return Postings.unpack(home, np.uint8).by_document()
 
-    def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (packet for batch in _in_batches(batches) for packet in send(batch))
+        # In id order, a batch's first occurrence is its earliest, and a retried task batches alike.
+        sent = docs.sortWithinPartitions("doc_id").mapInArrow(packets, PACKET_SCHEMA)
+        returned = sent.groupBy("shard").applyInArrow(answers, PACKET_SCHEMA)
+        return returned.groupBy("shard").applyInArrow(places, PLACES_SCHEMA)
 
-    def places(shard: pa.Table) -> pa.Table:
-        return judge(shard).by_document()
 
-    # In id order, a batch's first occurrence is its earliest, and a retried task batches alike.
-    sent = docs.sortWithinPartitions("doc_id").mapInArrow(packets, PACKET_SCHEMA)
-    picked = sent.groupBy("shard").applyInArrow(places, PLACES_SCHEMA)
-    return picked.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+def _in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[run] for batch in batches for run in byte_batches(batch["text"]))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -189,8 +197,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     volume = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     anchoring = _Anchoring(window, max(task_count(spark), volume // SHARD_BYTES))
     with OwnFolder(spark, "anchor_hits") as work:
-        hits = work.store(_exchange(named, anchoring.probes, anchoring.hits))
-        repeated = _exchange(named.join(hits, "doc_id"), anchoring.extensions, anchoring.repeats)
+        hits = work.store(anchoring.exchange(named, anchoring.probes, anchoring.hits))
+        with_hits = named.join(hits, "doc_id")
+        repeated = anchoring.exchange(with_hits, anchoring.extensions, anchoring.repeats)
         repeated = OwnFolder(spark, "repeats").store(repeated)
     schema = to_arrow_schema(StructType.fromDDL(_RESULT_SCHEMA))
 
