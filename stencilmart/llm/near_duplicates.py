@@ -29,9 +29,10 @@ from stencilmart.session import task_count
 from stencilmart.sources.folders import OwnFolder
 
 TILE_SHINGLES = 400_000
-"""About how many shingles each side of a tile holds."""
+"""About how many shingles each side of a tile holds at most."""
 
 _SHINGLES_PER_ROW = 256
+_NARROWEST_SHARE = 16
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -49,16 +50,17 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     with OwnFolder(spark, "minhash") as work:
         sketches = work.store(docs.select("doc_id", sketch).select("doc_id", "sketch.*"))
         linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
-        sets = work.store(_distinct_sets(sketches.where(linkable)))
+        sets = work.store_narrow(_distinct_sets(sketches.where(linkable)))
         links = _links(work.store(_candidates(sets, docs, minhash, work)), minhash, work)
         components = connected_components(links, work).withColumnRenamed("node", "doc_id")
         classes = sets.join(components, "doc_id", "left").selectExpr(
             "set_digest", "size", "coalesce(component, doc_id) AS component_id"
         )
         members = sketches.select("doc_id", "n_shingles", "set_digest")
-        grouped = join_groups(members.where(linkable), work.store(classes), "set_digest")
+        grouped = join_groups(members.where(linkable), work.store_narrow(classes), "set_digest")
         alone = members.where(~linkable).selectExpr("doc_id", "n_shingles", "doc_id")
-        groups = results.store(grouped.select("doc_id", "n_shingles", "component_id").union(alone))
+        grouped = grouped.select("doc_id", "n_shingles", "component_id")
+        groups = results.store_narrow(grouped.union(alone))
     return groups.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
@@ -72,10 +74,11 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _candidates(sets: DataFrame, docs: DataFrame, minhash: MinHash, work: OwnFolder) -> DataFrame:
     """The documents that share ``buckets``, with their full sets and the buckets' ``reach``."""
     seats = sets.selectExpr("doc_id", "explode(buckets) AS bucket")
-    crowded = work.store(seats.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    sharing = join_groups(seats, crowded, "bucket").groupBy("doc_id")
+    crowded = seats.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    sharing = join_groups(seats, work.store_narrow(crowded), "bucket").groupBy("doc_id")
     found = sharing.agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("reach"))
-    found = work.store(found.join(sets.select("doc_id", "n_shingles", "signature"), "doc_id"))
+    signatures = sets.select("doc_id", "n_shingles", "signature")
+    found = work.store_narrow(found.join(signatures, "doc_id"))
     texts = docs.join(broadcast_if_small(found.select("doc_id")), "doc_id", "left_semi")
 
     def full_sets(batch: pa.Array) -> list[tuple]:
@@ -87,9 +90,9 @@ def _candidates(sets: DataFrame, docs: DataFrame, minhash: MinHash, work: OwnFol
 
 def _links(candidates: DataFrame, minhash: MinHash, work: OwnFolder) -> DataFrame:
     """Enough confirmed links among the candidates to connect every group."""
-    to_leaders = work.store(_compare(_followings(candidates, work), candidates, minhash))
+    to_leaders = work.store_narrow(_compare(_followings(candidates, work), candidates, minhash))
     unsettled = _open_buckets(candidates, to_leaders, work)
-    undecided = work.store(_within_reach(unsettled, candidates, minhash.percent))
+    undecided = work.store_narrow(_within_reach(unsettled, candidates, minhash.percent))
     return to_leaders.union(_compare(undecided, candidates, minhash))
 
 
@@ -98,11 +101,12 @@ def _followings(candidates: DataFrame, work: OwnFolder) -> DataFrame:
     standing = "struct(reach, -doc_id AS age, doc_id, n_shingles) AS own"
     seats = candidates.selectExpr(standing, "explode(buckets) AS bucket")
     heads = seats.groupBy("bucket").agg(F.max("own").alias("head"), F.count("*").alias("size"))
-    offers = join_groups(seats, work.store(heads), "bucket").groupBy("own")
+    offers = join_groups(seats, work.store_narrow(heads), "bucket").groupBy("own")
     chosen = offers.agg(F.max("head").alias("leader")).where("leader != own")
     both = chosen.selectExpr("leader.doc_id AS circle", "explode(array(own, leader)) AS member")
     members = both.select("circle", "member.doc_id", "member.n_shingles").distinct()
-    return work.store(members.selectExpr("*", "doc_id AS label", "doc_id = circle AS probes"))
+    roles = "doc_id AS label", "doc_id = circle AS probes"
+    return work.store_narrow(members.selectExpr("*", *roles))
 
 
 def _open_buckets(candidates: DataFrame, to_leaders: DataFrame, work: OwnFolder) -> DataFrame:
@@ -124,9 +128,9 @@ def _open_buckets(candidates: DataFrame, to_leaders: DataFrame, work: OwnFolder)
         F.expr("max_by(label, struct(reach, -doc_id)) AS circle"),
         F.expr("min(n_shingles) AS smallest"),
     )
-    seated = join_groups(seats, work.store(buckets.where("is_open")), "bucket")
+    seated = join_groups(seats, work.store_narrow(buckets.where("is_open")), "bucket")
     members = seated.groupBy("circle", "doc_id", "n_shingles", "label")
-    return work.store(members.agg(F.min("smallest").alias("smallest")))
+    return work.store_narrow(members.agg(F.min("smallest").alias("smallest")))
 
 
 def _within_reach(members: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
@@ -146,18 +150,17 @@ def _compare(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> Dat
     """Link the members that ``probes`` marks with the other members of their ``circle``.
 
     Members with the same ``label`` are known to be connected. A circle is a grid of tiles with a
-    slice of its probes in each row and a slice of all its members in each column.
+    slice of its probes in each row and a slice of all its members in each column. Few probes are
+    cheap to copy, so they get narrow columns, which spread the circle over more tasks.
     """
-
-    def slices(among: str) -> str:
-        weight = f"sum(if({among}, n_shingles + {_SHINGLES_PER_ROW}, 0))"
-        return f"int(least(count_if({among}), ceil({weight} / {TILE_SHINGLES})))"
-
+    weight, narrowest = f"n_shingles + {_SHINGLES_PER_ROW}", TILE_SHINGLES // _NARROWEST_SHARE
+    probe_weight = f"sum(if(probes, {weight}, 0))"
+    column_weight = f"greatest(least({probe_weight}, {TILE_SHINGLES}), {narrowest})"
     grids = members.groupBy("circle").agg(
         F.expr("count(*) AS size"),
         F.expr("min(label) < max(label) AS mixed"),
-        F.expr(f"{slices('probes')} AS height"),
-        F.expr(f"{slices('true')} AS width"),
+        F.expr(f"int(least(count_if(probes), ceil({probe_weight} / {TILE_SHINGLES}))) AS height"),
+        F.expr(f"int(least(count(*), ceil(sum({weight}) / {column_weight}))) AS width"),
     )
     placed = join_groups(members, grids.where("mixed"), "circle").selectExpr(
         "*",
