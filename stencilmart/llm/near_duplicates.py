@@ -128,7 +128,7 @@ def _open_buckets(candidates: DataFrame, to_leaders: DataFrame, work: OwnFolder)
         F.expr("max_by(label, struct(reach, -doc_id)) AS circle"),
         F.expr("min(n_shingles) AS smallest"),
     )
-    seated = join_groups(seats, work.store_narrow(buckets.where("is_open")), "bucket")
+    seated = join_groups(seats, work.store_narrow(buckets), "bucket").where("is_open")
     members = seated.groupBy("circle", "doc_id", "n_shingles", "label")
     return work.store_narrow(members.agg(F.min("smallest").alias("smallest")))
 
@@ -162,7 +162,7 @@ def _compare(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> Dat
         F.expr(f"int(least(count_if(probes), ceil({probe_weight} / {TILE_SHINGLES}))) AS height"),
         F.expr(f"int(least(count(*), ceil(sum({weight}) / {column_weight}))) AS width"),
     )
-    placed = join_groups(members, grids.where("mixed"), "circle").selectExpr(
+    placed = join_groups(members, grids, "circle").where("mixed").selectExpr(
         "*",
         "if(probes, int(pmod(xxhash64(doc_id), height)), -1) AS own_row",
         "pmod(hash(doc_id), width) AS own_column",

@@ -26,7 +26,7 @@ class Ranges(NamedTuple):
 def sort_suffixes(tokens: np.ndarray, depth: int) -> np.ndarray:
     """The starts of all suffixes, ordered by at least their first ``depth`` tokens.
 
-    Prefix doubling, in which each round sorts only the suffixes that are still tied. The last
+    Prefix doubling, in which each pass sorts only the suffixes that are still tied. The last
     token must occur nowhere else, so that no tied suffix runs off the end.
     """
     order, ranks = np.arange(len(tokens)), np.empty(len(tokens), np.int64)

@@ -30,6 +30,8 @@ def test_each_stage_drops_what_was_planted_for_it(spark, frame, tmp_path):
     }
     rows = [(n, text, None, "books" if n % 2 else "news") for n, text in texts.items()]
     rows += [rows[2], *((n, prose(n, 200), "en", "web") for n in range(20, 60))]
+    rows += [(None, prose(60, 200), "en", "news"), (0, "", "en", "news")]
+    rows += [(61, prose(61, 200_000), "en", None)]
     docs, dropped = write_tables(frame, tmp_path, rows), {}
     for name, stage in corpus_pipeline.STAGES:
         before, docs = docs, OwnFolder(spark, "test").store(stage(spark, docs, str(tmp_path)))
@@ -40,7 +42,7 @@ def test_each_stage_drops_what_was_planted_for_it(spark, frame, tmp_path):
     assert len(dropped.pop("mixing")) > 30 and len(kept) == len(set(kept))
     assert {row.source for row in kept} == {"books", "news", "web"}
     assert sorted(row.position for row in docs.collect()) == list(range(len(kept)))
-    assert list(dropped.values()) == [{10}, {1}, {12}, {13}]
+    assert list(dropped.values()) == [{10}, {0, 1}, {12}, {13}]
 
 
 def test_an_empty_corpus_stays_empty(spark, frame, tmp_path):

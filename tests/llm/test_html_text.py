@@ -85,7 +85,7 @@ def test_dense_furniture_is_left_out_wherever_it_stands(furniture):
 def test_an_article_keeps_its_title_lists_links_and_inline_markup():
     page = f"""<title>Site</title><article><header><h1>A <em>big</em> day</h1><p>Kim</p></header>
         <p>Un<b>break</b>able &amp;&#x20;caf&eacute;,\n\t<a href=x>see</a><br>next
-        <ul><li>one<li>two</ul><p>{FIRST}</article><article><a href="/teaser">Read on</a></article>"""
+        <ul><li>one<li>two</ul><p>{FIRST}</article><article><a href="/next">Read on</a></article>"""
     assert main_text(page) == f"A big day Unbreakable & café, see next one two {FIRST}"
 
 
