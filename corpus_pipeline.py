@@ -3,6 +3,9 @@
 Every stage takes the documents that the one before kept and returns some of them, with the same
 columns; the last adds their ``position`` in the training order. The folder holds the
 ``documents``, their ``labels`` and the ``benchmark``.
+
+All stages read texts of any length whole, take a null text as empty, carry other columns along
+whatever their names or nulls, and give no rows for no rows.
 """
 
 from __future__ import annotations
@@ -19,28 +22,45 @@ from stencilmart.sources.folders import OwnFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the grammar, fitted on the folder's labels, rejects."""
+    """Drop the documents that the grammar, fitted on the folder's labels, rejects.
+
+    Only the text counts, so repeated rows stay or go together. An empty text has the lowest score.
+    """
     return toxicity_model(spark, sf_dir).keep_clean(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep the one with the largest id."""
+    """Of texts that differ at most in the case of A to Z, keep the one with the largest id.
+
+    Null and empty texts are copies of each other. Rows that share an id become one, and rows
+    without an id stay.
+    """
     return keep_accepted(one_row_per_id(docs), new_digest_index(spark).admit(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by 80% similarity of five-word shingles."""
+    """Keep the least id of each group linked by 80% similarity of five-word shingles.
+
+    Texts without words and rows without an id stay. Rows that share an id become one.
+    """
     groups = near_duplicate_groups(docs, MinHash(shingle_words=5, percent=80))
     return keep_accepted(one_row_per_id(docs), groups)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row from a benchmark item."""
+    """Drop the documents that quote ten words in a row of a benchmark item, or a whole item.
+
+    Only the text counts, so repeated rows stay or go together. Texts without words stay.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, cutting those that hold more text than the median source."""
+    """Interleave the sources, cutting those that hold more text than the median source.
+
+    Rows without a source are left out. Repeated rows and rows without an id each get a position,
+    which replaces any column of that name.
+    """
     return mix_sources(docs, levelled_weights(docs))
 
 
