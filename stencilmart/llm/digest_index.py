@@ -61,19 +61,19 @@ class DigestIndex:
         that share an id are one document. A row without an id is kept, alone and unindexed.
         Other columns are ignored, and an empty delivery gives no rows.
         """
-        folder = OwnFolder(docs.sparkSession, "digests")
-        digest = text_digest("text").alias("digest")
-        rows = folder.store(one_row_per_id(docs).select(F.col("doc_id").cast("bigint"), digest))
-        named = rows.where("doc_id IS NOT NULL")
-        totals = F.max("doc_id").alias("last_id"), F.count("*").alias("size")
-        texts = folder.store_narrow(named.groupBy("digest").agg(*totals))
-        self.table.append(self.unseen(texts.select("digest", "last_id")))
-        groups = folder.store_narrow(self._merge(texts.select("digest", "size"), "inner"))
-        verdicts = join_groups(named, groups, "digest").selectExpr(
-            "doc_id", "keep_id", "size AS group_size", "doc_id = keep_id AS kept", "digest"
-        )
-        unnamed = rows.where("doc_id IS NULL")
-        return verdicts.union(unnamed.selectExpr("doc_id", "doc_id", "1L", "true", "digest"))
+        spark, digest = docs.sparkSession, text_digest("text").alias("digest")
+        with OwnFolder(spark, "digests") as work:
+            rows = work.store(one_row_per_id(docs).select(F.col("doc_id").cast("bigint"), digest))
+            named, unnamed = rows.where("doc_id IS NOT NULL"), rows.where("doc_id IS NULL")
+            totals = F.max("doc_id").alias("last_id"), F.count("*").alias("size")
+            texts = work.store_narrow(named.groupBy("digest").agg(*totals))
+            self.table.append(self.unseen(texts.select("digest", "last_id")))
+            groups = work.store_narrow(self._merge(texts.select("digest", "size"), "inner"))
+            verdicts = join_groups(named, groups, "digest").selectExpr(
+                "doc_id", "keep_id", "size AS group_size", "doc_id = keep_id AS kept", "digest"
+            )
+            alone = unnamed.selectExpr("doc_id", "doc_id", "1L", "true", "digest")
+            return OwnFolder(spark, "verdicts").store_narrow(verdicts.union(alone))
 
     def _merge(self, digests: DataFrame, how: str) -> DataFrame:
         by_bucket = digests.repartition(self._buckets, "digest")
