@@ -16,7 +16,7 @@ from stencilmart.sources.tables import Table
 
 SEGMENTS_PER_TIER = 8
 
-_LISTED_KEYS = 10_000
+_LISTED_KEYS = 1_000
 
 
 class Journal:
