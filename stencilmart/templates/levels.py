@@ -1,102 +1,131 @@
 """Grouping a script's statements into waves that can run side by side.
 
 A statement depends on every earlier one that names the same table, unless both only read it.
-A chain of dependencies can be as long as the script, so joining step by step would take as many
-passes. Instead Spark sorts each script's statements, stripped to their table names, and one
-linear sweep over them keeps a running figure per table. No pairs of statements are made.
+Windows over each table's uses count those dependencies and find the nearest ones, which imply all
+others, so no pairs of statements are made. A chain of dependencies can be as long as the script,
+and joining step by step would take as many passes. So the levels alone come from one pass over
+the nearest dependencies, which holds one integer per statement.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
+from array import array
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stencilmart.operators.joins import tiled_join
+from stencilmart.operators.relational import union_all
 from stencilmart.session import ship_with_tasks
+from stencilmart.sources.folders import OwnFolder
 
 ship_with_tasks(__name__)
 
+_STATEMENT = ["template_id", "statement_no"]
+_TABLE = ["template_id", "table_name"]
 
-class _Uses:
-    """The ascending numbers of the statements that used a table one way, and their top level."""
+# Sets of statements are bit masks, one per block of 64 consecutive statements.
+_BLOCK = "statement_no DIV 64 AS block"
+_OWN_BIT = "shiftleft(1L, statement_no % 64)"
+_EARLIER_BITS = "~shiftleft(-1L, statement_no % 64)"
+_RIVALS = "if(writes, touched, written)"
 
-    __slots__ = ("level", "numbers")
 
-    def __init__(self) -> None:
-        self.numbers: list[int] = []
-        self.level = 0
-
-    def __contains__(self, number: int) -> bool:
-        index = bisect_left(self.numbers, number)
-        return index < len(self.numbers) and self.numbers[index] == number
+def run_levels(actions: DataFrame) -> DataFrame:
+    """``(template_id, statement_no, depends_on, level)`` from the rows of ``table_actions``.
 
+    Level 1 depends on nothing; any other level is one above the highest that it depends on.
+    """
+    folder = OwnFolder(actions.sparkSession, "run_levels")
+    uses = folder.store(_uses(actions))
+    ranked = folder.store(_busiest_first(uses))
+    parts = [
+        uses.selectExpr(*_STATEMENT, "0L AS rivals", "1 AS level"),
+        ranked.where("size(busier) = 0").select(*_STATEMENT, "rivals"),
+        _further_rivals(ranked.where("size(busier) > 0"), uses),
+        _chain_lengths(uses),
+    ]
+    statements = union_all(parts, fill_missing=True).groupBy(*_STATEMENT)
+    return statements.agg(F.expr("int(sum(rivals)) AS depends_on"), F.expr("max(level) AS level"))
+
+
+def _uses(actions: DataFrame) -> DataFrame:
+    """Each statement's use of a table, with the writes around it and its number of ``rivals``.
+
+    A rival is an earlier use of the table that this one has to wait for.
+    """
+    uses = actions.repartition(*_TABLE).groupBy(*_TABLE, "statement_no")
+    table = Window.partitionBy(*_TABLE)
+    earlier, later = (
+        table.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc("statement_no"), F.desc("statement_no"))
+    )
+    writes, write = F.col("writes"), F.expr("if(writes, statement_no, null)")
+    rivals = F.when(writes, F.count("*").over(earlier)).otherwise(F.count(write).over(earlier))
+    return uses.agg(F.expr("bool_or(action != 'read') AS writes")).select(
+        "*",
+        F.count("*").over(table).alias("table_uses"),
+        rivals.alias("rivals"),
+        F.max(write).over(earlier).alias("last_write"),
+        F.min(write).over(later).alias("next_write"),
+    )
 
-class _Sweep:
-    """The state of one script while its statements pass in order."""
 
-    def __init__(self) -> None:
-        self._touching: defaultdict[str, _Uses] = defaultdict(_Uses)
-        self._writing: defaultdict[str, _Uses] = defaultdict(_Uses)
-        self._counted: dict[tuple[_Uses, ...], tuple[int, int]] = {}
+def _busiest_first(uses: DataFrame) -> DataFrame:
+    """The uses that have rivals, each with its statement's such uses of ``busier`` tables."""
+    order = Window.partitionBy(*_STATEMENT).orderBy(F.desc("table_uses"), "table_name")
+    ahead = order.rowsBetween(Window.unboundedPreceding, -1)
+    busier = F.collect_list(F.struct("table_name", "writes")).over(ahead).alias("busier")
+    return uses.where("rivals > 0").select(*_TABLE, "statement_no", "writes", "rivals", busier)
 
-    def add(self, number: int, written: list[str], read: list[str]) -> tuple[int, int]:
-        """Take in the next statement; return how many it depends on, and its level."""
-        conflicts = [self._touching[t] for t in written] + [self._writing[t] for t in read]
-        conflicts = [uses for uses in conflicts if uses.numbers]
-        level = 1 + max((uses.level for uses in conflicts), default=0)
-        depends_on = self._count_distinct(conflicts)
-        own = [self._writing[t] for t in written] + [self._touching[t] for t in written + read]
-        for uses in own:
-            uses.numbers.append(number)
-            uses.level = max(uses.level, level)
-        return depends_on, level
 
-    def _count_distinct(self, conflicts: list[_Uses]) -> int:
-        """The size of a union: the longest list, plus what each shorter one adds to the longer.
+def _further_rivals(ranked: DataFrame, uses: DataFrame) -> DataFrame:
+    """How many of each use's rivals its statement has not already met at a busier table.
 
-        What a list adds is remembered, so busy tables that meet again are not scanned again.
-        """
-        ordered = tuple(sorted(conflicts, key=lambda uses: -len(uses.numbers)))
-        total = len(ordered[0].numbers) if ordered else 0
-        for position, uses in enumerate(ordered[1:], 1):
-            longer, key = ordered[:position], ordered[: position + 1]
-            scanned, added = self._counted.get(key, (0, 0))
-            added += sum(not any(n in other for other in longer) for n in uses.numbers[scanned:])
-            self._counted[key] = len(uses.numbers), added
-            total += added
-        return total
+    That is worked out once per combination of tables, and only in the blocks in which the quietest
+    of them occurs, so busy tables that meet again and again cost no more than meeting once.
+    """
+    masks = uses.groupBy(*_TABLE, F.expr(_BLOCK)).agg(
+        F.expr(f"bit_or({_OWN_BIT}) AS touched"),
+        F.expr(f"bit_or(if(writes, {_OWN_BIT}, 0)) AS written"),
+    )
+    combination = [*_TABLE, "writes", "busier"]
+    combinations = ranked.select(*combination).distinct()
+    blocks = tiled_join(combinations, masks, _TABLE, ["writes", "busier"], ["block"])
+    key = f"struct({', '.join(combination)}) AS combination"
+    others = blocks.selectExpr(key, "template_id", "block", f"{_RIVALS} AS own", "inline(busier)")
+    met = others.join(masks, [*_TABLE, "block"], "left").groupBy("combination", "block")
+    fresh = met.agg(F.expr(f"bit_and(own & ~coalesce({_RIVALS}, 0)) AS fresh"))
+    running = F.sum(F.bit_count("fresh")).over(Window.partitionBy("combination").orderBy("block"))
+    fresh = fresh.withColumn("before", running - F.bit_count("fresh"))
+    asked = ranked.selectExpr(*_STATEMENT, key, _BLOCK).join(fresh, ["combination", "block"])
+    return asked.selectExpr(*_STATEMENT, f"before + bit_count(fresh & {_EARLIER_BITS}) AS rivals")
+
+
+def _chain_lengths(uses: DataFrame) -> DataFrame:
+    """The ``level`` that each of a statement's nearest dependencies asks of it.
+
+    A use follows the last write before it and a read precedes the next, so it makes at most two
+    links.
+    """
+    follows = uses.selectExpr(*_STATEMENT, "last_write AS earlier")
+    precedes = uses.where("NOT writes").select("template_id", "next_write", "statement_no")
+    links = follows.union(precedes).dropna().repartition("template_id")
+    schema = "template_id bigint, statement_no int, level int"
+    return links.sortWithinPartitions(*_STATEMENT).mapInArrow(_follow_links, schema)
 
 
-def _sweep_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    template, sweep = None, _Sweep()
+def _follow_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current, levels = None, array("i")
     for batch in batches:
-        depends_on, levels = [], []
-        for row in batch.to_pylist():
-            if row["template_id"] != template:
-                template, sweep = row["template_id"], _Sweep()
-            count, level = sweep.add(row["statement_no"], row["written"], row["read"])
-            depends_on.append(count)
-            levels.append(level)
-        result = batch.select(["template_id", "statement_no"])
-        result = result.append_column("depends_on", pa.array(depends_on, pa.int32()))
-        yield result.append_column("level", pa.array(levels, pa.int32()))
-
-
-def run_levels(actions: DataFrame) -> DataFrame:
-    """``(template_id, statement_no, depends_on, level)`` from the rows of ``table_actions``.
-
-    Level 1 depends on nothing; any other level is one above the highest that it depends on.
-    """
-    written = "collect_set(if(action != 'read', table_name, null))"
-    statements = actions.groupBy("template_id", "statement_no").agg(
-        F.expr(f"{written} AS written"),
-        F.expr(f"array_except(collect_set(table_name), {written}) AS read"),
-    )
-    scripts = statements.repartition("template_id")
-    ordered = scripts.sortWithinPartitions("template_id", "statement_no")
-    schema = "template_id bigint, statement_no int, depends_on int, level int"
-    return ordered.mapInArrow(_sweep_sorted, schema)
+        reached = []
+        for template, later, earlier in zip(*(c.to_numpy().tolist() for c in batch.columns)):
+            if template != current:
+                current, levels = template, array("i")
+            levels.extend(repeat(1, later + 1 - len(levels)))
+            levels[later] = max(levels[later], levels[earlier] + 1)
+            reached.append(levels[later])
+        yield batch.select(_STATEMENT).append_column("level", pa.array(reached, pa.int32()))

@@ -125,6 +125,16 @@ def test_run_levels_of_one_very_long_chain(spark):
     assert right.count() == 100_000
 
 
+def test_run_levels_of_many_scratch_tables_between_two_busy_ones(spark):
+    made = "array(('create', concat('t', id DIV 2)))"
+    used = "array(('read', concat('t', id DIV 2)), ('insert', 'a'), ('update', 'b'))"
+    uses = f"inline(if(id % 2 = 0, {made}, {used})) AS (action, table_name)"
+    actions = spark.range(60_000).selectExpr("1L AS template_id", "int(id + 1) statement_no", uses)
+    steps = "if(statement_no % 2 = 0, statement_no DIV 2, 0)"
+    right = run_levels(actions).where(f"depends_on = {steps} AND level = {steps} + 1")
+    assert right.count() == 60_000
+
+
 def test_malformed_repeats_are_reported_by_the_expansion(spark, odd_folder, query_database):
     queries.expand_repeats(spark, odd_folder)
     reported = query_database.table("malformed_repeats").read()
