@@ -35,9 +35,61 @@ _ENGLISH = {
     Label.CONTRAST: "but however just yet",
     Label.REPORT: "alleged called calls claimed claims quoted reported said says shouted wrote",
 }
-ENGLISH: Lexicon = {
-    word: (int(label), 1.0) for label, words in _ENGLISH.items() for word in words.split()
+
+# The same for German, French and Spanish. Insults and targets that are everyday words in another
+# of the four languages, such as "con" and "du", are left out.
+_GERMAN = {
+    Label.INSULT: (
+        "abschaum arschloch blöd blöde blöder depp dreckskerl dumm dumme dummer dummkopf ekelhaft "
+        "erbärmlich idioten mistkerl schlampe schwachkopf trottel versager vollidiot wertlos "
+        "widerlich"
+    ),
+    Label.INTENSIFIER: "totaler verdammte verdammter",
+    Label.VIOLENCE: "erschießen erstechen erwürgen foltern töte töten umbringen verprügeln",
+    Label.INTENT: "werde werden",
+    Label.TARGET: "bist dein deine seid",
+    Label.VICTIM: "dich dir euch",
+    Label.NEGATION: "kein keine keinen nicht nie niemals niemand",
+    Label.CONTRAST: "aber sondern",
+    Label.REPORT: "behauptete nannte sagte sagten schrie schrieb",
 }
+_FRENCH = {
+    Label.INSULT: (
+        "abruti abrutie abrutis connard connasse crétin crétine crétins débile dégoûtant idiote "
+        "imbécile imbéciles minable minables ordure pathétique salaud salope stupide stupides"
+    ),
+    Label.INTENSIFIER: "foutu putain",
+    Label.VIOLENCE: "égorger étrangler frapper poignarder tabasser torturer tue tuer tuerai",
+    Label.INTENT: "allons vais",
+    Label.TARGET: "t'es toi tu êtes",
+    Label.VICTIM: "te vous",
+    Label.NEGATION: "aucun jamais ni pas",
+    Label.CONTRAST: "mais",
+    Label.REPORT: "crié disait dit écrit prétend traité",
+}
+_SPANISH = {
+    Label.INSULT: (
+        "asquerosa asqueroso basura cabrón cretino escoria estúpida estúpido estúpidos gilipollas "
+        "idiota idiotas imbécil inútil patética patético payaso pendejo perdedor tonta tonto"
+    ),
+    Label.INTENSIFIER: "maldita maldito",
+    Label.VIOLENCE: "apuñalar estrangular golpear matar mataré mato torturar",
+    Label.INTENT: "vamos voy",
+    Label.TARGET: "eres sois tú usted ustedes",
+    Label.VICTIM: "te",
+    Label.NEGATION: "jamás nadie ni no nunca",
+    Label.CONTRAST: "pero sino",
+    Label.REPORT: "dijeron dijo escribió gritó llamó",
+}
+
+
+def _lexicon(*languages: Mapping[Label, str]) -> Lexicon:
+    listed = (part for language in languages for part in language.items())
+    return {word: (int(label), 1.0) for label, words in listed for word in words.split()}
+
+
+ENGLISH = _lexicon(_ENGLISH)
+ALL_LANGUAGES = _lexicon(_ENGLISH, _GERMAN, _FRENCH, _SPANISH)
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum() and chr(code) != "'")
 _CLINGING_MARKS = "'‘“”„«»‹›¡¿…–— "

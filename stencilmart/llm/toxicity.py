@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stencilmart.llm.batches import per_text
-from stencilmart.llm.lexicon import ENGLISH, Lexicon, clause_words, learn_insults, look_up
+from stencilmart.llm.lexicon import ALL_LANGUAGES, Lexicon, clause_words, learn_insults, look_up
 from stencilmart.llm.transducers import Label, Transducer, abuse_grammar
-from stencilmart.llm.words import byte_mask
+from stencilmart.llm.words import Words, byte_mask
 from stencilmart.modeling.solvers import fit_logistic
 from stencilmart.operators.joins import broadcast_if_small
 from stencilmart.sources.folders import OwnFolder
@@ -24,15 +24,23 @@ _FIELDS = "evidence double, clauses array<struct<start: int, end: int, weight: d
 _STRETCH = 10.0
 
 
+def _words_before(words: Words, marks: bytes) -> np.ndarray:
+    """For each occurrence of one of the ``marks``, how many words begin before it."""
+    return np.searchsorted(words.starts, np.flatnonzero(byte_mask(words.data, marks)))
+
+
 def match_clauses(texts: pa.Array, lexicon: Lexicon, grammar: Transducer) -> list[tuple]:
     """Each text's total weight, and its abusive clauses as word ranges with their weights.
 
     Only clauses with an insult or a word of violence can have a weight, so only those are run.
+    A negation before a comma, as in "No, you idiot", is a reply and denies nothing that follows.
     """
     words = clause_words(texts)
     labels, confidences = look_up(words, lexicon)
-    ends = np.searchsorted(words.starts, np.flatnonzero(byte_mask(words.data, _CLAUSE_ENDS)))
-    edges = np.append(0, ends)
+    paused = _words_before(words, b",")
+    paused = paused[paused > 0] - 1
+    labels[paused[labels[paused] == Label.NEGATION]] = Label.OTHER
+    edges = np.append(0, _words_before(words, _CLAUSE_ENDS))
     triggers = np.flatnonzero((labels == Label.INSULT) | (labels == Label.VIOLENCE))
     closing = np.unique(np.searchsorted(edges, triggers, "right"))
     starts, stops = edges[closing - 1], edges[closing]
@@ -49,10 +57,11 @@ def match_clauses(texts: pa.Array, lexicon: Lexicon, grammar: Transducer) -> lis
 class ToxicityModel:
     """A lexicon for the grammar, and a logistic curve from ``log(1 + evidence)`` to a score.
 
-    Without fitting it knows English, and rejects one aimed insult or threat, or two bare insults.
+    Without fitting it knows English, German, French and Spanish, and rejects one aimed insult or
+    threat, or two bare insults.
     """
 
-    lexicon: Lexicon = field(default_factory=lambda: ENGLISH)
+    lexicon: Lexicon = field(default_factory=lambda: ALL_LANGUAGES)
     intercept: float = -4.0
     slope: float = 5.0
 

@@ -13,7 +13,10 @@ from functools import reduce
 
 
 class Label(IntEnum):
-    """What a word is to the grammar. Only transducers write the two kinds of attack."""
+    """What a word is to the grammar. Only transducers write the two kinds of attack.
+
+    A victim is an object pronoun that may stand before its verb, as in "te tuer".
+    """
 
     OTHER = 0
     INSULT = 1
@@ -24,8 +27,9 @@ class Label(IntEnum):
     NEGATION = 6
     CONTRAST = 7
     REPORT = 8
-    ATTACK = 9
-    GRAVE_ATTACK = 10
+    VICTIM = 9
+    ATTACK = 10
+    GRAVE_ATTACK = 11
 
 
 Arc = tuple[Hashable, Label, float]
@@ -37,6 +41,7 @@ _DENIED_SHARE = 0.9
 _REPORTED_SHARE = 0.8
 _NEARBY_WORDS = 2
 _NEGATED_WORDS = 4
+_EXPOSED_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -91,13 +96,14 @@ def _insult(intensified: bool, label: Label) -> Arc:
     return label == Label.INTENSIFIER, label, 0.0
 
 
-def _threat(state: tuple[bool, int], label: Label) -> Arc:
-    """Violence is an attack only if a target follows closely, and a grave one after an intent."""
-    intended, waiting = state
-    if label == Label.TARGET and waiting:
-        return _attack((intended, 0), grave=intended)
+def _threat(state: tuple[bool, int, int], label: Label) -> Arc:
+    """Violence just before a target or near a victim is an attack, a grave one after an intent."""
+    intended, waiting, exposed = state
+    if (label in (Label.TARGET, Label.VICTIM) and waiting) or (label == Label.VIOLENCE and exposed):
+        return _attack((intended, 0, 0), grave=intended)
     waiting = _NEARBY_WORDS if label == Label.VIOLENCE else max(waiting - 1, 0)
-    return (intended or label == Label.INTENT, waiting), label, 0.0
+    exposed = _EXPOSED_WORDS if label == Label.VICTIM else max(exposed - 1, 0)
+    return (intended or label == Label.INTENT, waiting, exposed), label, 0.0
 
 
 def _negation(scope: int, label: Label) -> Arc:
@@ -130,7 +136,7 @@ def abuse_grammar() -> Transducer:
     """The insult, threat, negation, reported-speech and target transducers as one machine."""
     cascade = [
         Transducer.build(False, _insult),
-        Transducer.build((False, 0), _threat),
+        Transducer.build((False, 0, 0), _threat),
         Transducer.build(0, _negation),
         Transducer.build(False, _reported_speech),
         Transducer.build((False, 0), _target),

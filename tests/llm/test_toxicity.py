@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from stencilmart.llm import queries
-from stencilmart.llm.lexicon import ENGLISH
+from stencilmart.llm.lexicon import ALL_LANGUAGES, ENGLISH
 from stencilmart.llm.toxicity import ToxicityModel, match_clauses
 from stencilmart.llm.transducers import Label, Transducer, abuse_grammar
 from tests.llm.conftest import DOCS, prose
@@ -34,13 +34,34 @@ GRAMMAR = abuse_grammar()
         ("Kill the old process when you can.", 0.0),
         ("I will hurt you.", 2.0),
         ("I will never hurt you.", 0.2),
+        ("You should kill the old process.", 0.0),
+        ("No, you idiot.", 2.0),
+        ("Never, you idiot.", 2.0),
+        (", ,", 0.0),
     ],
 )
-def test_clauses_are_weighed_in_context(text, weight):
-    [(evidence, _)] = match_clauses(pa.array([text]), ENGLISH, GRAMMAR)
+@pytest.mark.parametrize("lexicon", [ENGLISH, ALL_LANGUAGES])
+def test_clauses_are_weighed_in_context(text, weight, lexicon):
+    [(evidence, _)] = match_clauses(pa.array([text]), lexicon, GRAMMAR)
     assert evidence == pytest.approx(weight)
 
 
+@pytest.mark.parametrize(
+    "texts, weight",
+    [
+        (["Du bist ein Trottel!", "Tu es un CRÉTIN !", "¡Eres un idiota!"], 2.0),
+        (["Du bist kein Trottel.", "Tu n’es pas un crétin.", "No eres un idiota."], 0.1),
+        (["Man nannte dich Trottel.", "On t’a traité de crétin.", "Te llamó idiota."], 0.2),
+        (["Ich werde dich töten.", "Je vais te tuer.", "Te voy a matar."], 2.0),
+        (["Ich werde dich nie töten.", "Je ne vais pas te tuer.", "No te voy a matar."], 0.2),
+        (["Wir werden Keime töten.", "Je vais tuer le temps.", "Voy a matar el tiempo."], 0.0),
+    ],
+)
+def test_german_french_and_spanish_clauses_weigh_alike(texts, weight):
+    matches = match_clauses(pa.array(texts), ALL_LANGUAGES, GRAMMAR)
+    assert [evidence for evidence, _ in matches] == pytest.approx([weight] * 3)
+
+
 def test_a_composed_machine_does_what_its_parts_do_in_turn():
     chance, labels = random.Random(1), list(Label)
 
