@@ -27,6 +27,7 @@ LONGEST_PERIOD = 100_000
 
 _MOST_SOURCES = 10_000
 _SLOTS_PER_SOURCE = 500
+_SLOTS_OF_SMALLEST = 20
 _RANGES_PER_TASK = 8
 _ADDED = ("target_weight", "block", "release", "deadline", "slot", "position", "in_mix")
 
@@ -49,7 +50,8 @@ def levelled_weights(docs: DataFrame) -> dict[str, int]:
     """Weights under which no source supplies more text than the median source does.
 
     Smaller sources are used up and larger ones are cut to that level, so that none dominates.
-    Weights are rounded down to about a five-hundredth of their mean.
+    Weights are rounded down, by at most a twentieth as far as :data:`LONGEST_PERIOD` allows. Only
+    a source with less than one part in that many rounds to nothing.
     """
     volume = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
     sources = docs.where("source IS NOT NULL").groupBy("source").agg(F.count("*"), volume)
@@ -59,7 +61,8 @@ def levelled_weights(docs: DataFrame) -> dict[str, int]:
     level = median([size for _, _, size in sizes] or [0])
     quotas = {source: math.ceil(rows * min(level / size, 1)) for source, rows, size in sizes}
     total = sum(quotas.values())
-    period = min(total, _SLOTS_PER_SOURCE * len(quotas), LONGEST_PERIOD)
+    fine_enough = -(-_SLOTS_OF_SMALLEST * total // min(quotas.values(), default=1))
+    period = min(total, max(_SLOTS_PER_SOURCE * len(quotas), fine_enough), LONGEST_PERIOD)
     return {source: quota * period // total for source, quota in quotas.items()}
 
 

@@ -62,6 +62,13 @@ def test_levelled_weights_cut_only_the_sources_above_the_median(frame):
     assert levelled_weights(frame(SOURCED, *rows, (0, None, None))) == expected
 
 
+def test_a_tiny_source_keeps_its_place_among_large_ones(spark):
+    source = "if(id < 3, 'tiny', string(id % 2)) AS source"
+    docs = spark.range(9_003).selectExpr("id AS doc_id", "'text' AS text", source)
+    mixed = mix_sources(docs, levelled_weights(docs))
+    assert_rows(mixed.groupBy("source").count(), [("0", 4_500), ("1", 4_500), ("tiny", 3)])
+
+
 def test_awkward_rows(frame):
     schema = f"{SOURCED}, slot string, rank int, row int"
     rows = [(1, None, "a"), (1, None, "a"), (None, "x" * 10**6, "b"), (None, "", "b")]
