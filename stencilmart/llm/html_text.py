@@ -44,6 +44,8 @@ _FURNITURE_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
     "share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Those of them that also name wrappers around a whole page, as in "content-sidebar-wrap".
+_WRAPPER_NAMES = frozenset("form sidebar widget".split())
 _LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -88,8 +90,9 @@ class Line:
 class _LineParser(HTMLParser):
     """Turns parser events into lines. It builds no tree and holds only the open elements."""
 
-    def __init__(self) -> None:
+    def __init__(self, ignored_names: frozenset[str]) -> None:
         super().__init__()
+        self._ignored_names = ignored_names
         self.lines: list[Line] = []
         self._open, self._open_tags = [_Element("", _Region())], Counter()
         self._pieces: list[str] = []
@@ -148,6 +151,8 @@ class _LineParser(HTMLParser):
         is_main = tag == "main" or attrs.get("role") == "main"
         is_article = is_main or tag == "article" or attrs.get("itemprop") == "articleBody"
         names = {tag} & _FURNITURE if tag in ("html", "body") else _furniture_names(tag, attrs)
+        if not outer.in_article:
+            names -= self._ignored_names
         title_block = outer.in_article and not outer.furniture and names == {"header"}
         is_title = outer.title_block and tag in _HEADINGS
         hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
@@ -172,8 +177,20 @@ def _furniture_names(tag: str, attrs: dict[str, str | None]) -> set[str]:
 
 
 def page_lines(html: str) -> list[Line]:
-    """A page's blocks of text in order, without those that it declares as furniture or hides."""
-    parser = _LineParser()
+    """A page's blocks of text in order, without those that it declares as furniture or hides.
+
+    A form or layout wrapper may enclose the whole page. So if neither an article nor a headline
+    is left, an article with a headline is looked for inside such wrappers.
+    """
+    lines = _parse(html, frozenset())
+    if any(line.element.in_article or line.element.in_headline for line in lines):
+        return lines
+    wrapped = [line for line in _parse(html, _WRAPPER_NAMES) if line.element.in_article]
+    return wrapped if any(line.element.in_headline for line in wrapped) else lines
+
+
+def _parse(html: str, ignored_names: frozenset[str]) -> list[Line]:
+    parser = _LineParser(ignored_names)
     for start in range(0, len(html), _FEED_CHARS):
         parser.feed(html[start : start + _FEED_CHARS])
     parser.close()

@@ -82,6 +82,14 @@ def test_dense_furniture_is_left_out_wherever_it_stands(furniture):
         assert main_text(f'<body class="has-sidebar">{noise}{inner}{noise}') == f"{FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize("wrapper", ['<form id="page">', '<div class="content-sidebar-wrap">'])
+def test_an_article_is_found_inside_a_wrapper_around_the_whole_page(wrapper):
+    around = f'<div class="sidebar">{NOISE}</div><div id="comments"><article>{NOISE}</article></div>'
+    article = f"<article><h1>Title</h1><p>{FIRST}</p><form>{NOISE}</form></article>"
+    assert main_text(f"{wrapper}{around}{article}{around}") == f"Title {FIRST}"
+    assert main_text(f"{wrapper}{around}") == ""
+
+
 def test_an_article_keeps_its_title_lists_links_and_inline_markup():
     page = f"""<title>Site</title><article><header><h1>A <em>big</em> day</h1><p>Kim</p></header>
         <p>Un<b>break</b>able &amp;&#x20;caf&eacute;,\n\t<a href=x>see</a><br>next
