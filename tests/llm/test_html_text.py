@@ -84,7 +84,7 @@ def test_dense_furniture_is_left_out_wherever_it_stands(furniture):
 
 @pytest.mark.parametrize("wrapper", ['<form id="page">', '<div class="content-sidebar-wrap">'])
 def test_an_article_is_found_inside_a_wrapper_around_the_whole_page(wrapper):
-    around = f'<div class="sidebar">{NOISE}</div><div id="comments"><article>{NOISE}</article></div>'
+    around = f'<p class="sidebar">{NOISE}</p><div id="comments"><article>{NOISE}</article></div>'
     article = f"<article><h1>Title</h1><p>{FIRST}</p><form>{NOISE}</form></article>"
     assert main_text(f"{wrapper}{around}{article}{around}") == f"Title {FIRST}"
     assert main_text(f"{wrapper}{around}") == ""
