@@ -6,16 +6,18 @@ An entry is a whole word, or a stem ending in ``*`` that stands for all longer w
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stencilmart.llm.batches import byte_batches, per_text
 from stencilmart.llm.transducers import Label
 from stencilmart.llm.words import Words, split_words
+from stencilmart.sources.folders import OwnFolder
 
 Lexicon = Mapping[str, tuple[int, float]]
 """Each entry's label, and how sure that label is, from 0 to 1."""
@@ -95,7 +97,9 @@ _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum() and c
 _CLINGING_MARKS = "'‘“”„«»‹›¡¿…–— "
 _STEM_LENGTHS = range(3, 9)
 
+# How many entries are fetched per ranking. It bounds memory and has no say in what is learnt.
 _NOMINEES = 2_000
+
 _LEAST_PRECISION = 0.5
 _LEAST_GAIN = 7.0
 
@@ -138,26 +142,52 @@ def _occurrences(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndar
     return pairs >> 32, pairs.astype(np.int32)
 
 
-def _entry_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of a batch, and how many toxic ones, each possible entry occurs."""
+def _entry_counts(
+    insults: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each entry's texts in a batch: all, the toxic ones, and those discounted for their insults.
+
+    An entry that one of the ``insults`` begins with cannot be chosen, and is left out.
+    """
+    chosen = pa.array(insults, pa.string())
+    taken = pa.array({word[:end] for word in insults for end in range(len(word) + 1)}, pa.string())
     for batch in batches:
         for run in byte_batches(batch["text"]):
             words, toxic = clause_words(batch["text"][run]), batch["toxic"][run].to_numpy()
-            for forms in map(pc.dictionary_encode, _forms(words)):
+            all_forms, found = list(_forms(words)), np.zeros(len(toxic), np.int64)
+            for forms in all_forms:
+                numbers = pc.index_in(forms, chosen).fill_null(-1).to_numpy()
+                found += np.bincount(_occurrences(words, numbers)[0], minlength=len(toxic))
+            unexplained = toxic * _STILL_UNEXPLAINED.take(found, mode="clip")
+            for forms in map(pc.dictionary_encode, all_forms):
                 texts, entries = _occurrences(words, forms.indices.fill_null(-1).to_numpy())
-                size, in_toxic = len(forms.dictionary), entries[toxic[texts] > 0]
-                counts = np.bincount(entries, minlength=size), np.bincount(in_toxic, minlength=size)
-                yield pa.record_batch([forms.dictionary, *counts], ["entry", "texts", "toxic"])
-
-
-def _nominees(examples: DataFrame, base_rate: float) -> dict[str, tuple[int, int]]:
-    """The entries that lean most clearly to toxic texts, with their toxic and clean counts."""
-    counts = examples.mapInArrow(_entry_counts, "entry string, texts bigint, toxic bigint")
-    totals = counts.groupBy("entry").sum("texts", "toxic").toDF(*counts.columns)
-    leaning = totals.where(f"toxic > 1 AND toxic >= {max(_LEAST_PRECISION, base_rate)} * texts")
-    surprise = F.expr(f"(toxic - {base_rate} * texts) / sqrt(texts)")
-    best = leaning.orderBy(surprise.desc(), "entry").limit(_NOMINEES).collect()
-    return {row.entry: (row.toxic, row.texts - row.toxic) for row in best}
+                size = len(forms.dictionary)
+                counts = {
+                    "entry": forms.dictionary,
+                    "texts": np.bincount(entries, minlength=size),
+                    "toxic": np.bincount(entries[toxic[texts] > 0], minlength=size),
+                    "unexplained": np.bincount(entries, unexplained[texts], size).astype(float),
+                }
+                barred = pc.is_in(pc.utf8_rtrim(forms.dictionary, "*"), taken)
+                yield pa.record_batch(counts).filter(pc.invert(barred))
+
+
+def _nominees(
+    examples: DataFrame, insults: list[str], least_precision: float, base_rate: float
+) -> list[Row]:
+    """Rank all entries by what they gain beside the ``insults``, and fetch the head of the list."""
+
+    def gain(toxic: pa.Array, clean: pa.Array) -> pa.Array:
+        return pa.array(_gain(toxic.to_numpy(), clean.to_numpy(), base_rate))
+
+    schema = "entry string, texts bigint, toxic bigint, unexplained double"
+    counts = examples.mapInArrow(partial(_entry_counts, insults), schema)
+    totals = counts.groupBy("entry").sum(*counts.columns[1:]).toDF(*counts.columns)
+    leaning = totals.where(f"toxic > 1 AND toxic >= {least_precision} * texts")
+    leaning = leaning.withColumn("clean", F.expr("texts - toxic"))
+    gains = leaning.withColumn("gain", F.arrow_udf(gain, "double")("unexplained", "clean"))
+    order = F.desc("gain"), F.expr("length(trim(TRAILING '*' FROM entry))").desc(), "entry"
+    return gains.where(F.col("gain") >= _LEAST_GAIN).orderBy(*order).limit(_NOMINEES).collect()
 
 
 def _presence(texts: DataFrame, entries: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -176,27 +206,31 @@ def _presence(texts: DataFrame, entries: list[str]) -> tuple[np.ndarray, np.ndar
 
 
 def _gain(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
-    """The log-likelihood won by giving an entry's texts a higher rate than the base rate."""
+    """The log-likelihood won by giving an entry's texts a higher rate than the base rate.
+
+    An entry whose texts are mostly clean wins nothing.
+    """
     rate = np.clip(toxic / np.maximum(toxic + clean, 1), base_rate, 1 - 1e-9)
-    return toxic * np.log(rate / base_rate) + clean * np.log((1 - rate) / (1 - base_rate))
+    won = toxic * np.log(rate / base_rate) + clean * np.log((1 - rate) / (1 - base_rate))
+    return won * (toxic >= clean)
 
 
-def learn_insults(examples: DataFrame, known: Lexicon) -> Lexicon:
-    """Extend a lexicon from a bounded sample of rows with ``text`` and ``toxic`` (0 or 1).
+def _choose(
+    toxic_texts: DataFrame, nominees: list[Row], insults: list[str], base_rate: float
+) -> Lexicon:
+    """Choose among ranked nominees for as long as no entry ranked behind them could be better.
 
-    Entries are chosen greedily by the toxic texts that they explain, and a text counts less with
-    every insult that it holds. So the harmless words of a much-copied toxic text stay out. An
-    entry's confidence grows with the share of toxic texts among those that hold it.
+    Gains only fall as insults are added, so no such entry can pass the last nominee's first gain.
     """
-    total, toxic_total = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    if not 0 < toxic_total < total:
-        return known
-    nominees = _nominees(examples, toxic_total / total)
-    insults = [entry for entry, (label, _) in known.items() if label == Label.INSULT]
-    entries = sorted({*nominees, *insults}, key=lambda entry: (-len(entry.rstrip("*")), entry))
-    texts, present = _presence(examples.where("toxic = 1"), entries)
-    toxic, clean = np.array([nominees.get(entry, (0, 0)) for entry in entries]).reshape(-1, 2).T
-    found, eligible = np.zeros(toxic_total, np.int64), np.ones(len(entries), bool)
+    counts = {row.entry: (row.toxic, row.clean, row.unexplained) for row in nominees}
+    entries = sorted({*counts, *insults}, key=lambda entry: (-len(entry.rstrip("*")), entry))
+    texts, present = _presence(toxic_texts, entries)
+    toxic, clean, unexplained = np.array([counts.get(entry, (0, 0, 0)) for entry in entries]).T
+    found, eligible = np.zeros(texts.max() + 1, np.int64), np.ones(len(entries), bool)
+    bar = (_LEAST_GAIN, -len(entries))
+    if len(nominees) == _NOMINEES:
+        last = entries.index(nominees[-1].entry)
+        bar = (_gain(unexplained, clean, base_rate)[last], -last)
 
     def accept(chosen: str) -> None:
         found[texts[present == entries.index(chosen)]] += 1
@@ -204,16 +238,40 @@ def learn_insults(examples: DataFrame, known: Lexicon) -> Lexicon:
 
     for entry in insults:
         accept(entry)
-    mysteries = np.count_nonzero(found == 0)
-    learnt, base_rate = {}, (mysteries + 1) / (mysteries + total - toxic_total + 2)
+    learnt = {}
     while eligible.any():
         weights = _STILL_UNEXPLAINED.take(found[texts], mode="clip")
-        unexplained = np.bincount(present, weights, len(entries))
-        gains = _gain(unexplained, clean, base_rate) * eligible * (unexplained >= clean)
+        gains = _gain(np.bincount(present, weights, len(entries)), clean, base_rate) * eligible
         best = np.argmax(gains)
-        if gains[best] < _LEAST_GAIN:
+        if (gains[best], -best) < bar:
             break
         precision = toxic[best] / (toxic[best] + clean[best] + 1)
         learnt[entries[best]] = (int(Label.INSULT), float(precision**2))
         accept(entries[best])
+    return learnt
+
+
+def learn_insults(examples: DataFrame, known: Lexicon) -> Lexicon:
+    """Extend a lexicon from a bounded sample of rows with ``text`` and ``toxic`` (0 or 1).
+
+    Equal texts count once, as toxic if any of them is. Entries are chosen greedily by the toxic
+    texts that they explain, and a text counts less with every insult that it holds. So the
+    harmless words of a much-copied toxic text stay out. All remaining entries are ranked anew
+    until none gains enough. An entry's confidence grows with the share of toxic texts among those
+    that hold it.
+    """
+    with OwnFolder(examples.sparkSession, "distinct_examples") as folder:
+        examples = folder.store(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
+        total, toxic_total = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+        if not 0 < toxic_total < total:
+            return known
+        toxic_texts = examples.where("toxic = 1")
+        insults = [entry for entry, (label, _) in known.items() if label == Label.INSULT]
+        mysteries = toxic_total - len(np.unique(_presence(toxic_texts, insults)[0]))
+        base_rate = (mysteries + 1) / (mysteries + total - toxic_total + 2)
+        learnt, least_precision = {}, max(_LEAST_PRECISION, toxic_total / total)
+        while nominees := _nominees(examples, [*insults, *learnt], least_precision, base_rate):
+            learnt |= _choose(toxic_texts, nominees, [*insults, *learnt], base_rate)
+            if len(nominees) < _NOMINEES:
+                break
     return {**learnt, **known}

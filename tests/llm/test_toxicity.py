@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from stencilmart.llm import queries
-from stencilmart.llm.lexicon import ALL_LANGUAGES, ENGLISH
+from stencilmart.llm.lexicon import ALL_LANGUAGES, ENGLISH, learn_insults
 from stencilmart.llm.toxicity import ToxicityModel, match_clauses
 from stencilmart.llm.transducers import Label, Transducer, abuse_grammar
 from tests.llm.conftest import DOCS, prose
@@ -107,6 +107,29 @@ def test_a_foreign_stem_is_learnt_but_not_the_words_of_a_copied_text(frame):
     assert_rows(model.keep_clean(unseen), [(2, copied)])
 
 
+def learnt_from(frame, toxic):
+    rows = [(text, 1) for text in toxic] + [(prose(n, 30), 0) for n in range(1000, 1600)]
+    lexicon = learn_insults(frame("text string, toxic int", *rows), ENGLISH)
+    return {entry: value for entry, value in lexicon.items() if entry not in ENGLISH}
+
+
+@pytest.mark.parametrize("ending", ["", "idiot moron scum {}"], ids=["equal", "explained"])
+def test_copies_of_a_long_toxic_text_crowd_out_no_insult(frame, ending):
+    long = " ".join(f"plain{n}" for n in range(4000))
+    toxic = [f"{prose(n, 30)} zorgl{letter}" for n, letter in enumerate("abcdefghijklmnopqrst")]
+    copies = [f"{long} {ending.format(n)}" for n in range(50)]
+    assert list(learnt_from(frame, toxic + copies)) == ["zorgl*"]
+
+
+def test_the_number_of_entries_fetched_at_a_time_changes_nothing(frame, monkeypatch):
+    chance, insults = random.Random(2), ["zorgl", "blarf", "quonk", "snerd"]
+    toxic = [" ".join([prose(n, 30), *chance.sample(insults, 1 + n % 2)]) for n in range(40)]
+    at_once = learnt_from(frame, toxic)
+    assert set(insults) <= set(at_once)
+    monkeypatch.setattr("stencilmart.llm.lexicon._NOMINEES", 4)
+    assert list(learnt_from(frame, toxic).items()) == list(at_once.items())
+
+
 def test_awkward_rows(frame):
     schema, late = f"{DOCS}, score string, clauses int", prose(1, 300_000) + ". You idiot"
     rows = [(1, None), (None, ""), (2, late), (3, "fine"), (3, "fine")]
