@@ -14,20 +14,18 @@ import math
 from collections.abc import Iterator, Mapping
 from statistics import median
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stencilmart.llm.fair_slots import fair_slots, scaled
 from stencilmart.operators.joins import broadcast_if_small
 from stencilmart.session import task_count
 from stencilmart.sources.dataset import small_frame
 from stencilmart.sources.folders import OwnFolder
 
-LONGEST_PERIOD = 100_000
-"""The most that the weights may add up to once their common factor is removed."""
+# Up to this period, as with percentages, listing the order is cheaper than a Spark job for it.
+_SHORT_PERIOD = 1_000
 
-_MOST_SOURCES = 10_000
-_SLOTS_PER_SOURCE = 500
-_SLOTS_OF_SMALLEST = 20
 _RANGES_PER_TASK = 8
 _ADDED = ("target_weight", "block", "release", "deadline", "slot", "position", "in_mix")
 
@@ -50,30 +48,31 @@ def levelled_weights(docs: DataFrame) -> dict[str, int]:
     """Weights under which no source supplies more text than the median source does.
 
     Smaller sources are used up and larger ones are cut to that level, so that none dominates.
-    Weights are rounded down, by at most a twentieth as far as :data:`LONGEST_PERIOD` allows. Only
-    a source with less than one part in that many rounds to nothing.
+    A source's weight is the exact number of documents that it is to supply, and at least 1.
     """
     volume = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
     sources = docs.where("source IS NOT NULL").groupBy("source").agg(F.count("*"), volume)
-    sizes = sources.limit(_MOST_SOURCES + 1).collect()
-    if len(sizes) > _MOST_SOURCES:
-        raise ValueError(f"a mix takes at most {_MOST_SOURCES} sources")
+    sizes = sources.collect()
     level = median([size for _, _, size in sizes] or [0])
-    quotas = {source: math.ceil(rows * min(level / size, 1)) for source, rows, size in sizes}
-    total = sum(quotas.values())
-    fine_enough = -(-_SLOTS_OF_SMALLEST * total // min(quotas.values(), default=1))
-    period = min(total, max(_SLOTS_PER_SOURCE * len(quotas), fine_enough), LONGEST_PERIOD)
-    return {source: quota * period // total for source, quota in quotas.items()}
+    return {source: math.ceil(rows * min(level / size, 1)) for source, rows, size in sizes}
 
 
 def _lowest_terms(weights: Mapping[str, int]) -> dict[str, int]:
     if not all(isinstance(weight, int) and weight >= 0 for weight in weights.values()):
         raise ValueError("weights must be whole numbers, such as percentages, and not negative")
     common = math.gcd(*weights.values())
-    reduced = {source: weight // common for source, weight in weights.items() if weight}
-    if sum(reduced.values()) > LONGEST_PERIOD:
-        raise ValueError(f"round the weights so that they add up to at most {LONGEST_PERIOD}")
-    return reduced
+    return {source: weight // common for source, weight in weights.items() if weight}
+
+
+def _turns(spark: SparkSession, weights: Mapping[str, int], blocks: Mapping[str, int]) -> DataFrame:
+    """One period's order, at least until every source has had one turn more than its ``blocks``."""
+    period = sum(weights.values())
+    if period <= _SHORT_PERIOD:
+        order = list(period_order(weights))
+        return F.broadcast(small_frame(spark, order, "source string, turn bigint, offset bigint"))
+    needed = max(-(-(blocks[source] + 1) * period // weight) for source, weight in weights.items())
+    order = fair_slots(spark, weights, min(period, needed))
+    return broadcast_if_small(OwnFolder(spark, "mix_turns").store_narrow(order))
 
 
 def _ranked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,6 +102,7 @@ def schedule_mix(
     ``block_rows``. Added are the source's ``target_weight`` as a share, the document's ``block``,
     that block's ``release``, ``deadline`` and ``slot``, and the document's ``position`` in the mix.
     The mix ends at the first slot whose source has run out; later blocks are not ``in_mix``.
+    Weights are used exactly; the work of ordering grows at most with their sum in lowest terms.
 
     Every row gives one row and keeps its other columns; a column named like a new one is
     replaced. Rows with equal or null ids are ordered by a hash of their content, and repeated
@@ -136,26 +136,30 @@ def _scheduled(
     unnamed = F.when(F.col("row.doc_id").isNull(), F.col("row").cast("string"))
     draw = F.xxhash64(F.lit(seed), "row.doc_id", unnamed)
     ranked, sizes = _ranked(rows.withColumn("draw", draw))
-    weighted = sizes.where(F.col("source").isin(list(weights)))
-    supply = dict(weighted.groupBy("source").sum("count").collect())
+    listed = small_frame(spark, weights.items(), "source string, weight bigint")
+    weighted = sizes.join(F.broadcast(listed), "source", "left_semi")
+    supply = {s: -(-n // block_rows) for s, n in weighted.groupBy("source").sum("count").collect()}
     weights = _lowest_terms({source: weights[source] for source in supply})
-    period, order = sum(weights.values()), list(period_order(weights))
+    period, turns = sum(weights.values()), _turns(spark, weights, supply)
 
-    slots = {(source, turn): offset for source, turn, offset in order}
-    missing = {s: divmod(-(-rows // block_rows), weights[s]) for s, rows in supply.items()}
-    end = min((laps * period + slots[s, turn] for s, (laps, turn) in missing.items()), default=0)
+    missing = [(source, *divmod(supply[source], weight)) for source, weight in weights.items()]
+    missing = F.broadcast(small_frame(spark, missing, "source string, laps bigint, turn bigint"))
+    gaps = turns.join(missing, ["source", "turn"])
+    [end] = gaps.selectExpr(f"coalesce(min(laps * {period} + offset), 0)").first()
 
     shares = F.broadcast(small_frame(spark, weights.items(), "source string, weight bigint"))
-    turns = F.broadcast(small_frame(spark, order, "source string, turn bigint, offset bigint"))
+    # Rows without a weight match no turn; their draw only spreads them over the tasks of the join.
     blocks = ranked.join(shares, "source", "left").selectExpr(
-        "*", f"if(weight IS NULL, NULL, rank DIV {block_rows}) AS block", "block % weight AS turn"
+        "*",
+        f"if(weight IS NULL, NULL, rank DIV {block_rows}) AS block",
+        "coalesce(block % weight, draw) AS turn",
     )
     return blocks.join(turns, ["source", "turn"], "left").selectExpr(
         "row",
         f"weight / {period}D AS target_weight",
         "block",
-        f"block * {period} DIV weight AS release",
-        f"((block + 1) * {period} + weight - 1) DIV weight AS deadline",
+        f"{scaled('block', period, 'weight')} AS release",
+        f"{scaled('block + 1', period, 'weight', up=True)} AS deadline",
         f"block DIV weight * {period} + offset AS slot",
         f"slot * {block_rows} + rank % {block_rows} AS position",
         f"coalesce(slot < {end}, false) AS in_mix",

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import islice
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stencilmart.llm import queries
+from stencilmart.llm.fair_slots import fair_slots
 from stencilmart.llm.mixing import levelled_weights, mix_sources, period_order, schedule_mix
 from tests.llm.conftest import DOCS
 from tests.support import assert_rows, plan_of
@@ -69,6 +71,37 @@ def test_a_tiny_source_keeps_its_place_among_large_ones(spark):
     assert_rows(mixed.groupBy("source").count(), [("0", 4_500), ("1", 4_500), ("tiny", 3)])
 
 
+def test_small_sources_are_used_up_however_long_the_period(spark):
+    source = "CASE WHEN id < 1 THEN 'one' WHEN id < 4 THEN 'few' ELSE string(id % 3) END AS source"
+    docs = spark.range(120_004).selectExpr("id AS doc_id", "'text' AS text", source)
+    weights = levelled_weights(docs)
+    assert weights == {"one": 1, "few": 3, "0": 40_000, "1": 40_000, "2": 40_000}
+    mixed = mix_sources(docs, weights).select("source", "position").collect()
+    assert mixed == [(source, slot) for source, _, slot in period_order(weights)]
+
+
+def test_a_mix_of_very_many_sources(spark):
+    docs = spark.range(10_050).selectExpr("id AS doc_id", "'text' AS text", "string(id) AS source")
+    mixed = mix_sources(docs, levelled_weights(docs)).select("position", "source").collect()
+    assert mixed == list(enumerate(sorted(map(str, range(10_050)))))
+
+
+@pytest.mark.parametrize(
+    "shares, slots, width",
+    [
+        ([1, 1, 2, 3, 7, 40, 41, 300, 605], 1000, 64),
+        ([1] * 30 + [2, 3, 5, 9, 17], 66, 3),
+        ([n * n % 97 + 1 for n in range(60)], 1234, 25),
+        ([10**18, 3 * 10**17 + 1, 10**16, 7], 500, 50),
+    ],
+)
+def test_spans_give_the_order_of_serving_slot_by_slot(spark, monkeypatch, shares, slots, width):
+    monkeypatch.setattr("stencilmart.llm.fair_slots._LONGEST_SPAN", width)
+    monkeypatch.setattr("stencilmart.llm.fair_slots._SPAN_PER_SOURCE", 0)
+    weights = {f"s{number}": share for number, share in enumerate(shares)}
+    assert_rows(fair_slots(spark, weights, slots), list(islice(period_order(weights), slots)))
+
+
 def test_awkward_rows(frame):
     schema = f"{SOURCED}, slot string, rank int, row int"
     rows = [(1, None, "a"), (1, None, "a"), (None, "x" * 10**6, "b"), (None, "", "b")]
