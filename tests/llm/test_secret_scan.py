@@ -72,6 +72,19 @@ def test_guess_cost_tells_credentials_from_stand_ins(frame):
         assert found == ([("credential", secret)] if row.doc_id < len(leaking) else []), row.text
 
 
+def test_named_values_are_priced_whatever_their_shape(frame):
+    # Made up for the test.
+    secrets = ["xkqzvhwmrtplbn", "aB3(x9$Qz!Lm", "k7.q[Zr8!vN2", "(x9$Qz!Lm", "{Zr8!vN2q}"]
+    places = ["pwd: {}", "pwd={}", "--password {}", "db://kim:{}@host/x", "Bearer {}"]
+    places += ["the password is: {}", "the password was '{}'"]
+    expected = {place.format(secret): [secret] for place in places for secret in secrets}
+    expected |= {f"my password is {secret}": [secret] for secret in secrets[1:]}
+    harmless = ["pwd: required", "pwd=$DB_PASS", "pwd=%DB_PASS%", "pwd: {{vault.db}}"]
+    expected |= {text: [] for text in [*harmless, "The passcode was Forgotten."]}
+    rows = scan_secrets(frame(DOCS, *enumerate(expected))).collect()
+    assert {row.text: [row.text[s.start : s.end] for s in row.secrets] for row in rows} == expected
+
+
 def test_awkward_rows(frame):
     schema, late = f"{DOCS}, secrets int", "word " * 10**6 + "token=" + "0a" * 12
     rows = [(1, None, 1), (None, "", None), (2, late, 1), (2, late, 1)]
