@@ -20,7 +20,7 @@ FORMS = [("assign", ASSIGNMENT, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "
 
 def base_report(doc_id, text):
     spans = sorted(
-        (found.start(1), order, kind, found.end(1))
+        (found.start(), order, kind, found.end())
         for order, (kind, form, least) in enumerate(FORMS)
         for found in re.finditer(form, text or "")
         if len(found[1]) >= least
@@ -39,6 +39,16 @@ def test_base_spans_of_sample_and_jumbled_texts(spark, frame, sample_texts, tmp_
     assert_rows(found, [base_report(*row) for row in texts.items()])
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark, frame, tmp_path):
+    # Made up for the test.
+    texts = ['😀 Api_Key" : "Zr8vN2qL"', "password=admin", "token=" + "0a" * 12]
+    frame(DOCS, *enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    expected = ["assign:2:22", "", "assign:0:30,hex:6:30"]
+    assert [(row.spans, row.base_sha256) for row in rows] == [(s, sha256(s)) for s in expected]
+    assert rows[0].max_guess_bits == GuessModel().cheapest("Zr8vN2qL")[0]
+
+
 @pytest.mark.parametrize(
     "value, segments",
     [
@@ -89,6 +99,6 @@ def test_awkward_rows(frame):
     schema, late = f"{DOCS}, secrets int", "word " * 10**6 + "token=" + "0a" * 12
     rows = [(1, None, 1), (None, "", None), (2, late, 1), (2, late, 1)]
     found = scan_secrets(frame(schema, *rows)).select("doc_id", "secrets.kind", "secrets.start")
-    both = (2, ["assign", "hex"], [5_000_006] * 2)
+    both = (2, ["assign", "hex"], [5_000_000, 5_000_006])
     assert_rows(found, [(1, [], []), (None, [], []), both, both])
     assert scan_secrets(frame(schema)).collect() == []
