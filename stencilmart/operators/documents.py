@@ -42,9 +42,9 @@ AT_STATEMENT_END = SplitRule(sql_pieces, has_code, respects_quotes=True)
 """Cut at semicolons outside quotes and comments, and keep the pieces that hold code."""
 
 
-def chunk_no() -> Column:
+def chunk_no(position: str = "line_no") -> Column:
     """The chunk of its document that a line lies in, from 0."""
-    return F.expr(f"(bigint(line_no) - 1) div {CHUNK_LINES}")
+    return F.expr(f"(bigint({position}) - 1) div {CHUNK_LINES}")
 
 
 def total_before(value: str, keys: Sequence[str], order: str) -> Column:
@@ -58,22 +58,32 @@ def _joined(text: str, order: str, where: str = "true") -> Column:
     return F.expr(f"array_join(sort_array({parts}).text, '')")
 
 
+def _text_and_count(lines: DataFrame, tie_break: Sequence[str]) -> list[Column]:
+    weight = "line_count" if "line_count" in lines.columns else "1"
+    order = ", ".join(["line_no", *tie_break])
+    return [
+        _joined(r"line_text || '\n'", order, where="line_text != ''").alias("text"),
+        F.expr(f"sum(if(line_text = '', 0, {weight})) AS line_count"),
+    ]
+
+
 def text_chunks(lines: DataFrame, keys: Sequence[str], tie_break: Sequence[str] = ()) -> DataFrame:
     """``(*keys, chunk_no, text, line_count)``: non-empty lines, each ended by a line feed.
 
     ``tie_break`` orders lines that share a ``line_no``. Rows that already join several lines say
     how many in a column ``line_count``.
     """
-    weight = "line_count" if "line_count" in lines.columns else "1"
-    order = ", ".join(["line_no", *tie_break])
-    return lines.groupBy(*keys, chunk_no().alias("chunk_no")).agg(
-        _joined(r"line_text || '\n'", order, where="line_text != ''").alias("text"),
-        F.expr(f"sum(if(line_text = '', 0, {weight})) AS line_count"),
-    )
+    chunks = lines.groupBy(*keys, chunk_no().alias("chunk_no"))
+    return chunks.agg(*_text_and_count(lines, tie_break))
 
 
 def assemble(lines: DataFrame, keys: Sequence[str], tie_break: Sequence[str] = ()) -> DataFrame:
-    """``(*keys, text, line_count)``: each document's non-empty lines as one text."""
+    """``(*keys, text, line_count)``: each document's non-empty lines as one text.
+
+    Rows with a ``line_count`` are chunks already, so their text is shuffled only once.
+    """
+    if "line_count" in lines.columns:
+        return lines.groupBy(*keys).agg(*_text_and_count(lines, tie_break))
     documents = text_chunks(lines, keys, tie_break).groupBy(*keys)
     return documents.agg(
         _joined("text", "chunk_no").alias("text"), F.sum("line_count").alias("line_count")

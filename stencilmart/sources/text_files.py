@@ -125,8 +125,10 @@ def _name_in(uri: str) -> Column:
 
 def _lines_of_whole_files(files: DataFrame, document: Column) -> DataFrame:
     texts = files.selectExpr("_metadata.file_path AS file", "string(content) AS text")
-    lines = F.split(F.regexp_replace("text", r"(\r?\n|\r)\z", ""), r"\r?\n")
-    numbered = texts.select(document, "text").select("*", F.posexplode(lines)).drop("text")
+    ended = r"if(endswith(text, '\n'), text, text || '\n')"
+    parts = F.expr(rf"split(replace({ended}, '\r\n', '\n'), '\n') AS parts")
+    lines = F.expr("slice(parts, 1, size(parts) - 1)")
+    numbered = texts.select(document, parts).select("*", F.posexplode(lines)).drop("parts")
     return numbered.selectExpr("* EXCEPT (pos, col)", "pos + 1 AS line_no", "col AS line_text")
 
 

@@ -69,7 +69,8 @@ def read_tsv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     large file, unless a line with an open quote shows that some value holds a line break.
     """
     path = latest_edition(spark, path)
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    line = F.col("value")
+    leaves_quote_open = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
     multiline = not spark.read.text(path).where(leaves_quote_open).isEmpty()
     reader = spark.read.options(**read_options(multiline), mode="FAILFAST")
     return reader.csv(path, schema=schema, inferSchema=schema is None)

@@ -21,7 +21,9 @@ _RUNS_BETWEEN_MARKS = """zip_with(
     array(0) || marks, marks || array(size(line_text) + 1),
     (after, until) -> struct(
         get(line_no, after) AS line_no,
-        array_remove(slice(line_text, after + 1, until - after - 1), '') AS kept))"""
+        array_remove(slice(line_text, after + 1, until - after - 1), '') AS kept,
+        get(line_no, until - 1) AS marked_no,
+        get(line_text, until - 1) AS marked_text))"""
 
 
 def _fill_chunks(lines: DataFrame, sets: DataFrame) -> DataFrame:
@@ -34,20 +36,18 @@ def _fill_chunks(lines: DataFrame, sets: DataFrame) -> DataFrame:
     return paired.select(*SCRIPT_KEY, "line_no", filled)
 
 
-def _single_lines(chunks: DataFrame) -> DataFrame:
-    return chunks.selectExpr(*SCRIPT_KEY, "inline(arrays_zip(line_no, line_text))")
-
-
 def fill_lines(lines: DataFrame, sets: DataFrame) -> DataFrame:
     """``(set_id, template_id, line_no, line_text)``: every line filled for each of its sets."""
-    return _single_lines(_fill_chunks(lines, sets))
+    chunks = _fill_chunks(lines, sets)
+    return chunks.selectExpr(*SCRIPT_KEY, "inline(arrays_zip(line_no, line_text))")
 
 
 def _plain_passages(chunks: DataFrame) -> DataFrame:
     """The runs of unmarked lines in each chunk, each joined into one ``line_text``.
 
     A run takes the ``line_no`` of its first line and counts its non-empty ones in ``line_count``.
-    Every chunk gives at least one run, even if that is empty.
+    Every chunk gives at least one run, even if that is empty. A marked line that ends a run stands
+    beside it as ``marked_no`` and ``marked_text``.
     """
     marks = F.transform("line_text", lambda text, index: F.when(has_repeat_opener(text), index + 1))
     marked = chunks.withColumn("marks", F.array_compact(marks))
@@ -57,6 +57,8 @@ def _plain_passages(chunks: DataFrame) -> DataFrame:
         "0 AS row_no",
         r"array_join(kept, '\n') AS line_text",
         "size(kept) AS line_count",
+        "marked_no",
+        "marked_text",
     )
 
 
@@ -64,8 +66,8 @@ class Rendering:
     """The scripts of some parameter sets.
 
     Parameters are filled first, so they may complete a repeat marker and they shadow repeat
-    columns. The few marked lines are stored in ``scratch`` and joined with the repeat tables on
-    their own. All other lines are spared that shuffle, and travel on in whole passages.
+    columns. Every line is filled once, into ``scratch``. The few marked lines are joined with the
+    repeat tables on their own. Their copies and all other lines travel on in whole passages.
     """
 
     def __init__(
@@ -75,10 +77,12 @@ class Rendering:
         repeat_rows: DataFrame,
         scratch: OwnFolder | None = None,
     ) -> None:
-        filled = _fill_chunks(lines, sets)
-        self.marked = MarkedLines(_single_lines(filled), repeat_rows, scratch)
-        copies = self.marked.expanded().withColumn("line_count", F.lit(1))
-        self._passages = _plain_passages(filled).unionByName(copies)
+        scratch = scratch or OwnFolder(lines.sparkSession, "filled_lines")
+        runs = scratch.store(_plain_passages(_fill_chunks(lines, sets)))
+        marked = runs.selectExpr(*SCRIPT_KEY, "marked_no AS line_no", "marked_text AS line_text")
+        self.marked = MarkedLines(marked, repeat_rows, scratch)
+        copies = self.marked.expanded(joined=True)
+        self._passages = runs.drop("marked_no", "marked_text").unionByName(copies)
 
     def passages(self) -> DataFrame:
         """The scripts in parts of whole lines, in ``line_no`` and ``row_no`` order, some empty."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stencilmart.functions.text import REPEAT_OPENER, fill, has_repeat_opener, repeat_block
+from stencilmart.operators.documents import chunk_no
 from stencilmart.operators.joins import flag_known, tiled_join, unmatched
 from stencilmart.sources.folders import OwnFolder
 
@@ -22,45 +23,67 @@ _PROBLEM = """CASE WHEN unclosed THEN 'unclosed'
 
 
 class MarkedLines:
-    """The few lines that open a repeat block, picked out once and stored in ``scratch``."""
+    """The few lines that open a repeat block, taken apart once and stored in ``scratch``."""
 
     def __init__(
         self, lines: DataFrame, repeat_rows: DataFrame, scratch: OwnFolder | None = None
     ) -> None:
         scratch = scratch or OwnFolder(lines.sparkSession, "marked_lines")
         text = F.col("line_text")
-        self._lines = scratch.store(lines.where(has_repeat_opener(text)))
+        block = repeat_block(text)
+        blocks = lines.where(has_repeat_opener(text)).select(
+            "*",
+            block.spec_no.alias("spec_no"),
+            block.body.alias("body"),
+            block.body.isNull().alias("unclosed"),
+            (F.regexp_count(text, F.lit(REPEAT_OPENER)) > 1).alias("several_blocks"),
+            F.concat(block.before, block.after).rlike(r"[^ \t]").alias("text_outside"),
+        )
+        self._blocks = scratch.store(blocks)
+        self._lines = self._blocks.select(*lines.columns)
         self._repeat_rows = repeat_rows
         self._identity = [column for column in lines.columns if column != "line_text"]
-        self._block = repeat_block(text)
 
-    def expanded(self) -> DataFrame:
+    def expanded(self, joined: bool = False) -> DataFrame:
         """One filled body per row of the repeat table that a line names, with that ``row_no``.
 
         Text outside the body is lost, and so is a line whose block is unclosed or names no table.
         In a template without any repeat table, the line stays as it is and gets ``row_no`` 0.
+
+        If ``joined``, the non-empty bodies of each chunk of a table make one row, which has the
+        chunk's first ``row_no`` and counts them in ``line_count``.
         """
-        parts = self._block.spec_no.alias("spec_no"), self._block.body.alias("body")
-        bodies = self._lines.select(*self._identity, *parts)
-        copies = tiled_join(bodies, self._repeat_rows, _REPEAT_TABLE, self._identity, ["row_no"])
-        filled = fill(F.col("body"), F.col("cells")).alias("line_text")
-        copies = copies.where("body IS NOT NULL").select(*self._identity, "row_no", filled)
         unchanged = unmatched(self._lines, self._repeat_rows, ["template_id"])
-        return copies.unionByName(unchanged.withColumn("row_no", F.lit(0)))
+        unchanged, chunks = unchanged.withColumn("row_no", F.lit(0)), self._filled_chunks()
+        if not joined:
+            copies = chunks.selectExpr(*self._identity, "inline(arrays_zip(row_no, line_text))")
+            return copies.unionByName(unchanged)
+        passages = chunks.withColumn("kept", F.array_remove("line_text", "")).selectExpr(
+            *self._identity,
+            "row_no[0] AS row_no",
+            r"array_join(kept, '\n') AS line_text",
+            "size(kept) AS line_count",
+        )
+        return passages.unionByName(unchanged.withColumn("line_count", F.lit(1)))
+
+    def _filled_chunks(self) -> DataFrame:
+        """Each line with arrays ``row_no`` and ``line_text`` for each chunk of its repeat table."""
+        ordered = F.expr("sort_array(collect_list(struct(row_no, cells))) AS rows")
+        chunks = self._repeat_rows.groupBy(*_REPEAT_TABLE, chunk_no("row_no").alias("chunk_no"))
+        chunks = chunks.agg(ordered).select(*_REPEAT_TABLE, "chunk_no", "rows.row_no", "rows.cells")
+        bodies = self._blocks.where("NOT unclosed").select(*self._identity, "spec_no", "body")
+        paired = tiled_join(
+            bodies, chunks, _REPEAT_TABLE, self._identity, ["chunk_no"], unpacked=self._repeat_rows
+        )
+        filled = F.transform("cells", lambda cells: fill(F.col("body"), cells))
+        return paired.select(*self._identity, "row_no", filled.alias("line_text"))
 
     def problems(self) -> DataFrame:
         """The lines that would lose text or stay unexpanded, each with its first ``problem``.
 
         That is 'unclosed', 'several_blocks', 'unknown_spec' or 'text_outside', in this order.
         """
-        block = self._block
-        findings = self._lines.select(
-            *self._identity,
-            block.spec_no.alias("spec_no"),
-            block.body.isNull().alias("unclosed"),
-            (F.regexp_count("line_text", F.lit(REPEAT_OPENER)) > 1).alias("several_blocks"),
-            F.concat(block.before, block.after).rlike(r"[^ \t]").alias("text_outside"),
-        )
+        findings = self._blocks.drop("line_text", "body")
         checked = flag_known(findings, self._repeat_rows, _REPEAT_TABLE, "known")
         named = checked.selectExpr(*self._identity, f"{_PROBLEM} AS problem")
         return named.where("problem IS NOT NULL")

@@ -24,7 +24,8 @@ from stencilmart.templates.job import (
 )
 from stencilmart.templates.levels import run_levels
 from stencilmart.templates.nesting import resolve_parameters
-from tests.support import assert_rows, duck
+from stencilmart.templates.rendering import Rendering
+from tests.support import assert_rows, duck, plan_of
 
 ACTIONS = "template_id bigint, statement_no int, action string, table_name string"
 
@@ -198,3 +199,19 @@ def test_conflict_groups_match_merging_the_users_of_each_written_table(spark, fo
     sizes = Counter(group.values())
     expected = [(set_id, first, sizes[first], shared[set_id]) for set_id, first in group.items()]
     assert_rows(queries.script_conflict_groups(spark, folder), expected)
+
+
+def test_lines_are_filled_once_and_their_copies_travel_in_passages(frame):
+    texts = ["head ${p}", "<repeat order=1>${v}</repeat>", "tail"]
+    values = [f"row {no}" if no % 7 else "" for no in range(1, 2501)]
+    rendering = Rendering(
+        frame("template_lines", *((1, no, text) for no, text in enumerate(texts, 1))),
+        frame("param_sets", (5, 1, [("p", "x")])),
+        frame("repeat_rows", *((1, 1, no, [("v", value)]) for no, value in enumerate(values, 1))),
+    )
+    lines = ["head x", *filter(None, values), "tail"]
+    assert_rows(rendering.scripts(), [(5, 1, "\n".join(lines) + "\n", len(lines))])
+    assert rendering.passages().count() == 5
+    plan = plan_of(rendering.scripts())
+    assert "params" not in plan
+    assert plan.count("hashpartitioning(set_id") == 1
