@@ -20,15 +20,17 @@ from stencilmart.operators.profiling import frequent_values
 from stencilmart.operators.relational import union_all
 from stencilmart.sources.tables import Table
 
-_ROWS_PER_BUCKET = 20_000_000
+# One task sorts a whole bucket in memory, at some 100 bytes for each row of a narrow log.
+_ROWS_PER_BUCKET = 1_000_000
 _MOST_BUCKETS = 100_000
 _SMALLEST_HOT_SHARE = 1e-4
 
 
-def bucket_count(rows: DataFrame) -> int:
-    """Enough buckets for every core, and for none to grow beyond what one task handles well."""
+def bucket_count(rows: DataFrame, *others: DataFrame) -> int:
+    """Enough buckets for every core, and for one task to sort any bucket of the largest table."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(rows.count() // _ROWS_PER_BUCKET, cores), _MOST_BUCKETS)
+    largest = max(table.count() for table in (rows, *others))
+    return min(max(math.ceil(largest / _ROWS_PER_BUCKET), cores), _MOST_BUCKETS)
 
 
 def _slices_per_hot_key(rows: DataFrame, key: str, buckets: int) -> dict[int, int]:

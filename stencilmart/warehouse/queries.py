@@ -56,7 +56,7 @@ def keyed_table_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, family = folder_tables(spark, sf_dir), Family.scratch(spark, "by_user")
     browses, purchases = family.table("browses"), family.table("purchases")
     contents = {browses: tables["browses"], purchases: tables["purchases"]}
-    store_keyed(contents, "user_id", bucket_count(tables["browses"]))
+    store_keyed(contents, "user_id", bucket_count(*contents.values()))
     totals = {
         browses: [F.expr("count(*) browse_count"), F.expr("max(browse_date) last_browse")],
         purchases: [F.expr("count(*) purchase_count"), F.expr("max(purchase_date) last_purchase")],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stencilmart.audience.scoring import Scoring
 from stencilmart.audience.settings import STANDARD_RUN
 from stencilmart.operators import joins
-from stencilmart.operators.keyed import join_totals, store_keyed
+from stencilmart.operators.keyed import bucket_count, join_totals, store_keyed
 from stencilmart.session import session_option
 from stencilmart.templates.rendering import Rendering
 from tests.support import assert_rows, plan_of
@@ -120,3 +120,10 @@ def test_keyed_tables_shuffle_only_their_hot_keys(spark, family):
     totals = join_totals(counts, "key")
     assert plan_of(totals).count("Bucketed: true") == 2
     assert totals.agg(F.sum("a"), F.max("b")).first() == (30_000, 10_000)
+
+
+def test_buckets_stay_small_as_the_largest_table_grows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    large, small = spark.range(cores * 1_000_000 + 1), spark.range(10)
+    assert bucket_count(small) == cores
+    assert bucket_count(large) == bucket_count(small, large) == cores + 1
