@@ -136,9 +136,11 @@ class Scoring:
         linked = self.activity().join(links, ["signal", "category_id"])
         return linked.select(*PAIR).distinct()
 
-    def rank_counts(self) -> DataFrame:
-        """The wide table of counts per candidate pair, signal and rank."""
-        return signals.rank_counts(self.ranked_activity(), self.settings.max_rank)
+    def rank_counts(self, activity: DataFrame | None = None) -> DataFrame:
+        """Each candidate pair's count per signal and rank, from the logs or stored ``activity``."""
+        activity = self.activity() if activity is None else activity
+        ranked = signals.ranked_activity(activity, self.lists)
+        return signals.rank_counts(ranked, self.settings.max_rank)
 
     def scores(self, activity: DataFrame | None = None) -> DataFrame:
         """Each candidate pair's features and score, from the logs or from stored ``activity``."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stencilmart.plans.parameters import as_number, read_bindings, write_parameters
+from stencilmart.session import short_methods
 from stencilmart.sources.folders import OwnFolder, latest_edition, new_edition
 from stencilmart.sources.tables import plain_name
 
@@ -49,7 +50,8 @@ class CountModel:
         ``max_steps`` ends it sooner.
         """
         terms = [f"{transform}_{column}" for transform in _TRANSFORMS for column in columns]
-        with OwnFolder(outcomes.sparkSession, "training") as scratch:
+        spark = outcomes.sparkSession
+        with OwnFolder(spark, "training") as scratch, short_methods(spark):
             cases = scratch.store(outcomes.groupBy("converted", *columns).count())
             totals = dict(cases.groupBy("converted").sum("count").collect())
             if len(totals) < 2:

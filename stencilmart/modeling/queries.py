@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stencilmart.audience.scoring import Scoring
 from stencilmart.audience.settings import STANDARD_RUN
-from stencilmart.audience.signals import count_columns, counted_browses
+from stencilmart.audience.signals import by_user, count_columns, counted_browses
 from stencilmart.functions.keys import key_shard
 from stencilmart.modeling import evaluation, refit
 from stencilmart.modeling.count_model import CountModel
 from stencilmart.modeling.outcomes import OUTCOME_DAYS, later_purchases, with_outcome
 from stencilmart.modeling.related import rank_related
+from stencilmart.session import short_methods
 from stencilmart.sources.dataset import folder_tables
 from stencilmart.sources.folders import OwnFolder
 from stencilmart.sources.tables import Family
@@ -94,9 +95,13 @@ def apply_calibration_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rank_count_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train on the forty counts of four fifths of the users; predict for the held-out fifth."""
     scoring, folder = _scoring(spark, sf_dir), OwnFolder(spark, "count_model")
-    pairs = OwnFolder(spark, "labelled_pairs").store(with_outcome(scoring.rank_counts(), scoring))
+    scratch = OwnFolder(spark, "count_scoring")
+    # Users are split while their rows are narrow, so the wide training rows are never stored.
+    pairs = with_outcome(scoring.rank_counts(by_user(scratch.store(scoring.activity()))), scoring)
     held_out = key_shard("user_id", FOLDS) == 0
     trained = CountModel.train(pairs.where(~held_out), count_columns(STANDARD_RUN.max_rank))
     trained.save(spark, folder.path)
     predicted = CountModel.load(spark, folder.path).probability().alias("predicted")
-    return pairs.where(held_out).select("user_id", "target_id", "converted", predicted)
+    unseen = scratch.store(pairs.where(held_out))
+    with short_methods(spark):
+        return scratch.store(unseen.select("user_id", "target_id", "converted", predicted))

@@ -6,7 +6,7 @@ import sys
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -24,6 +24,7 @@ RECOMMENDED_OPTIONS = {
 T = TypeVar("T")
 
 _CALLS_AT_ONCE = 8
+_LONGEST_COMPILED_METHOD = 8000
 
 _option_lock = threading.Lock()
 _earlier_values: dict[tuple[int, str], list[str | None]] = {}
@@ -70,6 +71,14 @@ def session_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
                 spark.conf.set(key, previous)
 
 
+def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, have Spark generate only methods that the JVM will compile.
+
+    Many expressions per row otherwise become one long method, which the JVM interprets.
+    """
+    return session_option(spark, "spark.sql.codegen.hugeMethodLimit", str(_LONGEST_COMPILED_METHOD))
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at the same time, so that none waits for another's last task.
 

@@ -6,6 +6,7 @@ from bisect import bisect_right
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from stencilmart.audience.expected_sql import PENDING_CLAIM, STAGES, scoring_stages
 from stencilmart.audience.settings import FEATURES
@@ -14,6 +15,7 @@ from stencilmart.modeling.count_model import CountModel
 from stencilmart.modeling.expected_sql import OUTCOMES
 from stencilmart.modeling.refit import COEFFICIENTS
 from stencilmart.modeling.solvers import fit_logistic, rising_rates
+from stencilmart.sources.folders import OwnFolder
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import assert_rows, duck, rows_of, sample_folder
 
@@ -123,3 +125,27 @@ def test_count_model_without_any_conversion_is_a_small_constant(frame):
     rows = frame("n bigint, converted boolean", *((n, False) for n in range(4)))
     predicted = rows.select(CountModel.train(rows, ["n"]).probability()).distinct()
     assert rows_of(predicted) == [(pytest.approx(0.1),)]
+
+
+def test_wide_rows_run_compiled_and_training_pairs_are_not_stored(spark, odd_folder, monkeypatch):
+    option, limits, stored_folds = "spark.sql.codegen.hugeMethodLimit", {}, set()
+
+    def store(folder, rows, original=OwnFolder.store):
+        stored = original(folder, rows)
+        if "predicted" in rows.columns:
+            limits["scoring"] = spark.conf.get(option)
+        if {"user_id", "browse_01"} <= set(rows.columns):
+            stored_folds.update(row.user_id % 5 for row in stored.collect())
+        return stored
+
+    def fit(estimator, rows, original=LogisticRegression.fit):
+        limits["training"] = spark.conf.get(option)
+        return original(estimator, rows)
+
+    monkeypatch.setattr(OwnFolder, "store", store)
+    monkeypatch.setattr(LogisticRegression, "fit", fit)
+    before = spark.conf.get(option)
+    queries.rank_count_model(spark, odd_folder)
+    assert stored_folds == {0}
+    assert limits == {"training": "8000", "scoring": "8000"}
+    assert spark.conf.get(option) == before
